@@ -1,94 +1,82 @@
-"""Tail probabilities of the drift tests. They run once per report row, never per data row."""
-
-import math
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-# Executors receive this module with the task, so they need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_MATRIX_UP_TO = 140
-_EXACT_SUM_UP_TO = 100_000
-_SMALLEST_REPORTED = 1e-300
-
-
-def _log_factorials(n: int) -> np.ndarray:
-    return np.concatenate(([0.0], np.cumsum(np.log(np.arange(1, n + 1)))))
-
-
-def _one_sided_tail(d: float, n: int) -> float:
-    """P(D+ >= d): the sum of Birnbaum and Tingey (1951), or its expansion for very large n."""
-    if n > _EXACT_SUM_UP_TO:
-        return math.exp(-2 * n * d * d - 2 * d / 3 - 4 * n * d**4 / 9)
-    j = np.arange(n + 1)
-    j = j[1 - d - j / n > 0]
-    factorials = _log_factorials(n)
-    binomials = factorials[n] - factorials[j] - factorials[n - j]
-    powers = (j - 1) * np.log(d + j / n) + (n - j) * np.log(1 - d - j / n)
-    return d * float(np.exp(binomials + powers).sum())
-
-
-def _two_sided_cdf(d: float, n: int) -> float:
-    """P(D < d) by Durbin's matrix, as set out by Marsaglia, Tsang and Wang (2003)."""
-    k = math.ceil(n * d)
-    size, slack = 2 * k - 1, k - n * d
-    steps = np.subtract.outer(np.arange(size), np.arange(size)) + 1
-    matrix = (steps >= 0).astype(float)
-    border = slack ** np.arange(1, size + 1)
-    matrix[:, 0] -= border
-    matrix[-1, :] -= border[::-1]
-    matrix[-1, 0] += max(2 * slack - 1, 0) ** size
-    matrix /= np.exp(_log_factorials(size))[steps.clip(0)]
-    paths = np.linalg.matrix_power(matrix, n)[k - 1, k - 1]
-    return float(paths) * math.exp(math.lgamma(n + 1) - n * math.log(n))
-
-
-def kolmogorov_tail(d: float, n: int) -> float:
-    """The chance that the two-sided Kolmogorov statistic of ``n`` draws is at least ``d``."""
-    if n * d <= 0.5:
-        return 1.0
-    if d >= 1:
-        return 0.0
-    one_sided = _one_sided_tail(d, n)
-    if n <= _MATRIX_UP_TO and one_sided > 0.01:
-        return min(1.0, 1 - _two_sided_cdf(d, n))
-    if one_sided > 0.95:
-        return 1.0
-    # Inclusion and exclusion over paths that leave the band on both sides.
-    return min(1.0, 2 * sum((-1) ** (k - 1) * one_sided ** (k * k) for k in range(1, 30)))
-
-
-def chi_square_tail(statistic: float, degrees: int) -> float:
-    """The upper tail of the chi-square distribution, as a finite sum of Poisson terms."""
-    if degrees < 1 or statistic <= 0:
-        return 1.0
-    half = statistic / 2
-    offset = degrees % 2 / 2
-    # Terms further than this from the largest one are below the precision of a double.
-    peak, reach = min(int(half), degrees // 2), int(10 * math.sqrt(degrees)) + 50
-    orders = (j + offset for j in range(max(peak - reach, 0), min(peak + reach, degrees // 2)))
-    tail = math.fsum(math.exp(a * math.log(half) - half - math.lgamma(a + 1)) for a in orders)
-    if offset:
-        tail += math.erfc(math.sqrt(half))
-    return 0.0 if tail < _SMALLEST_REPORTED else min(tail, 1.0)
-
-
-_TAILS = {"ks": kolmogorov_tail, "chi2": chi_square_tail}
-
-
-def _tails(test: pd.Series, statistic: pd.Series, size: pd.Series) -> pd.Series:
-    tails = [
-        None if pd.isna(x) or pd.isna(n) else _TAILS[name](float(x), int(n))
-        for name, x, n in zip(test, statistic, size, strict=True)
-    ]
-    return pd.Series(tails, dtype="float64")
-
-
-def p_value(test: str, statistic: str, size: str) -> Column:
-    """The p-value of test 'ks' (size: draws) or 'chi2' (size: degrees of freedom)."""
-    return F.pandas_udf(_tails, "double")(F.expr(test), F.expr(statistic), F.expr(size))
+"""Tail probabilities of the drift tests, as Spark expressions that run once per report row.
+
+The arguments are repeated inside loops, so they should be plain columns.
+"""
+
+from __future__ import annotations
+
+from sparkmon.functions.sql import let
+
+_MATRIX_UP_TO = 40
+_EXACT_SUM_UP_TO = 200
+_SMALLEST_REPORTED = "1e-300"
+
+
+def _one_sided_tail(d: str, n: str) -> str:
+    """P(D+ >= d): the sum of Birnbaum and Tingey (1951), or for large n the expansion of its logarithm."""
+    rest = f"(1 - {d} - _j / {n})"
+    term = f"IF({rest} > 0, exp(_run.log_choose + (_j - 1) * ln({d} + _j / {n}) + ({n} - _j) * ln({rest})), 0)"
+    exact = f"""aggregate(
+        sequence(0, int({n}) - 1),
+        named_struct('log_choose', 0D, 'sum', 0D),
+        (_run, _j) -> named_struct('log_choose', _run.log_choose + ln(({n} - _j) / (_j + 1)), 'sum', _run.sum + {term}),
+        _run -> {d} * _run.sum)"""
+    rate = f"2 * pow({d}, 2) + 4 * pow({d}, 4) / 9 + 32 * pow({d}, 6) / 135 + 7072 * pow({d}, 8) / 42525"
+    expanded = f"exp(-{n} * ({rate}) - 2 * {d} / 3 + 4 * pow({d}, 2) / 9 - 88 * pow({d}, 3) / 405)"
+    return f"IF({n} <= {_EXACT_SUM_UP_TO}, {exact}, {expanded})"
+
+
+def _two_sided_cdf(d: str, n: str) -> str:
+    """P(D < d): Durbin's matrix, as set out by Marsaglia, Tsang and Wang (2003), applied n times."""
+    middle, slack = f"(int(ceil({n} * {d})) - 1)", f"(ceil({n} * {d}) - {n} * {d})"
+    steps, first, last = "(_i - _j + 1)", "_j = 0", "_i = 2 * _middle"
+    corner = f"IF({first} AND {last}, pow(greatest(2 * _slack - 1, 0), {steps}), 0)"
+    entry = f"(1 - (int({first}) + int({last})) * pow(_slack, {steps}) + {corner}) / factorial({steps})"
+    paths = f"""aggregate(
+        sequence(1, int({n})),
+        transform(sequence(0, 2 * _middle), _i -> IF(_i = _middle, 1D, 0D)),
+        (_mass, _draw) -> transform(sequence(0, 2 * _middle), _i -> _draw / {n} * aggregate(
+            sequence(0, least(_i + 1, 2 * _middle)), 0D, (_sum, _j) -> _sum + _mass[_j] * {entry})))[_middle]"""
+    return let("_middle", middle, let("_slack", slack, paths))
+
+
+def kolmogorov_tail(d: str, n: str) -> str:
+    """The chance that the two-sided Kolmogorov statistic of ``n`` draws is at least ``d``, within 0.3%.
+
+    This is the finite-sample distribution. Small samples are exact; for larger ones, paths that leave
+    the band on both sides are taken off the one-sided tail by inclusion and exclusion.
+    """
+    series = "2 * aggregate(sequence(1, 25), 0D, (_sum, _k) -> _sum - pow(-1, _k) * pow(_side, _k * _k))"
+    both_sides = f"""CASE
+        WHEN {n} <= {_MATRIX_UP_TO} AND _side > 0.05 THEN 1 - {_two_sided_cdf(d, n)}
+        WHEN _side > 0.95 THEN 1D
+        ELSE {series} END"""
+    return f"""CASE
+        WHEN {n} * {d} <= 0.5 THEN 1D
+        WHEN {d} >= 1 THEN 0D
+        WHEN {d} < 1 THEN least(1D, {let('_side', _one_sided_tail(d, n), both_sides)}) END"""
+
+
+def _log_gamma(a: str) -> str:
+    """Stirling's series, taken twenty steps up where it is exact to the last digit."""
+    z = f"({a} + 20)"
+    correction = f"1 / (12 * {z}) - 1 / (360 * pow({z}, 3)) + 1 / (1260 * pow({z}, 5)) - 1 / (1680 * pow({z}, 7))"
+    steps_up = f"aggregate(sequence(0, 19), 0D, (_sum, _k) -> _sum + ln({a} + _k))"
+    return f"(({z} - 0.5D) * ln({z}) - {z} + ln(2 * pi()) / 2 + {correction} - {steps_up})"
+
+
+def chi_square_tail(statistic: str, degrees: str) -> str:
+    """The upper tail of the chi-square distribution; 1 without degrees of freedom, 0 below 1e-300.
+
+    It is the incomplete gamma function, by its power series near the bulk and its continued fraction
+    in the tail (Abramowitz and Stegun, 6.5.29 and 6.5.31).
+    """
+    a, x = f"({degrees} / 2)", f"({statistic} / 2)"
+    terms = f"sequence(int(100 + 10 * sqrt({a})), 1, -1)"
+    front = f"exp({a} * ln({x}) - {x} - {_log_gamma(a)})"
+    series = f"aggregate({terms}, 1D, (_rest, _k) -> 1 + _rest * {x} / ({a} + _k))"
+    fraction = f"aggregate({terms}, 0D, (_rest, _k) -> _k * (_k - {a}) / ({x} + 2 * _k + 1 - {a} - _rest))"
+    tail = let("_front", front, f"IF({x} < {a} + 1, 1 - _front * {series} / {a}, _front / ({x} + 1 - {a} - {fraction}))")
+    return f"""CASE
+        WHEN {degrees} < 1 OR {statistic} <= 0 THEN 1D
+        WHEN {statistic} > 0 THEN {let('_tail', tail, f'IF(_tail < {_SMALLEST_REPORTED}, 0, _tail)')} END"""

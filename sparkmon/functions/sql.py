@@ -62,6 +62,11 @@ def named(expressions: dict[str, str]) -> list[str]:
     return [f"{value} AS {ident(name)}" for name, value in expressions.items()]
 
 
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def severity(alert: str, warn: str) -> str:
     """'alert', 'warn' or 'none', by the first of the two conditions that holds."""
     return f"CASE WHEN {alert} THEN 'alert' WHEN {warn} THEN 'warn' ELSE 'none' END"

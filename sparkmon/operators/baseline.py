@@ -11,7 +11,7 @@ from sparkmon.contract import Feature
 from sparkmon.functions.sql import array, idents, one_of
 from sparkmon.operators.cells import absent, value_counts
 from sparkmon.operators.grouping import extend, stacked, summarize
-from sparkmon.operators.ordered import Ordering
+from sparkmon.operators.ordered import Ordering, group_sum
 from sparkmon.operators.quantiles import Quantile, cumulative
 from sparkmon.session import materialize, materialize_counted, path_exists
 from sparkmon.sources.sinks import write_table
@@ -31,19 +31,28 @@ BIN_NUMBER = """CASE
 def _numeric_profile(counts: DataFrame, n_counts: int, keys: Sequence[str], n_bins: int) -> DataFrame:
     """Quantile bins where all quantiles differ, else a bin per frequent value and one for the rest."""
     values = counts.where("value IS NOT NULL")
-    quantiles = [Quantile(step, n_bins) for step in range(n_bins + 1)]
-    summed = summarize(
-        cumulative(values, keys, Ordering.of(values, "value", n_rows=n_counts)),
+    ordering = Ordering.of(values, "value", n_rows=n_counts)
+    frequent = f"n * {_OWN_BIN_FROM_ONE_IN} >= total"
+    near_a_quantile = " OR ".join(
+        f"{Quantile(step, n_bins).place()} - below BETWEEN -1 AND n - 1" for step in range(n_bins + 1)
+    )
+    # At most 200 values are frequent, and at most two lie next to each quantile.
+    landmarks = summarize(
+        cumulative(values, keys, ordering, value_sum=group_sum("value * n")).where(f"{frequent} OR {near_a_quantile}"),
         keys,
-        reference_n="sum(n)",
-        reference_mean="sum(value * n) / sum(n)",
-        quantiles=array(q.value() for q in quantiles),
-        reached=array(["0", *(q.count_below() for q in quantiles[1:-1]), "sum(n)"]),
-        frequent=f"array_sort(collect_list(struct(value, n)) FILTER (WHERE n * {_OWN_BIN_FROM_ONE_IN} >= total))",
+        total="max(total)",
+        reference_mean="max(value_sum / total)",
+        marks="array_sort(collect_list(struct(value, below, n)))",
+        frequent=f"array_sort(collect_list(struct(value, n)) FILTER (WHERE {frequent}))",
     )
+    kth = Quantile("k", n_bins)
+    lower, upper = (f"element_at(filter(marks, mark -> mark.below <= {kth.place()} + {i}), -1).value" for i in (0, 1))
+    summed = extend(landmarks, reference_n="total", quantiles=f"transform(sequence(0, {n_bins}), k -> {kth.between(lower, upper)})")
+    under_cuts = f"transform(slice(quantiles, 1, {n_bins}), cut -> get(filter(marks, mark -> mark.value >= cut), 0).below)"
+    summed = extend(summed, reached=f"array_append({under_cuts}, total)")
     untied = f"size(array_distinct(quantiles)) = {n_bins + 1}"
     between_cuts = f"transform(sequence(1, {n_bins}), k -> reached[k] - reached[k - 1])"
-    by_value = "array_append(frequent.n, reference_n - aggregate(frequent.n, 0L, (sum, n) -> sum + n))"
+    by_value = "array_append(frequent.n, total - aggregate(frequent.n, 0L, (sum, n) -> sum + n))"
     binned = summed.selectExpr(
         *idents(keys),
         "reference_n",

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from sparkmon.contract import Feature
-from sparkmon.functions.sql import idents, literal
+from sparkmon.functions.sql import idents, literal, named, struct
 from sparkmon.operators.grouping import extend, summarize
 
 IS_NULL = "(value IS NULL AND level IS NULL)"
@@ -28,14 +28,14 @@ def conformed(frame: DataFrame, features: Sequence[Feature]) -> DataFrame:
 
 def cells(frame: DataFrame, features: Sequence[Feature], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and ``feature``: numbers in ``value``, categories in ``level``."""
-    entries = ", ".join(
-        f"{literal(f.name)}, {f.value()}, string(NULL)"
+    pairs = {
+        f.name: struct({"value": f.value(), "level": "string(NULL)"})
         if f.is_numeric
-        else f"{literal(f.name)}, double(NULL), {f.value()}"
+        else struct({"value": "double(NULL)", "level": f.value()})
         for f in features
-    )
-    long_form = f"stack({len(features)}, {entries}) AS (feature, value, level)"
-    return conformed(frame, features).selectExpr(*idents(keep), long_form)
+    }
+    paired = conformed(frame, features).selectExpr(*idents(keep), *named(pairs))
+    return paired.unpivot(idents(keep), None, "feature", "cell").selectExpr(*idents(keep), "feature", "cell.*")
 
 
 def value_counts(

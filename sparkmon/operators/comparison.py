@@ -28,6 +28,9 @@ _PAIR = ["window", "feature"]
 # A window's distribution function is flat between its own values, so the gap peaks at or just before one.
 _GAP = "greatest(abs(r_below / m - c_below / n), abs((r_below + r) / m - (c_below + c) / n))"
 
+# The one-sample size at which a two-sample gap is judged.
+_EFFECTIVE_N = "greatest(bigint(rint(double(max(m)) * max(n) / (max(m) + max(n)))), 1)"
+
 
 def _psi_term(reference_share: str, current_share: str) -> str:
     r, c = (f"greatest({share}, {_SMALLEST_SHARE})" for share in (reference_share, current_share))
@@ -158,9 +161,9 @@ class Comparison:
         return axis, steps.join(axis.where("m > 0"), [*keys, "value"])
 
     def kolmogorov(self) -> DataFrame:
-        """``ks_statistic``, the largest gap between the two distribution functions."""
+        """``ks_statistic``, the largest gap between the two distribution functions, and ``effective_n``."""
         _, steps = self._steps()
-        return summarize(steps, _PAIR, ks_statistic=f"max({_GAP})")
+        return summarize(steps, _PAIR, ks_statistic=f"max({_GAP})", effective_n=_EFFECTIVE_N)
 
     def distances(self) -> DataFrame:
         """``ks_statistic`` and ``wasserstein``, the area between the two distribution functions.
@@ -183,8 +186,9 @@ class Comparison:
             "r_below / m AS share",
             "named_struct('value', value, 'share', r_below / m, 'integral', sum_below / m) AS corner",
         )
-        line = stacked(corners, spans.selectExpr("window", *keys, wanted))
+        line = stacked(corners, spans.selectExpr("window", *keys, "m", "n", wanted))
         by_share = Ordering.of_shares(line.sparkSession, "share", "sign", n_rows=2 * self._n_rows)
         found = running(line, self.baseline.keys, by_share, last=max_before("corner")).where("sign IS NOT NULL")
         area = "sum(known + sign * (last.integral + last.value * (share - last.share)))"
-        return summarize(found, _PAIR, ks_statistic="max(gap)", wasserstein=f"IF(max(gap) = 0, 0, abs({area}))")
+        wasserstein = f"IF(max(gap) = 0, 0, abs({area}))"
+        return summarize(found, _PAIR, ks_statistic="max(gap)", effective_n=_EFFECTIVE_N, wasserstein=wasserstein)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from sparkmon.contract import NUMERIC, Feature
-from sparkmon.functions.pvalues import p_value
+from sparkmon.functions.pvalues import chi_square_tail, kolmogorov_tail
 from sparkmon.functions.sql import array, idents, literal, one_of, severity, struct
 from sparkmon.operators.baseline import QUANTILE_BINS, Baseline
 from sparkmon.operators.cells import absent, conformed, per_feature, value_counts
@@ -17,8 +17,8 @@ from sparkmon.operators.evaluation import DECISION_THRESHOLD
 from sparkmon.operators.grouping import extend, merged, summarize
 from sparkmon.session import concurrently, materialize_counted
 
-# The one-sample size at which a two-sample Kolmogorov-Smirnov statistic is judged.
-EFFECTIVE_N = "greatest(bigint(rint(double(reference_n) * current_n / greatest(reference_n + current_n, 1))), 1)"
+_KS_P_VALUE = kolmogorov_tail("ks_statistic", "effective_n")
+_CHI_SQUARE_P_VALUE = chi_square_tail("chi_square", "(n_cells - 1)")
 
 REPORT_COLUMNS = (
     *("feature", "kind", "reference_n", "current_n", "psi", "statistic", "p_value", "wasserstein"),
@@ -77,15 +77,13 @@ def stability(comparison: Comparison, thresholds: DriftThresholds = DriftThresho
 def ks_tests(comparison: Comparison, thresholds: DriftThresholds = DriftThresholds()) -> DataFrame:
     """The two-sample Kolmogorov-Smirnov test of each numeric feature with values on both sides."""
     tested = comparison.table(comparison.kolmogorov()).where("ks_statistic IS NOT NULL")
-    tested = extend(tested, effective_n=EFFECTIVE_N).withColumn("p_value", p_value("'ks'", "ks_statistic", "effective_n"))
-    return extend(tested, significant=f"p_value < {literal(thresholds.ks_alpha)}")
+    return extend(extend(tested, p_value=_KS_P_VALUE), significant=f"p_value < {literal(thresholds.ks_alpha)}")
 
 
 def chi_square_tests(comparison: Comparison) -> DataFrame:
     """The chi-square homogeneity test of each categorical feature with values on both sides."""
     tested = comparison.table(comparison.binned()).where("binning IS NULL AND chi_square IS NOT NULL")
-    tested = tested.withColumnRenamed("chi_square", "statistic")
-    return tested.withColumn("p_value", p_value("'chi2'", "statistic", "n_cells - 1"))
+    return extend(tested, statistic="chi_square", p_value=_CHI_SQUARE_P_VALUE)
 
 
 def feature_report(
@@ -109,9 +107,8 @@ def feature_report(
         current_mean="IF(reference_n > 0, current_mean, NULL)",
         n_pooled=f"IF({numeric}, NULL, n_pooled)",
         severity=thresholds.psi_severity(),
+        p_value=f"IF({large if verdict_only else 'TRUE'}, IF({numeric}, {_KS_P_VALUE}, {_CHI_SQUARE_P_VALUE}), NULL)",
     )
-    tested = f"IF({large}, statistic, NULL)" if verdict_only else "statistic"
-    report = report.withColumn("p_value", p_value("test", tested, f"IF({numeric}, {EFFECTIVE_N}, n_cells - 1)"))
     alpha = f"IF({numeric}, {literal(thresholds.ks_alpha)}, {literal(thresholds.chi2_alpha)})"
     report = extend(report, drifted=f"current_n > 0 AND (reference_n = 0 OR ({large} AND p_value < {alpha}))")
     return report.drop("ks_statistic", "chi_square", "n_levels", "n_cells")
@@ -200,7 +197,8 @@ def score_drift(
         summarize(comparison.counts, keys, current_positive_rate=rate),
     ).join(summarize(baseline.counts, baseline.keys, reference_positive_rate=rate), baseline.keys, "left")
     report = extend(
-        report.withColumn("p_value", p_value("'ks'", "ks_statistic", EFFECTIVE_N)),
+        report,
+        p_value=_KS_P_VALUE,
         current_mean="IF(reference_n > 0, current_mean, NULL)",
         current_positive_rate="IF(reference_n > 0, current_positive_rate, NULL)",
         mean_shift=mean_shift("reference_mean", "current_mean"),

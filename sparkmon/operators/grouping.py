@@ -37,7 +37,10 @@ def summarize(frame: DataFrame, by: Sequence[str], /, **aggregates: str) -> Data
 
 def extend(frame: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns, each given as a SQL expression."""
-    return frame.selectExpr(*named({name: ident(name) for name in frame.columns} | columns))
+    given = dict(zip(columns, named(columns), strict=True))
+    if given.keys().isdisjoint(frame.columns):
+        return frame.selectExpr("*", *given.values())
+    return frame.selectExpr(*({name: ident(name) for name in frame.columns} | given).values())
 
 
 def stacked(*frames: DataFrame) -> DataFrame:

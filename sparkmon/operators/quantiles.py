@@ -7,9 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from sparkmon.functions.sql import idents, literal
+from sparkmon.functions.sql import idents, literal, named
 from sparkmon.operators.grouping import summarize
-from sparkmon.operators.ordered import Ordering, group_sum, running, sum_before
+from sparkmon.operators.ordered import Ordering, Running, group_sum, running, sum_before
 from sparkmon.session import materialize_counted
 
 # The sketch's rank error is at most one over this.
@@ -21,37 +21,30 @@ def approximate_quantiles(value: str, fractions: Sequence[float]) -> str:
     return f"percentile_approx({value}, {literal(list(fractions))}, {_SKETCH_ACCURACY})"
 
 
-def cumulative(counts: DataFrame, by: Sequence[str], ordering: Ordering) -> DataFrame:
+def cumulative(counts: DataFrame, by: Sequence[str], ordering: Ordering, **more: Running) -> DataFrame:
     """To rows of distinct ``value`` with count ``n``, add the counts ``below`` and in ``total``."""
-    return running(counts, by, ordering, below=sum_before("n"), total=group_sum("n"))
+    return running(counts, by, ordering, below=sum_before("n"), total=group_sum("n"), **more)
 
 
 @dataclass(frozen=True)
 class Quantile:
-    """The quantile ``step / steps``, as aggregates over the rows of :func:`cumulative`.
+    """The quantile ``step / steps`` of ``total`` sorted values.
 
     Its place is worked out in integers, so a quantile that falls on a value is that very value.
     """
 
-    step: int
+    step: int | str
     steps: int
 
-    def _reached(self, places_further: int) -> str:
-        return f"below <= (total - 1) * {self.step} DIV {self.steps} + {places_further}"
+    def place(self) -> str:
+        """The place, from 0, of the value at or just before the quantile."""
+        return f"((total - 1) * {self.step} DIV {self.steps})"
 
-    def _neighbour(self, places_further: int) -> str:
-        return f"max(IF({self._reached(places_further)}, value, NULL))"
-
-    def value(self) -> str:
-        lower, upper = self._neighbour(0), self._neighbour(1)
-        remainder = f"((max(total) - 1) * {self.step} % {self.steps})"
-        between = f"{lower} + double({upper} - {lower}) * {remainder} / {self.steps}"
-        return f"IF({remainder} = 0 OR {lower} = {upper}, double({lower}), {between})"
-
-    def count_below(self) -> str:
-        """How many values lie strictly under the quantile."""
-        without, including = (f"max(IF({self._reached(0)}, {count}, NULL))" for count in ("below", "below + n"))
-        return f"IF({self.value()} > {self._neighbour(0)}, {including}, {without})"
+    def between(self, lower: str, upper: str) -> str:
+        """The quantile, given the values at that place and the next."""
+        remainder = f"((total - 1) * {self.step} % {self.steps})"
+        interpolated = f"{lower} + double({upper} - {lower}) * {remainder} / {self.steps}"
+        return f"IF({remainder} = 0 OR {lower} = {upper}, double({lower}), {interpolated})"
 
 
 def percentiles(
@@ -69,12 +62,16 @@ def percentiles(
     counts, n_rows = materialize_counted(
         summarize(values.where("value IS NOT NULL"), [*by, "value"], n="count(1)", **others)
     )
-    return summarize(
+    quantiles = {f"p{percent}": Quantile(percent, 100) for percent in percents}
+    neighbours = summarize(
         cumulative(counts, by, Ordering.of(counts, "value", n_rows=n_rows)),
         by,
-        n_values="coalesce(sum(n), 0)",
-        **{f"p{percent}": Quantile(percent, 100).value() for percent in percents},
+        total="coalesce(sum(n), 0)",
+        **{f"{name}_lower": f"max(IF(below <= {q.place()}, value, NULL))" for name, q in quantiles.items()},
+        **{f"{name}_upper": f"max(IF(below <= {q.place()} + 1, value, NULL))" for name, q in quantiles.items()},
         maximum="double(max(value))",
         mean="sum(double(value) * n) / sum(n)",
         **others,
     )
+    interpolated = {name: q.between(f"{name}_lower", f"{name}_upper") for name, q in quantiles.items()}
+    return neighbours.selectExpr(*idents(by), "total AS n_values", *named(interpolated), "maximum", "mean", *others)
