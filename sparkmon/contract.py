@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -52,10 +53,12 @@ class Feature:
         """Every level that the feature may take."""
         return self.allowed + ((MISSING_LEVEL,) if self.allows_missing else ())
 
+    def _cast(self) -> str:
+        return f"try_cast({ident(self.name)} AS {self.sql_type})"
+
     def value(self) -> str:
         """The column as a double or as text. NaN and unreadable numbers become null."""
-        cast = f"try_cast({ident(self.name)} AS {self.sql_type})"
-        return f"nanvl({cast}, NULL)" if self.is_numeric else cast
+        return f"nanvl({self._cast()}, NULL)" if self.is_numeric else self._cast()
 
     def below(self, value: str) -> str:
         return "FALSE" if self.minimum is None else f"({value} < {literal(self.minimum)})"
@@ -67,7 +70,14 @@ class Feature:
         """True for a non-null value within the bounds or among the levels, else false."""
         if not self.is_numeric:
             return one_of(value, self.levels)
-        return f"({value} IS NOT NULL AND NOT {self.below(value)} AND NOT {self.above(value)})"
+        # Spark orders NaN above infinity, so NaN fails even where there is no maximum.
+        low = -math.inf if self.minimum is None else self.minimum
+        high = math.inf if self.maximum is None else self.maximum
+        return f"(({value} >= {literal(low)} AND {value} <= {literal(high)}) IS TRUE)"
+
+    def obeyed(self) -> str:
+        """Whether the feature admits the value in its own column."""
+        return self.admits(self._cast())
 
 
 @dataclass(frozen=True)
@@ -82,8 +92,7 @@ class Target:
         return Feature(self.name, CATEGORICAL, allowed=(self.negative, self.positive))
 
     def is_known(self) -> str:
-        column = self.as_feature()
-        return column.admits(column.value())
+        return self.as_feature().obeyed()
 
     def is_positive(self) -> str:
         """True for the positive class; false for anything else, null too."""
@@ -134,7 +143,7 @@ class Contract:
 
     def admits_features(self) -> str:
         """True for a row that may be scored."""
-        return "(" + " AND ".join(f.admits(f.value()) for f in self.features) + ")"
+        return "(" + " AND ".join(f.obeyed() for f in self.features) + ")"
 
     def admits_row(self) -> str:
         """True for a row that may be trained on."""

@@ -6,12 +6,15 @@ after the loss of an executor draws the same values.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from sparkmon.functions.sql import literal
 
 # From this mean on, a rounded normal draw stands in for the Poisson distribution.
 _NORMAL_FROM_MEAN = 500
+_COUNTS_UNROLLED = 7
 
 
 @dataclass(frozen=True)
@@ -50,8 +53,11 @@ class Draws:
                 'reached', step.reached + step.mass * {mean} / k,
                 'count', k)),
             step -> step.count)"""
+        # The walk is interpreted, so the common small counts are settled by plain arithmetic first.
+        masses = (" * ".join([literal(1 / math.factorial(k)), *[mean] * k]) for k in range(_COUNTS_UNROLLED))
+        reached = accumulate(masses, lambda so_far, mass: f"{so_far} + {mass}")
+        small_counts = [f"WHEN {u} < {zero} * ({share}) THEN {k}" for k, share in enumerate(reached)]
         return f"""CASE
             WHEN {mean} >= {_NORMAL_FROM_MEAN} THEN int(rint({mean} + sqrt({mean}) * {self.normal()}))
-            WHEN {u} < {zero} THEN 0
-            WHEN {u} < {zero} * (1 + {mean}) THEN 1
+            {' '.join(small_counts)}
             ELSE {walk} END"""

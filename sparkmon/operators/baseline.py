@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmon.contract import Feature
-from sparkmon.functions.sql import array, idents, one_of
+from sparkmon.functions.sql import idents, one_of
 from sparkmon.operators.cells import absent, value_counts
 from sparkmon.operators.grouping import extend, stacked, summarize
 from sparkmon.operators.ordered import Ordering, group_sum
@@ -24,19 +24,19 @@ _OWN_BIN_FROM_ONE_IN = 200
 # The bin of ``value``, given a profile's ``binning`` and ``edges``. The last value bin pools the rest.
 BIN_NUMBER = """CASE
     WHEN value IS NULL THEN NULL
-    WHEN binning = 'quantile' THEN size(filter(edges, edge -> edge <= value))
+    WHEN binning = 'quantile'
+        THEN int(array_position(sort_array(array_append(edges, value)), value)) - int(NOT array_contains(edges, value))
     WHEN binning = 'value' THEN int(pmod(array_position(edges, value) - 1, size(edges) + 1)) END"""
 
 
 def _numeric_profile(counts: DataFrame, n_counts: int, keys: Sequence[str], n_bins: int) -> DataFrame:
     """Quantile bins where all quantiles differ, else a bin per frequent value and one for the rest."""
     values = counts.where("value IS NOT NULL")
-    ordering = Ordering.of(values, "value", n_rows=n_counts)
+    ordering = Ordering.of(values, keys, "value", n_rows=n_counts)
     frequent = f"n * {_OWN_BIN_FROM_ONE_IN} >= total"
-    near_a_quantile = " OR ".join(
-        f"{Quantile(step, n_bins).place()} - below BETWEEN -1 AND n - 1" for step in range(n_bins + 1)
-    )
-    # At most 200 values are frequent, and at most two lie next to each quantile.
+    before, after = (f"({place}) * {n_bins} DIV greatest(total - 1, 1)" for place in ("below - 2", "below + n"))
+    near_a_quantile = f"below < 2 OR {before} < {after}"
+    # At most 200 values are frequent, and a handful lie next to each quantile.
     landmarks = summarize(
         cumulative(values, keys, ordering, value_sum=group_sum("value * n")).where(f"{frequent} OR {near_a_quantile}"),
         keys,

@@ -26,7 +26,7 @@ _SMALLEST_SHARE = "1e-6"
 _PAIR = ["window", "feature"]
 
 # A window's distribution function is flat between its own values, so the gap peaks at or just before one.
-_GAP = "greatest(abs(r_below / m - c_below / n), abs((r_below + r) / m - (c_below + c) / n))"
+_GAP = "greatest(abs(r_below / m - c_below / n), abs(r_reached / m - (c_below + c) / n))"
 
 # The one-sample size at which a two-sample gap is judged.
 _EFFECTIVE_N = "greatest(bigint(rint(double(max(m)) * max(n) / (max(m) + max(n)))), 1)"
@@ -142,53 +142,59 @@ class Comparison:
             f"occupied_chi_square + empty_r * (n / m) + {pool} AS chi_square",
         )
 
-    def _steps(self) -> tuple[DataFrame, DataFrame]:
-        """The reference's running counts at every value of either side, and each window's at its own."""
+    def _steps(self, keep_reference: bool = False) -> DataFrame:
+        """Each numeric value of a window with both sides' counts at and below it.
+
+        Both sides are merged along the value axis, the reference first among equals, so that every
+        window's value picks up the reference's running totals. Reference rows have a null ``window``.
+        """
         keys = self.baseline.keys
-        current = self._of_kind(self._current, numeric=True).drop("level")
-        reference = self._of_kind(self.baseline.counts, numeric=True).selectExpr(*idents(keys), "value", "n AS r")
-        both = reference.unionByName(current.selectExpr(*idents(keys), "value", "0L AS r"))
-        by_value = Ordering.of(both, "value", n_rows=self._n_rows)
+        reference = self._of_kind(self.baseline.counts, numeric=True).selectExpr(*idents(keys), "value", "n AS c")
+        both = stacked(self._of_kind(self._current, numeric=True).drop("level"), reference)
+        ordering = Ordering.of(both, keys, "value", "IF(window IS NULL, NULL, xxhash64(window))", n_rows=self._n_rows)
+        r = "IF(window IS NULL, c, 0)"
         axis = running(
-            summarize(both, [*keys, "value"], r="sum(r)"),
+            both,
             keys,
-            by_value,
-            r_below=sum_before("r"),
-            sum_below=sum_before("value * r"),
-            m=group_sum("r"),
+            ordering,
+            r_reached=sum_before(r),
+            sum_reached=sum_before(f"value * {r}"),
+            passed=max_before("IF(window IS NULL, struct(value, c), NULL)"),
+            m=group_sum(r),
         )
-        steps = running(current, _PAIR, by_value, c_below=sum_before("c"), n=group_sum("c"))
-        return axis, steps.join(axis.where("m > 0"), [*keys, "value"])
+        axis = extend(axis, r_below="r_reached - IF(passed.value = value, passed.c, 0)")
+        kept = axis.where("m > 0" if keep_reference else "m > 0 AND window IS NOT NULL")
+        return running(kept, [*keys, "window"], ordering, c_below=sum_before("c"), n=group_sum("c"))
+
+    def _per_window(self, rows: DataFrame, **statistics: str) -> DataFrame:
+        grouped = summarize(rows, ["window", *self.baseline.keys], effective_n=_EFFECTIVE_N, **statistics)
+        return grouped.drop(*self.baseline.per)
 
     def kolmogorov(self) -> DataFrame:
         """``ks_statistic``, the largest gap between the two distribution functions, and ``effective_n``."""
-        _, steps = self._steps()
-        return summarize(steps, _PAIR, ks_statistic=f"max({_GAP})", effective_n=_EFFECTIVE_N)
+        return self._per_window(self._steps(), ks_statistic=f"max({_GAP})")
 
     def distances(self) -> DataFrame:
-        """``ks_statistic`` and ``wasserstein``, the area between the two distribution functions.
+        """Like :meth:`kolmogorov`, with ``wasserstein``: the area between the distribution functions.
 
-        The area is taken along the share axis. A window value x covers the shares from ``start`` to
-        ``end``; the reference's quantile function Q lies below x up to ``turn`` and above it from
-        there. With L the integral of Q, the value adds
+        The area is taken along the share axis. A window's value x covers the shares from ``start`` to
+        ``end``; the reference's quantile function lies below x up to ``turn`` and above it from there.
+        With L the integral of that function, the value adds
         x * (2 turn - start - end) + L(start) + L(end) - 2 L(turn).
+        L is linear between the reference's values, its corners, and is looked up by a second merge.
         """
-        axis, steps = self._steps()
-        keys = idents(self.baseline.keys)
-        spans = extend(steps, start="c_below / n", end="(c_below + c) / n", reach="(r_below + r) / m")
+        keys = self.baseline.keys
+        spans = extend(self._steps(keep_reference=True), start="c_below / n", end="(c_below + c) / n", reach="r_reached / m")
         turn = "least(greatest(reach, start), end)"
-        known = f"value * (2 * {turn} - start - end) - IF(start < reach AND reach < end, 2 * (sum_below + value * r) / m, 0)"
-        wanted = f"""stack(2,
-            start, IF(reach <= start, -1, 1), {known}, {_GAP},
-            end, IF(reach >= end, -1, 1), 0D, 0D) AS (share, sign, known, gap)"""
-        corners = axis.where("r > 0").selectExpr(
-            *keys,
-            "r_below / m AS share",
-            "named_struct('value', value, 'share', r_below / m, 'integral', sum_below / m) AS corner",
-        )
-        line = stacked(corners, spans.selectExpr("window", *keys, "m", "n", wanted))
-        by_share = Ordering.of_shares(line.sparkSession, "share", "sign", n_rows=2 * self._n_rows)
-        found = running(line, self.baseline.keys, by_share, last=max_before("corner")).where("sign IS NOT NULL")
+        known = f"value * (2 * {turn} - start - end) - IF(start < reach AND reach < end, 2 * sum_reached / m, 0)"
+        line = spans.selectExpr(
+            *("window", *idents(keys), "m", "n"),
+            "IF(window IS NULL, named_struct('value', value, 'share', start, 'integral', sum_reached / m), NULL) AS corner",
+            f"""stack(2,
+                start, IF(reach <= start, -1, 1), {known}, {_GAP},
+                IF(window IS NULL, NULL, end), IF(reach >= end, -1, 1), 0D, 0D) AS (share, sign, known, gap)""",
+        ).where("share IS NOT NULL")
+        by_share = Ordering.of_shares(line.sparkSession, "share", "window IS NOT NULL", n_rows=self._n_rows)
+        found = running(line, keys, by_share, last=max_before("corner")).where("window IS NOT NULL")
         area = "sum(known + sign * (last.integral + last.value * (share - last.share)))"
-        wasserstein = f"IF(max(gap) = 0, 0, abs({area}))"
-        return summarize(found, _PAIR, ks_statistic="max(gap)", effective_n=_EFFECTIVE_N, wasserstein=wasserstein)
+        return self._per_window(found, ks_statistic="max(gap)", wasserstein=f"IF(max(gap) = 0, 0, abs({area}))")

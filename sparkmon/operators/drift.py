@@ -43,6 +43,11 @@ class DriftThresholds:
         """The severity of ``psi``. A null PSI means that a side is empty, which is an alert."""
         return severity(f"psi IS NULL OR psi >= {literal(self.psi_alert)}", f"psi >= {literal(self.psi_warn)}")
 
+    def shift_severity(self) -> str:
+        """The severity of ``mean_shift``. A null shift means that there is no baseline, which is an alert."""
+        alert, warn = literal(self.mean_shift_alert), literal(self.mean_shift_warn)
+        return severity(f"mean_shift IS NULL OR mean_shift >= {alert}", f"mean_shift >= {warn}")
+
 
 def compare(
     reference: DataFrame | Baseline,

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmon.contract import Feature, Target
-from sparkmon.functions.sql import array, ident, idents, literal, present, struct
+from sparkmon.functions.sql import array, ident, idents, literal, struct
 from sparkmon.operators.cells import per_feature, value_counts
 from sparkmon.operators.grouping import broadcast_limit, extend, summarize
-from sparkmon.operators.ordered import Ordering, running, sum_before
+from sparkmon.operators.ordered import Ordering, numbered, running, sum_before
 from sparkmon.operators.validation import LEVELS_LISTED
-from sparkmon.session import materialize, materialize_counted
+from sparkmon.session import materialize_counted
 
 MIN_LEVEL_ROWS = 10
 
@@ -73,8 +73,8 @@ class Vocabulary:
     def ordinal(cls, train: DataFrame, features: Sequence[Feature]) -> Vocabulary:
         """Number each feature's levels from 0 in code point order."""
         counts, n_levels = cls._count(train, features)
-        coded = running(counts, ["feature"], Ordering.of(counts, "level", n_rows=n_levels), code=sum_before("1"))
-        return cls(tuple(features), extend(coded, code="int(code)"), n_levels)
+        coded = extend(numbered(counts, ["feature"], "level", n_rows=n_levels), code="int(place)")
+        return cls(tuple(features), coded.drop("place"), n_levels)
 
     @classmethod
     def one_hot(cls, train: DataFrame, features: Sequence[Feature], min_rows: int = MIN_LEVEL_ROWS) -> Vocabulary:
@@ -84,7 +84,7 @@ class Vocabulary:
         sizes = summarize(counts, ["feature"], slots=f"count_if(NOT {rare}) + max(int({rare}))")
         slots = dict(sizes.take(len(features)))
         first_slot = {f.name: sum(slots.get(g.name, 0) for g in features[:i]) for i, f in enumerate(features)}
-        ordering = Ordering.of(counts, rare, "level", n_rows=n_levels)
+        ordering = Ordering.of(counts, ["feature"], rare, "level", n_rows=n_levels)
         coded = running(counts, ["feature"], ordering, code=sum_before(f"int(NOT {rare})"))
         offset = per_feature(features, lambda feature: literal(first_slot[feature.name]))
         return cls(tuple(features), extend(coded, code=f"int(code + {offset})"), n_levels)
@@ -105,7 +105,8 @@ class Vocabulary:
         limit = broadcast_limit(frame.sparkSession)
         entries = self.table.selectExpr("concat(feature, ':', level) AS _entry", "code AS _code", "n")
         whole = self.n_levels <= limit
-        common = entries if whole else materialize(entries.orderBy(F.desc("n"), "_entry").limit(limit))
+        # At most ``limit`` levels can each hold more than that part of all values.
+        common = entries if whole else entries.where(f"double(n) * {limit} > {entries.selectExpr('sum(n)').first()[0]}")
         common, rest = F.broadcast(common.drop("n")), entries.drop("n")
         scatter = f"string(xxhash64({', '.join(idents(frame.columns))}))"
         for feature in self.features:
@@ -120,4 +121,5 @@ class Vocabulary:
 
     def active_codes(self) -> str:
         """The list of a row's codes, for a frame that went through :meth:`with_codes`."""
-        return present(ident(f"{feature.name}_code") for feature in self.features)
+        codes = array(f"coalesce({ident(feature.name + '_code')}, -1)" for feature in self.features)
+        return f"array_remove({codes}, -1)"

@@ -78,7 +78,7 @@ class LogisticBaseline:
             # An unseen level falls into the extra last category, which is dropped: it sets nothing.
             OneHotEncoder(inputCols=list(slots), outputCols=indicators, handleInvalid="keep", dropLast=True),
             VectorAssembler(inputCols=[*scaled, *indicators], outputCol="_inputs"),
-            LogisticRegression(regParam=1 / (self.C * n_rows), standardization=False, maxIter=self.max_iter, tol=1e-8),
+            LogisticRegression(regParam=1 / (self.C * n_rows), standardization=False, maxIter=self.max_iter),
         ]
 
     @staticmethod

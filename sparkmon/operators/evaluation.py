@@ -43,7 +43,7 @@ def metrics_from_counts(
     ranked = running(
         counts,
         by,
-        Ordering.of(counts, "score", n_rows=n_rows),
+        Ordering.of(counts, by, "score", n_rows=n_rows),
         positives_below=sum_before("positives"),
         negatives_below=sum_before("negatives"),
         all_positives=group_sum("positives"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from sparkmon.functions.clock import MINUTE, period_number
 from sparkmon.functions.sql import ident, idents
 from sparkmon.operators.grouping import stacked, summarize
-from sparkmon.operators.ordered import Ordering, running, sum_before
+from sparkmon.operators.ordered import Ordering, max_before, running, sum_before
 from sparkmon.session import materialize_counted
 
 
@@ -26,7 +26,7 @@ def range_sums(
     ends = ranges.selectExpr(*idents(kept), "stack(2, low, -1, high, 1) AS (at, _side)")
     marks = points.selectExpr(*idents([*keys, "at", *sums]), "0 AS _side")
     timeline, n_rows = materialize_counted(stacked(ends, marks))
-    ordering = Ordering.of(timeline, "at", "_side", ident(range_id), n_rows=n_rows)
+    ordering = Ordering.of(timeline, keys, "at", "_side", ident(range_id), n_rows=n_rows)
     totals = running(timeline, keys, ordering, **{f"_{name}": sum_before(ident(name)) for name in sums})
     differences = {
         name: f"max({ident('_' + name)}) FILTER (WHERE _side = 1) - max({ident('_' + name)}) FILTER (WHERE _side = -1)"
@@ -35,6 +35,29 @@ def range_sums(
     return summarize(totals.where("_side != 0"), kept, **differences)
 
 
+def as_of(rows: DataFrame, states: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """To each row add the columns of its key's latest state whose ``since`` is at or before its ``ts``.
+
+    Both sides are merged in time order, and the newest state is carried forward.
+    """
+    described = [name for name in states.columns if name not in (*keys, "since")]
+    changes = states.selectExpr(*idents(keys), "since AS ts", f"struct(since, {', '.join(idents(described))}) AS _new")
+    timeline, n_rows = materialize_counted(stacked(rows, changes))
+    ordering = Ordering.of(timeline, keys, "ts", "_new IS NULL", n_rows=n_rows)
+    carried = running(timeline, keys, ordering, _state=max_before("_new"))
+    return carried.where("_new IS NULL").selectExpr(*idents(rows.columns), "_state.*")
+
+
+def near(points: DataFrame, ranges: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """The points that share a bucket of that width with a range of their key; no other can be in one.
+
+    The bucket is part of the join key, so a key that is used all the time is spread over many tasks.
+    """
+    touched = ranges.selectExpr(*idents(keys), f"explode(sequence(low DIV {width}, high DIV {width})) AS _bucket")
+    bucketed = points.selectExpr("*", f"at DIV {width} AS _bucket")
+    return bucketed.join(touched.distinct(), [*keys, "_bucket"], "left_semi").drop("_bucket")
+
+
 def overlapping(
     rows: DataFrame, windows: DataFrame, keys: Sequence[str], bucket_seconds: int = MINUTE
 ) -> DataFrame:

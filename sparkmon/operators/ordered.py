@@ -1,9 +1,9 @@
 """Running totals, ranks and top rows for groups that are too large for one task.
 
-A window function sorts a whole group in one task. Here the sort key is cut into slices of bounded
-size instead. Every slice of a group is summed up, the few slice totals are accumulated, and each
-slice then continues from what its predecessors carried. The result is exact for any cuts. An input
-that is counted and fits into one slice uses a plain window.
+A window function sorts a whole group in one task. Here a sample first finds the large groups, and
+their sort key is cut into slices of bounded size. Every slice is summed up, the few slice totals are
+accumulated, and each slice then continues from what its predecessors carry into it. All other groups
+use a plain window. The sample only spreads the work: the result is exact whatever it finds.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkmon.functions.sql import ident, idents, literal, struct
+from sparkmon.functions.sql import ident, idents, literal, one_of, struct
 from sparkmon.operators.grouping import broadcast_if_small, extend, group_key, summarize
 from sparkmon.session import materialize_counted
 
@@ -37,32 +37,52 @@ def _slice_count(spark: SparkSession, n_rows: int) -> int:
 
 @dataclass(frozen=True)
 class Ordering:
-    """Ascending sort keys and, for large inputs, an expression that numbers their slices."""
+    """Ascending sort keys and, if some groups are ``large``, the ``steps`` that find a row's slice.
+
+    Each step is an expression that refines the column ``_slice``, which starts at 0.
+    """
 
     keys: tuple[str, ...]
-    slice_number: str | None = None
+    large: str | None = None
+    steps: tuple[str, ...] = ()
 
     @classmethod
-    def of(cls, frame: DataFrame, *keys: str, n_rows: int | None = None) -> Ordering:
-        """Cut the keys at evenly spaced ranks of a bounded sample of ``frame``."""
+    def of(cls, frame: DataFrame, by: Sequence[str], *keys: str, n_rows: int | None = None) -> Ordering:
+        """Find the groups larger than a slice, and even cuts through their keys, in a bounded sample.
+
+        The ordering also serves any finer grouping than ``by``. ``n_rows`` may be an upper bound.
+        """
         n_rows = frame.count() if n_rows is None else n_rows
         slices = _slice_count(frame.sparkSession, n_rows)
         if slices == 1:
             return cls(keys)
+        group = f"xxhash64({', '.join(['0', *idents(by)])})"
         key = keys[0] if len(keys) == 1 else struct({f"k{i}": part for i, part in enumerate(keys)})
-        sample = frame.selectExpr(f"{key} AS key").sample(min(1.0, _SAMPLES_PER_SLICE * slices / n_rows), 0)
-        spaced = f"filter(sort_array(collect_list(key)), (cut, i) -> (i + 1) % {_SAMPLES_PER_SLICE} = 0)"
-        (found,) = sample.selectExpr(f"to_json({spaced})").first()
-        cuts = f"from_json({literal(found)}, 'array<{sample.dtypes[0][1]}>')"
-        strides = [2**bit for bit in reversed(range(slices.bit_length()))]
-        search = f"(passed, stride) -> IF(get({cuts}, passed + stride - 1) <= {key}, passed + stride, passed)"
-        return cls(keys, f"aggregate({literal(strides)}, 0, {search})")
+        sample = frame.selectExpr(f"{group} AS group", f"{key} AS key")
+        sample = sample.sample(min(1.0, _SAMPLES_PER_SLICE * slices / n_rows), seed=0)
+        crowded = summarize(sample, ["group"], keys="collect_list(key)").where(f"size(keys) > {_SAMPLES_PER_SLICE}")
+        spaced = f"filter(sort_array(flatten(collect_list(keys))), (cut, i) -> (i + 1) % {_SAMPLES_PER_SLICE} = 0)"
+        large, found, n_cuts = crowded.selectExpr("collect_list(group)", f"to_json({spaced})", f"size({spaced})").first()
+        if not large:
+            return cls(keys)
+        # A binary search, unrolled into one projection per step so that it stays in generated code.
+        cuts = f"from_json({literal(found)}, 'array<{dict(sample.dtypes)['key']}>')"
+        strides = [2**bit for bit in reversed(range(n_cuts.bit_length()))]
+        steps = (f"IF(get({cuts}, _slice + {stride - 1}) <= {key}, _slice + {stride}, _slice)" for stride in strides)
+        return cls(keys, one_of(group, large), tuple(steps))
 
     @classmethod
     def of_shares(cls, spark: SparkSession, share: str, *ties: str, n_rows: int) -> Ordering:
         """Cut a key that runs from 0 to 1 into slices of equal width, without looking at data."""
         slices = _slice_count(spark, n_rows)
-        return cls((share, *ties), f"int({share} * {slices})" if slices > 1 else None)
+        return cls((share, *ties), "TRUE" if slices > 1 else None, (f"int({share} * {slices})",))
+
+    def sliced(self, frame: DataFrame) -> DataFrame:
+        """Add ``_slice``, which is null in groups that are not large."""
+        frame = extend(frame, _slice=f"IF({self.large}, 0, NULL)")
+        for step in self.steps:
+            frame = extend(frame, _slice=step)
+        return frame
 
 
 @dataclass(frozen=True)
@@ -79,10 +99,11 @@ class Running:
         return f"coalesce({window}, 0)" if self.function == "sum" else window
 
     def continued(self, carried: str, keys: Sequence[str]) -> str:
-        if self.rows == _ALL:
-            return carried
+        """The aggregate within one part of a group; ``carried`` is null if that is the whole group."""
         own = self.over(["_part"], keys)
-        return f"{carried} + {own}" if self.function == "sum" else f"greatest({carried}, {own})"
+        if self.rows == _ALL:
+            return f"coalesce({carried}, {own})"
+        return f"coalesce({carried}, 0) + {own}" if self.function == "sum" else f"greatest({carried}, {own})"
 
 
 def sum_before(value: str) -> Running:
@@ -100,45 +121,50 @@ def group_sum(value: str) -> Running:
     return Running("sum", value, _ALL)
 
 
-def _slices(
+def _parts(
     frame: DataFrame, by: Sequence[str], ordering: Ordering, columns: dict[str, Running]
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows, tagged with their slice of the group, and what is carried into each such part."""
-    numbered = extend(frame, _slice=ordering.slice_number)
-    part = f"{group_key([*by, '_slice'])} AS _part"
-    totals = summarize(numbered, [*by, "_slice"], **{n: f"{c.function}({c.value})" for n, c in columns.items()})
+    """The rows, tagged with their ``_part`` of the group, and what is carried into each slice."""
+    sliced, part = ordering.sliced(frame), f"{group_key([*by, '_slice'])} AS _part"
+    own = {name: f"{column.function}({column.value})" for name, column in columns.items()}
+    totals = summarize(ordering.sliced(frame.where(ordering.large)), [*by, "_slice"], **own)
     carried = [f"{column.over(by, ['_slice'], ident(name))} AS {ident(name)}" for name, column in columns.items()]
-    return numbered.selectExpr(*idents(frame.columns), part), totals.selectExpr(part, *carried)
+    return sliced.selectExpr(*idents(frame.columns), part), totals.selectExpr(part, *carried)
 
 
 def running(frame: DataFrame, by: Sequence[str], ordering: Ordering, /, **columns: Running) -> DataFrame:
     """Add running aggregates per group. Rows with equal keys come in no particular order.
 
-    A sliced ordering reads ``frame`` twice, so it should be a scan or a materialized table.
+    If there are large groups ``frame`` is read twice, so it should be a scan or a materialized table.
     """
-    if ordering.slice_number is None:
+    if ordering.large is None:
         return extend(frame, **{name: column.over(by, ordering.keys) for name, column in columns.items()})
-    rows, carried = _slices(frame, by, ordering, columns)
+    rows, carried = _parts(frame, by, ordering, columns)
     continued = {name: column.continued(ident(name), ordering.keys) for name, column in columns.items()}
-    return extend(rows.join(carried, "_part"), **continued).drop("_part")
+    return extend(rows.join(carried, "_part", "left"), **continued).drop("_part")
+
+
+def numbered(frame: DataFrame, by: Sequence[str], *keys: str, n_rows: int | None = None) -> DataFrame:
+    """Add each row's ``place`` in its group, counted from 0 in ascending order of the keys."""
+    return running(frame, by, Ordering.of(frame, by, *keys, n_rows=n_rows), place=sum_before("1"))
 
 
-def first_rows(frame: DataFrame, by: Sequence[str], ordering: Ordering, limit: int) -> DataFrame:
-    """The first ``limit`` rows of each group, with ``place`` (from 0) and ``group_rows``.
+def first_rows(frame: DataFrame, by: Sequence[str], key: str, limit: int, n_rows: int | None = None) -> DataFrame:
+    """The ``limit`` rows of lowest key in each group, with ``place`` (from 0) and ``group_rows``.
 
-    Slices that start beyond the limit are dropped before any of their rows is sorted.
+    Slices that start beyond the limit are dropped before any of their rows is shuffled.
     """
-    columns = {"place": sum_before("1"), "group_rows": group_sum("1")}
-    wanted = f"place < {int(limit)}"
-    if ordering.slice_number is None:
+    ordering = Ordering.of(frame, [], key, n_rows=n_rows)
+    columns, wanted = {"place": sum_before("1"), "group_rows": group_sum("1")}, f"place < {int(limit)}"
+    if ordering.large is None:
         return running(frame, by, ordering, **columns).where(wanted)
-    rows, carried = _slices(frame, by, ordering, columns)
-    leading = broadcast_if_small(*materialize_counted(carried.where(wanted)))
-    placed = extend(rows.join(leading, "_part"), place=columns["place"].continued("place", ordering.keys))
-    return placed.where(wanted).drop("_part")
+    rows, carried = _parts(frame, by, ordering, columns)
+    leading = rows.join(broadcast_if_small(*materialize_counted(carried.where(wanted))), "_part")
+    continued = {name: column.continued(name, ordering.keys) for name, column in columns.items()}
+    return extend(leading, **continued).where(wanted).drop("_part")
 
 
 def latest_rows(frame: DataFrame, by: Sequence[str], key: str, limit: int) -> DataFrame:
     """The ``limit`` rows of highest integer ``key`` per group; ``row_no`` counts from the oldest."""
-    newest = first_rows(frame, by, Ordering.of(frame, f"~{ident(key)}"), limit)
+    newest = first_rows(frame, by, f"~{ident(key)}", limit)
     return newest.selectExpr(*idents(frame.columns), f"int(least(group_rows, {int(limit)}) - place) AS row_no")

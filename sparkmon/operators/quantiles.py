@@ -64,7 +64,7 @@ def percentiles(
     )
     quantiles = {f"p{percent}": Quantile(percent, 100) for percent in percents}
     neighbours = summarize(
-        cumulative(counts, by, Ordering.of(counts, "value", n_rows=n_rows)),
+        cumulative(counts, by, Ordering.of(counts, by, "value", n_rows=n_rows)),
         by,
         total="coalesce(sum(n), 0)",
         **{f"{name}_lower": f"max(IF(below <= {q.place()}, value, NULL))" for name, q in quantiles.items()},

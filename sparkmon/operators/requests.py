@@ -6,13 +6,15 @@ shuffled. Every rule comes from the contract.
 
 from __future__ import annotations
 
+import json
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from sparkmon.contract import Contract, Feature
 from sparkmon.functions import documents, text
-from sparkmon.functions.sql import array, ident, idents, literal, present, struct
+from sparkmon.functions.sql import array, ident, idents, let, literal, present, struct
 from sparkmon.operators.grouping import extend
 from sparkmon.operators.scoring import VERSION_KEY, ModelCatalog, with_decision
 
@@ -30,12 +32,39 @@ def _computed_once(frame: DataFrame, name: str, expression: str) -> DataFrame:
     return frame.selectExpr("*", f"explode(array({expression})) AS {name}")
 
 
-def _with_records(calls: DataFrame) -> DataFrame:
-    """Add ``members`` and ``elements``: the body's list of records, each a map or, if no object, null."""
-    bodies = documents.with_json_object(calls, "body", "members")
+def _plain_body(contract: Contract) -> str:
+    """A pattern for strict JSON whose records hold just features, as integers and unescaped strings."""
+    space = r"[ \t\r\n]*+"
+    kinds = ((contract.numeric, "(?:0|-?[1-9][0-9]{0,14}+)"), (contract.categorical, r'"[^"\\\x00-\x1f]*+"'))
+    members = [
+        f"(?:{'|'.join(re.escape(json.dumps(f.name)) for f in features)}){space}:{space}{value}"
+        for features, value in kinds
+        if features
+    ]
+    member = f"{space}(?:{'|'.join(members)}){space}"
+    record = rf"{space}\{{{member}(?:,{member}){{{len(contract.features) - 1}}}+\}}{space}"
+    return rf'{space}\{{{space}"records"{space}:{space}\[{record}(?:,{record})*+\]{space}\}}{space}'
+
+
+def _parsed(calls: DataFrame, contract: Contract) -> DataFrame:
+    """Parse each body in one of two ways.
+
+    Most bodies are plain, and are read straight into typed records, ``plain``. The others take the
+    much slower way that keeps JSON types: they get ``members``, and ``elements`` with each record as
+    a map, or null if it is no object.
+    """
+    schema = f"records array<{_values_type(contract)}>"
+    typed = f"IF({text.matches('body', _plain_body(contract))}, from_json(body, {literal(schema)}).records, NULL)"
+    complete = " AND ".join(f"record.{name} IS NOT NULL" for name in idents(contract.names))
+    bodies = _computed_once(calls, "plain", let("typed", typed, f"IF(forall(typed, record -> {complete}), typed, NULL)"))
+    bodies = documents.with_json_object(bodies, "IF(plain IS NULL, body, NULL)", "members")
     return _computed_once(bodies, "elements", "try_cast(members['records'] AS array<map<string, variant>>)")
 
 
+def _values_type(contract: Contract) -> str:
+    return f"struct<{', '.join(f'{ident(f.name)}: {f.sql_type}' for f in contract.features)}>"
+
+
 def _field(feature: Feature) -> str:
     return f"element[{literal(feature.name)}]"
 
@@ -49,7 +78,7 @@ def _typed(feature: Feature, numeric_text: str) -> str:
     return f"IF({usable}, try_cast({value} AS double), NULL)"
 
 
-def value_violation(feature: Feature, value: str) -> str:
+def _fault(feature: Feature, value: str) -> str:
     """What is wrong with a typed value, or null if nothing is."""
     if not feature.is_numeric:
         return f"IF({feature.admits(value)}, NULL, 'unknown_level')"
@@ -67,26 +96,26 @@ def _violation(index: str, field: str, violation: str) -> str:
 def _checked(calls: DataFrame, contract: Contract) -> DataFrame:
     """Add typed ``records``, and ``violations`` by record, then feature order, then extra key."""
     values = struct({f.name: _typed(f, text.DIGITS) for f in contract.features})
-    typed = f"transform(elements, element -> {struct({'keys': 'map_keys(element)', 'values': values})})"
-    per_feature = array(
-        _violation(
-            "i",
-            literal(f.name),
-            f"IF(array_contains(record.keys, {literal(f.name)}), "
-            f"{value_violation(f, f'record.values.{ident(f.name)}')}, 'missing')",
-        )
-        for f in contract.features
+    faults = {f.name: _fault(f, f"record.{ident(f.name)}") for f in contract.features}
+    of_features = array(
+        _violation("i", literal(name), f"IF(array_contains(keys, {literal(name)}), {fault}, 'missing')")
+        for name, fault in faults.items()
     )
-    extra_keys = f"array_sort(array_except(record.keys, {literal(contract.names)}))"
-    of_record = f"""IF(record.keys IS NULL,
+    extra_keys = f"array_sort(array_except(keys, {literal(contract.names)}))"
+    of_keys = f"""IF(keys IS NULL,
         array({_violation('i', 'NULL', literal('not_object'))}),
         concat(
-            filter({per_feature}, found -> found.violation IS NOT NULL),
+            filter({of_features}, found -> found.violation IS NOT NULL),
             transform({extra_keys}, key -> {_violation('i', 'key', literal('extra_field'))})))"""
-    of_call = f"""IF(size(members) = 1 AND size(records) > 0,
-        flatten(transform(records, (record, i) -> {of_record})),
-        array({_violation('NULL', 'NULL', literal('bad_body'))}))"""
-    return _computed_once(_computed_once(_with_records(calls), "records", typed), "violations", of_call)
+    of_record = let("keys", f"IF(plain IS NULL, map_keys(elements[i]), {literal(contract.names)})", of_keys)
+    obeys = " AND ".join(f.admits(f"record.{ident(f.name)}") for f in contract.features)
+    of_call = f"""CASE
+        WHEN forall(plain, record -> {obeys}) THEN array()
+        WHEN plain IS NOT NULL OR (size(members) = 1 AND size(elements) > 0)
+            THEN flatten(transform(records, (record, i) -> {of_record}))
+        ELSE array({_violation('NULL', 'NULL', literal('bad_body'))}) END"""
+    typed = _computed_once(_parsed(calls, contract), "records", f"coalesce(plain, transform(elements, element -> {values}))")
+    return _computed_once(typed, "violations", of_call)
 
 
 def violations(calls: DataFrame, contract: Contract) -> DataFrame:
@@ -101,9 +130,10 @@ def violations(calls: DataFrame, contract: Contract) -> DataFrame:
 
 def records(calls: DataFrame, contract: Contract) -> DataFrame:
     """Every record that is an object, valid or not, as the contract's columns; mistyped values are null."""
-    elements = _with_records(calls).selectExpr("call_id", "posexplode(elements) AS (record_index, element)")
-    columns = [f"{_typed(f, text.PLAIN_DECIMAL)} AS {ident(f.name)}" for f in contract.features]
-    return elements.where("element IS NOT NULL").selectExpr("call_id", "record_index", *columns).distinct()
+    values = struct({f.name: _typed(f, text.PLAIN_DECIMAL) for f in contract.features})
+    typed = f"coalesce(plain, transform(elements, element -> IF(element IS NULL, NULL, {values})))"
+    rows = _parsed(calls, contract).selectExpr("call_id", f"posexplode({typed}) AS (record_index, record)")
+    return rows.where("record IS NOT NULL").select("call_id", "record_index", "record.*").distinct()
 
 
 def structure_findings(calls: DataFrame, contract: Contract) -> DataFrame:
@@ -127,7 +157,7 @@ def structure_findings(calls: DataFrame, contract: Contract) -> DataFrame:
         mixed = f"{some(no_number)} AND {some(f'NOT {documents.is_boolean(value)}')}"
         return f"IF({some('TRUE')} AND NOT ({mixed}), {finding('types.categorical', name)}, NULL)"
 
-    frames = _with_records(calls).where("forall(elements, element -> element IS NOT NULL)")
+    frames = _parsed(calls, contract).where("forall(elements, element -> element IS NOT NULL)")
     frames = extend(frames, keys="array_distinct(flatten(transform(elements, element -> map_keys(element))))")
     missing, extra = f"array_except({literal(contract.names)}, keys)", f"array_except(keys, {literal(contract.columns)})"
     findings = f"""IF(size(elements) = 0, array({finding('data.empty', literal('*'))}), concat(
@@ -147,10 +177,10 @@ class RequestHandler:
 
     def schema(self) -> str:
         """The columns of :meth:`handle`."""
-        values = ", ".join(f"{ident(f.name)}: {f.sql_type}" for f in self.contract.features)
         return f"""call_id bigint, request_id string, received_at timestamp, model_name string,
             model_version string, status_code int, outcome string, n_records int,
-            scored array<struct<values: struct<{values}>, probability: double>>, body string, n_violations bigint,
+            scored array<struct<values: {_values_type(self.contract)}, probability: double>>,
+            body string, n_violations bigint,
             violations array<struct<record_index: int, field: string, violation: string>>"""
 
     def handle(self, calls: DataFrame) -> DataFrame:
@@ -167,8 +197,8 @@ class RequestHandler:
                 ELSE 'accepted' END""",
         )
         status = " ".join(f"WHEN '{outcome}' THEN {code}" for outcome, code in STATUS_CODES.items())
-        probability = self.models.probability(lambda feature: f"record.values.{ident(feature.name)}")
-        scored = f"transform(records, record -> {struct({'values': 'record.values', 'probability': probability})})"
+        probability = self.models.probability(lambda feature: f"record.{ident(feature.name)}")
+        scored = f"transform(records, record -> {struct({'values': 'record', 'probability': probability})})"
         handled = decided.selectExpr(
             *_CALL,
             f"CASE outcome {status} END AS status_code",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from sparkmon.functions.draws import Draws
 from sparkmon.functions.sql import ident, idents, literal
 from sparkmon.operators.grouping import attach, extend, summarize
-from sparkmon.operators.ordered import Ordering, first_rows, group_sum, running, sum_before
+from sparkmon.operators.ordered import Ordering, group_sum, numbered, running, sum_before
 from sparkmon.session import materialize_counted
 
 _BUCKET_BITS = 16
@@ -46,7 +46,8 @@ def mark_exactly(
     reached = running(histogram, by, Ordering(("bucket",)), below=sum_before("n"), n_rows=group_sum("n"))
     reached = extend(reached, lacking=f"least({quota}, n_rows) - below").where("lacking BETWEEN 1 AND n")
     last_bucket = attach(drawn, reached.selectExpr(*idents(by), "bucket AS last_bucket", "lacking"), by)
-    placed = running(last_bucket.where("bucket = last_bucket"), by, Ordering(("draw",)), place=sum_before("1"))
+    contested = last_bucket.where("bucket = last_bucket")
+    placed = running(contested, [*by, "bucket"], Ordering(("draw",)), place=sum_before("1"))
     cutoffs = placed.where("place + 1 = lacking").selectExpr(*idents(by), "draw AS _cutoff")
     chosen = f"coalesce(({among}) AND {draws.bits()} <= _cutoff, FALSE)"
     return extend(attach(frame, cutoffs, by), **{name: chosen}).drop("_cutoff")
@@ -64,9 +65,8 @@ def draw_windows(frame: DataFrame, key: str, seeds: Sequence[int], size: int) ->
     expected = size + 8 * math.sqrt(size) + 32
     while True:
         candidates = offered.where(f"{draws.uniform()} * {n_rows}D < {literal(expected)}")
-        ordering = Ordering.of(candidates, draws.bits(), n_rows=len(seeds) * min(int(expected), n_rows))
-        windows = first_rows(candidates, ["seed"], ordering, size).drop("place", "group_rows")
-        windows, n_drawn = materialize_counted(windows)
+        placed = numbered(candidates, ["seed"], draws.bits(), n_rows=len(seeds) * min(int(expected), n_rows))
+        windows, n_drawn = materialize_counted(placed.where(f"place < {int(size)}").drop("place"))
         if n_drawn == len(set(seeds)) * min(size, n_rows) or expected >= n_rows:
             return windows
         expected *= 4

@@ -6,6 +6,7 @@ multiplies a numeric feature; one with a level is added when the record has exac
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -29,14 +30,31 @@ def logistic(z: str) -> str:
     return f"(1 / (1 + exp(-({z}))))"
 
 
-def _linear_score(
-    features: Sequence[Feature], intercept: str, weights: Callable[[Feature], str], value: Callable[[Feature], str]
-) -> str:
-    """``weights`` gives a number for a numeric feature, and a map from level to number otherwise."""
-    terms = [
-        f"{weights(f)} * {value(f)}" if f.is_numeric else f"coalesce({weights(f)}[{value(f)}], 0)" for f in features
-    ]
-    return logistic(" + ".join([intercept, *terms]))
+def _weights(version: Row, feature: Feature) -> dict[str | None, float]:
+    """A version's weights for one feature, by level; a numeric feature's is under None."""
+    return {term.level: term.weight for term in version.terms if term.feature == feature.name}
+
+
+def _lookup_terms(versions: Sequence[Row], features: Sequence[Feature], which: str) -> tuple[dict[str, str], str]:
+    """Columns that number a row's levels, and from them the score of version number ``which``.
+
+    The weights become constant arrays, so a level is searched for once however many versions score it.
+    """
+
+    def constants(values: list) -> str:
+        return f"from_json({literal(json.dumps(values))}, 'array<double>')"
+
+    places, terms = {}, [f"{constants([version.intercept for version in versions])}[{which}]"]
+    for i, feature in enumerate(features):
+        weights = [_weights(version, feature) for version in versions]
+        levels = list(dict.fromkeys(level for own in weights for level in own if level is not None))
+        if feature.is_numeric:
+            terms.append(f"{constants([own.get(None, 0.0) for own in weights])}[{which}] * {feature.value()}")
+        elif levels:
+            places[f"_level{i}"] = f"int(array_position({literal(levels)}, {feature.value()}))"
+            table = [weight for own in weights for weight in (0.0, *(own.get(level, 0.0) for level in levels))]
+            terms.append(f"{constants(table)}[{which} * {len(levels) + 1} + _level{i}]")
+    return places, logistic(" + ".join(terms))
 
 
 def version_row(versions: DataFrame, model_name: str, model_version: str) -> Row:
@@ -49,28 +67,21 @@ def version_row(versions: DataFrame, model_name: str, model_version: str) -> Row
 
 @dataclass(frozen=True)
 class LinearModel:
-    """One version, with its weights built into the ``expression`` that scores a row."""
+    """One registered version."""
 
+    version: Row
     features: tuple[Feature, ...]
-    expression: str
 
     @classmethod
     def load(cls, versions: DataFrame, model_name: str, model_version: str, features: Sequence[Feature]) -> LinearModel:
-        row = version_row(versions, model_name, model_version)
-
-        def weights(feature: Feature) -> str:
-            own = {term.level: term.weight for term in row.terms if term.feature == feature.name}
-            slope = own.pop(None, 0.0)
-            if feature.is_numeric:
-                return literal(slope)
-            return f"CAST(map_from_arrays({literal(list(own))}, {literal(list(own.values()))}) AS map<string, double>)"
-
-        return cls(tuple(features), _linear_score(features, literal(row.intercept), weights, Feature.value))
+        return cls(version_row(versions, model_name, model_version), tuple(features))
 
     def score(self, frame: DataFrame) -> DataFrame:
         """Add the ``probability`` of the positive class; it is null for a row that lacks a feature."""
+        places, probability = _lookup_terms([self.version], self.features, "0")
         complete = " AND ".join(f"{feature.value()} IS NOT NULL" for feature in self.features)
-        return extend(conformed(frame, self.features), probability=f"IF({complete}, {self.expression}, NULL)")
+        placed = extend(conformed(frame, self.features), **places)
+        return extend(placed, probability=f"IF({complete}, {probability}, NULL)").drop(*places)
 
 
 class ModelCatalog:
@@ -94,21 +105,24 @@ class ModelCatalog:
 
     def probability(self, value: Callable[[Feature], str] = Feature.value) -> str:
         """The score of a row's ``model``; ``value`` says where the row keeps each feature."""
-        return _linear_score(self.features, "model.intercept", lambda f: f"model.weights.{ident(f.name)}", value)
+        terms = ["model.intercept"]
+        for feature in self.features:
+            weights, x = f"model.weights.{ident(feature.name)}", value(feature)
+            terms.append(f"{weights} * {x}" if feature.is_numeric else f"coalesce({weights}[{x}], 0)")
+        return logistic(" + ".join(terms))
 
 
 def score_with_every_version(
     frame: DataFrame, versions: DataFrame, model_name: str, features: Sequence[Feature]
 ) -> DataFrame:
     """Each row once per ``model_version`` of a model, with that version's ``probability``, in one scan."""
-    own = versions.where(f"model_name = {literal(model_name)}")
-    numbers = [row.model_version for row in own.select("model_version").take(MAX_VERSIONS_COMPARED + 1)]
-    if len(numbers) > MAX_VERSIONS_COMPARED:
+    rows = versions.where(f"model_name = {literal(model_name)}").take(MAX_VERSIONS_COMPARED + 1)
+    if len(rows) > MAX_VERSIONS_COMPARED:
         raise ValueError(f"pass at most {MAX_VERSIONS_COMPARED} versions of {model_name!r} at a time")
-    identity = struct({"model_name": literal(model_name), "model_version": "number"})
-    offered = frame.selectExpr("*", f"inline(transform(CAST({literal(numbers)} AS array<string>), number -> {identity}))")
-    catalog = ModelCatalog(own, features)
-    return extend(catalog.with_model(offered), probability=catalog.probability()).drop("model")
+    places, probability = _lookup_terms(rows, features, "_version")
+    names = f"CAST({literal([row.model_version for row in rows])} AS array<string>)"
+    offered = extend(frame, **places).selectExpr("*", f"posexplode({names}) AS (_version, model_version)")
+    return extend(offered, probability=probability).drop("_version", *places)
 
 
 def with_decision(scored: DataFrame, contract: Contract, threshold: float = DECISION_THRESHOLD) -> DataFrame:

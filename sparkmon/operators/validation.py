@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, NumericType
 
 from sparkmon.contract import Contract, Feature, Target
-from sparkmon.functions.sql import ident, idents, literal, one_of, present, struct
+from sparkmon.functions.sql import array, ident, idents, literal, one_of, present, struct
 from sparkmon.operators.cells import IS_NULL, cells, per_feature, value_counts
 from sparkmon.operators.evaluation import metrics_from_counts
 from sparkmon.operators.grouping import extend, merged, stacked, summarize
@@ -118,7 +118,7 @@ def unknown_levels(frame: DataFrame, features: Sequence[Feature], by: Sequence[s
     """Per group and categorical feature: how many levels are not allowed, and the first twenty."""
     categorical = [feature for feature in features if not feature.is_numeric]
     keys = [*by, "feature"]
-    suspects = frame.where(" OR ".join(f"NOT {f.admits(f.value())}" for f in categorical))
+    suspects = frame.where(" OR ".join(f"NOT {f.obeyed()}" for f in categorical))
     unknown = cells(suspects, categorical, by).where(_is_unknown(categorical))
     counts = materialize(summarize(unknown, [*keys, "level"], n="count(1)"))
     rank = f"row_number() OVER (PARTITION BY {', '.join(idents(keys))} ORDER BY level)"
@@ -130,6 +130,12 @@ def unknown_levels(frame: DataFrame, features: Sequence[Feature], by: Sequence[s
     )
 
 
+def broken_rows(frame: DataFrame, contract: Contract) -> DataFrame:
+    """The rows that may not be scored, each with the names of its ``broken_features``."""
+    names = array(f"IF({feature.obeyed()}, '', {literal(feature.name)})" for feature in contract.features)
+    return extend(frame.where(f"NOT {contract.admits_features()}"), broken_features=f"array_remove({names}, '')")
+
+
 def duplicates(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group, the rows that repeat an earlier one in all ``columns``; null equals null."""
     copies = summarize(frame, [*by, *columns], _copies="count(1)")

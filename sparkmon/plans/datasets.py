@@ -16,7 +16,14 @@ from sparkmon.session import materialize, output_folder
 from sparkmon.sources.sinks import write_json, write_table
 from sparkmon.sources.tables import read_contract, read_table
 
-__all__ = ["split_and_save", "holdout_overlap", "extract_digests", "reference_sample", "sample_logged_features"]
+__all__ = [
+    "split_and_save",
+    "split_overlap",
+    "holdout_overlap",
+    "extract_digests",
+    "reference_sample",
+    "sample_logged_features",
+]
 
 RECORD_KEY = ["record_id"]
 
@@ -61,6 +68,14 @@ def split_and_save(
     return splits.select("record_id", contract.target.name, "split")
 
 
+def split_overlap(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
+    """Measure how much of the validation and of the test split a model has already seen in train."""
+    contract = read_contract(spark, data_dir)
+    splits = split_respondents(spark, data_dir, contract, seed)
+    shared = splitting.overlap(splits, contract, "split", TRAIN, [VALIDATION, TEST])
+    return shared.withColumnsRenamed({"other": "split", "base_rows": "train_rows", "other_rows": "split_rows"})
+
+
 def holdout_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much test data also occurs in development, which bounds a test score's optimism."""
     shared = splitting.overlap(read_table(spark, data_dir, "respondents"), LAYOUT, "role", "development", ["test"])

@@ -19,7 +19,7 @@ from sparkmon.operators.cells import absent
 from sparkmon.operators.comparison import Comparison
 from sparkmon.operators.drift import DriftThresholds
 from sparkmon.operators.grouping import extend, merged, summarize
-from sparkmon.operators.ordered import Ordering, latest_rows, running, sum_before
+from sparkmon.operators.ordered import latest_rows, numbered
 from sparkmon.operators.scoring import VERSION_KEY
 from sparkmon.session import materialize, output_folder
 from sparkmon.sources.stores import MonitoringStore
@@ -185,7 +185,7 @@ def windows_to_first_alert(
 ) -> DataFrame:
     """Replay each model's traffic in consecutive windows and see how many pass before the first alert."""
     traffic, keys = read_table(spark, data_dir, "predictions"), ["model_name", "window_no"]
-    placed = running(traffic, ["model_name"], Ordering.of(traffic, "id"), place=sum_before("1"))
+    placed = numbered(traffic, ["model_name"], "id")
     windows = extend(placed, window_no=f"place DIV {int(window_rows)} + 1")
     comparison = drift.compare(
         _reference(spark, data_dir), windows, LAYOUT.features, keys, n_bins=thresholds.n_bins, last_id=("max", "id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkmon.contract import Contract
 from sparkmon.functions.draws import Draws
 from sparkmon.functions.sql import literal
-from sparkmon.income import DEVELOPMENT, HELD_OUT, MODEL_NAME, MODEL_VERSION, SEED, WINDOW_ROWS
+from sparkmon.income import DEVELOPMENT, HELD_OUT, LAYOUT, MODEL_NAME, MODEL_VERSION, SEED, WINDOW_ROWS
 from sparkmon.operators import drift, trials
 from sparkmon.operators.drift import DriftThresholds
 from sparkmon.operators.evaluation import window_quality
-from sparkmon.operators.grouping import extend, merged, stacked
-from sparkmon.operators.ordered import Ordering, running, sum_before
+from sparkmon.operators.grouping import extend, merged, stacked, summarize
+from sparkmon.operators.ordered import numbered
 from sparkmon.operators.sampling import draw_windows
 from sparkmon.operators.scenarios import SCENARIOS, Scenario, scenario
 from sparkmon.operators.scoring import LinearModel
@@ -31,6 +32,7 @@ __all__ = [
     "perturb_concept_shift",
     "perturb_covariate_shift",
     "perturb_prior_shift",
+    "scenario_psi_matrix",
     "drift_detector_experiment",
 ]
 
@@ -39,6 +41,7 @@ FIRST_TRIAL_SEED = 10_000
 WINDOWS_PER_REPLAY = 10
 
 _TRIAL = ["scenario", "trial"]
+_TRIAL_DRAWS = Draws("record_id", "seed")
 
 
 def scenario_catalog(spark: SparkSession) -> DataFrame:
@@ -55,9 +58,13 @@ def _drawn(base: DataFrame, n_trials: int, window_rows: int) -> DataFrame:
     return extend(draw_windows(base, "record_id", seeds, window_rows), trial=f"seed - {FIRST_TRIAL_SEED}")
 
 
-def _changed(windows: DataFrame, change: Scenario) -> DataFrame:
-    annotated = change.annotate(windows, Draws("record_id", "seed"), ["trial"])
-    return extend(change.window(annotated), scenario=literal(change.name))
+def _changed(rows: DataFrame, draws: Draws, by: Sequence[str], change: Scenario) -> DataFrame:
+    return extend(change.window(change.annotate(rows, draws, by)), scenario=literal(change.name))
+
+
+def _all_scenarios(rows: DataFrame, draws: Draws, by: Sequence[str] = ()) -> DataFrame:
+    """The rows as every scenario leaves them. A column that a scenario drops is null in its rows."""
+    return stacked(*concurrently(rows.sparkSession, *(partial(_changed, rows, draws, by, s) for s in SCENARIOS)))
 
 
 def trial_windows(
@@ -77,11 +84,10 @@ def trial_windows(
     windows = _drawn(read_table(spark, data_dir, "respondents").where(HELD_OUT), n_trials, window_rows)
     concurrently(
         spark,
-        lambda: write_table(_changed(windows, change), folder, "trial_windows"),
+        lambda: write_table(_changed(windows, _TRIAL_DRAWS, ["trial"], change), folder, "trial_windows"),
         lambda: write_csv(scenario_catalog(spark), folder, "scenarios"),
     )
-    by_record = Ordering.of(windows, "record_id", n_rows=n_trials * window_rows)
-    placed = running(windows, ["trial"], by_record, place=sum_before("1"))
+    placed = numbered(windows, ["trial"], "record_id", n_rows=n_trials * window_rows)
     return placed.selectExpr("trial", "int(place + 1) AS slot", "seed", "record_id")
 
 
@@ -133,6 +139,15 @@ def perturb_prior_shift(spark: SparkSession, data_dir: str, out_dir: str | None
     return changed.select("record_id", "income", "expected_copies", "copies")
 
 
+def scenario_psi_matrix(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
+    """Lay out which features each scenario moves: the PSI of all held-out rows, one column per scenario."""
+    respondents = read_table(spark, data_dir, "respondents")
+    changed = _all_scenarios(materialize(respondents.where(HELD_OUT)), Draws("record_id", seed))
+    stability = drift.stability(drift.compare(respondents.where(DEVELOPMENT), changed, LAYOUT.features, ["scenario"]))
+    columns = {change.name: f"max(IF(scenario = {literal(change.name)}, psi, NULL))" for change in SCENARIOS}
+    return summarize(stability, ["feature"], **columns)
+
+
 def _judged(
     reference: DataFrame, windows: DataFrame, contract: Contract, thresholds: DriftThresholds, folder: str
 ) -> DataFrame:
@@ -181,7 +196,7 @@ def drift_detector_experiment(
     model = LinearModel.load(read_table(spark, data_dir, "model_versions"), model_name, model_version, contract.features)
     valid = valid_respondents(spark, data_dir, contract)
     drawn = _drawn(valid.where(HELD_OUT), n_trials, window_rows)
-    changed = stacked(*concurrently(spark, *(partial(_changed, drawn, change) for change in SCENARIOS)))
+    changed = _all_scenarios(drawn, _TRIAL_DRAWS, ["trial"])
     windows = materialize(model.score(changed.select(*_TRIAL, *contract.columns)))
 
     catalog = scenario_catalog(spark).drop("description")

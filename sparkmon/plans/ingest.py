@@ -15,7 +15,7 @@ __all__ = ["verify_raw_files", "ingest_census_files", "dataset_version"]
 def raw_files(spark: SparkSession, data_dir: str, raw_dir: str | None = None) -> DataFrame:
     """The files of the census_files table or, with ``raw_dir``, that folder's files under its pins."""
     table = read_table(spark, data_dir, "census_files")
-    return census.read_folder(spark, raw_dir, table.drop("content")) if raw_dir else spread(table)
+    return census.read_folder(spark, raw_dir, table.drop("content")) if raw_dir else table
 
 
 def _record_version(files: DataFrame, folder: str) -> DataFrame:
@@ -28,13 +28,18 @@ def _record_version(files: DataFrame, folder: str) -> DataFrame:
 
 def ingest(files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Store the cleaned rows, the quarantine and the version; return the rows and the version record."""
-    rows, version, _ = concurrently(
+
+    def store(role: str) -> DataFrame:
+        return write_table(census.clean_rows(spread(files.where(f"role = '{role}'"))), folder, role)
+
+    development, test, version, _ = concurrently(
         files.sparkSession,
-        lambda: write_table(census.clean_rows(files), folder, "census", partition_by=["role"]),
+        lambda: store("development"),
+        lambda: store("test"),
         lambda: _record_version(files, folder),
         lambda: write_table(census.malformed_lines(files), folder, "malformed_lines"),
     )
-    return rows, version
+    return development.unionByName(test), version
 
 
 def verify_raw_files(
@@ -58,7 +63,7 @@ def ingest_census_files(
 ) -> DataFrame:
     """Turn the raw files that match their pins into typed development and test tables.
 
-    Writes ``census/role=...``, ``malformed_lines``, ``refused_files`` and the dataset version.
+    Writes ``development``, ``test``, ``malformed_lines``, ``refused_files`` and the dataset version.
     """
     rows, _ = ingest(raw_files(spark, data_dir, raw_dir), output_folder(spark, out_dir))
     return rows.drop("line_no")

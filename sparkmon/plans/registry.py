@@ -8,15 +8,24 @@ from sparkmon.functions import documents, text
 from sparkmon.functions.sql import array, literal, struct
 from sparkmon.operators import gate
 from sparkmon.operators.gate import AcceptanceCriteria
-from sparkmon.operators.grouping import summarize
-from sparkmon.operators.ordered import Ordering, running, sum_before
+from sparkmon.operators.grouping import stacked, summarize
+from sparkmon.operators.intervals import as_of
+from sparkmon.operators.ordered import numbered
 from sparkmon.operators.scoring import VERSION_KEY
-from sparkmon.session import output_folder
+from sparkmon.session import materialize, output_folder
 from sparkmon.sources.registry import ModelRegistry
 from sparkmon.sources.sinks import write_table
 from sparkmon.sources.tables import read_table
 
-__all__ = ["promote_and_roll_back", "promotion_gate", "best_run", "run_listing", "version_tag_metrics"]
+__all__ = [
+    "promote_and_roll_back",
+    "registered_versions",
+    "served_version_audit",
+    "promotion_gate",
+    "best_run",
+    "run_listing",
+    "version_tag_metrics",
+]
 
 # A tag holds a metric if its key ends in one of these.
 METRIC_SUFFIXES = ("roc_auc", "pr_auc", "accuracy", "f1")
@@ -24,16 +33,51 @@ METRIC_SUFFIXES = ("roc_auc", "pr_auc", "accuracy", "f1")
 _NEWEST_FIRST = ("-unix_micros(start_time)", "run_id")
 
 
+def _updated_registry(spark: SparkSession, data_dir: str, out_dir: str | None) -> ModelRegistry:
+    registry = ModelRegistry(spark, f"{output_folder(spark, out_dir)}/registry")
+    registry.adopt(read_table(spark, data_dir, "model_versions"))
+    registry.apply(read_table(spark, data_dir, "registry_actions"))
+    return registry
+
+
 def promote_and_roll_back(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply promotions and rollbacks in order, keeping each model's production and previous aliases.
 
     Upserts ``registry/aliases`` and appends to ``registry/journal``, which also says why an action
     was refused. An action that an earlier run has applied is skipped.
     """
-    registry = ModelRegistry(spark, f"{output_folder(spark, out_dir)}/registry")
-    registry.adopt(read_table(spark, data_dir, "model_versions"))
-    registry.apply(read_table(spark, data_dir, "registry_actions"))
-    return registry.journal.read().select("action_id", "model_name", "outcome", "production_version", "previous_version")
+    journal = _updated_registry(spark, data_dir, out_dir).journal.read()
+    return journal.select("action_id", "model_name", "outcome", "production_version", "previous_version")
+
+
+def registered_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List every version with the alias that now points at it and how much traffic it has served."""
+    registry = _updated_registry(spark, data_dir, out_dir)
+    served = summarize(read_table(spark, data_dir, "predictions"), VERSION_KEY, n="count(1)", last_served="max(ts)")
+    versions = registry.versions.read().join(registry.aliases.read(), VERSION_KEY, "left")
+    return versions.join(served, VERSION_KEY, "left").selectExpr(
+        *VERSION_KEY, "created_at", "alias", "coalesce(n, 0) AS n_predictions", "last_served"
+    )
+
+
+def served_version_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check that each applied promotion or rollback reached the service.
+
+    From the end of a switch to the end of the model's next one, every record should be scored by the
+    version that the switch put into production. Those of any other version are stale.
+    """
+    applied = _updated_registry(spark, data_dir, out_dir).journal.read().where("outcome = 'applied'")
+    ends = read_table(spark, data_dir, "registry_actions").selectExpr("action_id", "ended_at AS since")
+    switches = materialize(applied.join(ends, "action_id").select("action_id", "model_name", "production_version", "since"))
+    calls = summarize(read_table(spark, data_dir, "predictions"), [*VERSION_KEY, "ts"], n="count(1)")
+    judged = as_of(calls, switches, ["model_name"]).where("since IS NOT NULL")
+    return summarize(
+        stacked(switches, judged),
+        switches.columns,
+        n_predictions="coalesce(sum(n), 0)",
+        n_stale="coalesce(sum(IF(model_version = production_version, 0, n)), 0)",
+        first_served="min(IF(model_version = production_version, ts, NULL))",
+    )
 
 
 def promotion_gate(
@@ -61,7 +105,7 @@ def best_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each experiment's runs newest first, with one row per setting, for comparison."""
     runs = read_table(spark, data_dir, "training_runs")
-    placed = running(runs, ["experiment"], Ordering.of(runs, *_NEWEST_FIRST), place=sum_before("1"))
+    placed = numbered(runs, ["experiment"], *_NEWEST_FIRST)
     parsed = documents.with_json_object(placed, "params", "members")
     parsed = documents.with_json_object(parsed, documents.quote_numbers("params"), "spelled")
 

@@ -22,6 +22,27 @@ journal(model_name, step, action_id, outcome, production_version, previous_versi
         FROM journal JOIN steps ON steps.model_name = journal.model_name AND steps.step = journal.step + 1))
 SELECT action_id, model_name, outcome, production_version, previous_version FROM journal WHERE step > 0"""
 
+REGISTERED_VERSIONS = f"""
+WITH final AS (
+    FROM ({PROMOTE_AND_ROLL_BACK}) NATURAL JOIN registry_actions
+    QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY started_at DESC, action_id DESC) = 1)
+SELECT model_name, model_version, created_at,
+    CASE model_version WHEN production_version THEN 'production' WHEN previous_version THEN 'previous' END AS alias,
+    count(id) AS n_predictions, max(ts) AS last_served
+FROM model_versions LEFT JOIN final USING (model_name) LEFT JOIN predictions USING (model_name, model_version)
+GROUP BY ALL"""
+
+SERVED_VERSION_AUDIT = f"""
+WITH switches AS (
+    SELECT action_id, model_name AS model, production_version, ended_at AS since,
+        lead(ended_at) OVER (PARTITION BY model_name ORDER BY ended_at, action_id) AS until
+    FROM ({PROMOTE_AND_ROLL_BACK}) NATURAL JOIN registry_actions WHERE outcome = 'applied')
+SELECT action_id, model AS model_name, production_version, since, count(id) AS n_predictions,
+    count(*) FILTER (model_version <> production_version) AS n_stale,
+    min(ts) FILTER (model_version = production_version) AS first_served
+FROM switches LEFT JOIN predictions ON model = model_name AND ts >= since AND ts < coalesce(until, 'infinity')
+GROUP BY action_id, model, production_version, since"""
+
 PROMOTION_GATE = """
 WITH cycles AS (
     SELECT *, coalesce(n_drifted > 0 OR n_schema_failures > 0 OR forced, false) AS triggered,
@@ -61,4 +82,5 @@ FROM (SELECT *, unnest(json_keys(doc)) AS name FROM runs)"""
 VERSION_TAG_METRICS = f"""
 SELECT model_name, model_version, tag.key AS metric, trim(tag.value, {ASCII_SPACE})::DOUBLE AS value
 FROM (SELECT *, unnest(tags) AS tag FROM model_versions)
-WHERE regexp_matches(tag.key, '(roc_auc|pr_auc|accuracy|f1)$') AND trim(tag.value, {ASCII_SPACE}) SIMILAR TO '{DECIMAL}'"""
+WHERE regexp_matches(tag.key, '(roc_auc|pr_auc|accuracy|f1)$') AND trim(tag.value, {ASCII_SPACE}) SIMILAR TO '{DECIMAL}'
+    AND isfinite(try_cast(tag.value AS DOUBLE))"""

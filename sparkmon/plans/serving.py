@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkmon.functions.sql import literal, present
+from sparkmon.functions.sql import literal
 from sparkmon.income import LAYOUT, MODEL_NAME, MODEL_VERSION
 from sparkmon.operators import requests
 from sparkmon.operators.evaluation import DECISION_THRESHOLD
-from sparkmon.operators.grouping import extend
+from sparkmon.operators.grouping import extend, stacked
 from sparkmon.operators.requests import MAX_BATCH_SIZE, RequestHandler
 from sparkmon.operators.scoring import VERSION_KEY, LinearModel, ModelCatalog, with_decision
-from sparkmon.session import output_folder
+from sparkmon.operators.validation import broken_rows
+from sparkmon.session import concurrently, output_folder
 from sparkmon.sources.sinks import write_table
 from sparkmon.sources.stores import ServingLog
 from sparkmon.sources.tables import read_contract, read_table, spread
@@ -71,19 +72,18 @@ def batch_score(
 ) -> DataFrame:
     """Score a whole table with a registered version, and refuse the rows that break the contract.
 
-    One pass writes the two tables ``scores/outcome=scored`` and ``scores/outcome=refused``; refused
-    rows name their ``broken_features``. An unknown version is an error before anything is written.
+    Writes ``scored`` and ``refused``, whose rows name their ``broken_features``. An unknown version is
+    an error before anything is written.
     """
-    contract = read_contract(spark, data_dir)
+    folder, contract = output_folder(spark, out_dir), read_contract(spark, data_dir)
     model = LinearModel.load(read_table(spark, data_dir, "model_versions"), model_name, model_version, contract.features)
-    broken = present(f"IF({f.admits(f.value())}, NULL, {literal(f.name)})" for f in contract.features)
-    scored = extend(
-        extend(read_table(spark, data_dir, "respondents"), accepted=contract.admits_features()),
-        model_name=literal(model_name),
-        model_version=literal(model_version),
-        probability=f"IF(accepted, {model.expression}, NULL)",
-        broken_features=f"IF(accepted, NULL, {broken})",
-        outcome="IF(accepted, 'scored', 'refused')",
+    rows = read_table(spark, data_dir, "respondents")
+    rows = extend(rows, model_name=literal(model_name), model_version=literal(model_version))
+    good = with_decision(model.score(rows.where(contract.admits_features())), contract, threshold)
+    scored, refused = concurrently(
+        spark,
+        lambda: write_table(good, folder, "scored"),
+        lambda: write_table(broken_rows(rows, contract), folder, "refused"),
     )
-    stored = write_table(with_decision(scored, contract, threshold), output_folder(spark, out_dir), "scores", ["outcome"])
-    return stored.select("record_id", *VERSION_KEY, "accepted", "probability", "prediction", "label")
+    both = stacked(extend(scored, accepted="TRUE"), extend(refused, accepted="FALSE"))
+    return both.select("record_id", *VERSION_KEY, "accepted", "probability", "prediction", "label")

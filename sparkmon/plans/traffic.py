@@ -11,7 +11,7 @@ from sparkmon.functions.clock import HOUR, MICROS, MINUTE, micros_between, perio
 from sparkmon.functions.sql import literal, named, severity
 from sparkmon.operators.grouping import extend, stacked, summarize, with_shares
 from sparkmon.operators.histograms import LATENCY_EDGES, histogram
-from sparkmon.operators.intervals import overlapping, range_sums
+from sparkmon.operators.intervals import near, overlapping, range_sums
 from sparkmon.operators.quantiles import approximate_quantiles, percentiles
 from sparkmon.session import concurrently, materialize, output_folder
 from sparkmon.sources.sinks import write_csv, write_json
@@ -153,14 +153,13 @@ def slow_request_trace(spark: SparkSession, data_dir: str, *, slower_than_ms: fl
     slow = materialize(extend(slow, high="low + micros"))
 
     def logged(table: str, **sums: str) -> DataFrame:
-        rows = extend(read_table(spark, data_dir, table), at="unix_micros(ts)")
-        return summarize(rows.join(slow.select(*keys).distinct(), keys, "left_semi"), [*keys, "at"], **sums)
+        return summarize(extend(read_table(spark, data_dir, table), at="unix_micros(ts)"), [*keys, "at"], **sums)
 
     points = stacked(
         logged("predictions", n_predictions="count(1)", scores="CAST(sum(probability) AS decimal(38, 24))"),
         logged("service_events", n_events="count(1)"),
     )
-    traced = range_sums(slow, points, keys, "log_id", ["n_predictions", "n_events", "scores"])
+    traced = range_sums(slow, near(points, slow, keys, MINUTE * MICROS), keys, "log_id", ["n_predictions", "n_events", "scores"])
     return traced.selectExpr(
         *("log_id", *keys, "status_code", "micros / 1000 AS latency_ms", "n_predictions", "n_events"),
         "try_divide(double(scores), n_predictions) AS mean_probability",

@@ -19,6 +19,7 @@ __all__ = [
     "validate_extracts",
     "validation_verdicts",
     "validate_serving_days",
+    "contract_breaking_rows",
     "unknown_levels",
     "duplicate_rates",
     "leakage_auc",
@@ -74,6 +75,12 @@ def validate_serving_days(spark: SparkSession, data_dir: str, *, contract: Contr
     return validation.profile(traffic, contract.features, ["day"])
 
 
+def contract_breaking_rows(spark: SparkSession, data_dir: str, *, contract: Contract | None = None) -> DataFrame:
+    """Name every row that may not be scored and the features that are wrong in it, so it can be repaired."""
+    broken = validation.broken_rows(read_table(spark, data_dir, "respondents"), contract or read_contract(spark, data_dir))
+    return broken.select("record_id", "extract_id", "broken_features")
+
+
 def unknown_levels(spark: SparkSession, data_dir: str, *, contract: Contract | None = None) -> DataFrame:
     """Name the category levels in each extract that the contract does not allow."""
     contract = contract or read_contract(spark, data_dir)

@@ -18,6 +18,11 @@ VALIDATE_SERVING_DAYS = f"""
 SELECT *, n_null + n_below + n_above + n_unknown_levels = 0 AS ok
 FROM ({_profile(long_form(DAILY_TRAFFIC, 'day'), 'day')})"""
 
+CONTRACT_BREAKING_ROWS = f"""
+SELECT record_id, extract_id, list(feature ORDER BY ordinal) AS broken_features
+FROM {long_form('respondents', 'record_id, extract_id')} JOIN feature_specs USING (feature)
+WHERE (value IS NULL AND level IS NULL) OR value < minimum OR value > maximum OR NOT {ALLOWED} GROUP BY ALL"""
+
 UNKNOWN_LEVELS = f"""
 SELECT extract_id, feature, count(DISTINCT level) AS n_unknown, count(*) AS n_rows,
     list_sort(list(DISTINCT level))[:20] AS first_levels

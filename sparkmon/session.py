@@ -4,24 +4,29 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-_SCRATCH_NAME = f"sparkmon-scratch-{uuid.uuid4().hex}"
-
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_FOOTERS_PER_TASK = 16
+
+_scratch_tables: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also works in any other session."""
@@ -49,12 +54,6 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return f"{shared_folder(spark)}/sparkmon-output-{uuid.uuid4().hex}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system that Spark can reach."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
-
-
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into shared storage, for a plan that reads it several times.
 
@@ -62,19 +61,47 @@ def materialize(frame: DataFrame) -> DataFrame:
     size to plan with.
     """
     spark = frame.sparkSession
-    path = f"{shared_folder(spark)}/{_SCRATCH_NAME}/{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/sparkmon-scratch-{uuid.uuid4().hex}"
     frame.write.parquet(path)
+    if (made := _scratch_tables.get()) is not None:
+        made.append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, with the number of rows, which Parquet knows without reading them."""
     stored = materialize(frame)
-    return stored, stored.count()
+    few_files = len(stored.inputFiles()) <= _FOOTERS_PER_TASK
+    return stored, (stored.select().coalesce(1) if few_files else stored).count()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that :func:`materialize` made inside. Use their results before."""
+    made: list[str] = []
+    token = _scratch_tables.set(made)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(token)
+        for path in made:
+            file_system, own_table = hadoop_path(spark, path)
+            file_system.delete(own_table, True)
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects, which reach any storage that Spark can."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    file_system, target = hadoop_path(spark, path)
+    return file_system.exists(target)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in started]

@@ -48,6 +48,9 @@ _INTACT = "sha2(content, 256) = pinned_sha256"
 _FIRST_DATA_LINE = "IF(role = 'test', 1, 0)"
 _LINES = r"split(string(content), '\n')"
 _HAS_FIRST_FIELD = "line RLIKE " + literal(r"\A\s*+[^,]")
+# The usual separator is replaced first, which leaves the slower pattern next to nothing to strip.
+_PADDING = literal(r"\s(?:(?<![^,]\s)\s*+|(?<!\s\s)\s*+(?![^,]))")
+_FIELDS = f"split(regexp_replace(replace(line, ', ', ','), {_PADDING}, ''), ',')"
 
 
 class RawDataError(RuntimeError):
@@ -89,11 +92,11 @@ def require_intact(inspected: DataFrame) -> None:
 def _data_lines(files: DataFrame) -> DataFrame:
     lines = files.where(_INTACT).selectExpr("file_name", "role", f"posexplode({_LINES}) AS (i, line)")
     lines = lines.where(f"i >= {_FIRST_DATA_LINE} AND {_HAS_FIRST_FIELD}")
-    return lines.selectExpr("file_name", "role", "i + 1 AS line_no", "line", "explode(array(split(line, ','))) AS fields")
+    return lines.selectExpr("file_name", "role", "i + 1 AS line_no", "line", f"explode(array({_FIELDS})) AS fields")
 
 
 def _cleaned(name: str) -> str:
-    cell = text.strip(f"fields[{RAW_FIELDS.index(name)}]")
+    cell = f"get(fields, {RAW_FIELDS.index(name)})"
     if name == INCOME.name:
         return f"TRIM(TRAILING '.' FROM {cell})"
     if name in OPTIONAL_ANSWERS:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from sparkmon.functions.sql import ident, idents
 from sparkmon.operators.grouping import group_key, summarize
+from sparkmon.session import hadoop_path
 
 
 def schema_of(frame: DataFrame) -> str:
@@ -31,15 +32,13 @@ class AppendTable:
         self.partition_by = list(partition_by)
         self._fields = StructType.fromDDL(schema).fields
         self.columns = [field.name for field in self._fields]
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        commits = self._hadoop_path(f"{path}/_commits")
-        self._files = commits.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._files.mkdirs(commits)
-        self._commits = commits
+        file_system, commits = hadoop_path(spark, f"{path}/_commits")
+        file_system.mkdirs(commits)
 
     def _newest(self, pattern: str) -> int:
         """The highest number among the matching markers, which Hadoop lists in order of name."""
-        markers = self._files.globStatus(self._hadoop_path(self._commits, pattern))
+        file_system, matching = hadoop_path(self.spark, f"{self.path}/_commits/{pattern}")
+        markers = file_system.globStatus(matching)
         return int(markers[len(markers) - 1].getPath().getName().split(".")[0]) if markers else -1
 
     def next_number(self) -> int:
@@ -52,7 +51,8 @@ class AppendTable:
         )
         writer = typed.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*self.partition_by).parquet(f"{self.path}/increment={number}")
-        self._files.create(self._hadoop_path(self._commits, f"{number:012d}.{kind}"), False).close()
+        file_system, marker = hadoop_path(self.spark, f"{self.path}/_commits/{number:012d}.{kind}")
+        file_system.create(marker, False).close()
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Store rows as the given increment, or the next. A committed number is left as it is."""
@@ -113,7 +113,7 @@ class KeyedTable(AppendTable):
         """The current rows of the keys that occur in ``wanted``."""
         key = f"{group_key(self.keys)} AS _key"
         versions = self._versions(before).selectExpr("*", key)
-        return self._current(versions.join(wanted.selectExpr(key), "_key", "left_semi"))
+        return self._current(versions.join(wanted.selectExpr(key).distinct(), "_key", "left_semi"))
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Insert or replace rows, at most one per key. A committed number is left as it is."""

@@ -13,7 +13,7 @@ from sparkmon.functions.sql import literal
 from sparkmon.operators.aliases import replay
 from sparkmon.operators.estimators import FittedModel
 from sparkmon.operators.grouping import extend, summarize
-from sparkmon.operators.ordered import Ordering, running, sum_before
+from sparkmon.operators.ordered import numbered
 from sparkmon.operators.scoring import VERSION_KEY, LinearModel, version_row
 from sparkmon.session import materialize, materialize_counted
 from sparkmon.sources.increments import AppendTable, KeyedTable
@@ -113,8 +113,7 @@ class ModelRegistry:
         pending, n_pending = materialize_counted(actions.join(self.journal.read(), "action_id", "left_anti"))
         portions = [pending] if n_pending else []
         if n_pending > actions_per_pass:
-            ordering = Ordering.of(pending, "started_at", "action_id", n_rows=n_pending)
-            placed = materialize(running(pending, ["model_name"], ordering, place=sum_before("1")))
+            placed = materialize(numbered(pending, ["model_name"], "started_at", "action_id", n_rows=n_pending))
             (last,) = placed.selectExpr(f"max(place) DIV {actions_per_pass}").first()
             portions = [placed.where(f"place DIV {actions_per_pass} = {i}") for i in range(last + 1)]
         for portion in portions:

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkmon.contract import Target
 from sparkmon.functions.clock import utc_day
-from sparkmon.operators.grouping import extend, summarize
+from sparkmon.operators.grouping import broadcast_if_small, extend, summarize
 from sparkmon.operators.labels import latest_labels
 from sparkmon.operators.requests import RequestHandler
-from sparkmon.session import concurrently, materialize
+from sparkmon.session import concurrently, materialize_counted
 from sparkmon.sources.increments import AppendTable, KeyedTable, schema_of
 from sparkmon.sources.tables import SCHEMAS
 
@@ -20,17 +20,22 @@ _DRIFT_REPORTS = """day date, reference_rows bigint, current_rows bigint, n_feat
     n_schema_failures bigint, drift_detected boolean, thresholds string, report string"""
 
 
-def within_ids(frame: DataFrame, key: str, offered: DataFrame, offered_key: str | None = None) -> DataFrame:
+def within_ids(frame: DataFrame, key: str, offered: DataFrame) -> DataFrame:
     """The rows of a large table in the id range of ``offered``; the scan skips files outside it."""
-    low, high = offered.selectExpr(f"min({offered_key or key})", f"max({offered_key or key})").first()
+    low, high = offered.selectExpr(f"min({key})", f"max({key})").first()
     return frame.where("FALSE" if low is None else f"{key} BETWEEN {low} AND {high}")
 
 
 def unseen(offered: DataFrame, table: AppendTable, key: str) -> DataFrame:
-    """The offered rows whose integer ``key`` the table does not hold yet."""
+    """The offered rows whose integer ``key`` the table does not hold yet.
+
+    Repeats are found on the ids alone. Unless there are very many, the rows themselves do not move.
+    """
     if table.next_number() == 0:
         return offered
-    return offered.join(within_ids(table.read().select(key), key, offered), key, "left_anti")
+    stored = within_ids(table.read().select(key), key, offered)
+    repeats, n_repeats = materialize_counted(stored.join(offered.select(key).distinct(), key, "left_semi"))
+    return offered.join(broadcast_if_small(repeats, n_repeats), key, "left_anti") if n_repeats else offered
 
 
 class MonitoringStore:
@@ -109,17 +114,16 @@ class LabelledPredictions:
 
     def merge(self, outcomes: DataFrame, predictions: DataFrame) -> None:
         """Merge one increment of outcomes."""
-        scored = within_ids(predictions, "id", outcomes, "prediction_id")
-        scored = scored.selectExpr("id AS prediction_id", "model_name", "model_version", "probability", "TRUE AS found")
-        winners = materialize(latest_labels(outcomes, self.target).join(scored, "prediction_id", "left"))
+        winners, n_winners = materialize_counted(latest_labels(outcomes, self.target))
+        scored = within_ids(predictions.withColumnRenamed("id", "prediction_id"), "prediction_id", winners)
+        number = self.labels.next_number()
+        self.labels.upsert(scored.join(broadcast_if_small(winners, n_winners), "prediction_id"), number)
+
         usable = self.target.is_known()
-        orphans = outcomes.where(usable).join(winners.where("found IS NULL").select("prediction_id"), "prediction_id")
+        unmatched = winners.select("prediction_id").join(self.labels.increment(number), "prediction_id", "left_anti")
+        orphans = outcomes.where(usable).join(broadcast_if_small(unmatched, n_winners), "prediction_id", "left_semi")
         refused = outcomes.where(f"NOT {usable}").unionByName(orphans).distinct()
-        concurrently(
-            outcomes.sparkSession,
-            lambda: self.labels.upsert(winners.where("found")),
-            lambda: self.quarantine.upsert(extend(refused, reason=f"IF({usable}, 'no_prediction', 'unusable_label')")),
-        )
+        self.quarantine.upsert(extend(refused, reason=f"IF({usable}, 'no_prediction', 'unusable_label')"))
 
 
 class ServingLog:

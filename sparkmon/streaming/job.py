@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkmon.session import scratch_scope
 from sparkmon.sources.increments import KeyedTable, schema_of
 from sparkmon.sources.tables import read_stream
 
@@ -29,7 +30,12 @@ class Pace:
         self, stream: DataFrame, folder: str, name: str, process: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
         """Pass each micro-batch and its number to ``process``. After a stop, a batch may come again."""
-        writer = stream.writeStream.foreachBatch(process).outputMode(mode)
+
+        def in_scope(batch: DataFrame, number: int) -> None:
+            with scratch_scope(batch.sparkSession):
+                process(batch, number)
+
+        writer = stream.writeStream.foreachBatch(in_scope).outputMode(mode)
         if self.every_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
@@ -40,11 +46,18 @@ class Pace:
         finally:
             query.stop()
 
-    def keep_current(self, aggregates: DataFrame, folder: str, name: str, keys: Sequence[str]) -> DataFrame:
+    def keep_current(
+        self,
+        aggregates: DataFrame,
+        folder: str,
+        name: str,
+        keys: Sequence[str],
+        then: Callable[[KeyedTable, int], None] | None = None,
+    ) -> DataFrame:
         """Upsert the changed rows of a streaming aggregation into the table ``name``, and return that.
 
         There is no watermark, so a row counts however late it comes. The state is one small row per
-        group, which grows with the calendar and not with the traffic.
+        group, which grows with the calendar and not with the traffic. ``then`` runs after each upsert.
         """
         table = KeyedTable(aggregates.sparkSession, f"{folder}/{name}", schema_of(aggregates), keys)
 
@@ -54,6 +67,8 @@ class Pace:
                 changed.write.format("noop").mode("append").save()
             else:
                 table.upsert(changed, number)
+            if then:
+                then(table, number)
 
         self.run(aggregates, folder, name, upsert, mode="update")
         return table.read()

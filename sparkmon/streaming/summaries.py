@@ -10,7 +10,7 @@ from sparkmon.functions.clock import HOUR, MICROS, MINUTE, instant, period_numbe
 from sparkmon.functions.sql import literal, severity
 from sparkmon.income import BASELINE_END
 from sparkmon.operators.drift import DriftThresholds, mean_shift
-from sparkmon.operators.grouping import attach, extend, stacked, summarize
+from sparkmon.operators.grouping import extend, stacked, summarize
 from sparkmon.operators.histograms import SCORE_EDGES, histogram
 from sparkmon.operators.ordered import Ordering, max_before, running
 from sparkmon.operators.scoring import VERSION_KEY
@@ -18,7 +18,6 @@ from sparkmon.plans.traffic import IS_ERROR
 from sparkmon.session import output_folder
 from sparkmon.sources.increments import AppendTable, KeyedTable
 from sparkmon.sources.stores import unseen
-from sparkmon.sources.tables import read_table
 from sparkmon.streaming.job import Pace
 
 __all__ = [
@@ -89,23 +88,29 @@ def stream_score_shift_alerts(
     thresholds: DriftThresholds = DriftThresholds(),
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep ``score_shift_alerts`` current: how far each model's mean score is from its calm baseline."""
-    keys, calm = ["model_name", "window_start"], f"ts < {instant(baseline_end)}"
-    history = read_table(spark, data_dir, "predictions").where(calm)
-    baselines = summarize(history, ["model_name"], baseline_mean="avg(probability)")
-    later = pace.read(spark, data_dir, "predictions").where(f"NOT ({calm})")
-    windows = summarize(
-        extend(later, window_start=period_start("ts", window_seconds)),
-        keys,
-        n_predictions="count(1)",
-        current_mean="avg(probability)",
-    )
-    shifts = attach(windows, baselines, ["model_name"]).selectExpr(
-        *keys, "n_predictions", "baseline_mean", "current_mean", f"{mean_shift('baseline_mean', 'current_mean')} AS mean_shift"
-    )
-    alert, warn = literal(thresholds.mean_shift_alert), literal(thresholds.mean_shift_warn)
-    alerts = extend(shifts, severity=severity(f"mean_shift IS NULL OR mean_shift >= {alert}", f"mean_shift >= {warn}"))
-    return pace.keep_current(alerts, output_folder(spark, out_dir), "score_shift_alerts", keys)
+    """Keep ``score_shift_alerts`` current: how far each model's mean score is from its calm baseline.
+
+    The baseline is one more group of the same aggregation, with a null window. When a late row moves
+    it, all windows of that model are judged again.
+    """
+    folder, keys = output_folder(spark, out_dir), ["model_name", "window_start"]
+    columns = """model_name string, window_start timestamp, n_predictions bigint, baseline_mean double,
+        current_mean double, mean_shift double, severity string"""
+    alerts = KeyedTable(spark, f"{folder}/score_shift_alerts", columns, keys)
+
+    def judge(means: KeyedTable, number: int) -> None:
+        changed, current, is_baseline = means.increment(number), means.read(), "window_start IS NULL"
+        rebased = current.join(changed.where(is_baseline), "model_name", "left_semi")
+        windows = changed.unionByName(rebased).where(f"NOT {is_baseline}").distinct()
+        baselines = current.where(is_baseline).selectExpr("model_name", "current_mean AS baseline_mean")
+        shifts = extend(windows.join(baselines, "model_name", "left"), mean_shift=mean_shift("baseline_mean", "current_mean"))
+        alerts.upsert(extend(shifts, severity=thresholds.shift_severity()), number)
+
+    window = f"IF(ts < {instant(baseline_end)}, NULL, {period_start('ts', window_seconds)})"
+    traffic = extend(pace.read(spark, data_dir, "predictions"), window_start=window)
+    means = summarize(traffic, keys, n_predictions="count(1)", current_mean="avg(probability)")
+    pace.keep_current(means, folder, "mean_scores", keys, then=judge)
+    return alerts.read()
 
 
 def stream_error_rate(
@@ -168,7 +173,7 @@ def stream_late_rows(
     def count(batch: DataFrame, number: int) -> None:
         # A model's stored row has no id, so it sorts first and hands on the latest time seen so far.
         rows = stacked(batch, models.read(before=number))
-        rows = running(rows, ["model_name"], Ordering.of(batch, "id"), latest=max_before("at"))
+        rows = running(rows, ["model_name"], Ordering.of(batch, ["model_name"], "id"), latest=max_before("at"))
         totals = summarize(
             extend(rows, lateness="greatest(latest - at, 0)"),
             ["model_name"],

@@ -2,13 +2,25 @@
 
 import math
 from datetime import datetime
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
+from sparkmon.catalog import jobs
 from sparkmon.sources.tables import SCHEMAS
 
+JOBS = jobs()
+
+# A job's SQL has its name in capitals, in the module beside it.
+STATEMENTS = {
+    name: sql
+    for name, job in JOBS.items()
+    if find_spec(beside := f"{job.__module__}_sql") and (sql := getattr(import_module(beside), name.upper(), None))
+}
+
 
 def run_sql(data_dir, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
