@@ -62,9 +62,16 @@ def read_folder(spark: SparkSession, folder: str, pins: DataFrame) -> DataFrame:
 
     Content is null for a file that is absent, and files that are not pinned are ignored.
     """
-    found = spark.read.format("binaryFile").load(folder)
-    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return pins.join(found.selectExpr(f"{name} AS file_name", "content"), "file_name", "left")
+    scan = spark.read.format("binaryFile").load(folder)
+
+    def name_in(uri: str) -> str:
+        return f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B')) AS file_name"
+
+    found = scan.selectExpr(name_in("_metadata.file_path"), "content")
+    # Spark lists files of zero bytes, but its scan gives no row for them.
+    listed = spark.createDataFrame(scan.inputFiles(), "string").selectExpr(name_in("value"), "X'' AS content")
+    unread = pins.join(found, "file_name", "left_anti").join(listed, "file_name", "left")
+    return found.join(pins, "file_name").unionByName(unread)
 
 
 def inspect(files: DataFrame) -> DataFrame:

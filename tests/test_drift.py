@@ -157,16 +157,22 @@ def test_an_absent_column_is_reported_not_fatal(spark, tmp_path):
 
 def test_daily_verdicts(spark, odd_dir):
     verdicts = rows_of(jobs.daily_drift_verdict(spark, odd_dir), "day")
-    assert [row["drift_detected"] for row in verdicts[:3]] == [False, True, True]
+    assert [row["day"] for row in verdicts] == sorted(DAYS)
     for row in verdicts:
         window = DAYS[row["day"]]
         expected = _by_hand(REFERENCE, window)
         assert row["drifted_features"] == [name for name, found in expected.items() if found["drifted"]]
+        assert row["drift_detected"] == bool(row["drifted_features"] or _null_features(window))
         assert (row["reference_rows"], row["current_rows"]) == (len(REFERENCE), len(window))
         assert (row["n_features"], row["n_schema_failures"]) == (len(expected), len(_null_features(window)))
         assert row["mean_psi"] == pytest.approx(np.mean([found["psi"] for found in expected.values()]))
 
 
+def test_only_the_calm_day_passes_against_a_clean_reference(spark, tmp_path):
+    data_dir = write(tmp_path, respondents=REFERENCE[:400], predictions=TABLES["predictions"][:890])
+    assert [row["drift_detected"] for row in rows_of(jobs.daily_drift_verdict(spark, data_dir), "day")] == [False, True, True]
+
+
 def test_thresholds_are_parameters(spark, odd_dir):
     lenient = jobs.numeric_psi(spark, odd_dir, thresholds=DriftThresholds(psi_warn=50, psi_alert=99, n_bins=4))
     assert {row.severity for row in lenient.collect()} == {"none"}
