@@ -81,19 +81,26 @@ class Baseline:
     per: tuple[str, ...]
     counts: DataFrame
     n_counts: int
-    profile: DataFrame
+    profile: DataFrame | None
 
     @classmethod
     def fit(
-        cls, reference: DataFrame, features: Sequence[Feature], per: Sequence[str] = (), n_bins: int = QUANTILE_BINS
+        cls,
+        reference: DataFrame,
+        features: Sequence[Feature],
+        per: Sequence[str] = (),
+        n_bins: int | None = QUANTILE_BINS,
     ) -> Baseline:
+        """Count and bin the reference. Without ``n_bins`` there is no profile, which distances do not need."""
         lacking = absent(reference, features)
         if lacking:
             raise ValueError(f"the reference lacks the features {lacking}")
         # Up to this many bins, tied quantiles imply a value that is frequent enough for its own bin.
-        if not 2 <= n_bins <= _OWN_BIN_FROM_ONE_IN:
+        if n_bins is not None and not 2 <= n_bins <= _OWN_BIN_FROM_ONE_IN:
             raise ValueError(f"n_bins must be from 2 to {_OWN_BIN_FROM_ONE_IN}")
         counts, n_counts = materialize_counted(value_counts(reference, features, per))
+        if n_bins is None:
+            return cls(tuple(features), tuple(per), counts, n_counts, None)
         keys = [*per, "feature"]
         numeric = counts.where(one_of("feature", [f.name for f in features if f.is_numeric]))
         categorical = counts.where(one_of("feature", [f.name for f in features if not f.is_numeric]))

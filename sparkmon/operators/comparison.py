@@ -14,22 +14,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from sparkmon.functions.sql import ident, idents, named, one_of
+from sparkmon.functions.sql import ident, idents, named
 from sparkmon.operators.baseline import BIN_NUMBER, Baseline
 from sparkmon.operators.cells import IS_NULL
-from sparkmon.operators.grouping import extend, group_key, merged, stacked, summarize
+from sparkmon.operators.grouping import extend, group_key, stacked, summarize
 from sparkmon.operators.ordered import Ordering, group_sum, max_before, running, sum_before
 
 # Shares are raised to this, without renormalising, so that an empty cell has a finite PSI term.
 _SMALLEST_SHARE = "1e-6"
 
-_PAIR = ["window", "feature"]
+# A level has an expected count of five on both sides from this many values on the two together.
+_ENOUGH = "((5 * (m + n) - 1) DIV least(m, n) + 1)"
 
 # A window's distribution function is flat between its own values, so the gap peaks at or just before one.
 _GAP = "greatest(abs(r_below / m - c_below / n), abs(r_reached / m - (c_below + c) / n))"
 
-# The one-sample size at which a two-sample gap is judged.
-_EFFECTIVE_N = "greatest(bigint(rint(double(max(m)) * max(n) / (max(m) + max(n)))), 1)"
+_SIDES = ("reference_n", "current_n", "reference_mean", "current_mean")
 
 
 def _psi_term(reference_share: str, current_share: str) -> str:
@@ -42,14 +42,15 @@ def _chi_square_term(r: str, c: str) -> str:
     return f"(pow(double({r}) * n - double({c}) * m, 2) / (double(m) * n * ({r} + {c})))"
 
 
-def _over_reference_cells(term: str, zero: str) -> str:
+def _over_reference_cells(term: str, zero: str = "0L") -> str:
     return f"aggregate(cell_sizes, {zero}, (sum, size) -> sum + size.cells * {term})"
 
 
 class Comparison:
     """Compares the value ``counts`` of the windows ``by`` with a baseline.
 
-    ``counts`` is read several times, so it should be materialized; ``n_counts`` bounds its rows.
+    Every result has one row per window and feature, with the sizes and means of both sides.
+    ``counts`` may be read several times, so it should be materialized; ``n_counts`` bounds its rows.
     """
 
     def __init__(self, baseline: Baseline, counts: DataFrame, n_counts: int, by: Sequence[str]):
@@ -57,100 +58,105 @@ class Comparison:
         self.counts = counts
         self.by = [*baseline.per, *(name for name in by if name not in baseline.per)]
         self._n_rows = n_counts + baseline.n_counts
+        self._pair = [*baseline.keys, "window"]
         self._current = counts.selectExpr(
             f"{group_key(self.by)} AS window", *idents(baseline.keys), "value", "level", "n AS c"
         )
 
-    def table(self, *statistics: DataFrame) -> DataFrame:
-        """One row per window and feature: sizes and means of both sides, and the given statistics.
+    def binned(self) -> DataFrame:
+        """Null counts, ``psi``, and ``chi_square`` with its ``n_levels``, ``n_pooled`` and ``n_cells``.
 
-        A statistic is null where either side has no value.
+        The statistics are null where either side has no value.
         """
-        sides = self._windows().selectExpr(
-            *_PAIR,
-            "n_rows",
-            "n_rows - n AS n_null",
-            "coalesce(reference_n, 0) AS reference_n",
-            "n AS current_n",
-            "reference_mean",
-            "current_mean",
-            "binning",
-        )
-        whole = merged(_PAIR, sides, *statistics)
-        return whole.selectExpr(*(f"window.{ident(name)}" for name in self.by), *whole.columns[1:])
-
-    def _windows(self) -> DataFrame:
-        totals = summarize(
-            self._current,
-            ["window", *self.baseline.keys],
-            n_rows="sum(c)",
-            n=f"sum(IF({IS_NULL}, 0, c))",
-            current_mean="sum(value * c) / sum(IF(value IS NULL, NULL, c))",
-        )
-        return totals.join(self.baseline.profile, self.baseline.keys, "left")
+        return self._unpacked(self._binned())
+
+    def distances(self, wasserstein: bool = True) -> DataFrame:
+        """``ks_statistic``, ``effective_n`` and ``wasserstein`` of numeric features with values on both sides."""
+        return self._unpacked(self._distances(wasserstein))
 
-    def _of_kind(self, counts: DataFrame, numeric: bool) -> DataFrame:
-        names = [feature.name for feature in self.baseline.features if feature.is_numeric == numeric]
-        return counts.where(f"{one_of('feature', names)} AND {'value' if numeric else 'level'} IS NOT NULL")
+    def everything(self, wasserstein: bool = True) -> DataFrame:
+        """The rows of :meth:`binned` with the columns of :meth:`distances`."""
+        return self._unpacked(self._binned().join(self._distances(wasserstein).drop(*_SIDES), self._pair, "left"))
+
+    def _unpacked(self, rows: DataFrame) -> DataFrame:
+        statistics = [name for name in rows.columns if name not in self._pair]
+        return rows.selectExpr(*(f"window.{ident(name)}" for name in self.by), "feature", *statistics)
 
     def _occupied_cells(self) -> DataFrame:
-        """``r`` and ``c`` of every bin and level that occurs in a window."""
+        """Every bin and level that occurs in a window, and its nulls. ``r`` is null unless both sides have values."""
         keys = self.baseline.keys
-        values = self._of_kind(self._current, numeric=True).join(self.baseline.profile, keys)
-        bins = summarize(extend(values, bin=BIN_NUMBER), [*_PAIR, "bin"], r="max(bin_counts[bin])", c="sum(c)")
-        known = self._of_kind(self.baseline.counts, numeric=False).selectExpr(*idents(keys), "level", "n AS r")
-        levels = self._of_kind(self._current, numeric=False).join(known, [*keys, "level"], "left")
-        return bins.drop("bin").unionByName(levels.selectExpr(*_PAIR, "coalesce(r, 0) AS r", "c"))
+        known = self.baseline.counts.where("level IS NOT NULL").selectExpr(*idents(keys), "level", "n AS level_count")
+        levels = self._current.where("level IS NOT NULL").join(known, [*keys, "level"], "left")
+        looked_up = stacked(levels, self._current.where("level IS NULL")).join(self.baseline.profile, keys, "left")
+        cells = summarize(
+            extend(looked_up, bin=BIN_NUMBER),
+            [*self._pair, "bin", "level"],
+            rows="sum(c)",
+            c=f"sum(IF({IS_NULL}, 0, c))",
+            value_sum="sum(value * c)",
+            m="max(reference_n)",
+            r=f"max(IF({IS_NULL} OR reference_n IS NULL, NULL, coalesce(bin_counts[bin], level_count, 0)))",
+        )
+        by_level = Ordering.of(self.counts.where("level IS NOT NULL"), keys, "level", n_rows=self._n_rows)
+        return running(cells, self._pair, by_level, n=group_sum("c"))
 
-    def binned(self) -> DataFrame:
-        """``psi``, and the ``chi_square`` statistic with its ``n_levels``, ``n_pooled`` and ``n_cells``.
+    def _binned(self) -> DataFrame:
+        """Sum over the occupied cells, then add what the reference's other cells contribute.
 
-        Levels with an expected count below five on either side are pooled into one cell; those are
-        the levels with fewer than ``enough`` values on both sides together.
+        For the chi-square test, levels without enough values are pooled into one cell. A level is
+        large if it has enough in the reference alone, and lifted if it takes the window's values too.
         """
-        windows = extend(self._windows().where("n > 0 AND reference_n > 0"), m="reference_n")
-        windows = extend(windows, enough="(5 * (m + n) - 1) DIV least(m, n) + 1")
-        of_reference = {
-            "reference_cells": _over_reference_cells("1", "0L"),
-            "psi_if_all_empty": _over_reference_cells(_psi_term("size.n / m", "0"), "0D"),
-            "large_cells": _over_reference_cells("int(size.n >= enough)", "0L"),
-            "large_r": _over_reference_cells("IF(size.n >= enough, size.n, 0)", "0L"),
+        large, kept = f"r >= {_ENOUGH}", f"r + c >= {_ENOUGH}"
+        sums = {
+            "occupied_psi": _psi_term("r / m", "c / n"),
+            "occupied_psi_if_empty": _psi_term("r / m", "0"),
+            "occupied_r": "r",
+            "new_levels": "int(r = 0)",
+            "occupied_large_r": f"IF({large}, r, 0)",
+            "lifted": f"int({kept} AND NOT {large})",
+            "lifted_r": f"IF({kept} AND NOT {large}, r, 0)",
+            "kept_chi_square": f"IF({kept}, {_chi_square_term('r', 'c')}, 0)",
+            "pool_c": f"IF({kept}, 0, c)",
         }
-        windows = windows.selectExpr(*_PAIR, "m", "n", "enough", *named(of_reference))
         occupied = summarize(
-            self._occupied_cells().join(windows, _PAIR),
-            _PAIR,
-            m="max(m)",
-            n="max(n)",
-            occupied_psi=f"sum({_psi_term('r / m', 'c / n')})",
-            empty_psi=f"IF(sum(r) = max(m), 0, max(psi_if_all_empty) - sum({_psi_term('r / m', '0')}))",
-            n_levels="max(reference_cells) + count_if(r = 0)",
-            unpooled="max(large_cells) + count_if(r < enough AND r + c >= enough)",
-            occupied_chi_square=f"sum(IF(r + c >= enough, {_chi_square_term('r', 'c')}, 0))",
-            empty_r="max(large_r) - sum(IF(r >= enough, r, 0))",
-            pool_r="max(m - large_r) - sum(IF(r < enough AND r + c >= enough, r, 0))",
-            pool_c="sum(IF(r + c < enough, c, 0))",
+            self._occupied_cells(),
+            self._pair,
+            n_rows="sum(rows)",
+            current_n="sum(c)",
+            current_mean="try_divide(sum(value_sum), sum(c))",
+            **{name: f"sum(IF(r IS NULL, NULL, {term}))" for name, term in sums.items()},
         )
-        has_pool = "n_levels > unpooled"
-        pool = f"IF({has_pool}, {_chi_square_term('pool_r', 'pool_c')}, 0)"
-        return occupied.selectExpr(
-            *_PAIR,
-            "occupied_psi + greatest(empty_psi, 0) AS psi",
-            "n_levels",
-            "n_levels - unpooled AS n_pooled",
-            f"unpooled + int({has_pool}) AS n_cells",
-            f"occupied_chi_square + empty_r * (n / m) + {pool} AS chi_square",
+        sized = extend(
+            occupied.join(self.baseline.profile, self.baseline.keys, "left"), m="reference_n", n="nullif(current_n, 0)"
         )
+        whole = extend(
+            sized,
+            psi_if_all_empty=_over_reference_cells(_psi_term("size.n / m", "0"), "0D"),
+            n_levels=f"new_levels + {_over_reference_cells('int(size.n > 0)')}",
+            unpooled=f"lifted + {_over_reference_cells(f'int(size.n >= {_ENOUGH})')}",
+            large_r=_over_reference_cells(f"IF(size.n >= {_ENOUGH}, size.n, 0)"),
+        )
+        pool = f"IF(n_levels > unpooled, {_chi_square_term('(m - large_r - lifted_r)', 'pool_c')}, 0)"
+        statistics = {
+            "n_null": "n_rows - current_n",
+            "reference_n": "coalesce(m, 0)",
+            "psi": "occupied_psi + IF(occupied_r = m, 0, greatest(psi_if_all_empty - occupied_psi_if_empty, 0))",
+            "n_pooled": "n_levels - unpooled",
+            "n_cells": "unpooled + int(n_levels > unpooled)",
+            "chi_square": f"kept_chi_square + (large_r - occupied_large_r) * (n / m) + {pool}",
+        }
+        described = ("n_rows", "current_n", "reference_mean", "current_mean", "binning", "n_levels")
+        return whole.selectExpr(*idents(self._pair), *described, *named(statistics))
 
-    def _steps(self, keep_reference: bool = False) -> DataFrame:
+    def _steps(self, keep_reference: bool) -> DataFrame:
         """Each numeric value of a window with both sides' counts at and below it.
 
         Both sides are merged along the value axis, the reference first among equals, so that every
         window's value picks up the reference's running totals. Reference rows have a null ``window``.
         """
         keys = self.baseline.keys
-        reference = self._of_kind(self.baseline.counts, numeric=True).selectExpr(*idents(keys), "value", "n AS c")
-        both = stacked(self._of_kind(self._current, numeric=True).drop("level"), reference)
+        reference = self.baseline.counts.selectExpr(*idents(keys), "value", "n AS c")
+        both = stacked(self._current.drop("level"), reference).where("value IS NOT NULL")
         ordering = Ordering.of(both, keys, "value", "IF(window IS NULL, NULL, xxhash64(window))", n_rows=self._n_rows)
         r = "IF(window IS NULL, c, 0)"
         axis = running(
@@ -161,21 +167,14 @@ class Comparison:
             sum_reached=sum_before(f"value * {r}"),
             passed=max_before("IF(window IS NULL, struct(value, c), NULL)"),
             m=group_sum(r),
+            reference_sum=group_sum(f"value * {r}"),
         )
         axis = extend(axis, r_below="r_reached - IF(passed.value = value, passed.c, 0)")
         kept = axis.where("m > 0" if keep_reference else "m > 0 AND window IS NOT NULL")
-        return running(kept, [*keys, "window"], ordering, c_below=sum_before("c"), n=group_sum("c"))
-
-    def _per_window(self, rows: DataFrame, **statistics: str) -> DataFrame:
-        grouped = summarize(rows, ["window", *self.baseline.keys], effective_n=_EFFECTIVE_N, **statistics)
-        return grouped.drop(*self.baseline.per)
+        return running(kept, self._pair, ordering, c_below=sum_before("c"), n=group_sum("c"))
 
-    def kolmogorov(self) -> DataFrame:
-        """``ks_statistic``, the largest gap between the two distribution functions, and ``effective_n``."""
-        return self._per_window(self._steps(), ks_statistic=f"max({_GAP})")
-
-    def distances(self) -> DataFrame:
-        """Like :meth:`kolmogorov`, with ``wasserstein``: the area between the distribution functions.
+    def _areas(self, steps: DataFrame) -> DataFrame:
+        """Split each step's part of the area between the distribution functions over two rows.
 
         The area is taken along the share axis. A window's value x covers the shares from ``start`` to
         ``end``; the reference's quantile function lies below x up to ``turn`` and above it from there.
@@ -183,18 +182,31 @@ class Comparison:
         x * (2 turn - start - end) + L(start) + L(end) - 2 L(turn).
         L is linear between the reference's values, its corners, and is looked up by a second merge.
         """
-        keys = self.baseline.keys
-        spans = extend(self._steps(keep_reference=True), start="c_below / n", end="(c_below + c) / n", reach="r_reached / m")
+        spans = extend(steps, start="c_below / n", end="(c_below + c) / n", reach="r_reached / m")
         turn = "least(greatest(reach, start), end)"
         known = f"value * (2 * {turn} - start - end) - IF(start < reach AND reach < end, 2 * sum_reached / m, 0)"
+        corner = "named_struct('value', value, 'share', start, 'integral', sum_reached / m)"
         line = spans.selectExpr(
-            *("window", *idents(keys), "m", "n"),
-            "IF(window IS NULL, named_struct('value', value, 'share', start, 'integral', sum_reached / m), NULL) AS corner",
+            *(*idents(self._pair), "m", "n", "reference_sum", "value"),
+            f"IF(window IS NULL, {corner}, NULL) AS corner",
             f"""stack(2,
-                start, IF(reach <= start, -1, 1), {known}, {_GAP},
-                IF(window IS NULL, NULL, end), IF(reach >= end, -1, 1), 0D, 0D) AS (share, sign, known, gap)""",
+                start, IF(reach <= start, -1, 1), {known}, gap, c,
+                IF(window IS NULL, NULL, end), IF(reach >= end, -1, 1), 0D, 0D, 0L) AS (share, sign, known, gap, c)""",
         ).where("share IS NOT NULL")
         by_share = Ordering.of_shares(line.sparkSession, "share", "window IS NOT NULL", n_rows=self._n_rows)
-        found = running(line, keys, by_share, last=max_before("corner")).where("window IS NOT NULL")
-        area = "sum(known + sign * (last.integral + last.value * (share - last.share)))"
-        return self._per_window(found, ks_statistic="max(gap)", wasserstein=f"IF(max(gap) = 0, 0, abs({area}))")
+        found = running(line, self.baseline.keys, by_share, last=max_before("corner")).where("window IS NOT NULL")
+        return extend(found, area="known + sign * (last.integral + last.value * (share - last.share))")
+
+    def _distances(self, wasserstein: bool) -> DataFrame:
+        steps = extend(self._steps(keep_reference=wasserstein), gap=_GAP)
+        return summarize(
+            self._areas(steps) if wasserstein else steps,
+            self._pair,
+            reference_n="max(m)",
+            current_n="max(n)",
+            reference_mean="max(reference_sum / m)",
+            current_mean="sum(value * c) / max(n)",
+            ks_statistic="max(gap)",
+            effective_n="greatest(bigint(rint(double(max(m)) * max(n) / (max(m) + max(n)))), 1)",
+            **({"wasserstein": "IF(max(gap) = 0, 0, abs(sum(area)))"} if wasserstein else {}),
+        )

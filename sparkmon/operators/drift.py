@@ -55,7 +55,7 @@ def compare(
     features: Sequence[Feature],
     by: Sequence[str] = (),
     per: Sequence[str] = (),
-    n_bins: int = QUANTILE_BINS,
+    n_bins: int | None = QUANTILE_BINS,
     **carried: tuple[str, str],
 ) -> Comparison:
     """Count each side in one scan, ready to compare every window ``by`` with the reference.
@@ -76,18 +76,18 @@ def compare(
 
 def stability(comparison: Comparison, thresholds: DriftThresholds = DriftThresholds()) -> DataFrame:
     """Per window and feature, the population stability index ``psi`` and its ``severity``."""
-    return extend(comparison.table(comparison.binned()), severity=thresholds.psi_severity())
+    return extend(comparison.binned(), severity=thresholds.psi_severity())
 
 
 def ks_tests(comparison: Comparison, thresholds: DriftThresholds = DriftThresholds()) -> DataFrame:
     """The two-sample Kolmogorov-Smirnov test of each numeric feature with values on both sides."""
-    tested = comparison.table(comparison.kolmogorov()).where("ks_statistic IS NOT NULL")
-    return extend(extend(tested, p_value=_KS_P_VALUE), significant=f"p_value < {literal(thresholds.ks_alpha)}")
+    tested = extend(comparison.distances(wasserstein=False), p_value=_KS_P_VALUE)
+    return extend(tested, significant=f"p_value < {literal(thresholds.ks_alpha)}")
 
 
 def chi_square_tests(comparison: Comparison) -> DataFrame:
     """The chi-square homogeneity test of each categorical feature with values on both sides."""
-    tested = comparison.table(comparison.binned()).where("binning IS NULL AND chi_square IS NOT NULL")
+    tested = comparison.binned().where("binning IS NULL AND chi_square IS NOT NULL")
     return extend(tested, statistic="chi_square", p_value=_CHI_SQUARE_P_VALUE)
 
 
@@ -101,11 +101,10 @@ def feature_report(
     drifted; one with no current values is left to the schema failures. ``verdict_only`` leaves out
     the Wasserstein distance, and p-values that cannot change the verdict.
     """
-    gaps = comparison.kolmogorov() if verdict_only else comparison.distances()
     numeric = one_of("feature", [f.name for f in comparison.baseline.features if f.is_numeric])
     large = f"psi >= {literal(thresholds.psi_alert)}"
     report = extend(
-        comparison.table(comparison.binned(), gaps),
+        comparison.everything(wasserstein=not verdict_only),
         kind=per_feature(comparison.baseline.features, lambda feature: literal(feature.kind)),
         test=f"IF({numeric}, 'ks', 'chi2')",
         statistic=f"IF({numeric}, ks_statistic, chi_square)",
@@ -198,7 +197,7 @@ def score_drift(
     keys, baseline = [*comparison.by, "feature"], comparison.baseline
     report = merged(
         keys,
-        comparison.table(comparison.binned(), comparison.kolmogorov()),
+        comparison.everything(wasserstein=False),
         summarize(comparison.counts, keys, current_positive_rate=rate),
     ).join(summarize(baseline.counts, baseline.keys, reference_positive_rate=rate), baseline.keys, "left")
     report = extend(

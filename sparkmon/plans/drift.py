@@ -52,7 +52,7 @@ def _by_day(traffic: DataFrame) -> DataFrame:
     return extend(traffic, day=utc_day("ts"))
 
 
-def _daily(spark: SparkSession, data_dir: str, features: Sequence[Feature], n_bins: int = QUANTILE_BINS) -> Comparison:
+def _daily(spark: SparkSession, data_dir: str, features: Sequence[Feature], n_bins: int | None = QUANTILE_BINS) -> Comparison:
     traffic = _by_day(read_table(spark, data_dir, "predictions"))
     return drift.compare(_reference(spark, data_dir), traffic, features, ["day"], n_bins=n_bins)
 
@@ -124,8 +124,7 @@ def categorical_psi(spark: SparkSession, data_dir: str, *, thresholds: DriftThre
 
 def ks_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give, per day and numeric feature, the largest gap between distributions and the distance moved."""
-    comparison = _daily(spark, data_dir, LAYOUT.numeric)
-    measured = comparison.table(comparison.distances()).where("ks_statistic IS NOT NULL")
+    measured = _daily(spark, data_dir, LAYOUT.numeric, n_bins=None).distances()
     return measured.select(
         "day", "feature", "reference_n", "current_n", "ks_statistic", "wasserstein", "reference_mean", "current_mean"
     )
@@ -133,7 +132,7 @@ def ks_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ks_test(spark: SparkSession, data_dir: str, *, thresholds: DriftThresholds = _DEFAULTS) -> DataFrame:
     """Test per day whether each numeric feature still follows its training distribution."""
-    tests = drift.ks_tests(_daily(spark, data_dir, LAYOUT.numeric), thresholds)
+    tests = drift.ks_tests(_daily(spark, data_dir, LAYOUT.numeric, n_bins=None), thresholds)
     return tests.select("day", "feature", "ks_statistic", "effective_n", "p_value", "significant")
 
 
