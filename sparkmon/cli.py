@@ -44,7 +44,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         is_switch = annotations[name] is bool
         how = {"action": argparse.BooleanOptionalAction} if is_switch else {"type": _reader(annotations[name])}
-        command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, help="default: %(default)s", **how)
+        option = f"--{name.replace('_', '-')}"
+        command.add_argument(option, default=parameter.default, help="default: %(default)s", **how)
 
 
 def _parser() -> argparse.ArgumentParser:

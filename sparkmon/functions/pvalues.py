@@ -76,7 +76,8 @@ def chi_square_tail(statistic: str, degrees: str) -> str:
     front = f"exp({a} * ln({x}) - {x} - {_log_gamma(a)})"
     series = f"aggregate({terms}, 1D, (_rest, _k) -> 1 + _rest * {x} / ({a} + _k))"
     fraction = f"aggregate({terms}, 0D, (_rest, _k) -> _k * (_k - {a}) / ({x} + 2 * _k + 1 - {a} - _rest))"
-    tail = let("_front", front, f"IF({x} < {a} + 1, 1 - _front * {series} / {a}, _front / ({x} + 1 - {a} - {fraction}))")
+    near, far = f"1 - _front * {series} / {a}", f"_front / ({x} + 1 - {a} - {fraction})"
+    tail = let("_front", front, f"IF({x} < {a} + 1, {near}, {far})")
     return f"""CASE
         WHEN {degrees} < 1 OR {statistic} <= 0 THEN 1D
         WHEN {statistic} > 0 THEN {let('_tail', tail, f'IF(_tail < {_SMALLEST_REPORTED}, 0, _tail)')} END"""

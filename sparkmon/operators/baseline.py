@@ -47,8 +47,10 @@ def _numeric_profile(counts: DataFrame, n_counts: int, keys: Sequence[str], n_bi
     )
     kth = Quantile("k", n_bins)
     lower, upper = (f"element_at(filter(marks, mark -> mark.below <= {kth.place()} + {i}), -1).value" for i in (0, 1))
-    summed = extend(landmarks, reference_n="total", quantiles=f"transform(sequence(0, {n_bins}), k -> {kth.between(lower, upper)})")
-    under_cuts = f"transform(slice(quantiles, 1, {n_bins}), cut -> get(filter(marks, mark -> mark.value >= cut), 0).below)"
+    quantiles = f"transform(sequence(0, {n_bins}), k -> {kth.between(lower, upper)})"
+    summed = extend(landmarks, reference_n="total", quantiles=quantiles)
+    under_cut = "get(filter(marks, mark -> mark.value >= cut), 0).below"
+    under_cuts = f"transform(slice(quantiles, 1, {n_bins}), cut -> {under_cut})"
     summed = extend(summed, reached=f"array_append({under_cuts}, total)")
     untied = f"size(array_distinct(quantiles)) = {n_bins + 1}"
     between_cuts = f"transform(sequence(1, {n_bins}), k -> reached[k] - reached[k - 1])"

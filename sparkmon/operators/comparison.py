@@ -19,6 +19,7 @@ from sparkmon.operators.baseline import BIN_NUMBER, Baseline
 from sparkmon.operators.cells import IS_NULL
 from sparkmon.operators.grouping import extend, group_key, stacked, summarize
 from sparkmon.operators.ordered import Ordering, group_sum, max_before, running, sum_before
+from sparkmon.session import materialize
 
 # Shares are raised to this, without renormalising, so that an empty cell has a finite PSI term.
 _SMALLEST_SHARE = "1e-6"
@@ -170,8 +171,8 @@ class Comparison:
             reference_sum=group_sum(f"value * {r}"),
         )
         axis = extend(axis, r_below="r_reached - IF(passed.value = value, passed.c, 0)")
-        kept = axis.where("m > 0" if keep_reference else "m > 0 AND window IS NOT NULL")
-        return running(kept, self._pair, ordering, c_below=sum_before("c"), n=group_sum("c"))
+        kept = axis if keep_reference else axis.where("window IS NOT NULL")
+        return running(kept, self._pair, ordering, c_below=sum_before("c"), n=group_sum("c")).where("m > 0")
 
     def _areas(self, steps: DataFrame) -> DataFrame:
         """Split each step's part of the area between the distribution functions over two rows.
@@ -194,6 +195,7 @@ class Comparison:
                 IF(window IS NULL, NULL, end), IF(reach >= end, -1, 1), 0D, 0D, 0L) AS (share, sign, known, gap, c)""",
         ).where("share IS NOT NULL")
         by_share = Ordering.of_shares(line.sparkSession, "share", "window IS NOT NULL", n_rows=self._n_rows)
+        line = materialize(line) if by_share.large else line
         found = running(line, self.baseline.keys, by_share, last=max_before("corner")).where("window IS NOT NULL")
         return extend(found, area="known + sign * (last.integral + last.value * (share - last.share))")
 

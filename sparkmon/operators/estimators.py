@@ -47,7 +47,9 @@ class BoostedTrees:
         categories = [f.name for f in features if not f.is_numeric]
         indices = [f"{name}_index" for name in categories]
         return [
-            StringIndexer(inputCols=categories, outputCols=indices, stringOrderType="alphabetAsc", handleInvalid="keep"),
+            StringIndexer(
+                inputCols=categories, outputCols=indices, stringOrderType="alphabetAsc", handleInvalid="keep"
+            ),
             VectorAssembler(inputCols=[f.name for f in features if f.is_numeric] + indices, outputCol="_inputs"),
             GBTClassifier(
                 maxIter=self.max_iter,

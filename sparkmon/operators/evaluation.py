@@ -114,7 +114,8 @@ def binned_roc_auc(scored: DataFrame, by: Sequence[str], tolerance: float = 0.00
     error; a group whose bound exceeds the tolerance is ranked exactly instead.
     """
     columns = [*idents(by), "tp + fn AS n_positive", "tn + fp AS n_negative", "roc_auc"]
-    binned = extend(scored, score=f"double(floor(256 * ln({_clipped('probability')} / (1 - {_clipped('probability')}))))")
+    p = _clipped("probability")
+    binned = extend(scored, score=f"double(floor(256 * ln({p} / (1 - {p}))))")
     histogram, n_rows = materialize_counted(
         summarize(
             binned,

@@ -68,7 +68,8 @@ def decide(evidence: DataFrame, criteria: AcceptanceCriteria = AcceptanceCriteri
         limit = f"criteria.{name}"
         reason = f"format_string({literal(wording)}, {figure}, {limit})"
         broken.append(f"IF({fails.format(figure=figure, limit=limit)}, {_failure(name, reason)}, NULL)")
-    no_candidate = _failure("retraining_failed", "concat('the fit failed: ', coalesce(fit_error, 'it gave no ROC-AUC'))")
+    fit_failure = "concat('the fit failed: ', coalesce(fit_error, 'it gave no ROC-AUC'))"
+    no_candidate = _failure("retraining_failed", fit_failure)
     measured = extend(
         evidence,
         criteria=struct({name: literal(limit) for name, limit in asdict(criteria).items()}),
@@ -85,7 +86,7 @@ def decide(evidence: DataFrame, criteria: AcceptanceCriteria = AcceptanceCriteri
     )
     return extend(
         judged,
-        decision="CASE WHEN trigger IS NULL THEN 'not_triggered' WHEN size(failures) > 0 THEN 'reject' ELSE 'promote' END",
+        decision="IF(trigger IS NULL, 'not_triggered', IF(size(failures) > 0, 'reject', 'promote'))",
         failed_criteria="failures.criterion",
         reasons="failures.reason",
     ).drop("failures")

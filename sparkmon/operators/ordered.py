@@ -39,11 +39,12 @@ def _slice_count(spark: SparkSession, n_rows: int) -> int:
 class Ordering:
     """Ascending sort keys and, if some groups are ``large``, the ``steps`` that find a row's slice.
 
-    Each step is an expression that refines the column ``_slice``, which starts at 0.
+    Each step is an expression that refines ``_slice``, which starts at 0, by the row's ``_position``.
     """
 
     keys: tuple[str, ...]
     large: str | None = None
+    position: str = "NULL"
     steps: tuple[str, ...] = ()
 
     @classmethod
@@ -62,24 +63,25 @@ class Ordering:
         sample = sample.sample(min(1.0, _SAMPLES_PER_SLICE * slices / n_rows), seed=0)
         crowded = summarize(sample, ["group"], keys="collect_list(key)").where(f"size(keys) > {_SAMPLES_PER_SLICE}")
         spaced = f"filter(sort_array(flatten(collect_list(keys))), (cut, i) -> (i + 1) % {_SAMPLES_PER_SLICE} = 0)"
-        large, found, n_cuts = crowded.selectExpr("collect_list(group)", f"to_json({spaced})", f"size({spaced})").first()
+        summary = crowded.selectExpr("collect_list(group)", f"to_json({spaced})", f"size({spaced})")
+        large, found, n_cuts = summary.first()
         if not large:
             return cls(keys)
         # A binary search, unrolled into one projection per step so that it stays in generated code.
         cuts = f"from_json({literal(found)}, 'array<{dict(sample.dtypes)['key']}>')"
         strides = [2**bit for bit in reversed(range(n_cuts.bit_length()))]
-        steps = (f"IF(get({cuts}, _slice + {stride - 1}) <= {key}, _slice + {stride}, _slice)" for stride in strides)
-        return cls(keys, one_of(group, large), tuple(steps))
+        steps = (f"_slice + IF(get({cuts}, _slice + {stride - 1}) <= _position, {stride}, 0)" for stride in strides)
+        return cls(keys, one_of(group, large), key, tuple(steps))
 
     @classmethod
     def of_shares(cls, spark: SparkSession, share: str, *ties: str, n_rows: int) -> Ordering:
         """Cut a key that runs from 0 to 1 into slices of equal width, without looking at data."""
         slices = _slice_count(spark, n_rows)
-        return cls((share, *ties), "TRUE" if slices > 1 else None, (f"int({share} * {slices})",))
+        return cls((share, *ties), "TRUE" if slices > 1 else None, share, (f"int(_position * {slices})",))
 
     def sliced(self, frame: DataFrame) -> DataFrame:
         """Add ``_slice``, which is null in groups that are not large."""
-        frame = extend(frame, _slice=f"IF({self.large}, 0, NULL)")
+        frame = extend(frame, _slice=f"IF({self.large}, 0, NULL)", _position=self.position)
         for step in self.steps:
             frame = extend(frame, _slice=step)
         return frame

@@ -56,7 +56,8 @@ def _parsed(calls: DataFrame, contract: Contract) -> DataFrame:
     schema = f"records array<{_values_type(contract)}>"
     typed = f"IF({text.matches('body', _plain_body(contract))}, from_json(body, {literal(schema)}).records, NULL)"
     complete = " AND ".join(f"record.{name} IS NOT NULL" for name in idents(contract.names))
-    bodies = _computed_once(calls, "plain", let("typed", typed, f"IF(forall(typed, record -> {complete}), typed, NULL)"))
+    plain = let("typed", typed, f"IF(forall(typed, record -> {complete}), typed, NULL)")
+    bodies = _computed_once(calls, "plain", plain)
     bodies = documents.with_json_object(bodies, "IF(plain IS NULL, body, NULL)", "members")
     return _computed_once(bodies, "elements", "try_cast(members['records'] AS array<map<string, variant>>)")
 
@@ -114,7 +115,8 @@ def _checked(calls: DataFrame, contract: Contract) -> DataFrame:
         WHEN plain IS NOT NULL OR (size(members) = 1 AND size(elements) > 0)
             THEN flatten(transform(records, (record, i) -> {of_record}))
         ELSE array({_violation('NULL', 'NULL', literal('bad_body'))}) END"""
-    typed = _computed_once(_parsed(calls, contract), "records", f"coalesce(plain, transform(elements, element -> {values}))")
+    either_way = f"coalesce(plain, transform(elements, element -> {values}))"
+    typed = _computed_once(_parsed(calls, contract), "records", either_way)
     return _computed_once(typed, "violations", of_call)
 
 
@@ -140,7 +142,8 @@ def structure_findings(calls: DataFrame, contract: Contract) -> DataFrame:
     """Check each batch of records as one frame: no rows, missing or extra columns, wrong types."""
 
     def finding(check: str, column: str, n_uncoercible: str = "NULL") -> str:
-        return struct({"check_name": literal(check), "column_name": column, "n_uncoercible": f"bigint({n_uncoercible})"})
+        count = f"bigint({n_uncoercible})"
+        return struct({"check_name": literal(check), "column_name": column, "n_uncoercible": count})
 
     def wrong_type(feature: Feature) -> str:
         value, name = _field(feature), literal(feature.name)
@@ -159,7 +162,8 @@ def structure_findings(calls: DataFrame, contract: Contract) -> DataFrame:
 
     frames = _parsed(calls, contract).where("forall(elements, element -> element IS NOT NULL)")
     frames = extend(frames, keys="array_distinct(flatten(transform(elements, element -> map_keys(element))))")
-    missing, extra = f"array_except({literal(contract.names)}, keys)", f"array_except(keys, {literal(contract.columns)})"
+    missing = f"array_except({literal(contract.names)}, keys)"
+    extra = f"array_except(keys, {literal(contract.columns)})"
     findings = f"""IF(size(elements) = 0, array({finding('data.empty', literal('*'))}), concat(
         transform({missing}, key -> {finding('schema.missing_columns', 'key')}),
         transform({extra}, key -> {finding('schema.unexpected_columns', 'key')}),
@@ -232,7 +236,8 @@ class RequestHandler:
     def events(self, handled: DataFrame) -> DataFrame:
         """One service event per rejected call."""
         detail = f"""CASE outcome
-            WHEN 'validation_error' THEN format_string('%d violations, the first: %s', n_violations, to_json(get(violations, 0)))
+            WHEN 'validation_error'
+                THEN format_string('%d violations, the first: %s', n_violations, to_json(get(violations, 0)))
             WHEN 'payload_too_large' THEN format_string('%d records, at most {self.max_batch_size} allowed', n_records)
             ELSE format_string('version %s is not registered', model_version) END"""
         return self.rejected(handled).selectExpr(

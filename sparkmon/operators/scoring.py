@@ -95,7 +95,8 @@ class ModelCatalog:
             own = f"filter(terms, term -> term.feature = {literal(feature.name)} AND term.level {has_level})"
             slope, per_level = f"coalesce(get({own}.weight, 0), 0)", f"map_from_arrays({own}.level, {own}.weight)"
             fields[feature.name] = slope if feature.is_numeric else per_level
-        models = versions.selectExpr(*VERSION_KEY, f"{struct({'intercept': 'intercept', 'weights': struct(fields)})} AS model")
+        model = struct({"intercept": "intercept", "weights": struct(fields)})
+        models = versions.selectExpr(*VERSION_KEY, f"{model} AS model")
         (n_terms,) = versions.selectExpr("coalesce(sum(size(terms) + 1), 0)").first()
         self._models = broadcast_if_small(models, n_terms)
 

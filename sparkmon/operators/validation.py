@@ -65,7 +65,7 @@ class ValidationReport:
         """Raise :class:`DataValidationError` if any group has an error."""
         shown = self.errors().take(LEVELS_LISTED)
         if shown:
-            lines = [" ".join([*(f"{key}={row[key]}" for key in self.by), row.check_name, row.message]) for row in shown]
+            lines = [" ".join([*(f"{k}={row[k]}" for k in self.by), row.check_name, row.message]) for row in shown]
             raise DataValidationError("the data breaks its contract:\n" + "\n".join(lines), self)
 
 
@@ -215,7 +215,11 @@ def _column_findings(target: Target, limits: ValidationLimits) -> str:
             counted("target.nulls", "n_null", "%s is null in %s rows", is_target),
             counted("target.unknown_class", "n_unknown_levels", "%s has %s values that are no class", is_target),
             _finding(
-                "target.single_class", "feature", "%s has %s of 2 classes", f"{is_target} AND n_classes < 2", "n_classes"
+                "target.single_class",
+                "feature",
+                "%s has %s of 2 classes",
+                f"{is_target} AND n_classes < 2",
+                "n_classes",
             ),
             _finding(
                 "target.prevalence",

@@ -25,7 +25,8 @@ def long_form(source: str, keep: str, features: Sequence[str] = tuple(LAYOUT.nam
     """One row per source row and feature, with ``value`` or ``level``."""
     selects = (
         f"SELECT {keep}, '{name}' AS feature, "
-        + (f"{name}::DOUBLE AS value, NULL::TEXT AS level" if name in NUMERIC else f"NULL::DOUBLE AS value, {name} AS level")
+        + f"{name if name in NUMERIC else 'NULL'}::DOUBLE AS value, "
+        + f"{'NULL' if name in NUMERIC else name}::TEXT AS level"
         + f" FROM {source}"
         for name in features
     )
@@ -53,7 +54,8 @@ def scores(source: str, key: str) -> str:
             1 / (1 + exp(least(700, -(max(intercept) + coalesce(sum(weight * coalesce(value, 1)), 0))))) AS probability
         FROM {long_form(source, f'{key}, model_name, model_version')} AS cell
         JOIN model_versions USING (model_name, model_version)
-        LEFT JOIN (SELECT model_name AS m, model_version AS v, unnest(terms, recursive := true) FROM model_versions) AS term
+        LEFT JOIN (SELECT model_name AS m, model_version AS v,
+            unnest(terms, recursive := true) FROM model_versions) AS term
             ON m = model_name AND v = model_version AND term.feature = cell.feature
             AND term.level IS NOT DISTINCT FROM cell.level
         GROUP BY ALL)"""
@@ -63,7 +65,8 @@ def metrics(source: str, keys: str) -> str:
     """All metrics of ``probability`` against ``label``; ROC-AUC by the rank-sum formula."""
     return f"""(
         SELECT {keys}, count(*) AS n_rows, avg(label) AS positive_rate,
-            (sum(label * mid_rank) - sum(label) * (sum(label) + 1) / 2) / nullif(sum(label) * sum(1 - label), 0) AS roc_auc,
+            (sum(label * mid_rank) - sum(label) * (sum(label) + 1) / 2)
+                / nullif(sum(label) * sum(1 - label), 0) AS roc_auc,
             IF(min(label) < max(label), sum(label * precision_here) / sum(label), NULL) AS pr_auc,
             avg((said = label)::INT) AS accuracy,
             coalesce(sum(said * label) / nullif(sum(said), 0), 0) AS "precision",

@@ -52,7 +52,9 @@ def _by_day(traffic: DataFrame) -> DataFrame:
     return extend(traffic, day=utc_day("ts"))
 
 
-def _daily(spark: SparkSession, data_dir: str, features: Sequence[Feature], n_bins: int | None = QUANTILE_BINS) -> Comparison:
+def _daily(
+    spark: SparkSession, data_dir: str, features: Sequence[Feature], n_bins: int | None = QUANTILE_BINS
+) -> Comparison:
     traffic = _by_day(read_table(spark, data_dir, "predictions"))
     return drift.compare(_reference(spark, data_dir), traffic, features, ["day"], n_bins=n_bins)
 

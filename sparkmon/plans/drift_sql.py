@@ -32,13 +32,16 @@ def compared(current: str, keys: str) -> str:
     return f"""{_BASELINE},
     windows AS (SELECT * FROM {current}),
     cells AS (SELECT * FROM {long_form('windows', keys)}),
-    sizes AS (SELECT {keys}, feature, count(*) AS n_rows, count(value) + count(level) AS current_n FROM cells GROUP BY ALL),
+    sizes AS (SELECT {keys}, feature, count(*) AS n_rows,
+        count(value) + count(level) AS current_n FROM cells GROUP BY ALL),
     aligned AS (
         SELECT *, sum(r) OVER own AS m, sum(c) OVER own AS n FROM (
             SELECT {keys}, feature, value, level, sum(r) AS r, sum(c) AS c FROM (
-                SELECT {keys}, feature, value, level, 0 AS r, 1 AS c FROM cells WHERE value IS NOT NULL OR level IS NOT NULL
+                SELECT {keys}, feature, value, level, 0 AS r, 1 AS c FROM cells
+                WHERE value IS NOT NULL OR level IS NOT NULL
                 UNION ALL SELECT {keys}, feature, value, level, r, 0
-                FROM sizes JOIN (SELECT feature, value, level, count(*) AS r FROM reference GROUP BY ALL) USING (feature))
+                FROM sizes JOIN (SELECT feature, value, level, count(*) AS r FROM reference GROUP BY ALL)
+                    USING (feature))
             GROUP BY ALL)
         WINDOW own AS (PARTITION BY {keys}, feature) QUALIFY m > 0 AND n > 0),
     shares AS (
@@ -47,7 +50,8 @@ def compared(current: str, keys: str) -> str:
         FROM aligned LEFT JOIN rules USING (feature) GROUP BY ALL),
     stability AS (
         SELECT * FROM sizes NATURAL LEFT JOIN (
-            SELECT {keys}, feature, binning, count(*) AS n_levels, sum((q - p) * ln(q / p)) AS psi FROM shares GROUP BY ALL))"""
+            SELECT {keys}, feature, binning, count(*) AS n_levels,
+                sum((q - p) * ln(q / p)) AS psi FROM shares GROUP BY ALL))"""
 
 
 _DAILY = compared(DAILY_TRAFFIC, "day")
@@ -56,7 +60,8 @@ DRIFT_BASELINE_BINS = f"""
 WITH {_BASELINE},
 filled AS (SELECT feature, {_BIN} AS bin, count(*) AS found FROM reference JOIN rules USING (feature) GROUP BY ALL)
 SELECT feature, bin::INT AS bin, binning, IF(binning = 'quantile', edges[bin], edges[bin + 1]) AS low,
-    edges[bin + 1] AS high, coalesce(found, 0) AS n, coalesce(found, 0) / sum(found) OVER (PARTITION BY feature) AS share
+    edges[bin + 1] AS high, coalesce(found, 0) AS n, coalesce(found, 0)
+        / sum(found) OVER (PARTITION BY feature) AS share
 FROM (SELECT *, unnest(range(len(edges) + 1)) AS bin FROM rules) LEFT JOIN filled USING (feature, bin)"""
 
 NUMERIC_PSI = f"WITH {_DAILY} SELECT day, feature, binning, psi, {SEVERITY} FROM stability WHERE binning IS NOT NULL"
@@ -67,7 +72,8 @@ WITH {_DAILY} SELECT day, feature, n_levels, psi, {SEVERITY} FROM stability WHER
 KS_WASSERSTEIN = f"""
 WITH {_DAILY},
 gaps AS (
-    SELECT *, abs(sum(r) OVER rising / m - sum(c) OVER rising / n) AS gap, lead(value, 1, value) OVER rising - value AS width
+    SELECT *, abs(sum(r) OVER rising / m - sum(c) OVER rising / n) AS gap,
+        lead(value, 1, value) OVER rising - value AS width
     FROM aligned WHERE value IS NOT NULL WINDOW rising AS (PARTITION BY day, feature ORDER BY value))
 SELECT day, feature, m::BIGINT AS reference_n, n::BIGINT AS current_n, max(gap) AS ks_statistic,
     sum(gap * width) AS wasserstein, sum(value * r / m) AS reference_mean, sum(value * c / n) AS current_mean

@@ -15,8 +15,9 @@ from sparkmon.operators.evaluation import CONFUSION, DECISION_THRESHOLD, binned_
 from sparkmon.operators.gate import AcceptanceCriteria
 from sparkmon.operators.grouping import attach, extend, summarize
 from sparkmon.operators.labels import with_labels
-from sparkmon.operators.scoring import VERSION_KEY, LinearModel, score_with_every_version
+from sparkmon.operators.scoring import VERSION_KEY, score_with_every_version
 from sparkmon.plans.datasets import valid_respondents
+from sparkmon.plans.serving import stored_model
 from sparkmon.session import materialize, output_folder
 from sparkmon.sources.sinks import write_json
 from sparkmon.sources.stores import LabelledPredictions
@@ -36,10 +37,6 @@ __all__ = [
 SEGMENTS = ("sex", "race", "workclass")
 
 
-def _stored_model(spark: SparkSession, data_dir: str, model_name: str, model_version: str) -> LinearModel:
-    return LinearModel.load(read_table(spark, data_dir, "model_versions"), model_name, model_version, LAYOUT.features)
-
-
 def _labelled_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_labels(read_table(spark, data_dir, "predictions"), read_table(spark, data_dir, "outcomes"), INCOME)
 
@@ -57,7 +54,7 @@ def evaluate_stored_model(
 
     Writes the figures, with the model's identity and the threshold, as ``evaluation_report``.
     """
-    model = _stored_model(spark, data_dir, model_name, model_version)
+    model = stored_model(spark, data_dir, model_name, model_version)
     scored = model.score(valid_respondents(spark, data_dir, read_contract(spark, data_dir)))
     metrics = materialize(evaluate(scored, ["role"], label=INCOME.label(), threshold=threshold))
     settings = {"model_name": model_name, "model_version": model_version, "threshold": threshold}
@@ -77,7 +74,8 @@ def holdout_comparison(
     """Score every version of a model afresh on the same holdout, and compare each with the incumbent."""
     contract = read_contract(spark, data_dir)
     holdout = valid_respondents(spark, data_dir, contract).where(HELD_OUT)
-    scored = score_with_every_version(holdout, read_table(spark, data_dir, "model_versions"), model_name, contract.features)
+    versions = read_table(spark, data_dir, "model_versions")
+    scored = score_with_every_version(holdout, versions, model_name, contract.features)
     metrics = evaluate(scored, ["model_version"], label=INCOME.label())
     metrics = materialize(metrics.select("model_version", "n_rows", "roc_auc", "accuracy", "brier"))
     to_beat = metrics.where(f"model_version = {literal(incumbent)}").selectExpr("roc_auc AS to_beat")
@@ -90,7 +88,7 @@ def score_extracts(
     spark: SparkSession, data_dir: str, *, model_name: str = MODEL_NAME, model_version: str = MODEL_VERSION
 ) -> DataFrame:
     """Report a version's quality on each extract, or that a null feature makes the extract unscorable."""
-    model = _stored_model(spark, data_dir, model_name, model_version)
+    model = stored_model(spark, data_dir, model_name, model_version)
     scored = model.score(read_table(spark, data_dir, "respondents"))
     quality = window_quality(scored, ["extract_id"], f"int({INCOME.is_positive()})")
     return quality.select("extract_id", "n_rows", "scorable", "mean_probability", "roc_auc", "accuracy")
@@ -136,7 +134,8 @@ def daily_performance(spark: SparkSession, data_dir: str, *, baseline_end: datet
 def segment_metrics(spark: SparkSession, data_dir: str, *, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Break each model's live quality down by sex, race and work class, to see whom it serves worse."""
     keys = ["model_name", "feature", "level"]
-    segments = cells(_labelled_traffic(spark, data_dir), LAYOUT.select(*SEGMENTS), ["model_name", "probability", "label"])
+    labelled = _labelled_traffic(spark, data_dir)
+    segments = cells(labelled, LAYOUT.select(*SEGMENTS), ["model_name", "probability", "label"])
     metrics = evaluate(segments.where("level IS NOT NULL"), keys, threshold=threshold)
     return metrics.select(*keys, "n_rows", *CONFUSION, "accuracy", "precision", "recall", "f1", "roc_auc")
 

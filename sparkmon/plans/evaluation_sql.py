@@ -16,7 +16,8 @@ from sparkmon.plans.common_sql import (
 
 def _scored(rows: str, versions: str) -> str:
     return f"""
-        offered AS (SELECT *, {POSITIVE} AS label, 'income-core' AS model_name, unnest({versions}) AS model_version FROM {rows}),
+        offered AS (SELECT *, {POSITIVE} AS label, 'income-core' AS model_name,
+            unnest({versions}) AS model_version FROM {rows}),
         scored AS (SELECT * FROM offered NATURAL JOIN {scores('offered', 'record_id')})"""
 
 
@@ -51,7 +52,8 @@ DAILY_PERFORMANCE = f"""
 WITH calm AS (SELECT *, 1 AS pool FROM {LABELLED} WHERE {CALM})
 SELECT day, n_predictions, coalesce(n_rows, 0) AS n_labelled, positive_rate, accuracy, roc_auc,
     roc_auc - (SELECT roc_auc FROM {metrics('calm', 'pool')}) AS auc_delta
-FROM (SELECT day, count(*) AS n_predictions FROM {DAILY_TRAFFIC} GROUP BY day) LEFT JOIN {metrics(LABELLED, 'day')} USING (day)"""
+FROM (SELECT day, count(*) AS n_predictions FROM {DAILY_TRAFFIC} GROUP BY day)
+LEFT JOIN {metrics(LABELLED, 'day')} USING (day)"""
 
 SEGMENT_METRICS = f"""
 WITH labelled AS {LABELLED},
@@ -61,4 +63,5 @@ segments AS (
 SELECT model_name, feature, level, n_rows, tn, fp, fn, tp, accuracy, "precision", recall, f1, roc_auc
 FROM {metrics('segments', 'model_name, feature, level')}"""
 
-EXACT_ROC_AUC = f"SELECT model_name, tp + fn AS n_positive, tn + fp AS n_negative, roc_auc FROM {metrics(LABELLED, 'model_name')}"
+EXACT_ROC_AUC = f"""
+SELECT model_name, tp + fn AS n_positive, tn + fp AS n_negative, roc_auc FROM {metrics(LABELLED, 'model_name')}"""

@@ -18,8 +18,8 @@ from sparkmon.operators.grouping import extend, merged, stacked, summarize
 from sparkmon.operators.ordered import numbered
 from sparkmon.operators.sampling import draw_windows
 from sparkmon.operators.scenarios import SCENARIOS, Scenario, scenario
-from sparkmon.operators.scoring import LinearModel
 from sparkmon.plans.datasets import valid_respondents
+from sparkmon.plans.serving import stored_model
 from sparkmon.session import concurrently, materialize, output_folder
 from sparkmon.sources.sinks import records, write_csv, write_table
 from sparkmon.sources.tables import read_contract, read_table
@@ -99,13 +99,17 @@ def _perturb(spark: SparkSession, data_dir: str, out_dir: str | None, name: str,
     return annotated
 
 
-def perturb_small_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = SEED) -> DataFrame:
+def perturb_small_drift(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = SEED
+) -> DataFrame:
     """Make a slightly shifted copy of the held-out data, on which a good detector stays quiet."""
     changed = _perturb(spark, data_dir, out_dir, "small_drift", seed)
     return changed.select("record_id", "age", "original_hours", "hours_per_week", "chosen")
 
 
-def perturb_large_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = SEED) -> DataFrame:
+def perturb_large_drift(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = SEED
+) -> DataFrame:
     """Make a strongly shifted and reweighted copy of the held-out data, which any detector must catch."""
     changed = _perturb(spark, data_dir, out_dir, "large_drift", seed)
     return changed.select("record_id", "age", "hours_per_week", "capital_gain", "weight", "copies")
@@ -133,7 +137,9 @@ def perturb_covariate_shift(
     return changed.select("record_id", "education_num", "weight", "copies")
 
 
-def perturb_prior_shift(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = SEED) -> DataFrame:
+def perturb_prior_shift(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = SEED
+) -> DataFrame:
     """Rebalance the held-out data to half positives by resampling within each class."""
     changed = _perturb(spark, data_dir, out_dir, "prior_shift", seed)
     return changed.select("record_id", "income", "expected_copies", "copies")
@@ -155,7 +161,8 @@ def _judged(
 
     def input_drift() -> DataFrame:
         comparison = drift.compare(reference, windows, contract.features, _TRIAL, n_bins=thresholds.n_bins)
-        report = write_table(drift.feature_report(comparison, thresholds, verdict_only=True), folder, "drift_per_feature")
+        features = drift.feature_report(comparison, thresholds, verdict_only=True)
+        report = write_table(features, folder, "drift_per_feature")
         verdicts = drift.window_verdicts(report, comparison, thresholds)
         return verdicts.selectExpr(
             *_TRIAL,
@@ -193,7 +200,7 @@ def drift_detector_experiment(
     ``drift_latency``, ``drift_per_feature`` and the ``drift_summary`` that is returned.
     """
     folder, contract = output_folder(spark, out_dir), read_contract(spark, data_dir)
-    model = LinearModel.load(read_table(spark, data_dir, "model_versions"), model_name, model_version, contract.features)
+    model = stored_model(spark, data_dir, model_name, model_version)
     valid = valid_respondents(spark, data_dir, contract)
     drawn = _drawn(valid.where(HELD_OUT), n_trials, window_rows)
     changed = _all_scenarios(drawn, _TRIAL_DRAWS, ["trial"])

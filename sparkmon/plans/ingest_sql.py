@@ -4,7 +4,8 @@ from sparkmon.plans.common_sql import ASCII_SPACE
 
 VERIFY_RAW_FILES = """
 SELECT file_name,
-    CASE WHEN content IS NULL THEN 'missing' WHEN sha256(content) = pinned_sha256 THEN 'ok' ELSE 'mismatch' END AS status,
+    CASE WHEN content IS NULL THEN 'missing' WHEN sha256(content) = pinned_sha256 THEN 'ok'
+        ELSE 'mismatch' END AS status,
     sha256(content) AS observed_sha256, strlen(content) AS n_bytes
 FROM census_files"""
 
@@ -12,7 +13,8 @@ _DATA_LINES = f"""(
     SELECT *, [trim(cell, {ASCII_SPACE}) FOR cell IN string_split(line, ',')] AS f
     FROM (
         SELECT file_name, role, intact, unnest(lines[IF(role = 'test', 2, 1):]) AS line
-        FROM (SELECT *, sha256(content) = pinned_sha256 AS intact, string_split(content, chr(10)) AS lines FROM census_files))
+        FROM (SELECT *, sha256(content) = pinned_sha256 AS intact,
+            string_split(content, chr(10)) AS lines FROM census_files))
     WHERE trim(split_part(line, ',', 1), {ASCII_SPACE}) <> '')"""
 
 

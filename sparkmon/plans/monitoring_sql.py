@@ -32,12 +32,14 @@ FROM (SELECT 'predictions' AS store_table, id, ts, request_id FROM predictions
 GROUP BY ALL"""
 
 RECENT_PREDICTIONS = f"""
-SELECT id, model_name, model_version, (row_number() OVER (PARTITION BY model_name, model_version ORDER BY id))::INT AS row_no,
+SELECT id, model_name, model_version,
+    (row_number() OVER (PARTITION BY model_name, model_version ORDER BY id))::INT AS row_no,
     ts, probability, prediction, {FEATURES}
 FROM (FROM predictions QUALIFY row_number() OVER (PARTITION BY model_name, model_version ORDER BY id DESC) <= 2000)"""
 
 PREDICTION_COUNTERS = f"""
-SELECT *, (sum(n_predictions) OVER so_far)::BIGINT AS total_predictions, (sum(n_positive) OVER so_far)::BIGINT AS total_positive
+SELECT *, (sum(n_predictions) OVER so_far)::BIGINT AS total_predictions,
+    (sum(n_positive) OVER so_far)::BIGINT AS total_positive
 FROM (
     SELECT model_name, model_version, day, count(*) AS n_predictions, count(*) FILTER (prediction = 1) AS n_positive,
         count(*) FILTER (prediction = 0) AS n_negative, avg(prediction) AS positive_rate
@@ -45,7 +47,8 @@ FROM (
 WINDOW so_far AS (PARTITION BY model_name, model_version ORDER BY day)"""
 
 LEVEL_COUNTERS = f"""
-SELECT model_name, feature, level, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY model_name, feature) AS share
+SELECT model_name, feature, level, count(*) AS n, count(*)
+    / sum(count(*)) OVER (PARTITION BY model_name, feature) AS share
 FROM {long_form('predictions', 'model_name', ['sex', 'race', 'workclass', 'relationship'])}
 WHERE level IS NOT NULL GROUP BY model_name, feature, level"""
 
@@ -55,11 +58,13 @@ WITH edges AS (
     FROM feature_specs)
 SELECT model_name, feature, bucket, le, count(*) FILTER (le IS NULL OR value <= le) AS cumulative_count,
     count(*) AS total_count, sum(value) AS total_sum
-FROM {long_form('predictions', 'model_name', NUMERIC)} JOIN edges USING (feature) WHERE value IS NOT NULL GROUP BY ALL"""
+FROM {long_form('predictions', 'model_name', NUMERIC)} JOIN edges
+    USING (feature) WHERE value IS NOT NULL GROUP BY ALL"""
 
 RELOAD_FAILURE_ALERTS = """
 SELECT id, model_name, ts,
-    count(*) OVER (PARTITION BY model_name ORDER BY epoch_us(ts) RANGE BETWEEN 599999999 PRECEDING AND CURRENT ROW) AS n_recent,
+    count(*) OVER (PARTITION BY model_name ORDER BY epoch_us(ts)
+        RANGE BETWEEN 599999999 PRECEDING AND CURRENT ROW) AS n_recent,
     IF(n_recent >= 3, 'alert', 'warn') AS severity
 FROM service_events WHERE kind = 'model_reload_failed'"""
 
@@ -67,7 +72,8 @@ VERSION_LATENCY_RATIO = """
 WITH timings AS (
     SELECT model_name, model_version, created_at, count(latency_ms) AS n_timings,
         quantile_cont(latency_ms, 0.5) AS p50_ms, quantile_cont(latency_ms, 0.95) AS p95_ms
-    FROM model_versions LEFT JOIN (FROM predictions WHERE batch_size = 1) USING (model_name, model_version) GROUP BY ALL)
+    FROM model_versions LEFT JOIN (FROM predictions WHERE batch_size = 1)
+        USING (model_name, model_version) GROUP BY ALL)
 SELECT model_name, model_version, lag(model_version) OVER history AS incumbent_version, n_timings, p50_ms, p95_ms,
     coalesce(nullif(p50_ms, 0) / nullif(lag(p50_ms) OVER history, 0),
         nullif(p95_ms, 0) / nullif(lag(p95_ms) OVER history, 0)) AS latency_ratio,

@@ -68,7 +68,8 @@ def served_version_audit(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     applied = _updated_registry(spark, data_dir, out_dir).journal.read().where("outcome = 'applied'")
     ends = read_table(spark, data_dir, "registry_actions").selectExpr("action_id", "ended_at AS since")
-    switches = materialize(applied.join(ends, "action_id").select("action_id", "model_name", "production_version", "since"))
+    switches = applied.join(ends, "action_id")
+    switches = materialize(switches.select("action_id", "model_name", "production_version", "since"))
     calls = summarize(read_table(spark, data_dir, "predictions"), [*VERSION_KEY, "ts"], n="count(1)")
     judged = as_of(calls, switches, ["model_name"]).where("since IS NOT NULL")
     return summarize(
@@ -81,7 +82,11 @@ def served_version_audit(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def promotion_gate(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, criteria: AcceptanceCriteria = AcceptanceCriteria()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    criteria: AcceptanceCriteria = AcceptanceCriteria(),
 ) -> DataFrame:
     """Decide for every retraining cycle whether its candidate may replace the production model.
 
@@ -95,7 +100,8 @@ def promotion_gate(
 
 def best_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each experiment's finished run of highest validation ROC-AUC; the newest wins a tie."""
-    eligible = read_table(spark, data_dir, "training_runs").where("status = 'FINISHED' AND validation_roc_auc IS NOT NULL")
+    runs = read_table(spark, data_dir, "training_runs")
+    eligible = runs.where("status = 'FINISHED' AND validation_roc_auc IS NOT NULL")
     run = "struct(run_id, run_name, estimator, start_time, validation_roc_auc)"
     rank = f"struct(-validation_roc_auc, {', '.join(_NEWEST_FIRST)})"
     experiments = summarize(eligible, ["experiment"], best=f"min_by({run}, {rank})", n_eligible="count(1)")

@@ -11,7 +11,8 @@ journal(model_name, step, action_id, outcome, production_version, previous_versi
     SELECT DISTINCT model_name, 0::BIGINT, NULL::BIGINT, NULL::TEXT, NULL::TEXT, NULL::TEXT FROM steps
     UNION ALL
     SELECT model_name, step, action_id, verdict,
-        IF(verdict = 'applied', target, production_version), IF(verdict = 'applied', production_version, previous_version)
+        IF(verdict = 'applied', target, production_version),
+        IF(verdict = 'applied', production_version, previous_version)
     FROM (
         SELECT steps.*, production_version, previous_version,
             IF(action = 'rollback', coalesce(target_version, previous_version), target_version) AS target,
@@ -57,14 +58,17 @@ WITH cycles AS (
             IF(latency_ratio > 1.5, 'max_latency_ratio', NULL),
             IF(latency_ratio IS NULL AND candidate_p95_ms > 50, 'max_p95_latency_ms', NULL),
             IF(delta < 0, 'max_allowed_degradation', NULL),
-            IF(delta >= 0 AND delta < 0.002, 'min_absolute_improvement', NULL)] IF name IS NOT NULL] END AS failed_criteria
+            IF(delta >= 0 AND delta < 0.002, 'min_absolute_improvement', NULL)]
+                IF name IS NOT NULL] END AS failed_criteria
     FROM (SELECT run_id, train_rows, evidence.* FROM training_runs WHERE evidence IS NOT NULL))
-SELECT run_id, CASE WHEN NOT triggered THEN 'not_triggered' WHEN len(failed_criteria) > 0 THEN 'reject' ELSE 'promote' END AS decision,
+SELECT run_id, CASE WHEN NOT triggered THEN 'not_triggered'
+    WHEN len(failed_criteria) > 0 THEN 'reject' ELSE 'promote' END AS decision,
     failed_criteria, delta, latency_ratio
 FROM cycles"""
 
 BEST_RUN = """
-SELECT experiment, run_id, run_name, estimator, start_time, validation_roc_auc, count(*) OVER (PARTITION BY experiment) AS n_eligible
+SELECT experiment, run_id, run_name, estimator, start_time, validation_roc_auc,
+    count(*) OVER (PARTITION BY experiment) AS n_eligible
 FROM training_runs WHERE status = 'FINISHED' AND validation_roc_auc IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY experiment ORDER BY validation_roc_auc DESC, start_time DESC, run_id) = 1"""
 

@@ -42,7 +42,8 @@ def _recent_drift(
     reference = read_table(spark, data_dir, "respondents").where(DEVELOPMENT)
     comparison = drift.compare(reference, window, contract.features, n_bins=thresholds.n_bins)
     details = drift.report_json(absent(traffic, contract.features))
-    verdict = drift.window_verdicts(drift.feature_report(comparison, thresholds), comparison, thresholds, drift_report=details)
+    report = drift.feature_report(comparison, thresholds)
+    verdict = drift.window_verdicts(report, comparison, thresholds, drift_report=details)
     return verdict.select("n_drifted", "n_schema_failures", "drift_report").first().asDict()
 
 
@@ -87,7 +88,8 @@ def retrain_on_drift(
     drift report, evidence and reasons as ``retraining_outcome``.
     """
     folder, contract = output_folder(spark, out_dir), read_contract(spark, data_dir)
-    cycle = {"model_name": model_name, "forced": force} | _recent_drift(spark, data_dir, contract, model_name, thresholds)
+    cycle = {"model_name": model_name, "forced": force}
+    cycle |= _recent_drift(spark, data_dir, contract, model_name, thresholds)
     triggered = force or cycle["n_drifted"] > 0 or cycle["n_schema_failures"] > 0
 
     registry = ModelRegistry(spark, f"{folder}/registry")

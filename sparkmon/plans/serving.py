@@ -24,6 +24,11 @@ def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "predict_calls"))
 
 
+def stored_model(spark: SparkSession, data_dir: str, model_name: str, model_version: str) -> LinearModel:
+    """One version from the model_versions table."""
+    return LinearModel.load(read_table(spark, data_dir, "model_versions"), model_name, model_version, LAYOUT.features)
+
+
 def request_handler(spark: SparkSession, data_dir: str, max_batch_size: int = MAX_BATCH_SIZE) -> RequestHandler:
     """A handler with the service's contract and every registered version."""
     contract = read_contract(spark, data_dir)
@@ -76,7 +81,7 @@ def batch_score(
     an error before anything is written.
     """
     folder, contract = output_folder(spark, out_dir), read_contract(spark, data_dir)
-    model = LinearModel.load(read_table(spark, data_dir, "model_versions"), model_name, model_version, contract.features)
+    model = stored_model(spark, data_dir, model_name, model_version)
     rows = read_table(spark, data_dir, "respondents")
     rows = extend(rows, model_name=literal(model_name), model_version=literal(model_version))
     good = with_decision(model.score(rows.where(contract.admits_features())), contract, threshold)

@@ -11,7 +11,8 @@ def _typed(name: str) -> str:
     kind, text = f"json_type(record, '$.{name}')", f"(record ->> '$.{name}')"
     if name not in NUMERIC:
         return f"IF({kind} = 'VARCHAR', {text}, NULL) AS {name}"
-    return f"IF({kind} IN {_NUMBER_TYPES} OR {text} SIMILAR TO '{PLAIN_DECIMAL}', try_cast({text} AS DOUBLE), NULL) AS {name}"
+    usable = f"{kind} IN {_NUMBER_TYPES} OR {text} SIMILAR TO '{PLAIN_DECIMAL}'"
+    return f"IF({usable}, try_cast({text} AS DOUBLE), NULL) AS {name}"
 
 
 REQUESTS = f"""
@@ -52,7 +53,8 @@ logged AS (SELECT *, {_DECISION} FROM accepted NATURAL JOIN {scores('accepted',
 
 SCORE_REQUESTS = f"""
 WITH {REQUESTS}
-SELECT call_id, record_index, request_id, model_name, model_version, n_records AS batch_size, probability, prediction, label
+SELECT call_id, record_index, request_id, model_name, model_version,
+    n_records AS batch_size, probability, prediction, label
 FROM logged"""
 
 REQUEST_VIOLATIONS = f"""
@@ -74,8 +76,10 @@ complete AS (SELECT * FROM columns QUALIFY bool_and(present) OVER (PARTITION BY
 findings(call_id, check_name, column_name, n_uncoercible) AS (
     SELECT call_id, 'data.empty', '*', NULL::BIGINT FROM calls WHERE len(records) = 0
     UNION SELECT call_id, 'schema.missing_columns', feature, NULL FROM columns WHERE NOT present
-    UNION SELECT call_id, 'schema.unexpected_columns', name, NULL FROM record_keys WHERE name NOT IN {tuple(LAYOUT.columns)}
-    UNION SELECT call_id, 'types.numeric', feature, n - numbers - decimals FROM complete WHERE kind = 'numeric' AND n > numbers
+    UNION SELECT call_id, 'schema.unexpected_columns', name, NULL FROM record_keys
+        WHERE name NOT IN {tuple(LAYOUT.columns)}
+    UNION SELECT call_id, 'types.numeric', feature, n - numbers - decimals
+        FROM complete WHERE kind = 'numeric' AND n > numbers
     UNION SELECT call_id, 'types.categorical', feature, NULL
         FROM complete WHERE kind = 'categorical' AND n > 0 AND n IN (numbers, booleans))
 SELECT * FROM findings

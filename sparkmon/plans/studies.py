@@ -158,7 +158,8 @@ def collect_results_summary(
     A figure whose source is absent or malformed is null, never a placeholder. Writes ``study_summaries``.
     """
     files = _files(spark, data_dir, results_dir)
-    selected, failed = as_text("members['selected_run']"), as_whole_number(member("members['overall_traffic']", "failed"))
+    selected = as_text("members['selected_run']")
+    failed = as_whole_number(member("members['overall_traffic']", "failed"))
     readable = results.json_files(files, *JSON_SOURCES).where("members IS NOT NULL")
     facts = stacked(
         files.select("study"),

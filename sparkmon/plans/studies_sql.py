@@ -9,18 +9,21 @@ from sparkmon.operators.evaluation import METRICS
 from sparkmon.plans.common_sql import DECIMAL
 from sparkmon.plans.studies import JSON_SOURCES, LOAD_TEST_COLUMNS, TRIAL_COLUMNS
 
-_DOCUMENTS = "(FROM (SELECT *, IF(json_valid(content), content, NULL) AS doc FROM result_files) WHERE json_type(doc) = 'OBJECT')"
-_CELL_PATTERNS = {"string": ".+", "int": "[+-]?[0-9]+", "bigint": "[+-]?[0-9]+", "double": DECIMAL, "boolean": "True|False"}
+_DOCUMENTS = """(
+    FROM (SELECT *, IF(json_valid(content), content, NULL) AS doc FROM result_files) WHERE json_type(doc) = 'OBJECT')"""
+_INTEGER = "[+-]?[0-9]+"
+_CELL_PATTERNS = {"string": ".+", "int": _INTEGER, "bigint": _INTEGER, "double": DECIMAL, "boolean": "True|False"}
 
 
 def _number(doc: str, path: str) -> str:
-    return f"IF(json_type({doc}, '$.{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), try_cast({doc} ->> '$.{path}' AS DOUBLE), NULL)"
+    is_number = f"json_type({doc}, '$.{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    return f"IF({is_number}, try_cast({doc} ->> '$.{path}' AS DOUBLE), NULL)"
 
 
 def _lines(kind: str, columns: dict[str, str]) -> str:
     cell = "cells[list_position(header, '{}')]"
     typed = ", ".join(
-        f"IF({cell.format(name)} SIMILAR TO '{_CELL_PATTERNS[to]}', try_cast({cell.format(name)} AS {to}), NULL) AS {name}"
+        f"try_cast(IF({cell.format(name)} SIMILAR TO '{_CELL_PATTERNS[to]}', {cell.format(name)}, NULL) AS {to}) {name}"
         for name, to in columns.items()
     )
     return f"""(
@@ -36,7 +39,8 @@ def _holds(text: str, phrases: Iterable[str]) -> str:
 
 
 _RUNS = f"""(
-    SELECT path, doc ->> '$.selected_run' AS selected_run, unnest(runs) AS run, (generate_subscripts(runs, 1) - 1)::INT AS run_index
+    SELECT path, doc ->> '$.selected_run' AS selected_run, unnest(runs) AS run,
+        (generate_subscripts(runs, 1) - 1)::INT AS run_index
     FROM (SELECT *, json_extract(doc, '$.runs[*]') AS runs FROM {_DOCUMENTS} WHERE kind = 'training'))"""
 
 COLLECT_EVALUATION_RESULTS = f"""
@@ -45,7 +49,8 @@ SELECT path, run_index, split, run ->> 'run_name' AS run_name, run ->> 'estimato
     {_number('figures', 'n_rows')}::BIGINT AS n_rows,
     {', '.join(_number('figures', name) + ' AS ' + name for name in ('positive_rate', 'threshold', *METRICS))},
     coalesce(run_name = selected_run, false) AS selected
-FROM (SELECT *, run -> 'evaluations' -> split AS figures FROM (SELECT *, unnest(json_keys(run, '$.evaluations')) AS split FROM {_RUNS}))"""
+FROM (SELECT *, run -> 'evaluations' -> split AS figures
+    FROM (SELECT *, unnest(json_keys(run, '$.evaluations')) AS split FROM {_RUNS}))"""
 
 _WIDE = ", ".join(
     f"{_number('run', f'evaluations.{split}.{metric}')} AS {split}_{metric}"
@@ -54,10 +59,12 @@ _WIDE = ", ".join(
 )
 
 RUN_METRICS_WIDE = f"""
-SELECT path, run_index, run ->> 'run_name' AS run_name, {_WIDE}, train_roc_auc - validation_roc_auc AS auc_gap FROM {_RUNS}"""
+SELECT path, run_index, run ->> 'run_name' AS run_name, {_WIDE},
+    train_roc_auc - validation_roc_auc AS auc_gap FROM {_RUNS}"""
 
 RETRAINING_OUTCOME_ROWS = f"""
-SELECT path, case_name, (entry ->> 'triggered')::BOOLEAN AS triggered, {_number('entry', 'drift.n_drifted')}::INT AS n_drifted,
+SELECT path, case_name, (entry ->> 'triggered')::BOOLEAN AS triggered,
+    {_number('entry', 'drift.n_drifted')}::INT AS n_drifted,
     coalesce(json_array_length(entry, '$.drift.schema_failures'), 0)::INT AS n_schema_failures,
     entry ->> '$.decision.decision' AS decision,
     coalesce(array_to_string(entry ->> '$.decision.failed_criteria[*]', ';'), '') AS failed_criteria,
@@ -87,10 +94,12 @@ best AS (
     SELECT study, scenario AS best_scenario, throughput_rps AS best_rps FROM lines
     WHERE server_thread_pin = 1 AND concurrency = 1 AND batch_size = 1 AND throughput_rps IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY study ORDER BY throughput_rps DESC, scenario NULLS LAST) = 1)
-SELECT study, [source FOR source IN {list(JSON_SOURCES)} IF list_contains(kinds, source) IS NOT TRUE] AS missing_sources,
+SELECT study, [source FOR source IN {list(JSON_SOURCES)}
+    IF list_contains(kinds, source) IS NOT TRUE] AS missing_sources,
     selected_run, probe_failed, coalesce(n, 0) AS serving_rows, total_errors, cold_start_seconds, any_busy_host,
     best_scenario, best_rps
-FROM (SELECT DISTINCT study FROM result_files) NATURAL LEFT JOIN sources NATURAL LEFT JOIN serving NATURAL LEFT JOIN best"""
+FROM (SELECT DISTINCT study FROM result_files) NATURAL LEFT JOIN sources
+NATURAL LEFT JOIN serving NATURAL LEFT JOIN best"""
 
 _TRIALS = f"(FROM {_lines('drift_trials', TRIAL_COLUMNS)} WHERE scenario IS NOT NULL)"
 

@@ -134,7 +134,8 @@ def load_test_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "throughput_rps": f"IF({seconds} > 0, n_values / {seconds}, NULL)",
         "records_per_second": f"IF({seconds} > 0, scored / {seconds}, NULL)",
     }
-    report, folder = materialize(groups.selectExpr(*keys, *named(figures), *_LATENCY_FIGURES)), output_folder(spark, out_dir)
+    folder = output_folder(spark, out_dir)
+    report = materialize(groups.selectExpr(*keys, *named(figures), *_LATENCY_FIGURES))
     runs = summarize(report, ["load_run"], scenarios="array_sort(collect_list(struct(* EXCEPT (load_run))))")
     concurrently(
         spark, lambda: write_csv(report, folder, "load_test_report"), lambda: write_json(runs, folder, "load_test_runs")
@@ -159,7 +160,8 @@ def slow_request_trace(spark: SparkSession, data_dir: str, *, slower_than_ms: fl
         logged("predictions", n_predictions="count(1)", scores="CAST(sum(probability) AS decimal(38, 24))"),
         logged("service_events", n_events="count(1)"),
     )
-    traced = range_sums(slow, near(points, slow, keys, MINUTE * MICROS), keys, "log_id", ["n_predictions", "n_events", "scores"])
+    candidates = near(points, slow, keys, MINUTE * MICROS)
+    traced = range_sums(slow, candidates, keys, "log_id", ["n_predictions", "n_events", "scores"])
     return traced.selectExpr(
         *("log_id", *keys, "status_code", "micros / 1000 AS latency_ms", "n_predictions", "n_events"),
         "try_divide(double(scores), n_predictions) AS mean_probability",

@@ -25,7 +25,8 @@ SELECT model_name, coalesce(batch_size, 0) AS batch_size, count(*) AS n_calls, {
 FROM {CALLS} WHERE endpoint = '/predict' AND status_code = 200 GROUP BY ALL"""
 
 LATENCY_ALERTS = f"""
-SELECT *, CASE WHEN p95_ms > 50 OR p99_ms > 100 THEN 'alert' WHEN p95_ms > 15 OR p99_ms > 30 THEN 'warn' ELSE 'none' END AS severity
+SELECT *, CASE WHEN p95_ms > 50 OR p99_ms > 100 THEN 'alert'
+    WHEN p95_ms > 15 OR p99_ms > 30 THEN 'warn' ELSE 'none' END AS severity
 FROM (
     SELECT model_name, to_timestamp(floor(epoch(started_at) / 3600) * 3600) AS hour_start, count(*) AS n_calls,
         quantile_cont(micros, 0.95) / 1000 AS p95_ms, quantile_cont(micros, 0.99) / 1000 AS p99_ms
@@ -61,7 +62,9 @@ SELECT action_id, switch.model_name, count(log_id) AS requests, count(*) FILTER
     requests - succeeded AS failed, failed / nullif(requests, 0) AS failure_rate,
     coalesce([struct_pack(status_code := e.key, n := e.value::BIGINT) FOR e IN map_entries(histogram(status_code))], [])
         AS status_counts,
-    coalesce(list_sort(list(DISTINCT model_version) FILTER (status_code = 200 AND model_version <> '')), []) AS versions_observed
+    coalesce(list_sort(list(DISTINCT model_version) FILTER (status_code = 200 AND model_version <> '')),
+        []) AS versions_observed
 FROM registry_actions AS switch LEFT JOIN (FROM {CALLS} WHERE endpoint = '/predict') AS scoring
-    ON scoring.model_name = switch.model_name AND scoring.ended_at >= switch.started_at AND scoring.started_at <= switch.ended_at
+    ON scoring.model_name = switch.model_name AND scoring.ended_at >= switch.started_at
+        AND scoring.started_at <= switch.ended_at
 GROUP BY action_id, switch.model_name"""

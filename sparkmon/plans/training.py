@@ -100,13 +100,16 @@ class TrainingData:
         return Run(model, record)
 
 
-def _fit_and_score(spark: SparkSession, data_dir: str, out_dir: str | None, estimator: Estimator, seed: int) -> DataFrame:
+def _fit_and_score(
+    spark: SparkSession, data_dir: str, out_dir: str | None, estimator: Estimator, seed: int
+) -> DataFrame:
     contract = read_contract(spark, data_dir)
     valid = valid_respondents(spark, data_dir, contract)
     model = fit(estimator, valid.where(DEVELOPMENT), contract, RECORD_KEY, DERIVED, seed)
     settings = {"run_id": uuid.uuid4().hex, "estimator": estimator.name, "params": asdict(estimator), "seed": seed}
     save_bundle(spark, output_folder(spark, out_dir), model, settings)
-    return model.score(valid.where(HELD_OUT)).selectExpr("record_id", f"{contract.target.label()} AS label", "probability")
+    scored = model.score(valid.where(HELD_OUT))
+    return scored.selectExpr("record_id", f"{contract.target.label()} AS label", "probability")
 
 
 def fit_boosted_trees(
@@ -232,4 +235,5 @@ def training_reproducibility(
         }
         for variant, data, fingerprint in prints
     ]
-    return records(spark, rows, "variant string, train_rows bigint, probe_rows bigint, fingerprint string, matches_first boolean")
+    columns = "variant string, train_rows bigint, probe_rows bigint, fingerprint string, matches_first boolean"
+    return records(spark, rows, columns)

@@ -77,7 +77,8 @@ def validate_serving_days(spark: SparkSession, data_dir: str, *, contract: Contr
 
 def contract_breaking_rows(spark: SparkSession, data_dir: str, *, contract: Contract | None = None) -> DataFrame:
     """Name every row that may not be scored and the features that are wrong in it, so it can be repaired."""
-    broken = validation.broken_rows(read_table(spark, data_dir, "respondents"), contract or read_contract(spark, data_dir))
+    contract = contract or read_contract(spark, data_dir)
+    broken = validation.broken_rows(read_table(spark, data_dir, "respondents"), contract)
     return broken.select("record_id", "extract_id", "broken_features")
 
 

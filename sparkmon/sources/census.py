@@ -85,7 +85,7 @@ def inspect(files: DataFrame) -> DataFrame:
         "bigint(octet_length(content)) AS n_bytes",
         f"bigint(array_size({data_lines})) AS n_lines",
     )
-    status = "CASE WHEN n_bytes IS NULL THEN 'missing' WHEN observed_sha256 = pinned_sha256 THEN 'ok' ELSE 'mismatch' END"
+    status = "IF(n_bytes IS NULL, 'missing', IF(observed_sha256 = pinned_sha256, 'ok', 'mismatch'))"
     return extend(hashed, status=status)
 
 

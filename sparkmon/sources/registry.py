@@ -122,7 +122,8 @@ class ModelRegistry:
         self._update_aliases()
 
     def _alias_pairs(self) -> DataFrame:
-        pair = {f"{name}_version": f"max(IF(alias = '{name}', model_version, NULL))" for name in ("production", "previous")}
+        names = ("production", "previous")
+        pair = {f"{name}_version": f"max(IF(alias = '{name}', model_version, NULL))" for name in names}
         return summarize(self.aliases.read(), ["model_name"], **pair)
 
     def _update_aliases(self) -> None:

@@ -42,7 +42,8 @@ def stream_drift_watch(
     folder = output_folder(spark, out_dir)
     reference = read_table(spark, data_dir, "respondents").where(DEVELOPMENT)
     baseline = Baseline.kept_in(f"{folder}/baseline", reference, LAYOUT.features, thresholds.n_bins)
-    cells = AppendTable(spark, f"{folder}/window_cells", "period bigint, feature string, value double, level string, n bigint")
+    counted = "period bigint, feature string, value double, level string, n bigint"
+    cells = AppendTable(spark, f"{folder}/window_cells", counted)
     columns = "window_start timestamp, feature string, current_n bigint, n_null bigint, psi double, severity string"
     reports = KeyedTable(spark, f"{folder}/window_drift", columns, ["window_start", "feature"])
 
@@ -54,7 +55,8 @@ def stream_drift_watch(
         reports.upsert(extend(judged, window_start=f"timestamp_seconds(period * {window_seconds})"), number)
 
     traffic = pace.read(spark, data_dir, "predictions")
-    pace.run(traffic.selectExpr(f"{period_number('ts', window_seconds)} AS period", *LAYOUT.names), folder, "window_drift", judge)
+    traffic = traffic.selectExpr(f"{period_number('ts', window_seconds)} AS period", *LAYOUT.names)
+    pace.run(traffic, folder, "window_drift", judge)
     return reports.read()
 
 
@@ -66,7 +68,7 @@ def _confusion_changes(facts: DataFrame) -> DataFrame:
         ["model_name", "day"],
         n_predictions="sum(sign)",
         n_labelled="sum(IF(label IS NULL, 0, sign))",
-        **{cell: f"sum(IF(prediction = {said} AND label = {truth}, sign, 0))" for cell, (said, truth) in _CELLS.items()},
+        **{cell: f"sum(IF(prediction = {said} AND label = {was}, sign, 0))" for cell, (said, was) in _CELLS.items()},
     )
 
 

@@ -28,7 +28,8 @@ def _serve(calls: DataFrame, handler: RequestHandler, folder: str, outputs: Sequ
 def score_and_log(calls: DataFrame, handler: RequestHandler, folder: str, pace: Pace = Pace()) -> DataFrame:
     """Score a stream of calls into the folder's prediction log, and return that log."""
     logged = _serve(calls, handler, folder, ["predictions"], pace).tables["predictions"].read()
-    return logged.select("call_id", "record_index", "ts", *VERSION_KEY, "probability", "prediction", *handler.contract.names)
+    scoring = ["call_id", "record_index", "ts", *VERSION_KEY, "probability", "prediction"]
+    return logged.select(*scoring, *handler.contract.names)
 
 
 def stream_request_quarantine(

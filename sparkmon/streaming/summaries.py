@@ -103,7 +103,8 @@ def stream_score_shift_alerts(
         rebased = current.join(changed.where(is_baseline), "model_name", "left_semi")
         windows = changed.unionByName(rebased).where(f"NOT {is_baseline}").distinct()
         baselines = current.where(is_baseline).selectExpr("model_name", "current_mean AS baseline_mean")
-        shifts = extend(windows.join(baselines, "model_name", "left"), mean_shift=mean_shift("baseline_mean", "current_mean"))
+        compared = windows.join(baselines, "model_name", "left")
+        shifts = extend(compared, mean_shift=mean_shift("baseline_mean", "current_mean"))
         alerts.upsert(extend(shifts, severity=thresholds.shift_severity()), number)
 
     window = f"IF(ts < {instant(baseline_end)}, NULL, {period_start('ts', window_seconds)})"

@@ -4,7 +4,8 @@ from sparkmon.operators.histograms import SCORE_EDGES
 from sparkmon.plans.common_sql import CALM, buckets, window_start
 
 STREAM_PREDICTION_SUMMARY = f"""
-SELECT {window_start(3600)}, model_name, model_version, count(*) AS n_predictions, sum(prediction)::BIGINT AS n_positive,
+SELECT {window_start(3600)}, model_name, model_version, count(*) AS n_predictions,
+    sum(prediction)::BIGINT AS n_positive,
     avg(probability) AS mean_probability, min(probability) AS min_probability, max(probability) AS max_probability,
     avg(latency_ms) AS mean_latency_ms
 FROM predictions GROUP BY ALL"""

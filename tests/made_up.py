@@ -272,7 +272,8 @@ def _service_events():
 
 
 def _training_runs():
-    params = ['{"C": 0.25, "n": 200, "x": 1.0, "on": false, "S": "l2 \\"7\\"", "z": null}', "{}", '{"C": 1', "[1]", None]
+    settings = '{"C": 0.25, "n": 200, "x": 1.0, "on": false, "S": "l2 \\"7\\"", "z": null}'
+    params = [settings, "{}", '{"C": 1', "[1]", None]
     for i in range(160):
         evidence = {
             "n_drifted": _random.choice([None, 0, 2, 2]),
@@ -335,9 +336,10 @@ def _result_files():
         ("one", "training", json.dumps({"selected_run": "a", "runs": runs}, indent=2)),
         ("one", "retraining", json.dumps({"details": details}, indent=2)),
         ("one", "rollback", '{"overall_traffic": {"failed": 3}}'),
-        ("one", "load_test", loads + "1,9.5,b,1,1,2,False,0\n1,9.5,a,1,1,n/a,true\n\n1,9.5,,1,1\n32,99,c,1,1,1.5,True\n"),
+        ("one", "load_test", loads + "1,9.5,b,1,1,2,False,0\n1,9.5,a,1,1,n/a,true\n\n1,9.5,,1,1\n"),
+        ("one", "load_test", loads + "32,99,c,1,1,1.5,True\n"),
         ("one", "load_test", "scenario,cold_start_seconds\nd,1e0\nd,1e0\nd,inf"),
-        ("one", "drift_trials", trials + "no_drift,False,True,1,0.3,0.9,True\nno_drift,False,False,0,,0.8,True\n,True\n"),
+        ("one", "drift_trials", trials + "no_drift,False,True,1,.3,.9,True\nno_drift,False,False,0,,.8,True\n,True\n"),
         ("one", "drift_latency", "windows_to_detection,scenario\n3.0,no_drift\n,no_drift\nx,no_drift\n1.0,other\n"),
         ("one", "notes", "\r\n".join(notes) + "\r\n"),
         ("two", "training", json.dumps({"selected_run": "a", "runs": runs})[:-1]),

@@ -45,9 +45,10 @@ def test_an_inconsistent_contract_is_refused(build):
 def test_bounds_are_inclusive_and_nan_breaks_them(spark):
     values = frame(spark, "`an x` double", [(x,) for x in (0.9, 1.0, 1e300, math.nan, None)])
     unbounded_above = Feature("an x", "numeric", minimum=1)
-    assert [row[0] for row in values.selectExpr(unbounded_above.obeyed()).collect()] == [False, True, True, False, False]
+    obeyed = [row[0] for row in values.selectExpr(unbounded_above.obeyed()).collect()]
+    assert obeyed == [False, True, True, False, False]
 
 
-@pytest.mark.parametrize("value", ["it's", "back\\slash", "${spark.app.name}", "two\nlines", "\U0001f30d", -1e-7, [1, -2]])
+@pytest.mark.parametrize("value", ["it's", "a\\b", "${spark.app.name}", "two\nlines", "\U0001f30d", -1e-7, [1, -2]])
 def test_constants_reach_spark_unchanged(spark, value):
     assert spark.sql(f"SELECT {literal(value)}").first()[0] == value

@@ -170,7 +170,8 @@ def test_daily_verdicts(spark, odd_dir):
 
 def test_only_the_calm_day_passes_against_a_clean_reference(spark, tmp_path):
     data_dir = write(tmp_path, respondents=REFERENCE[:400], predictions=TABLES["predictions"][:890])
-    assert [row["drift_detected"] for row in rows_of(jobs.daily_drift_verdict(spark, data_dir), "day")] == [False, True, True]
+    verdicts = rows_of(jobs.daily_drift_verdict(spark, data_dir), "day")
+    assert [row["drift_detected"] for row in verdicts] == [False, True, True]
 
 
 def test_thresholds_are_parameters(spark, odd_dir):
@@ -183,7 +184,8 @@ def test_replayed_windows_and_their_first_alert(crowded, odd_dir):
     for model, rows in _grouped(TABLES["predictions"], lambda row: row["model_name"]).items():
         windows = [rows[start : start + 70] for start in range(0, len(rows), 70)]
         reports = [_by_hand(REFERENCE, window).values() for window in windows]
-        alerts = [any(f["drifted"] for f in r) or bool(_null_features(w)) for r, w in zip(reports, windows, strict=True)]
+        drifted = [any(found["drifted"] for found in report) for report in reports]
+        alerts = [moved or bool(_null_features(window)) for moved, window in zip(drifted, windows, strict=True)]
         own = [row for row in replay if row["model_name"] == model]
         assert [(row["window_rows"], row["last_id"]) for row in own] == [(len(w), w[-1]["id"]) for w in windows]
         assert [row["max_psi"] for row in own] == pytest.approx([max(f["psi"] for f in r) for r in reports])
@@ -199,7 +201,8 @@ def test_score_drift_compares_each_model_with_its_own_past(either, odd_dir):
         if row["model_name"] == "late":
             assert list(row.values())[2:] == [None] * 8 + [True] * 3
             continue
-        calm, now = (np.array([r["probability"] for r in scores[row["model_name"], day]]) for day in (False, row["day"]))
+        sides = (scores[row["model_name"], day] for day in (False, row["day"]))
+        calm, now = (np.array([scored["probability"] for scored in side]) for side in sides)
         expected = _numeric(calm, now)
         shift = abs(now.mean() - calm.mean()) / calm.mean()
         del expected["wasserstein"]

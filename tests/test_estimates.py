@@ -30,7 +30,8 @@ def test_roc_auc(spark, data_dir):
 def test_scores_crowded_into_one_bin_are_ranked_exactly(spark):
     crowd = [("crowd", 0.5 + i * 1e-9, int(i >= 50)) for i in range(100)]
     tiny = [("tiny", 10.0**-i, int(i < 60)) for i in range(30, 90)]
-    rows = frame(spark, "g string, probability double, label int", [*crowd, *tiny, ("tie", 0.3, 0), ("tie", 0.3, 1), ("one", 0.1, 1)])
+    others = [("tie", 0.3, 0), ("tie", 0.3, 1), ("one", 0.1, 1)]
+    rows = frame(spark, "g string, probability double, label int", crowd + tiny + others)
     found = {row.g: row.roc_auc for row in binned_roc_auc(rows, ["g"]).collect()}
     assert found == {"crowd": 1, "tiny": 1, "tie": 0.5, "one": None}
 
@@ -49,7 +50,8 @@ def test_latency_percentiles(spark, data_dir):
     assert len(estimates) == exact.num_rows
     for group in exact.to_pylist():
         row, latencies = estimates[group["endpoint"], group["day"]], np.array(group["ms"])
-        assert (row.n_calls, row.max_ms, row.mean_ms) == pytest.approx((len(latencies), latencies.max(), latencies.mean()))
+        assert row.n_calls == len(latencies)
+        assert (row.max_ms, row.mean_ms) == pytest.approx((latencies.max(), latencies.mean()))
         for percent in (50, 90, 95, 99):
             _assert_rank(latencies, row[f"p{percent}_ms"], percent / 100)
 

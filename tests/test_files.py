@@ -36,7 +36,8 @@ def test_bytes_that_are_no_text_are_hashed_as_they_are(spark, tmp_path):
     (tmp_path / "raw").mkdir()
     (tmp_path / "raw" / "a+b%20.data").write_bytes(content)
     pin = {"file_name": "a+b%20.data", "role": "test", "pinned_sha256": hashlib.sha256(content).hexdigest()}
-    assert main(["verify_raw_files", write(tmp_path, census_files=[pin]), "--raw-dir", f"{tmp_path}/raw", "--strict"], spark) == 0
+    data_dir = write(tmp_path, census_files=[pin])
+    assert main(["verify_raw_files", data_dir, "--raw-dir", f"{tmp_path}/raw", "--strict"], spark) == 0
 
 
 def test_strict_verification_names_the_bad_files(spark, odd_dir, raw_dir, capsys):
@@ -46,8 +47,10 @@ def test_strict_verification_names_the_bad_files(spark, odd_dir, raw_dir, capsys
 
 def test_a_second_ingest_replaces_the_first(spark, odd_dir, tmp_path):
     assert [ingest.ingest_census_files(spark, odd_dir, tmp_path).count() for _ in range(2)] == [469, 469]
-    assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("development", "test", "malformed_lines")] == [406, 63, 6]
-    assert {row.file_name for row in spark.read.json(f"{tmp_path}/refused_files").collect()} == {"altered.data", "gone.data"}
+    sizes = [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("development", "test", "malformed_lines")]
+    assert sizes == [406, 63, 6]
+    refused = spark.read.json(f"{tmp_path}/refused_files").collect()
+    assert {row.file_name for row in refused} == {"altered.data", "gone.data"}
     assert spark.read.json(f"{tmp_path}/dataset_version").first().logic_version == "ingest-2"
 
 
@@ -59,7 +62,8 @@ def test_a_folder_of_result_files_is_summarised(spark, odd_dir, tmp_path):
         path.write_text(file["content"] or "")
     options = ["--results-dir", f"{tmp_path}/results", "--out-dir", str(tmp_path), "--result", f"{tmp_path}/result"]
     assert main(["collect_results_summary", odd_dir, *options], spark) == 0
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/result").toArrow(), studies.collect_results_summary(spark, odd_dir).toArrow())
+    from_table = studies.collect_results_summary(spark, odd_dir)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/result").toArrow(), from_table.toArrow())
     written = [json.loads(line) for part in (tmp_path / "study_summaries").glob("part-*") for line in part.open()]
     assert {row["study"]: row["best_rps"] for row in written} == {"one": 9.5, "two": None, "three": None}
 
@@ -85,7 +89,8 @@ def test_unreadable_summaries_are_listed(spark, odd_dir, tmp_path):
 
 
 def test_switch_reports_include_overall_traffic(spark, odd_dir, tmp_path):
-    assert traffic.switch_continuity_report(spark, odd_dir, tmp_path).count() == spark.read.json(f"{tmp_path}/switch_traffic").count()
+    report = traffic.switch_continuity_report(spark, odd_dir, tmp_path)
+    assert spark.read.json(f"{tmp_path}/switch_traffic").count() == report.count()
     scoring = {row["log_id"] for row in TABLES["request_log"] if row["endpoint"] == "/predict"}
     assert sum(row["requests"] for row in rows_of(spark.read.json(f"{tmp_path}/overall_traffic"))) == len(scoring)
 

@@ -53,6 +53,8 @@ def test_a_rejection_gives_a_reason_for_every_failed_criterion(spark):
 
 def test_criteria_are_parameters(spark):
     evidence = frame(spark, gate.EVIDENCE, [PASSING | {"validation_errors": 1, "candidate_auc": 0.915}])
-    lenient = AcceptanceCriteria(require_clean_validation=False, max_allowed_degradation=0.01, min_absolute_improvement=-0.01)
+    lenient = AcceptanceCriteria(
+        require_clean_validation=False, max_allowed_degradation=0.01, min_absolute_improvement=-0.01
+    )
     assert gate.decide(evidence).first().decision == "reject"
     assert gate.decide(evidence, lenient).first().decision == "promote"

@@ -34,9 +34,10 @@ BODIES = {
     json.dumps({"Records": [GOOD]}): ["bad_body"],
     "": ["bad_body"],
     body([GOOD]): ["not_object"],
-    **{body(GOOD | {"age": age}): ["not_integer"] for age in (True, None, "", "20.0", "-20", " 20", "20\n", "٢٠", 20.5)},
+    **{body(GOOD | {"age": age}): ["not_integer"] for age in (True, None, 20.5)},
+    **{body(GOOD | {"age": age}): ["not_integer"] for age in ("", "20.0", "-20", " 20", "20\n", "٢٠")},
     **{body(GOOD | {"race": race}): ["unknown_level"] for race in (1, None, "a", "A ", "__missing__")},
-    **{body(GOOD | change): [] for change in ({"age": 17}, {"age": "090"}, {"race": "1"}, {"workclass": "__missing__"})},
+    **{body(GOOD | fine): [] for fine in ({"age": 17}, {"age": "090"}, {"race": "1"}, {"workclass": "__missing__"})},
 }
 
 
@@ -51,7 +52,8 @@ def test_a_backlog_is_logged_once_and_rejections_are_kept_apart(spark, odd_dir,
     assert rows_of(serving.score_requests(spark, odd_dir, tmp_path), "call_id", "record_index") == first
     assert {row["call_id"] for row in first} == {1, 2, 3, 6}
 
-    quarantine, events = (rows_of(spark.read.parquet(f"{tmp_path}/{name}"), "call_id") for name in ("quarantine", "events"))
+    quarantine = rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "call_id")
+    events = rows_of(spark.read.parquet(f"{tmp_path}/events"), "call_id")
     assert [row["call_id"] for row in quarantine] == [row["call_id"] for row in events] == [4, 5, *range(7, 17)]
     assert [row["status_code"] for row in quarantine] == [503, 503, 413] + [422] * 9
     assert (quarantine[4]["n_violations"], len(quarantine[4]["violations"])) == (25, 20)
@@ -74,6 +76,7 @@ def test_an_unknown_version_fails_before_anything_is_written(spark, odd_dir, tmp
 
 
 def test_run_settings_keep_the_spelling_of_numbers(spark, tmp_path):
-    run = TABLES["training_runs"][0] | {"params": '{"a": 1e-05, "b": 1.50, "c": "-7 \\" 8", "d": [1], "b2": 1, "b2": -0.0}'}
+    params = '{"a": 1e-05, "b": 1.50, "c": "-7 \\" 8", "d": [1], "b2": 1, "b2": -0.0}'
+    run = TABLES["training_runs"][0] | {"params": params}
     listed = run_listing(spark, write(tmp_path, training_runs=[run])).where("param LIKE 'model.%'")
     assert [row["value"] for row in rows_of(listed, "param")] == ["1e-05", "1.50", "-0.0", '-7 " 8', "[1]"]

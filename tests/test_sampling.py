@@ -61,8 +61,9 @@ def test_logged_features_are_thinned_at_the_rate(spark, odd_dir, rate, low, high
 
 
 def test_the_reference_sample_is_written(spark, odd_dir, tmp_path):
-    chosen = {row.record_id for row in datasets.reference_sample(spark, odd_dir, tmp_path, n_rows=50).collect() if row.chosen}
-    expected = [tuple(row[name] for name in LAYOUT.names) for row in TABLES["respondents"] if row["record_id"] in chosen]
+    marked = datasets.reference_sample(spark, odd_dir, tmp_path, n_rows=50)
+    chosen = {row.record_id for row in marked.where("chosen").collect()}
+    expected = [tuple(map(row.get, LAYOUT.names)) for row in TABLES["respondents"] if row["record_id"] in chosen]
     assert len(chosen) == 50
     assert Counter(map(tuple, spark.read.parquet(f"{tmp_path}/reference").collect())) == Counter(expected)
 
@@ -105,7 +106,8 @@ def test_digests_tell_contents_apart(spark):
         [("a", "")],
         [("c", "d"), ("a", "b")],
     ]
-    rows = frame(spark, "g int, x string, y string", [(g, *row) for g, content in enumerate(contents) for row in content])
+    tagged = [(g, *row) for g, content in enumerate(contents) for row in content]
+    rows = frame(spark, "g int, x string, y string", tagged)
     digests = [row["digest"] for row in rows_of(summarize(rows, ["g"], digest=content_digest(["x", "y"])), "g")]
     assert len(set(digests)) == 7 and digests[0] == digests[-1]
 

@@ -48,7 +48,8 @@ def test_covariate_shift_draws_by_weight(spark, odd_dir, tmp_path):
     rows = Counter(new["weight"] for new, _ in pairs)
     for weight in (1, 6):
         expected = N * weight * rows[weight] / (rows[1] + 6 * rows[6])
-        assert abs(sum(new["copies"] for new, _ in pairs if new["weight"] == weight) - expected) < 5 * math.sqrt(expected)
+        drawn = sum(new["copies"] for new, _ in pairs if new["weight"] == weight)
+        assert abs(drawn - expected) < 5 * math.sqrt(expected)
 
 
 def test_missing_feature(spark, odd_dir, tmp_path):
@@ -81,8 +82,9 @@ def test_prior_shift_leaves_one_class_alone(spark, tmp_path):
 
 
 def test_trial_windows_are_unchanged_rows(spark, odd_dir, tmp_path):
-    slots = rows_of(experiments.trial_windows(spark, odd_dir, tmp_path, n_trials=3, window_rows=40), "trial", "record_id")
-    assert [(row["seed"], row["slot"]) for row in slots] == [(10_000 + t, slot + 1) for t in range(3) for slot in range(40)]
+    windows = experiments.trial_windows(spark, odd_dir, tmp_path, n_trials=3, window_rows=40)
+    slots = [(row["seed"], row["slot"]) for row in rows_of(windows, "trial", "record_id")]
+    assert slots == [(10_000 + trial, slot + 1) for trial in range(3) for slot in range(40)]
     originals = {row["record_id"]: row for row in HELD_OUT}
     written = rows_of(spark.read.parquet(f"{tmp_path}/trial_windows"))
     assert len(written) == 120 and all(originals[row["record_id"]].items() <= row.items() for row in written)

@@ -40,7 +40,8 @@ def test_the_store_keeps_each_row_once_however_increments_overlap(either, odd_di
     for increment in ("id < 700", "id < 700", "id > 1500", "id BETWEEN 690 AND 1600", "FALSE"):
         MonitoringStore(either, tmp_path).log_predictions(predictions.where(increment))
     store = MonitoringStore(either, tmp_path)
-    assert rows_of(store.read("predictions"), "id") == [row | {"day": row["ts"].date()} for row in rows_of(predictions, "id")]
+    expected = [row | {"day": row["ts"].date()} for row in rows_of(predictions, "id")]
+    assert rows_of(store.read("predictions"), "id") == expected
     assert (store.count("predictions"), store.count("events")) == (900, 0)
     with pytest.raises(ValueError, match="no table 'users'"):
         store.count("users")
@@ -54,7 +55,8 @@ def test_labels_do_not_depend_on_the_order_of_increments(spark, odd_dir, tmp_pat
 
     known = {row["id"] for row in TABLES["predictions"]}
     expected = {row["outcome_id"]: "no_prediction" for row in TABLES["outcomes"] if row["prediction_id"] not in known}
-    expected |= {row["outcome_id"]: "unusable_label" for row in TABLES["outcomes"] if row["income"] not in ("<=50K", ">50K")}
+    unusable = [row for row in TABLES["outcomes"] if row["income"] not in ("<=50K", ">50K")]
+    expected |= {row["outcome_id"]: "unusable_label" for row in unusable}
     quarantined = LabelledPredictions(spark, str(tmp_path), INCOME).quarantine.read().select("outcome_id", "reason")
     assert sorted(quarantined.collect()) == sorted(expected.items())
 

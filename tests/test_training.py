@@ -30,7 +30,8 @@ def test_boosted_trees_rank_held_out_rows_and_take_features_by_name(spark, mediu
     (bundle,) = (tmp_path / "bundles").iterdir()
     rows = valid_respondents(spark, medium_dir, read_contract(spark, medium_dir)).where("role = 'test'")
     model, shuffled = load_bundle(str(bundle)), rows.select("record_id", *reversed(LAYOUT.names))
-    assert sorted(model.score(shuffled).select("record_id", "probability").collect()) == sorted(scored.drop("label").collect())
+    rescored = model.score(shuffled).select("record_id", "probability")
+    assert sorted(rescored.collect()) == sorted(scored.drop("label").collect())
     assert 0 < model.score(shuffled.replace("Male", "unseen")).where("sex = 'unseen'").first().probability < 1
 
 
@@ -114,5 +115,6 @@ def test_calm_traffic_fits_nothing_and_a_failed_fit_promotes_nothing(spark, tmp_
     assert retrain_on_drift(spark, data_dir, tmp_path).first()[1:] == (0, 0, False, *[None] * 8)
     impossible = BoostedTrees(max_bins=2)
     forced = retrain_on_drift(spark, data_dir, tmp_path, force=True, trees=impossible).first()
-    assert (forced.decision, forced.failed_criteria, forced.production_version) == ("reject", ["retraining_failed"], "1")
+    assert (forced.decision, forced.failed_criteria) == ("reject", ["retraining_failed"])
+    assert forced.production_version == "1"
     assert not (tmp_path / "bundles").exists()

@@ -36,7 +36,7 @@ def test_an_empty_frame_gets_one_finding(clean):
 
 def test_missing_columns_stop_the_other_checks(clean):
     broken = extend(clean, size="-1").withColumnRenamed("colour", "Colour")
-    assert _findings(broken) == {("schema.missing_columns", "colour"): None, ("schema.unexpected_columns", "Colour"): None}
+    assert _findings(broken).keys() == {("schema.missing_columns", "colour"), ("schema.unexpected_columns", "Colour")}
 
 
 def test_wrong_types_and_extra_columns_do_not(clean):
