@@ -1 +1 @@
-"""DataFrame-to-DataFrame operators. They take any table and know nothing about storage."""
+"""DataFrame-to-DataFrame operators. They name no table and store nothing but intermediate results."""

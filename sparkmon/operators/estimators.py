@@ -23,7 +23,7 @@ from sparkmon.session import materialize_counted
 PROBE_ROWS = 256
 MAX_LEVELS = 10_000
 
-_MIN_ROWS_PER_TASK = 10_000
+_MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -127,11 +127,16 @@ class FittedModel:
         return cls(PipelineModel.load(path))
 
 
-def _pinned(train: DataFrame, n_rows: int, key: Sequence[str]) -> DataFrame:
-    """Lay the rows out by their key alone, since binning and summation follow the layout."""
-    cores = train.sparkSession.sparkContext.defaultParallelism
+def _pinned(encoded: DataFrame, n_rows: int, key: Sequence[str]) -> DataFrame:
+    """Lay the rows out by their key alone, since binning and summation follow the layout.
+
+    The checkpoint also keeps the encoding out of the many small jobs of a fit, and lets a lost
+    executor's rows be read back instead of being derived again.
+    """
+    cores = encoded.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), cores), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-    return train.repartition(tasks, *idents(key)).sortWithinPartitions(*idents(key)).checkpoint()
+    laid_out = encoded.repartition(tasks, *idents(key)).sortWithinPartitions(*idents(key))
+    return laid_out.select("_inputs", "_label").checkpoint()
 
 
 def fit(
@@ -152,5 +157,6 @@ def fit(
     *preprocessing, classifier = estimator.stages(engineering.transform(rows), features, n_rows, seed)
     classifier.setParams(featuresCol="_inputs", labelCol="_label", predictionCol="")
     classifier.setProbabilityCol("_probabilities").setRawPredictionCol("")
-    pipeline = Pipeline(stages=[engineering, *preprocessing, classifier])
-    return FittedModel(pipeline.fit(_pinned(rows, n_rows, key)))
+    encoder = Pipeline(stages=[engineering, *preprocessing]).fit(rows)
+    fitted = classifier.fit(_pinned(encoder.transform(rows), n_rows, key))
+    return FittedModel(PipelineModel([*encoder.stages, fitted]))

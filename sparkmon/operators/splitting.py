@@ -75,29 +75,32 @@ def overlap(frame: DataFrame, contract: Contract, side: str, base: str, others:
     A vector is a row's features, and a full row adds the target. ``shared_vector_rate`` divides
     distinct shared vectors by the other side's rows; ``seen_row_rate`` counts its rows themselves.
     """
-    counts = [f"_n{i}" for i in range(len(others) + 1)]
-    on_side = {n: f"count_if({ident(side)} = {literal(name)})" for n, name in zip(counts, [base, *others], strict=True)}
-    vectors = summarize(
-        summarize(frame, contract.columns, **on_side),
-        contract.names,
-        **{n: f"sum({n})" for n in counts},
-        **{f"{n}_full": f"count_if(_n0 > 0 AND {n} > 0)" for n in counts[1:]},
-    )
-    measures = array(
-        struct(
-            {
-                "other": literal(name),
-                "base_rows": "coalesce(sum(_n0), 0)",
-                "other_rows": f"coalesce(sum({n}), 0)",
-                "shared_vectors": f"count_if(_n0 > 0 AND {n} > 0)",
-                "shared_full_rows": f"coalesce(sum({n}_full), 0)",
-                "shared_vector_rate": f"coalesce(try_divide(count_if(_n0 > 0 AND {n} > 0), sum({n})), 0)",
-                "seen_row_rate": f"coalesce(try_divide(sum(IF(_n0 > 0, {n}, 0)), sum({n})), 0)",
-            }
-        )
-        for n, name in zip(counts[1:], others, strict=True)
-    )
-    return summarize(vectors, [], measures=measures).selectExpr("inline(measures)")
+    target = contract.target
+    # A vector's group notes with two bits which classes each side has, so one shuffle serves both
+    # measures. A row with any other label also goes to a second group, of that vector and label.
+    groups = f"explode(IF({target.is_known()}, array(NULL), array(NULL, struct({ident(target.name)})))) AS _odd"
+    label_bit = f"IF(_odd IS NULL, coalesce({target.label()} + 1, 0), 1)"
+    per_side = {}
+    for i, name in enumerate([base, *others]):
+        on_side = f"{ident(side)} = {literal(name)}"
+        per_side[f"_rows{i}"] = f"count_if({on_side} AND _odd IS NULL)"
+        per_side[f"_labels{i}"] = f"bit_or(IF({on_side}, {label_bit}, 0))"
+    vectors = summarize(frame.selectExpr("*", groups), [*contract.names, "_odd"], **per_side)
+
+    def measures(i: int, name: str) -> str:
+        rows, shared = f"sum(_rows{i})", f"count_if(_rows0 > 0 AND _rows{i} > 0)"
+        figures = {
+            "base_rows": "sum(_rows0)",
+            "other_rows": rows,
+            "shared_vectors": shared,
+            "shared_full_rows": f"sum(bit_count(_labels0 & _labels{i}))",
+            "shared_vector_rate": f"try_divide({shared}, {rows})",
+            "seen_row_rate": f"try_divide(sum(IF(_rows0 > 0, _rows{i}, 0)), {rows})",
+        }
+        return struct({"other": literal(name)} | {key: f"coalesce({value}, 0)" for key, value in figures.items()})
+
+    listed = array(measures(i, name) for i, name in enumerate(others, 1))
+    return summarize(vectors, [], measures=listed).selectExpr("inline(measures)")
 
 
 def record_overlap(splits: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -22,6 +22,7 @@ from sparkmon.operators.grouping import extend, merged, summarize
 from sparkmon.operators.ordered import latest_rows, numbered
 from sparkmon.operators.scoring import VERSION_KEY
 from sparkmon.session import materialize, output_folder
+from sparkmon.sources.fitted import load_baseline, save_baseline
 from sparkmon.sources.stores import MonitoringStore
 from sparkmon.sources.tables import read_as_delivered, read_table
 
@@ -75,7 +76,7 @@ def daily_drift_report(
     :func:`drift_baseline_bins`, which spares the scan of the development data.
     """
     if baseline_dir:
-        reference = Baseline.load(spark, baseline_dir, contract.features)
+        reference = load_baseline(spark, baseline_dir, contract.features)
     else:
         reference = read_as_delivered(spark, data_dir, "respondents").where(DEVELOPMENT)
     traffic = _by_day(read_as_delivered(spark, data_dir, "predictions"))
@@ -108,7 +109,7 @@ def drift_baseline_bins(
     Saves the whole ``baseline``, categorical features too, for later drift checks.
     """
     baseline = Baseline.fit(_reference(spark, data_dir), LAYOUT.features, n_bins=n_bins)
-    baseline.save(f"{output_folder(spark, out_dir)}/baseline")
+    save_baseline(baseline, f"{output_folder(spark, out_dir)}/baseline")
     return baseline.bins()
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmon.functions.sql import named
@@ -11,7 +9,7 @@ from sparkmon.income import DERIVED, DEVELOPMENT, INCOME, LAYOUT
 from sparkmon.operators import encoding
 from sparkmon.operators.encoding import MIN_LEVEL_ROWS, Scaler, Vocabulary
 from sparkmon.session import output_folder
-from sparkmon.sources.sinks import write_table
+from sparkmon.sources.fitted import save_encoder
 from sparkmon.sources.tables import read_table
 
 __all__ = ["encode_labels", "derived_features", "ordinal_encoding", "standard_scaling", "one_hot_encoding"]
@@ -35,7 +33,7 @@ def ordinal_encoding(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     respondents = read_table(spark, data_dir, "respondents")
     fitted = Vocabulary.ordinal(respondents.where(DEVELOPMENT), LAYOUT.categorical)
-    vocabulary = replace(fitted, table=write_table(fitted.table, output_folder(spark, out_dir), "vocabulary"))
+    vocabulary = save_encoder(fitted, output_folder(spark, out_dir), "vocabulary")
     codes = {f"{f.name}_code": f"coalesce({f.name}_code, -1)" for f in vocabulary.features}
     return vocabulary.with_codes(respondents).selectExpr("record_id", *named(codes))
 
@@ -47,7 +45,7 @@ def standard_scaling(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     respondents = read_table(spark, data_dir, "respondents")
     fitted = Scaler.fit(respondents.where(DEVELOPMENT), LAYOUT.numeric)
-    scaler = replace(fitted, table=write_table(fitted.table, output_folder(spark, out_dir), "scaler"))
+    scaler = save_encoder(fitted, output_folder(spark, out_dir), "scaler")
     return respondents.selectExpr("record_id", *named(scaler.columns()))
 
 
@@ -60,7 +58,7 @@ def one_hot_encoding(
     """
     respondents = read_table(spark, data_dir, "respondents")
     fitted = Vocabulary.one_hot(respondents.where(DEVELOPMENT), LAYOUT.categorical, min_level_rows)
-    slots = replace(fitted, table=write_table(fitted.table, output_folder(spark, out_dir), "slots"))
+    slots = save_encoder(fitted, output_folder(spark, out_dir), "slots")
     return slots.with_codes(respondents).selectExpr(
         "record_id", f"{slots.n_codes()} AS n_slots", f"{slots.active_codes()} AS active_slots"
     )

@@ -33,11 +33,9 @@ def write_csv(frame: DataFrame, folder: str, name: str) -> None:
     )
 
 
-def write_json(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> None:
+def write_json(frame: DataFrame, folder: str, name: str) -> None:
     """Write one JSON object per row and line, with nulls spelled out."""
-    frame.write.partitionBy(*partition_by).json(
-        f"{folder}/{name}", mode="overwrite", ignoreNullFields=False, timestampFormat=_ISO_MICROS
-    )
+    frame.write.json(f"{folder}/{name}", mode="overwrite", ignoreNullFields=False, timestampFormat=_ISO_MICROS)
 
 
 def records(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:

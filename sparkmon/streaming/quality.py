@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmon.functions.clock import HOUR, period_number, utc_day
@@ -14,6 +16,7 @@ from sparkmon.operators.drift import DriftThresholds
 from sparkmon.operators.grouping import extend, stacked, summarize
 from sparkmon.operators.labels import report_of
 from sparkmon.session import concurrently, materialize, materialize_counted, output_folder
+from sparkmon.sources.fitted import fixed_baseline
 from sparkmon.sources.increments import AppendTable, KeyedTable
 from sparkmon.sources.tables import read_table
 from sparkmon.streaming.job import Pace
@@ -41,7 +44,8 @@ def stream_drift_watch(
     """
     folder = output_folder(spark, out_dir)
     reference = read_table(spark, data_dir, "respondents").where(DEVELOPMENT)
-    baseline = Baseline.kept_in(f"{folder}/baseline", reference, LAYOUT.features, thresholds.n_bins)
+    fit = partial(Baseline.fit, reference, LAYOUT.features, n_bins=thresholds.n_bins)
+    baseline = fixed_baseline(spark, f"{folder}/baseline", LAYOUT.features, fit)
     counted = "period bigint, feature string, value double, level string, n bigint"
     cells = AppendTable(spark, f"{folder}/window_cells", counted)
     columns = "window_start timestamp, feature string, current_n bigint, n_null bigint, psi double, severity string"
