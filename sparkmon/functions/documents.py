@@ -16,15 +16,14 @@ def with_json_object(frame: DataFrame, text: str, name: str) -> DataFrame:
     Of repeated keys the last counts; this turns on ``spark.sql.variant.allowDuplicateKeys``.
     """
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark stops reading after the first JSON value. To notice anything behind it, the text is
-    # parsed as a list that must end with the text's own hash, which the text cannot contain.
+    # Spark stops reading after the first JSON value. To notice anything behind it, the text is parsed
+    # as the start of a list whose second element must be the text's own hash, which it cannot contain.
     seal = f"xxhash64({text})"
-    sealed = f"try_cast(try_parse_json(concat('[', {text}, ',', {seal}, ']')) AS array<variant>)"
-    members = f"""transform(array({sealed}), pair -> IF(
-        size(pair) = 2 AND try_cast(get(pair, 1) AS bigint) = {seal},
-        {as_object('get(pair, 0)')}, NULL))"""
-    # Exploding the one-element list keeps later filters from parsing the text a second time.
-    return frame.selectExpr("*", f"explode({members}) AS {ident(name)}")
+    # Exploding a list of one keeps later filters from parsing the text a second time.
+    parsed = frame.selectExpr("*", f"explode(array(try_parse_json(concat('[', {text}, ',', {seal}, ']')))) AS _sealed")
+    intact = f"try_variant_get(_sealed, '$[1]', 'bigint') = {seal}"
+    members = f"IF({intact}, try_variant_get(_sealed, '$[0]', 'map<string, variant>'), NULL)"
+    return parsed.selectExpr("* EXCEPT (_sealed)", f"{members} AS {ident(name)}")
 
 
 def quote_numbers(text: str) -> str:
