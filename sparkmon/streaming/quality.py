@@ -18,6 +18,7 @@ from sparkmon.operators.labels import report_of
 from sparkmon.session import concurrently, materialize, materialize_counted, output_folder
 from sparkmon.sources.fitted import fixed_baseline
 from sparkmon.sources.increments import AppendTable, KeyedTable
+from sparkmon.sources.stores import within_ids
 from sparkmon.sources.tables import read_table
 from sparkmon.streaming.job import Pace
 
@@ -102,7 +103,8 @@ def stream_label_confusion(
     )
 
     def count(batch: DataFrame, number: int) -> None:
-        before = extend(known.lookup(batch, before=number), scored_before="scored", report_before="report")
+        stored = within_ids(known.lookup(batch, before=number), "id", batch) if number else known.read(before=0)
+        before = extend(stored, scored_before="scored", report_before="report")
         newest = {name: f"max({name})" for name in before.columns if name != "id"}
         facts = materialize(summarize(stacked(batch, before), ["id"], **newest))
         totals = confusion.added_to(_confusion_changes(facts), number)

@@ -32,6 +32,7 @@ def crowded(spark):
     session.conf.set(SLICE_ROWS_SETTING, "10")
     session.conf.set(BROADCAST_ROWS_SETTING, "12")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.codegen.wholeStage", "false")
     return session
 
 

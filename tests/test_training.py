@@ -1,4 +1,5 @@
 import json
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -22,12 +23,34 @@ FEW_TREES = BoostedTrees(max_iter=3, max_depth=3)
 EASY = AcceptanceCriteria(min_training_rows=100, min_candidate_roc_auc=0.7)
 
 
-def test_boosted_trees_rank_held_out_rows_and_take_features_by_name(spark, medium_dir, tmp_path):
-    scored = training.fit_boosted_trees(spark, medium_dir, tmp_path, trees=BoostedTrees(max_iter=8))
+@pytest.fixture(scope="module")
+def runs(spark, small_dir, medium_dir, odd_dir, tmp_path_factory):
+    """Fits mostly wait for Spark, so the cases run side by side, each as a series of runs in one folder."""
+    calm_dir = write(tmp_path_factory.mktemp("calm"), **TABLES | {"predictions": TABLES["predictions"][:300]})
+    few, impossible = {"trees": FEW_TREES}, {"trees": BoostedTrees(max_bins=2)}
+    cases = {
+        "boosted": (training.fit_boosted_trees, medium_dir, [{"trees": BoostedTrees(max_iter=8)}]),
+        "linear": (training.fit_logistic_baseline, small_dir, [{}]),
+        "repeated": (training.training_reproducibility, odd_dir, [few]),
+        "registered": (training.train_and_register, odd_dir, [few, few | {"baseline": False, "seed": 1}]),
+        "drifted": (retrain_on_drift, odd_dir, [few | {"criteria": EASY}] * 2),
+        "dry": (retrain_on_drift, odd_dir, [few | {"criteria": EASY, "register": False}]),
+        "calm": (retrain_on_drift, calm_dir, [{}, impossible | {"force": True}]),
+    }
+
+    def series(folder, job, data_dir, settings):
+        return folder, *(job(spark, data_dir, folder, **options) for options in settings)
+
+    with ThreadPoolExecutor(len(cases)) as pool:
+        yield {name: pool.submit(series, tmp_path_factory.mktemp(name), *case) for name, case in cases.items()}
+
+
+def test_boosted_trees_rank_held_out_rows_and_take_features_by_name(spark, medium_dir, runs):
+    folder, scored = runs["boosted"].result()
     quality = evaluate(scored).first()
     assert quality.roc_auc > 0.85 and quality.accuracy > 0.80
 
-    (bundle,) = (tmp_path / "bundles").iterdir()
+    (bundle,) = (folder / "bundles").iterdir()
     rows = valid_respondents(spark, medium_dir, read_contract(spark, medium_dir)).where("role = 'test'")
     model, shuffled = load_bundle(str(bundle)), rows.select("record_id", *reversed(LAYOUT.names))
     rescored = model.score(shuffled).select("record_id", "probability")
@@ -55,34 +78,37 @@ def _exact_logistic(train: pd.DataFrame, test: pd.DataFrame) -> np.ndarray:
     return 1 / (1 + np.exp(-held_out @ weights))
 
 
-def test_the_linear_baseline_reaches_the_exact_optimum(spark, small_dir):
+def test_the_linear_baseline_reaches_the_exact_optimum(spark, small_dir, runs):
+    _, scored = runs["linear"].result()
     valid = valid_respondents(spark, small_dir, read_contract(spark, small_dir))
     rows = pd.DataFrame(rows_of(valid.selectExpr("*", *(column.column() for column in DERIVED)), "record_id"))
     exact = _exact_logistic(rows[rows.role == "development"], rows[rows.role == "test"])
-    fitted = [row["probability"] for row in rows_of(training.fit_logistic_baseline(spark, small_dir), "record_id")]
+    fitted = [row["probability"] for row in rows_of(scored, "record_id")]
     assert np.abs(fitted - exact).mean() < 0.001
 
 
-def test_the_same_inputs_give_the_same_model(spark, odd_dir, tmp_path):
-    variants = rows_of(training.training_reproducibility(spark, odd_dir, tmp_path, trees=FEW_TREES))
+def test_the_same_inputs_give_the_same_model(spark, runs):
+    folder, report = runs["repeated"].result()
+    variants = rows_of(report)
     matches = {row["variant"]: row["matches_first"] for row in variants}
     assert matches == {"first": True, "repeat": True, "reloaded": True, "other_settings": False}
-    stored = ModelRegistry(spark, f"{tmp_path}/registry").runs.read()
+    stored = ModelRegistry(spark, f"{folder}/registry").runs.read()
     assert {row.fingerprint for row in stored.collect()} == {row["fingerprint"] for row in variants}
 
 
-def test_training_registers_the_better_model_and_promotes_only_the_first(spark, odd_dir, tmp_path):
-    report = rows_of(training.train_and_register(spark, odd_dir, tmp_path, trees=FEW_TREES))
+def test_training_registers_the_better_model_and_promotes_only_the_first(spark, runs):
+    folder, first, without_baseline = runs["registered"].result()
+    report = rows_of(first)
     validation = [row for row in report if row["split"] == "validation"]
     assert len(report) == 6 and max(validation, key=lambda row: row["roc_auc"])["selected"]
     assert {row["n_rows"] for row in report if row["split"] == "test"} == {61}
-    assert spark.read.parquet(f"{tmp_path}/invalid_rows").count() == 6
-    summary = spark.read.json(f"{tmp_path}/training_summary").first()
+    assert spark.read.parquet(f"{folder}/invalid_rows").count() == 6
+    summary = spark.read.json(f"{folder}/training_summary").first()
     (saved,) = Path(summary.bundle, "run").glob("part-*")
     assert json.loads(saved.read_text())["run_name"] == summary.selected_run
 
-    assert training.train_and_register(spark, odd_dir, tmp_path, trees=FEW_TREES, baseline=False, seed=1).count() == 3
-    registry = ModelRegistry(spark, f"{tmp_path}/registry")
+    assert without_baseline.count() == 3
+    registry = ModelRegistry(spark, f"{folder}/registry")
     versions = rows_of(registry.versions.read(), "model_version")
     assert [row["model_version"] for row in versions] == ["1", "2"] and registry.resolve(CORE) == "1"
     assert {"key": "dataset_version", "value": summary.dataset_version} in versions[0]["tags"]
@@ -96,25 +122,29 @@ def test_training_stops_on_data_that_fails_validation(spark, tmp_path):
     assert not (tmp_path / "bundles").exists()
 
 
-def test_a_better_candidate_is_promoted_and_an_equal_one_is_not(spark, odd_dir, tmp_path):
-    first = retrain_on_drift(spark, odd_dir, tmp_path, trees=FEW_TREES, criteria=EASY).first()
+def test_a_better_candidate_is_promoted_and_an_equal_one_is_not(spark, runs):
+    folder, *cycles = runs["drifted"].result()
+    first, second = (cycle.first() for cycle in cycles)
     assert (first.triggered, first.decision, first.production_version) == (True, "promote", "11")
-    second = retrain_on_drift(spark, odd_dir, tmp_path, trees=FEW_TREES, criteria=EASY).first()
     assert second.incumbent_auc == second.candidate_auc == first.candidate_auc > first.incumbent_auc
     assert (second.failed_criteria, second.production_version) == (["min_absolute_improvement"], "11")
 
-    registry = ModelRegistry(spark, f"{tmp_path}/registry")
+    registry = ModelRegistry(spark, f"{folder}/registry")
     assert (registry.resolve(CORE), registry.resolve(CORE, "previous")) == ("11", "1")
     assert ("decision", "reject") in registry.versions.read().where("model_version = '12'").first().tags
-    outcome = spark.read.json(f"{tmp_path}/retraining_outcome").first()
+    outcome = spark.read.json(f"{folder}/retraining_outcome").first()
     assert outcome.reasons and json.loads(outcome.drift_report)["schema_failures"]
 
 
-def test_calm_traffic_fits_nothing_and_a_failed_fit_promotes_nothing(spark, tmp_path):
-    data_dir = write(tmp_path / "data", **TABLES | {"predictions": TABLES["predictions"][:300]})
-    assert retrain_on_drift(spark, data_dir, tmp_path).first()[1:] == (0, 0, False, *[None] * 8)
-    impossible = BoostedTrees(max_bins=2)
-    forced = retrain_on_drift(spark, data_dir, tmp_path, force=True, trees=impossible).first()
-    assert (forced.decision, forced.failed_criteria) == ("reject", ["retraining_failed"])
-    assert forced.production_version == "1"
-    assert not (tmp_path / "bundles").exists()
+def test_without_registration_a_cycle_only_reports(spark, runs):
+    folder, cycle = runs["dry"].result()
+    assert cycle.select("decision", "production_version").first() == ("promote", "1")
+    assert ModelRegistry(spark, f"{folder}/registry").resolve(CORE) is None
+    assert not (folder / "bundles").exists()
+
+
+def test_calm_traffic_fits_nothing_and_a_failed_fit_promotes_nothing(runs):
+    folder, calm, forced = runs["calm"].result()
+    assert calm.first()[1:] == (0, 0, False, *[None] * 8)
+    assert forced.first()[-3:] == ("reject", ["retraining_failed"], "1")
+    assert not (folder / "bundles").exists()
