@@ -42,7 +42,7 @@ def replay(actions: DataFrame, versions: DataFrame, aliases: DataFrame) -> DataF
         actions.join(registered, ["model_name", "target_version"], "left"),
         unregistered="target_version IS NOT NULL AND registered IS NULL",
     )
-    steps = "array_sort(collect_list(struct(started_at, action_id, action, target_version, unregistered)))"
+    steps = "sort_array(collect_list(struct(started_at, action_id, action, target_version, unregistered)))"
     models = summarize(checked, ["model_name"], steps=steps).join(aliases, "model_name", "left")
     next_entry = f"transform(slice(journal, -1, 1), state -> {_ENTRY})"
     journal = f"aggregate(steps, array({_START}), (journal, step) -> concat(journal, {next_entry}))"

@@ -28,39 +28,53 @@ BIN_NUMBER = """CASE
     WHEN binning = 'value' THEN int(pmod(array_position(edges, value) - 1, size(edges) + 1)) END"""
 
 
-def _numeric_profile(counts: DataFrame, n_counts: int, keys: Sequence[str], n_bins: int) -> DataFrame:
-    """Quantile bins where all quantiles differ, else a bin per frequent value and one for the rest."""
-    values = counts.where("value IS NOT NULL")
+def _landmarks(values: DataFrame, n_counts: int, keys: Sequence[str], n_bins: int) -> DataFrame:
+    """Per feature, the few values that decide its bins.
+
+    ``frequent`` lists the at most 200 that could have a bin of their own. ``marks`` also has the
+    handful around each quantile, all with the count of values ``below`` them.
+    """
     ordering = Ordering.of(values, keys, "value", n_rows=n_counts)
-    frequent = f"n * {_OWN_BIN_FROM_ONE_IN} >= total"
-    before, after = (f"({place}) * {n_bins} DIV greatest(total - 1, 1)" for place in ("below - 2", "below + n"))
-    near_a_quantile = f"below < 2 OR {before} < {after}"
-    # At most 200 values are frequent, and a handful lie next to each quantile.
-    landmarks = summarize(
-        cumulative(values, keys, ordering, value_sum=group_sum("value * n")).where(f"{frequent} OR {near_a_quantile}"),
+    placed = cumulative(values, keys, ordering, value_sum=group_sum("value * n"))
+    is_frequent = f"n * {_OWN_BIN_FROM_ONE_IN} >= total"
+
+    def quantiles_up_to(place: str) -> str:
+        return f"({place}) * {n_bins} DIV greatest(total - 1, 1)"
+
+    near_a_quantile = f"below < 2 OR {quantiles_up_to('below - 2')} < {quantiles_up_to('below + n')}"
+    return summarize(
+        placed.where(f"{is_frequent} OR {near_a_quantile}"),
         keys,
         total="max(total)",
         reference_mean="max(value_sum / total)",
-        marks="array_sort(collect_list(struct(value, below, n)))",
-        frequent=f"array_sort(collect_list(struct(value, n)) FILTER (WHERE {frequent}))",
+        marks="sort_array(collect_list(struct(value, below)))",
+        frequent=f"sort_array(collect_list(struct(value, n)) FILTER (WHERE {is_frequent}))",
     )
+
+
+def _numeric_profile(counts: DataFrame, n_counts: int, keys: Sequence[str], n_bins: int) -> DataFrame:
+    """Quantile bins where all quantiles differ, else a bin per frequent value and one for the rest."""
+
+    def value_at(place: str) -> str:
+        return f"element_at(filter(marks, mark -> mark.below <= {place}), -1).value"
+
     kth = Quantile("k", n_bins)
-    lower, upper = (f"element_at(filter(marks, mark -> mark.below <= {kth.place()} + {i}), -1).value" for i in (0, 1))
-    quantiles = f"transform(sequence(0, {n_bins}), k -> {kth.between(lower, upper)})"
-    summed = extend(landmarks, reference_n="total", quantiles=quantiles)
-    under_cut = "get(filter(marks, mark -> mark.value >= cut), 0).below"
-    under_cuts = f"transform(slice(quantiles, 1, {n_bins}), cut -> {under_cut})"
-    summed = extend(summed, reached=f"array_append({under_cuts}, total)")
-    untied = f"size(array_distinct(quantiles)) = {n_bins + 1}"
-    between_cuts = f"transform(sequence(1, {n_bins}), k -> reached[k] - reached[k - 1])"
+    quantile = kth.between(value_at(kth.place()), value_at(f"{kth.place()} + 1"))
+    landmarks = _landmarks(counts.where("value IS NOT NULL"), n_counts, keys, n_bins)
+    cut = extend(landmarks, quantiles=f"transform(sequence(0, {n_bins}), k -> {quantile})")
+
+    under_edge = "get(filter(marks, mark -> mark.value >= edge), 0).below"
+    cut = extend(cut, reached=f"array_append(transform(slice(quantiles, 1, {n_bins}), edge -> {under_edge}), total)")
+    between_edges = f"transform(sequence(1, {n_bins}), k -> reached[k] - reached[k - 1])"
     by_value = "array_append(frequent.n, total - aggregate(frequent.n, 0L, (sum, n) -> sum + n))"
-    binned = summed.selectExpr(
+    untied = f"size(array_distinct(quantiles)) = {n_bins + 1}"
+    binned = cut.selectExpr(
         *idents(keys),
-        "reference_n",
+        "total AS reference_n",
         "reference_mean",
         f"IF({untied}, 'quantile', 'value') AS binning",
         f"IF({untied}, slice(quantiles, 2, {n_bins - 1}), frequent.value) AS edges",
-        f"IF({untied}, {between_cuts}, {by_value}) AS bin_counts",
+        f"IF({untied}, {between_edges}, {by_value}) AS bin_counts",
     )
     return extend(binned, cell_sizes="transform(bin_counts, n -> named_struct('n', n, 'cells', 1L))")
 
@@ -68,7 +82,7 @@ def _numeric_profile(counts: DataFrame, n_counts: int, keys: Sequence[str], n_bi
 def _categorical_profile(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How many levels have each count. Of m values there are fewer than sqrt(2m) distinct counts."""
     sizes = summarize(counts.where("level IS NOT NULL"), [*keys, "n"], cells="count(1)")
-    return summarize(sizes, keys, reference_n="sum(n * cells)", cell_sizes="array_sort(collect_list(struct(n, cells)))")
+    return summarize(sizes, keys, reference_n="sum(n * cells)", cell_sizes="sort_array(collect_list(struct(n, cells)))")
 
 
 @dataclass(frozen=True)

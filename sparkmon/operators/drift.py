@@ -161,7 +161,7 @@ def report_json(missing: Sequence[str]) -> str:
         "features": f"collect_list(struct({', '.join(REPORT_COLUMNS)}, test, n_pooled)) FILTER (WHERE current_n > 0)",
         "schema_failures": f"collect_list({failure}) FILTER (WHERE n_null > 0)",
     }
-    return f"to_json({struct({name: f'array_sort({listed})' for name, listed in parts.items()})})"
+    return f"to_json({struct({name: f'sort_array({listed})' for name, listed in parts.items()})})"
 
 
 def schema_failures(current: DataFrame, features: Sequence[Feature], by: Sequence[str] = ()) -> DataFrame:

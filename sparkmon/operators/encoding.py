@@ -18,6 +18,8 @@ from sparkmon.session import materialize_counted
 
 MIN_LEVEL_ROWS = 10
 
+_BYTES_PER_ROW = 100
+
 
 def encode_labels(frame: DataFrame, target: Target, strict: bool = False) -> DataFrame:
     """Add ``label`` (1 or 0) or, where the target is neither class, the ``problem``.
@@ -104,9 +106,12 @@ class Vocabulary:
         """
         limit = broadcast_limit(frame.sparkSession)
         entries = self.table.selectExpr("concat(feature, ':', level) AS _entry", "code AS _code", "n")
-        whole = self.n_levels <= limit
-        # At most ``limit`` levels can each hold more than that part of all values.
-        common = entries if whole else entries.where(f"double(n) * {limit} > {entries.selectExpr('sum(n)').first()[0]}")
+        # A long level counts as several rows. Levels that hold more than their weight's part of the
+        # limit, as a share of all values, cannot weigh more than the limit together.
+        weight = f"(1 + octet_length(_entry) DIV {_BYTES_PER_ROW})"
+        size, n_values = entries.selectExpr(f"coalesce(sum({weight}), 0)", "sum(n)").first()
+        whole = size <= limit
+        common = entries if whole else entries.where(f"n / {n_values} * {limit} > {weight}")
         common, rest = F.broadcast(common.drop("n")), entries.drop("n")
         scatter = f"string(xxhash64({', '.join(idents(frame.columns))}))"
         for feature in self.features:

@@ -6,12 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from sparkmon.functions.clock import MINUTE, period_number
-from sparkmon.functions.sql import ident, idents
-from sparkmon.operators.grouping import stacked, summarize
+from sparkmon.functions.clock import MICROS, micros_between
+from sparkmon.functions.sql import ident, idents, literal
+from sparkmon.operators.grouping import extend, stacked, summarize
 from sparkmon.operators.ordered import Ordering, max_before, running, sum_before
 from sparkmon.session import materialize_counted
 
+_MOST_BUCKETS = 256
+
+# From four seconds to some five hundred years, in microseconds.
+_BUCKET_WIDTHS = tuple(4 * MICROS * _MOST_BUCKETS**level for level in range(5))
+
 
 def range_sums(
     ranges: DataFrame, points: DataFrame, keys: Sequence[str], range_id: str, sums: Sequence[str]
@@ -49,28 +54,46 @@ def as_of(rows: DataFrame, states: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def near(points: DataFrame, ranges: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """The points that share a bucket of that width with a range of their key; no other can be in one.
+    """The points that share a bucket with a range of their key; no other can lie in one.
 
     The bucket is part of the join key, so a key that is used all the time is spread over many tasks.
+    Buckets are made wider than ``width`` if a range would otherwise cover very many.
     """
+    (longest,) = ranges.selectExpr("coalesce(max(high - low), 0)").first()
+    width = max(width, longest // _MOST_BUCKETS)
     touched = ranges.selectExpr(*idents(keys), f"explode(sequence(low DIV {width}, high DIV {width})) AS _bucket")
     bucketed = points.selectExpr("*", f"at DIV {width} AS _bucket")
     return bucketed.join(touched.distinct(), [*keys, "_bucket"], "left_semi").drop("_bucket")
 
 
-def overlapping(
-    rows: DataFrame, windows: DataFrame, keys: Sequence[str], bucket_seconds: int = MINUTE
-) -> DataFrame:
-    """Pair rows (``started_at``, ``ended_at``) with windows (``opens``, ``closes``) they touch.
+def _bucket_width(start: str, end: str) -> str:
+    """The finest of the bucket widths at which an interval covers a bounded number of buckets."""
+    length = f"abs({micros_between(start, end)})"
+    finer = " ".join(f"WHEN {length} <= {width * _MOST_BUCKETS} THEN {width}L" for width in _BUCKET_WIDTHS[:-1])
+    return f"CASE {finer} ELSE {_BUCKET_WIDTHS[-1]}L END"
 
-    Both sides are joined on the time buckets they cover. A pair that shares several buckets is kept
-    in the first one only.
-    """
 
-    def bucketed(frame: DataFrame, start: str, end: str) -> DataFrame:
-        first, last = period_number(start, bucket_seconds), period_number(end, bucket_seconds)
-        return frame.selectExpr("*", f"explode(sequence({first}, {last})) AS _bucket")
+def overlapping(rows: DataFrame, windows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pair rows (``started_at``, ``ended_at``) with the windows (``opens``, ``closes``) that they touch.
+
+    Both sides are joined on the time buckets they cover, and a pair that shares several is kept in the
+    first one only. Each pair meets at the bucket width of its longer side, so a stray interval of
+    years neither multiplies its own row nor coarsens the join for all others.
+    """
 
-    pairs = bucketed(rows, "started_at", "ended_at").join(bucketed(windows, "opens", "closes"), [*keys, "_bucket"])
-    meeting = period_number("greatest(least(started_at, ended_at), least(opens, closes))", bucket_seconds)
-    return pairs.where(f"ended_at >= opens AND started_at <= closes AND _bucket = {meeting}").drop("_bucket")
+    def bucket(ts: str) -> str:
+        return f"unix_micros({ts}) DIV greatest(_row_width, _window_width)"
+
+    def bucketed(frame: DataFrame, start: str, end: str, other: str, widths: Sequence[int]) -> DataFrame:
+        offered = frame.selectExpr("*", f"explode(CAST({literal(widths)} AS array<bigint>)) AS {other}")
+        return offered.selectExpr("*", f"explode(sequence({bucket(start)}, {bucket(end)})) AS _bucket")
+
+    rows = extend(rows, _row_width=_bucket_width("started_at", "ended_at"))
+    windows = extend(windows, _window_width=_bucket_width("opens", "closes"))
+    (widths_in_use,) = windows.selectExpr("collect_set(_window_width)").first()
+    grid = ["_row_width", "_window_width", "_bucket"]
+    pairs = bucketed(rows, "started_at", "ended_at", "_window_width", widths_in_use).join(
+        bucketed(windows, "opens", "closes", "_row_width", _BUCKET_WIDTHS), [*keys, *grid]
+    )
+    first_shared = bucket("greatest(least(started_at, ended_at), least(opens, closes))")
+    return pairs.where(f"ended_at >= opens AND started_at <= closes AND _bucket = {first_shared}").drop(*grid)

@@ -102,7 +102,7 @@ def _checked(calls: DataFrame, contract: Contract) -> DataFrame:
         _violation("i", literal(name), f"IF(array_contains(keys, {literal(name)}), {fault}, 'missing')")
         for name, fault in faults.items()
     )
-    extra_keys = f"array_sort(array_except(keys, {literal(contract.names)}))"
+    extra_keys = f"sort_array(array_except(keys, {literal(contract.names)}))"
     of_keys = f"""IF(keys IS NULL,
         array({_violation('i', 'NULL', literal('not_object'))}),
         concat(

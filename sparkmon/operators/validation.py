@@ -58,7 +58,7 @@ class ValidationReport:
             f"size({errors}) = 0 AS ok",
             f"bigint(size({errors})) AS n_errors",
             f"bigint(size(findings) - size({errors})) AS n_warnings",
-            f"array_sort(array_distinct({errors}.check_name)) AS failed_checks",
+            f"sort_array(array_distinct({errors}.check_name)) AS failed_checks",
         )
 
     def raise_on_errors(self) -> None:
@@ -126,7 +126,7 @@ def unknown_levels(frame: DataFrame, features: Sequence[Feature], by: Sequence[s
     return merged(
         keys,
         summarize(counts, keys, n_unknown="count(1)", n_rows="sum(n)"),
-        summarize(listed, keys, first_levels="array_sort(collect_list(level))"),
+        summarize(listed, keys, first_levels="sort_array(collect_list(level))"),
     )
 
 
@@ -321,9 +321,9 @@ class Validator:
             stacked(columns, *self._type_findings(frame, by)),
             by,
             **{name: f"max({name})" for name in ("n_rows", "positive_rate", "duplicate_rows", "duplicate_rate")},
-            columns=f"array_sort(collect_list(struct({', '.join(_COLUMN_STATISTICS)})) FILTER (WHERE feature != '*'))",
+            columns=f"sort_array(collect_list(struct({', '.join(_COLUMN_STATISTICS)})) FILTER (WHERE feature != '*'))",
             findings=f"concat(CAST({present(structural)} AS {_FINDINGS}), flatten(collect_list(findings)))",
             leaks=f"collect_list({leak})",
         )
         has_error = f"exists(findings, found -> found.severity = '{ERROR}')"
-        return extend(groups, findings=f"array_sort(IF({has_error}, findings, concat(findings, leaks)))").drop("leaks")
+        return extend(groups, findings=f"sort_array(IF({has_error}, findings, concat(findings, leaks)))").drop("leaks")

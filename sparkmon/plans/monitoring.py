@@ -91,8 +91,8 @@ def monitoring_summary(
         min_probability="min(lowest)",
         max_probability="max(highest)",
         mean_latency_ms="try_divide(sum(latency), sum(timed))",
-        by_model_version="array_sort(collect_list(struct(model_version, n)) FILTER (WHERE model_version IS NOT NULL))",
-        events="array_sort(collect_list(struct(kind, n)) FILTER (WHERE kind IS NOT NULL))",
+        by_model_version="sort_array(collect_list(struct(model_version, n)) FILTER (WHERE model_version IS NOT NULL))",
+        events="sort_array(collect_list(struct(kind, n)) FILTER (WHERE kind IS NOT NULL))",
         registered="bool_or(registered)",
     )
     return snapshots.where("registered").drop("registered")

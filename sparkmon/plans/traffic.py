@@ -136,7 +136,7 @@ def load_test_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     }
     folder = output_folder(spark, out_dir)
     report = materialize(groups.selectExpr(*keys, *named(figures), *_LATENCY_FIGURES))
-    runs = summarize(report, ["load_run"], scenarios="array_sort(collect_list(struct(* EXCEPT (load_run))))")
+    runs = summarize(report, ["load_run"], scenarios="sort_array(collect_list(struct(* EXCEPT (load_run))))")
     concurrently(
         spark, lambda: write_csv(report, folder, "load_test_report"), lambda: write_json(runs, folder, "load_test_runs")
     )
@@ -199,8 +199,8 @@ def _continuity(calls: DataFrame, by: Sequence[str]) -> DataFrame:
         succeeded=f"sum(IF({_OK}, n, 0))",
         failed=failed,
         failure_rate=f"try_divide({failed}, sum(n))",
-        status_counts="array_sort(collect_list(struct(status_code, n)) FILTER (WHERE n > 0))",
-        versions_observed="array_sort(flatten(collect_list(versions)))",
+        status_counts="sort_array(collect_list(struct(status_code, n)) FILTER (WHERE n > 0))",
+        versions_observed="sort_array(flatten(collect_list(versions)))",
     )
 
 

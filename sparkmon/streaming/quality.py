@@ -52,7 +52,7 @@ def stream_drift_watch(
     columns = "window_start timestamp, feature string, current_n bigint, n_null bigint, psi double, severity string"
     reports = KeyedTable(spark, f"{folder}/window_drift", columns, ["window_start", "feature"])
 
-    def judge(batch: DataFrame, number: int) -> None:
+    def refresh(batch: DataFrame, number: int) -> None:
         cells.append(baseline.coarsen(value_counts(batch, LAYOUT.features, ["period"])), number)
         touched = cells.read().join(cells.increment(number).select("period").distinct(), "period", "left_semi")
         counts = materialize_counted(summarize(touched, ["period", "feature", "value", "level"], n="sum(n)"))
@@ -61,7 +61,7 @@ def stream_drift_watch(
 
     traffic = pace.read(spark, data_dir, "predictions")
     traffic = traffic.selectExpr(f"{period_number('ts', window_seconds)} AS period", *LAYOUT.names)
-    pace.run(traffic, folder, "window_drift", judge)
+    pace.run(traffic, folder, "window_drift", refresh)
     return reports.read()
 
 

@@ -98,7 +98,7 @@ def stream_score_shift_alerts(
         current_mean double, mean_shift double, severity string"""
     alerts = KeyedTable(spark, f"{folder}/score_shift_alerts", columns, keys)
 
-    def judge(means: KeyedTable, number: int) -> None:
+    def refresh(means: KeyedTable, number: int) -> None:
         changed, current, is_baseline = means.increment(number), means.read(), "window_start IS NULL"
         rebased = current.join(changed.where(is_baseline), "model_name", "left_semi")
         windows = changed.unionByName(rebased).where(f"NOT {is_baseline}").distinct()
@@ -110,7 +110,7 @@ def stream_score_shift_alerts(
     window = f"IF(ts < {instant(baseline_end)}, NULL, {period_start('ts', window_seconds)})"
     traffic = extend(pace.read(spark, data_dir, "predictions"), window_start=window)
     means = summarize(traffic, keys, n_predictions="count(1)", current_mean="avg(probability)")
-    pace.keep_current(means, folder, "mean_scores", keys, then=judge)
+    pace.keep_current(means, folder, "mean_scores", keys, then=refresh)
     return alerts.read()
 
 

@@ -140,7 +140,7 @@ def _registry_actions():
             "action": _random.choice(["promote", "promote", "rollback", "rollback", "Promote"]),
             "target_version": _random.choice([None, None, "1", "2", "3", "10", "99"]),
             "started_at": started,
-            "ended_at": started + timedelta(seconds=_random.choice([0, 2, 7_200, -30])),
+            "ended_at": started + timedelta(seconds=_random.choice([0, 2, 7_200, -30, 10**9])),
         }
 
 
@@ -255,7 +255,8 @@ def _request_log():
             }
             | load
         )
-    return rows + rows[::7] + [rows[3]] * 300
+    endless = {"log_id": 700, "request_id": "shared", "endpoint": "/predict", "ended_at": at(days=2_000_000)}
+    return rows + rows[::7] + [rows[3]] * 300 + [rows[1] | endless]
 
 
 def _service_events():
