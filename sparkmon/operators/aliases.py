@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from sparkmon.operators.grouping import extend, summarize
 
+_STRETCH = 64
+
 _TARGET = "coalesce(step.target_version, IF(step.action = 'rollback', state.previous_version, NULL))"
 
 _REFUSAL = f"""CASE
@@ -45,6 +47,11 @@ def replay(actions: DataFrame, versions: DataFrame, aliases: DataFrame) -> DataF
     steps = "sort_array(collect_list(struct(started_at, action_id, action, target_version, unregistered)))"
     models = summarize(checked, ["model_name"], steps=steps).join(aliases, "model_name", "left")
     next_entry = f"transform(slice(journal, -1, 1), state -> {_ENTRY})"
-    journal = f"aggregate(steps, array({_START}), (journal, step) -> concat(journal, {next_entry}))"
+    # Spark copies a list to extend it, so the journal grows by short stretches rather than by single entries.
+    stretch = f"""aggregate(
+        slice(steps, start, {_STRETCH}), slice(done, -1, 1), (journal, step) -> concat(journal, {next_entry}))"""
+    journal = f"""aggregate(
+        sequence(1, size(steps), {_STRETCH}), array({_START}),
+        (done, start) -> concat(done, slice({stretch}, 2, {_STRETCH})))"""
     entries = models.selectExpr("model_name", "size(steps) AS n_steps", f"posexplode({journal}) AS (place, entry)")
     return entries.where("place > 0").selectExpr("model_name", "entry.*", "place = n_steps AS is_last")

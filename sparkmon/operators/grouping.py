@@ -60,14 +60,15 @@ def _join_on_key(frame: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
     return frame.selectExpr("*", key).join(table.selectExpr("*", key).drop(*keys), "_key", "left").drop("_key")
 
 
-def attach(frame: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def attach(frame: DataFrame, table: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> DataFrame:
     """Add the columns of ``table``, which has one row per key, to the rows of ``frame``.
 
-    The table is counted first and broadcast if it is small, so that ``frame`` does not move.
-    Without keys it is a single row, whose values become constants.
+    The table is broadcast if it is small, so that ``frame`` does not move; it is counted first unless
+    ``n_rows`` bounds it. Without keys it is a single row, whose values become constants.
     """
     if keys:
-        return _join_on_key(frame, broadcast_if_small(*materialize_counted(table)), keys)
+        counted = materialize_counted(table) if n_rows is None else (table, n_rows)
+        return _join_on_key(frame, broadcast_if_small(*counted), keys)
     row = table.first() or dict.fromkeys(table.columns)
     return extend(frame, **{name: f"CAST({literal(row[name])} AS {kind})" for name, kind in table.dtypes})
 

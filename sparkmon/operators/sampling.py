@@ -14,7 +14,7 @@ from sparkmon.operators.grouping import attach, extend, summarize
 from sparkmon.operators.ordered import Ordering, group_sum, numbered, running, sum_before
 from sparkmon.session import materialize_counted
 
-_BUCKET_BITS = 16
+_BUCKET_BITS = 10
 
 
 def share_of_rows(fraction: float, nearest: bool = False) -> str:
@@ -37,7 +37,7 @@ def mark_exactly(
     """Flag a uniform sample of exactly ``quota`` rows of each group; ``quota`` may cite ``n_rows``.
 
     The sample is the rows of smallest draw among those that satisfy ``among``. A histogram of the
-    draws finds the bucket in which the quota is reached, and only that bucket, one row in 65,536, is
+    draws finds the bucket in which the quota is reached, and only that bucket, one row in 1,024, is
     sorted to find the last draw. The rows themselves are never shuffled.
     """
     drawn = frame.where(among).selectExpr(*idents(by), f"{draws.bits()} AS draw")
@@ -45,12 +45,13 @@ def mark_exactly(
     histogram = summarize(drawn, [*by, "bucket"], n="count(1)")
     reached = running(histogram, by, Ordering(("bucket",)), below=sum_before("n"), n_rows=group_sum("n"))
     reached = extend(reached, lacking=f"least({quota}, n_rows) - below").where("lacking BETWEEN 1 AND n")
-    last_bucket = attach(drawn, reached.selectExpr(*idents(by), "bucket AS last_bucket", "lacking"), by)
-    contested = last_bucket.where("bucket = last_bucket")
-    placed = running(contested, [*by, "bucket"], Ordering(("draw",)), place=sum_before("1"))
+    reached = reached.selectExpr(*idents(by), "bucket AS last_bucket", "lacking")
+    reached, n_groups = materialize_counted(reached) if by else (reached, 1)
+    contested, n_contested = materialize_counted(attach(drawn, reached, by, n_groups).where("bucket = last_bucket"))
+    placed = numbered(contested, [*by, "bucket"], "draw", n_rows=n_contested)
     cutoffs = placed.where("place + 1 = lacking").selectExpr(*idents(by), "draw AS _cutoff")
     chosen = f"coalesce(({among}) AND {draws.bits()} <= _cutoff, FALSE)"
-    return extend(attach(frame, cutoffs, by), **{name: chosen}).drop("_cutoff")
+    return extend(attach(frame, cutoffs, by, n_groups), **{name: chosen}).drop("_cutoff")
 
 
 def draw_windows(frame: DataFrame, key: str, seeds: Sequence[int], size: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from sparkmon.functions.sql import idents
 from sparkmon.operators.grouping import attach, extend, summarize
-from sparkmon.session import materialize
+from sparkmon.session import materialize_counted
 
 CONTROL = "no_drift"
 
@@ -34,9 +34,10 @@ def detection_rates(trials: DataFrame, within: Sequence[str] = (), **more: str)
         all_scorable="bool_and(scorable IS TRUE)",
         **more,
     )
-    scenarios = materialize(scenarios)
+    scenarios, n_scenarios = materialize_counted(scenarios)
     control = scenarios.where(f"scenario = '{CONTROL}'").selectExpr(*idents(within), "mean_roc_auc AS control_auc")
-    return extend(attach(scenarios, control, within), auc_delta="mean_roc_auc - control_auc").drop("control_auc")
+    compared = attach(scenarios, control, within, n_scenarios)
+    return extend(compared, auc_delta="mean_roc_auc - control_auc").drop("control_auc")
 
 
 def detection_delays(trials: DataFrame, by: Sequence[str], max_windows: int) -> DataFrame:

@@ -190,7 +190,8 @@ def traffic_gaps(spark: SparkSession, data_dir: str, *, min_seconds: int = 5 * M
 def _continuity(calls: DataFrame, by: Sequence[str]) -> DataFrame:
     """How the calls of each group went. A row without a status only keeps its group in the result."""
     answered = extend(calls, version=f"IF({_OK} AND model_version != '', model_version, NULL)")
-    statuses = summarize(answered, [*by, "status_code"], n="count(status_code)", versions="collect_set(version)")
+    answers = summarize(answered, [*by, "status_code", "version"], n="count(status_code)")
+    statuses = summarize(answers, [*by, "status_code"], n="sum(n)", versions="collect_list(version)")
     failed = f"sum(IF({_OK}, 0, n))"
     return summarize(
         statuses,
@@ -210,17 +211,20 @@ def switch_continuity_report(spark: SparkSession, data_dir: str, out_dir: str |
     Writes ``switch_traffic``, and the same figures for each model's whole traffic as ``overall_traffic``.
     """
     folder, keys = output_folder(spark, out_dir), ["action_id", "model_name", "action", "opens", "closes"]
-    answer = ["log_id", "status_code", "model_version"]
     actions = read_table(spark, data_dir, "registry_actions")
     switches = actions.withColumnsRenamed({"started_at": "opens", "ended_at": "closes"}).select(*keys)
-    calls = read_table(spark, data_dir, "request_log").where(_SCORING)
-
-    def per_switch() -> DataFrame:
-        during = overlapping(calls, switches, ["model_name"]).select(*keys, *answer).distinct()
-        report = materialize(_continuity(stacked(switches, during), keys))
-        write_json(report, folder, "switch_traffic")
-        return report
-
-    overall = _continuity(calls.select("model_name", *answer).distinct(), ["model_name"])
-    report, _ = concurrently(spark, per_switch, lambda: write_json(overall, folder, "overall_traffic"))
-    return report.drop("action", "opens", "closes")
+    # With the null checks that the join implies spelled out, both uses of the calls share one shuffle.
+    joined_on = ["model_name", "started_at", "ended_at"]
+    scoring = " AND ".join([_SCORING, *(f"{name} IS NOT NULL" for name in joined_on)])
+    calls = _calls(spark, data_dir, scoring, *joined_on, "status_code", "model_version")
+
+    # The calls themselves belong to no action, and so make up each model's overall figures.
+    figures = materialize(_continuity(stacked(switches, overlapping(calls, switches, ["model_name"]), calls), keys))
+    per_switch = figures.where("action_id IS NOT NULL")
+    overall = figures.where("action_id IS NULL").drop("action_id", "action", "opens", "closes")
+    concurrently(
+        spark,
+        lambda: write_json(per_switch, folder, "switch_traffic"),
+        lambda: write_json(overall, folder, "overall_traffic"),
+    )
+    return per_switch.drop("action", "opens", "closes")

@@ -12,7 +12,7 @@ from sparkmon.functions.clock import utc_day
 from sparkmon.operators.grouping import broadcast_if_small, extend, summarize
 from sparkmon.operators.labels import latest_labels
 from sparkmon.operators.requests import RequestHandler
-from sparkmon.session import concurrently, materialize_counted
+from sparkmon.session import concurrently, materialize, materialize_counted
 from sparkmon.sources.increments import AppendTable, KeyedTable, schema_of
 from sparkmon.sources.tables import SCHEMAS
 
@@ -20,22 +20,27 @@ _DRIFT_REPORTS = """day date, reference_rows bigint, current_rows bigint, n_feat
     n_schema_failures bigint, drift_detected boolean, thresholds string, report string"""
 
 
-def within_ids(frame: DataFrame, key: str, offered: DataFrame) -> DataFrame:
-    """The rows of a large table in the id range of ``offered``; the scan skips files outside it."""
-    low, high = offered.selectExpr(f"min({key})", f"max({key})").first()
-    return frame.where("FALSE" if low is None else f"{key} BETWEEN {low} AND {high}")
+def id_range(offered: DataFrame, key: str) -> tuple[str, int]:
+    """A condition that covers the offered ids, by which a scan can skip files, and the number of rows."""
+    low, high, n_rows = offered.selectExpr(f"min({key})", f"max({key})", "count(1)").first()
+    return f"{key} BETWEEN {low} AND {high}" if n_rows else "FALSE", n_rows
 
 
 def unseen(offered: DataFrame, table: AppendTable, key: str) -> DataFrame:
-    """The offered rows whose integer ``key`` the table does not hold yet.
+    """The offered rows whose integer ``key`` the table, which has each key once, does not hold yet.
 
     Repeats are found on the ids alone. Unless there are very many, the rows themselves do not move.
     """
     if table.next_number() == 0:
         return offered
-    stored = within_ids(table.read().select(key), key, offered)
+    in_range, n_offered = id_range(offered, key)
+    stored = table.read().select(key).where(in_range)
+    if stored.isEmpty():
+        return offered
     repeats, n_repeats = materialize_counted(stored.join(offered.select(key).distinct(), key, "left_semi"))
-    return offered.join(broadcast_if_small(repeats, n_repeats), key, "left_anti") if n_repeats else offered
+    if n_repeats == n_offered:
+        return offered.where("FALSE")
+    return offered.join(broadcast_if_small(repeats, n_repeats), key, "left_anti")
 
 
 class MonitoringStore:
@@ -114,8 +119,9 @@ class LabelledPredictions:
 
     def merge(self, outcomes: DataFrame, predictions: DataFrame) -> None:
         """Merge one increment of outcomes."""
-        winners, n_winners = materialize_counted(latest_labels(outcomes, self.target))
-        scored = within_ids(predictions.withColumnRenamed("id", "prediction_id"), "prediction_id", winners)
+        winners = materialize(latest_labels(outcomes, self.target))
+        in_range, n_winners = id_range(winners, "prediction_id")
+        scored = predictions.withColumnRenamed("id", "prediction_id").where(in_range)
         number = self.labels.next_number()
         self.labels.upsert(scored.join(broadcast_if_small(winners, n_winners), "prediction_id"), number)
 

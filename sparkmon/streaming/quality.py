@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmon.functions.clock import HOUR, period_number, utc_day
+from sparkmon.functions.sql import one_of
 from sparkmon.income import DEVELOPMENT, INCOME, LAYOUT
 from sparkmon.operators import drift
 from sparkmon.operators.baseline import Baseline
@@ -18,7 +19,7 @@ from sparkmon.operators.labels import report_of
 from sparkmon.session import concurrently, materialize, materialize_counted, output_folder
 from sparkmon.sources.fitted import fixed_baseline
 from sparkmon.sources.increments import AppendTable, KeyedTable
-from sparkmon.sources.stores import within_ids
+from sparkmon.sources.stores import id_range
 from sparkmon.sources.tables import read_table
 from sparkmon.streaming.job import Pace
 
@@ -54,7 +55,8 @@ def stream_drift_watch(
 
     def refresh(batch: DataFrame, number: int) -> None:
         cells.append(baseline.coarsen(value_counts(batch, LAYOUT.features, ["period"])), number)
-        touched = cells.read().join(cells.increment(number).select("period").distinct(), "period", "left_semi")
+        (periods,) = cells.increment(number).selectExpr("collect_set(period)").first()
+        touched = cells.read().where(one_of("period", periods))
         counts = materialize_counted(summarize(touched, ["period", "feature", "value", "level"], n="sum(n)"))
         judged = drift.stability(Comparison(baseline, *counts, ["period"]), thresholds)
         reports.upsert(extend(judged, window_start=f"timestamp_seconds(period * {window_seconds})"), number)
@@ -103,7 +105,7 @@ def stream_label_confusion(
     )
 
     def count(batch: DataFrame, number: int) -> None:
-        stored = within_ids(known.lookup(batch, before=number), "id", batch) if number else known.read(before=0)
+        stored = known.lookup(batch, before=number).where(id_range(batch, "id")[0] if number else "FALSE")
         before = extend(stored, scored_before="scored", report_before="report")
         newest = {name: f"max({name})" for name in before.columns if name != "id"}
         facts = materialize(summarize(stacked(batch, before), ["id"], **newest))

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from sparkmon.operators.splitting import assign_splits
 from sparkmon.plans import features, monitoring, serving, studies, traffic
 
 
@@ -28,6 +29,12 @@ def test_row_wise_jobs_shuffle_nothing(plan_of, job):
     assert _shuffled_columns(plan_of(job)) == []
 
 
+def test_a_stratified_split_leaves_the_rows_where_they_are(crowded, capsys):
+    rows = crowded.range(100_000).selectExpr("id", "id % 5 = 0 AS label")
+    assign_splits(rows, ["id"], "FALSE", 1, stratify=["label"]).explain("formatted")
+    assert not [columns for columns in _shuffled_columns(capsys.readouterr().out) if "id#" in columns]
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of(traffic.traffic_gaps)
     assert "EqualTo(endpoint,/predict)" in plan

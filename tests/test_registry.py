@@ -6,7 +6,7 @@ from sparkmon.plans import registry_sql
 from sparkmon.plans.registry import promote_and_roll_back
 from sparkmon.sources.registry import ModelRegistry, RegistryError
 from sparkmon.sources.tables import read_table
-from tests.made_up import CORE, frame
+from tests.made_up import CORE, TABLES, frame, write
 from tests.oracle import assert_same_rows, run_sql
 
 PASSING = {"n_drifted": 1, "train_rows": 9_000, "candidate_auc": 0.94, "incumbent_auc": 0.92}
@@ -27,6 +27,13 @@ def test_actions_give_the_same_journal_in_portions_and_are_not_applied_twice(spa
     assert registry.journal.read().where("(outcome = 'refused') = (reason IS NULL)").isEmpty()
 
 
+def test_a_long_history_is_replayed_in_order(spark, tmp_path):
+    history = [action | {"action_id": i} for i, action in enumerate(TABLES["registry_actions"] * 8)]
+    data_dir = write(tmp_path, registry_actions=history, model_versions=TABLES["model_versions"])
+    journal = promote_and_roll_back(spark, data_dir)
+    assert_same_rows(journal.toArrow(), run_sql(data_dir, registry_sql.PROMOTE_AND_ROLL_BACK))
+
+
 def test_a_rollback_can_be_rolled_back(registry):
     with pytest.raises(RegistryError, match="nothing is in production"):
         registry.roll_back(CORE)
