@@ -30,10 +30,19 @@ from sparkmon.sources.registry import ModelRegistry, RegistryError
 def _reader(annotation: type) -> Callable[[str], object]:
     """How to turn an option's text into a value of the parameter's type."""
     kind = typing.get_args(annotation)[0] if isinstance(annotation, UnionType) else annotation
-    if kind is Contract:
-        return lambda path: Contract.from_json(Path(path).read_text())
+
+    def contract(path: str) -> Contract:
+        return Contract.from_json(Path(path).read_text())
+
+    def settings(text: str) -> object:
+        try:
+            return kind(**json.loads(text))
+        except TypeError as error:
+            members = [field.name for field in dataclasses.fields(kind)]
+            raise argparse.ArgumentTypeError(f"expected a JSON object with some of {members}") from error
+
     if dataclasses.is_dataclass(kind):
-        return lambda text: kind(**json.loads(text))
+        return contract if kind is Contract else settings
     return {datetime: datetime.fromisoformat, dict: json.loads}.get(typing.get_origin(kind) or kind, kind)
 
 

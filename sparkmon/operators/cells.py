@@ -26,6 +26,11 @@ def conformed(frame: DataFrame, features: Sequence[Feature]) -> DataFrame:
     return extend(frame.drop(*lacking), **nulls) if lacking else frame
 
 
+def is_complete(features: Sequence[Feature]) -> str:
+    """True for a row that has a value for every feature."""
+    return "(" + " AND ".join(f"{feature.value()} IS NOT NULL" for feature in features) + ")"
+
+
 def cells(frame: DataFrame, features: Sequence[Feature], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and ``feature``: numbers in ``value``, categories in ``level``."""
     pairs = {

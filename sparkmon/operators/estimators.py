@@ -13,9 +13,11 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sparkmon.contract import Contract, Feature
 from sparkmon.functions.sql import idents, literal, named
+from sparkmon.operators.cells import conformed, is_complete
 from sparkmon.operators.derived import Derived
 from sparkmon.operators.encoding import Scaler, Vocabulary
 from sparkmon.session import materialize_counted
@@ -106,11 +108,17 @@ class FittedModel:
     """Preprocessing and classifier as one unit."""
 
     pipeline: PipelineModel
+    features: tuple[Feature, ...]
 
     def score(self, frame: DataFrame) -> DataFrame:
-        """Add the ``probability`` of the positive class to a batch or a stream."""
-        scored = self.pipeline.transform(frame)
-        return scored.select(*idents(frame.columns), vector_to_array("_probabilities")[1].alias("probability"))
+        """Add the ``probability`` of the positive class; it is null for a row that lacks a feature."""
+        # Spark ML refuses nulls, so it sees stand-ins while the row itself travels along untouched.
+        filled = {f.name: f"coalesce({f.value()}, {literal(0.0 if f.is_numeric else '')})" for f in self.features}
+        rows = conformed(frame, self.features).selectExpr(
+            "struct(*) AS _row", f"{is_complete(self.features)} AS _complete", *named(filled)
+        )
+        probability = F.when(F.col("_complete"), vector_to_array("_probabilities")[1])
+        return self.pipeline.transform(rows).select("_row.*", probability.alias("probability"))
 
     def fingerprint(self, probe: DataFrame, key: Sequence[str]) -> str:
         """A SHA-256 of how the model behaves: its inputs and its scores on the probe's first rows."""
@@ -123,8 +131,8 @@ class FittedModel:
         self.pipeline.save(path)
 
     @classmethod
-    def load(cls, path: str) -> FittedModel:
-        return cls(PipelineModel.load(path))
+    def load(cls, path: str, features: Sequence[Feature]) -> FittedModel:
+        return cls(PipelineModel.load(path), tuple(features))
 
 
 def _pinned(encoded: DataFrame, n_rows: int, key: Sequence[str]) -> DataFrame:
@@ -159,4 +167,4 @@ def fit(
     classifier.setProbabilityCol("_probabilities").setRawPredictionCol("")
     encoder = Pipeline(stages=[engineering, *preprocessing]).fit(rows)
     fitted = classifier.fit(_pinned(encoder.transform(rows), n_rows, key))
-    return FittedModel(PipelineModel([*encoder.stages, fitted]))
+    return FittedModel(PipelineModel([*encoder.stages, fitted]), contract.features)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 
 from sparkmon.contract import Contract, Feature
 from sparkmon.functions.sql import ident, literal, struct
-from sparkmon.operators.cells import conformed
+from sparkmon.operators.cells import conformed, is_complete
 from sparkmon.operators.evaluation import DECISION_THRESHOLD
 from sparkmon.operators.grouping import broadcast_if_small, extend
 
@@ -79,9 +79,8 @@ class LinearModel:
     def score(self, frame: DataFrame) -> DataFrame:
         """Add the ``probability`` of the positive class; it is null for a row that lacks a feature."""
         places, probability = _lookup_terms([self.version], self.features, "0")
-        complete = " AND ".join(f"{feature.value()} IS NOT NULL" for feature in self.features)
         placed = extend(conformed(frame, self.features), **places)
-        return extend(placed, probability=f"IF({complete}, {probability}, NULL)").drop(*places)
+        return extend(placed, probability=f"IF({is_complete(self.features)}, {probability}, NULL)").drop(*places)
 
 
 class ModelCatalog:

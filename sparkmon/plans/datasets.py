@@ -112,7 +112,11 @@ def reference_sample(
     return marked.select("record_id", "extract_id", "chosen")
 
 
+def thinned(predictions: DataFrame, rate: float, seed: int = SEED) -> DataFrame:
+    """Add ``kept``: whether feature monitoring at that rate looks at the scored record."""
+    return mark_at_rate(predictions, "kept", rate, Draws("id", seed, "logged"))
+
+
 def sample_logged_features(spark: SparkSession, data_dir: str, *, rate: float = 0.5, seed: int = SEED) -> DataFrame:
     """Thin the scored records at a given rate, repeatably, to bound the cost of feature monitoring."""
-    marked = mark_at_rate(read_table(spark, data_dir, "predictions"), "kept", rate, Draws("id", seed, "logged"))
-    return marked.select("id", "model_name", "kept")
+    return thinned(read_table(spark, data_dir, "predictions"), rate, seed).select("id", "model_name", "kept")

@@ -17,7 +17,7 @@ from sparkmon.operators.grouping import attach, extend, summarize
 from sparkmon.operators.labels import with_labels
 from sparkmon.operators.scoring import VERSION_KEY, score_with_every_version
 from sparkmon.plans.datasets import valid_respondents
-from sparkmon.plans.serving import stored_model
+from sparkmon.plans.serving import ModelChoice
 from sparkmon.session import materialize, output_folder
 from sparkmon.sources.sinks import write_json
 from sparkmon.sources.stores import LabelledPredictions
@@ -46,19 +46,17 @@ def evaluate_stored_model(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    model_name: str = MODEL_NAME,
-    model_version: str = MODEL_VERSION,
+    model: ModelChoice = ModelChoice(),
     threshold: float = DECISION_THRESHOLD,
 ) -> DataFrame:
     """Score the valid labelled rows with a registered version and report all metrics per role.
 
     Writes the figures, with the model's identity and the threshold, as ``evaluation_report``.
     """
-    model = stored_model(spark, data_dir, model_name, model_version)
-    scored = model.score(valid_respondents(spark, data_dir, read_contract(spark, data_dir)))
+    scorer, identity = model.load(spark, data_dir)
+    scored = scorer.score(valid_respondents(spark, data_dir, read_contract(spark, data_dir)))
     metrics = materialize(evaluate(scored, ["role"], label=INCOME.label(), threshold=threshold))
-    settings = {"model_name": model_name, "model_version": model_version, "threshold": threshold}
-    report = extend(metrics, **{name: literal(value) for name, value in settings.items()})
+    report = extend(metrics, **identity, threshold=literal(threshold))
     write_json(report, output_folder(spark, out_dir), "evaluation_report")
     return metrics
 
@@ -84,12 +82,10 @@ def holdout_comparison(
     return extend(compared, better=f"coalesce(roc_auc >= {floor} AND auc_delta >= {margin}, FALSE)")
 
 
-def score_extracts(
-    spark: SparkSession, data_dir: str, *, model_name: str = MODEL_NAME, model_version: str = MODEL_VERSION
-) -> DataFrame:
+def score_extracts(spark: SparkSession, data_dir: str, *, model: ModelChoice = ModelChoice()) -> DataFrame:
     """Report a version's quality on each extract, or that a null feature makes the extract unscorable."""
-    model = stored_model(spark, data_dir, model_name, model_version)
-    scored = model.score(read_table(spark, data_dir, "respondents"))
+    scorer, _ = model.load(spark, data_dir)
+    scored = scorer.score(read_table(spark, data_dir, "respondents"))
     quality = window_quality(scored, ["extract_id"], f"int({INCOME.is_positive()})")
     return quality.select("extract_id", "n_rows", "scorable", "mean_probability", "roc_auc", "accuracy")
 

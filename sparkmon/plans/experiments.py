@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkmon.contract import Contract
 from sparkmon.functions.draws import Draws
 from sparkmon.functions.sql import literal
-from sparkmon.income import DEVELOPMENT, HELD_OUT, LAYOUT, MODEL_NAME, MODEL_VERSION, SEED, WINDOW_ROWS
+from sparkmon.income import DEVELOPMENT, HELD_OUT, LAYOUT, SEED, WINDOW_ROWS
 from sparkmon.operators import drift, trials
 from sparkmon.operators.drift import DriftThresholds
 from sparkmon.operators.evaluation import window_quality
@@ -19,7 +19,7 @@ from sparkmon.operators.ordered import numbered
 from sparkmon.operators.sampling import draw_windows
 from sparkmon.operators.scenarios import SCENARIOS, Scenario, scenario
 from sparkmon.plans.datasets import valid_respondents
-from sparkmon.plans.serving import stored_model
+from sparkmon.plans.serving import ModelChoice
 from sparkmon.session import concurrently, materialize, output_folder
 from sparkmon.sources.sinks import records, write_csv, write_table
 from sparkmon.sources.tables import read_contract, read_table
@@ -189,8 +189,7 @@ def drift_detector_experiment(
     *,
     n_trials: int = TRIALS,
     window_rows: int = WINDOW_ROWS,
-    model_name: str = MODEL_NAME,
-    model_version: str = MODEL_VERSION,
+    model: ModelChoice = ModelChoice(),
     thresholds: DriftThresholds = DriftThresholds(),
 ) -> DataFrame:
     """Measure, per scenario, the detector's detection rate, false alarms and delay, and the model's loss.
@@ -200,14 +199,14 @@ def drift_detector_experiment(
     ``drift_latency``, ``drift_per_feature`` and the ``drift_summary`` that is returned.
     """
     folder, contract = output_folder(spark, out_dir), read_contract(spark, data_dir)
-    model = stored_model(spark, data_dir, model_name, model_version)
+    scorer, _ = model.load(spark, data_dir)
     valid = valid_respondents(spark, data_dir, contract)
     drawn = _drawn(valid.where(HELD_OUT), n_trials, window_rows)
     changed = _all_scenarios(drawn, _TRIAL_DRAWS, ["trial"])
-    windows = materialize(model.score(changed.select(*_TRIAL, *contract.columns)))
+    windows = materialize(scorer.score(changed.select(*_TRIAL, *contract.columns)))
 
     catalog = scenario_catalog(spark).drop("description")
-    judged = _judged(model.score(valid.where(DEVELOPMENT)), windows, contract, thresholds, folder)
+    judged = _judged(scorer.score(valid.where(DEVELOPMENT)), windows, contract, thresholds, folder)
     judged = materialize(judged.join(catalog, "scenario"))
     delays = trials.detection_delays(judged, ["scenario"], WINDOWS_PER_REPLAY)
     rates = trials.detection_rates(judged, kind="max(kind)", mean_schema_failures="avg(n_schema_failures)")

@@ -20,6 +20,7 @@ from sparkmon.operators.intervals import range_sums
 from sparkmon.operators.ordered import latest_rows
 from sparkmon.operators.quantiles import approximate_quantiles, percentiles
 from sparkmon.operators.scoring import VERSION_KEY
+from sparkmon.plans.datasets import thinned
 from sparkmon.session import concurrently, output_folder
 from sparkmon.sources.stores import MonitoringStore
 from sparkmon.sources.tables import read_contract, read_table
@@ -142,17 +143,23 @@ def prediction_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def level_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def _observed(spark: SparkSession, data_dir: str, sample_rate: float) -> DataFrame:
+    """All scored records or, to bound the cost of feature monitoring, a repeatable sample of them."""
+    predictions = read_table(spark, data_dir, "predictions")
+    return predictions if sample_rate == 1 else thinned(predictions, sample_rate).where("kept")
+
+
+def level_counters(spark: SparkSession, data_dir: str, *, sample_rate: float = 1.0) -> DataFrame:
     """Count the levels of the low-cardinality categorical features in each model's traffic."""
-    counts = value_counts(read_table(spark, data_dir, "predictions"), LAYOUT.select(*COUNTED_FEATURES), ["model_name"])
+    counts = value_counts(_observed(spark, data_dir, sample_rate), LAYOUT.select(*COUNTED_FEATURES), ["model_name"])
     return with_shares(counts.where("level IS NOT NULL").drop("value"), ["model_name", "feature"], "n")
 
 
-def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_histograms(spark: SparkSession, data_dir: str, *, sample_rate: float = 1.0) -> DataFrame:
     """Build each model's cumulative histograms of the numeric features, on the contract's own edges."""
     numeric = read_contract(spark, data_dir).numeric
     buckets = array(histogram(f.value(), f.bucket_edges, feature=literal(f.name)) for f in numeric)
-    models = summarize(read_table(spark, data_dir, "predictions"), ["model_name"], buckets=f"flatten({buckets})")
+    models = summarize(_observed(spark, data_dir, sample_rate), ["model_name"], buckets=f"flatten({buckets})")
     return models.selectExpr("model_name", "inline(buckets)").where("total_count > 0")
 
 

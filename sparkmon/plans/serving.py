@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmon.functions.sql import literal
 from sparkmon.income import LAYOUT, MODEL_NAME, MODEL_VERSION
 from sparkmon.operators import requests
+from sparkmon.operators.estimators import FittedModel
 from sparkmon.operators.evaluation import DECISION_THRESHOLD
 from sparkmon.operators.grouping import extend, stacked
 from sparkmon.operators.requests import MAX_BATCH_SIZE, RequestHandler
 from sparkmon.operators.scoring import VERSION_KEY, LinearModel, ModelCatalog, with_decision
 from sparkmon.operators.validation import broken_rows
 from sparkmon.session import concurrently, output_folder
+from sparkmon.sources.registry import ALIASES, ModelRegistry
 from sparkmon.sources.sinks import write_table
 from sparkmon.sources.stores import ServingLog
 from sparkmon.sources.tables import read_contract, read_table, spread
@@ -24,9 +28,28 @@ def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "predict_calls"))
 
 
-def stored_model(spark: SparkSession, data_dir: str, model_name: str, model_version: str) -> LinearModel:
-    """One version from the model_versions table."""
-    return LinearModel.load(read_table(spark, data_dir, "model_versions"), model_name, model_version, LAYOUT.features)
+@dataclass(frozen=True)
+class ModelChoice:
+    """Which model a job scores with.
+
+    By default it is a version from the model_versions table. With ``registry_dir`` it comes from the
+    registry that the training jobs keep there, and ``version`` may also be 'production' or 'previous'.
+    """
+
+    name: str = MODEL_NAME
+    version: str = MODEL_VERSION
+    registry_dir: str | None = None
+
+    def load(self, spark: SparkSession, data_dir: str) -> tuple[LinearModel | FittedModel, dict[str, str]]:
+        """The model, and the columns that name it on the rows it scores."""
+        version = self.version
+        if self.registry_dir:
+            registry = ModelRegistry(spark, self.registry_dir)
+            version = (version in ALIASES and registry.resolve(self.name, version)) or version
+            model = registry.load(self.name, version, LAYOUT.features)
+        else:
+            model = LinearModel.load(read_table(spark, data_dir, "model_versions"), self.name, version, LAYOUT.features)
+        return model, {"model_name": literal(self.name), "model_version": literal(version)}
 
 
 def request_handler(spark: SparkSession, data_dir: str, max_batch_size: int = MAX_BATCH_SIZE) -> RequestHandler:
@@ -71,8 +94,7 @@ def batch_score(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    model_name: str = MODEL_NAME,
-    model_version: str = MODEL_VERSION,
+    model: ModelChoice = ModelChoice(),
     threshold: float = DECISION_THRESHOLD,
 ) -> DataFrame:
     """Score a whole table with a registered version, and refuse the rows that break the contract.
@@ -81,10 +103,9 @@ def batch_score(
     an error before anything is written.
     """
     folder, contract = output_folder(spark, out_dir), read_contract(spark, data_dir)
-    model = stored_model(spark, data_dir, model_name, model_version)
-    rows = read_table(spark, data_dir, "respondents")
-    rows = extend(rows, model_name=literal(model_name), model_version=literal(model_version))
-    good = with_decision(model.score(rows.where(contract.admits_features())), contract, threshold)
+    scorer, identity = model.load(spark, data_dir)
+    rows = extend(read_table(spark, data_dir, "respondents"), **identity)
+    good = with_decision(scorer.score(rows.where(contract.admits_features())), contract, threshold)
     scored, refused = concurrently(
         spark,
         lambda: write_table(good, folder, "scored"),

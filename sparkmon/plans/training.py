@@ -222,7 +222,7 @@ def training_reproducibility(
     ModelRegistry(spark, f"{folder}/registry").record_runs([run.record for _, run in fits])
 
     first_data, first = fits[0]
-    reloaded = load_bundle(save_bundle(spark, folder, first.model, first.record))
+    reloaded = load_bundle(save_bundle(spark, folder, first.model, first.record), contract.features)
     prints = [(run.record["run_name"], data, run.record["fingerprint"]) for data, run in fits]
     prints.append(("reloaded", first_data, reloaded.fingerprint(first_data.rows(VALIDATION), RECORD_KEY)))
     rows = [

@@ -20,6 +20,7 @@ from sparkmon.sources.increments import AppendTable, KeyedTable
 from sparkmon.sources.sinks import records
 from sparkmon.sources.tables import SCHEMAS
 
+ALIASES = ("production", "previous")
 ACTIONS_PER_PASS = 5_000
 
 _JOURNAL = """action_id bigint, model_name string, outcome string, reason string, production_version string,
@@ -43,8 +44,8 @@ def save_bundle(spark: SparkSession, folder: str, model: FittedModel, run: dict)
     return bundle
 
 
-def load_bundle(bundle: str) -> FittedModel:
-    return FittedModel.load(f"{bundle}/model")
+def load_bundle(bundle: str, features: Sequence[Feature]) -> FittedModel:
+    return FittedModel.load(f"{bundle}/model", features)
 
 
 class ModelRegistry:
@@ -79,7 +80,7 @@ class ModelRegistry:
         """Something that can ``score`` a frame with the given version."""
         versions = self.versions.read()
         bundle = version_row(versions, model_name, version).bundle
-        return load_bundle(bundle) if bundle else LinearModel.load(versions, model_name, version, features)
+        return load_bundle(bundle, features) if bundle else LinearModel.load(versions, model_name, version, features)
 
     def resolve(self, model_name: str, alias: str = "production") -> str | None:
         """The version that an alias points at, if any."""
@@ -122,8 +123,7 @@ class ModelRegistry:
         self._update_aliases()
 
     def _alias_pairs(self) -> DataFrame:
-        names = ("production", "previous")
-        pair = {f"{name}_version": f"max(IF(alias = '{name}', model_version, NULL))" for name in names}
+        pair = {f"{name}_version": f"max(IF(alias = '{name}', model_version, NULL))" for name in ALIASES}
         return summarize(self.aliases.read(), ["model_name"], **pair)
 
     def _update_aliases(self) -> None:

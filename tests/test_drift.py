@@ -155,6 +155,15 @@ def test_an_absent_column_is_reported_not_fatal(spark, tmp_path):
     assert stored.drift_detected and "missing_column" in stored.report
 
 
+def test_daily_kolmogorov_smirnov_tests(spark, odd_dir):
+    tests = rows_of(jobs.ks_test(spark, odd_dir))
+    assert len(tests) == len(DAYS) * len(LAYOUT.numeric)
+    for row in tests:
+        found = _by_hand(REFERENCE, DAYS[row["day"]], LAYOUT.select(row["feature"]))[row["feature"]]
+        _assert_statistics(row, {"ks_statistic": found["statistic"], "p_value": found["p_value"]})
+        assert row["significant"] == (found["p_value"] < 0.01)
+
+
 def test_daily_verdicts(spark, odd_dir):
     verdicts = rows_of(jobs.daily_drift_verdict(spark, odd_dir), "day")
     assert [row["day"] for row in verdicts] == sorted(DAYS)

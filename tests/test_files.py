@@ -8,6 +8,7 @@ import pytest
 from sparkmon.cli import main
 from sparkmon.plans import ingest, studies, traffic
 from sparkmon.plans.evaluation import evaluate_stored_model
+from sparkmon.plans.serving import ModelChoice
 from tests.made_up import TABLES, rows_of, write
 from tests.oracle import assert_same_rows
 
@@ -96,7 +97,7 @@ def test_switch_reports_include_overall_traffic(spark, odd_dir, tmp_path):
 
 
 def test_the_evaluation_report_names_its_version_and_threshold(spark, odd_dir, tmp_path):
-    evaluate_stored_model(spark, odd_dir, tmp_path, model_version="10", threshold=0.0)
+    evaluate_stored_model(spark, odd_dir, tmp_path, model=ModelChoice(version="10"), threshold=0.0)
     for row in spark.read.json(f"{tmp_path}/evaluation_report").collect():
         assert (row.model_version, row.threshold, row.recall, row.tn) == ("10", 0, 1, 0)
 

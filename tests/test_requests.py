@@ -71,7 +71,7 @@ def test_batch_scoring_separates_refused_rows(spark, odd_dir, tmp_path):
 
 def test_an_unknown_version_fails_before_anything_is_written(spark, odd_dir, tmp_path):
     with pytest.raises(ModelNotFoundError, match="'99'"):
-        serving.batch_score(spark, odd_dir, tmp_path, model_version="99")
+        serving.batch_score(spark, odd_dir, tmp_path, model=serving.ModelChoice(version="99"))
     assert not list(tmp_path.iterdir())
 
 

@@ -10,7 +10,7 @@ from sparkmon.income import LAYOUT
 from sparkmon.operators import sampling
 from sparkmon.operators.grouping import summarize
 from sparkmon.operators.splitting import assign_splits, content_digest
-from sparkmon.plans import datasets
+from sparkmon.plans import datasets, monitoring
 from tests.made_up import TABLES, frame, rows_of
 
 
@@ -60,6 +60,11 @@ def test_logged_features_are_thinned_at_the_rate(spark, odd_dir, rate, low, high
     assert low <= datasets.sample_logged_features(spark, odd_dir, rate=rate).where("kept").count() <= high
 
 
+def test_counters_at_a_sample_rate_see_just_the_kept_records(spark, odd_dir):
+    counted = monitoring.level_counters(spark, odd_dir, sample_rate=0.3).where("feature = 'sex'").selectExpr("sum(n)")
+    assert counted.first()[0] == datasets.sample_logged_features(spark, odd_dir, rate=0.3).where("kept").count()
+
+
 def test_the_reference_sample_is_written(spark, odd_dir, tmp_path):
     marked = datasets.reference_sample(spark, odd_dir, tmp_path, n_rows=50)
     chosen = {row.record_id for row in marked.where("chosen").collect()}

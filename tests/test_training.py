@@ -13,7 +13,9 @@ from sparkmon.operators.gate import AcceptanceCriteria
 from sparkmon.operators.validation import DataValidationError
 from sparkmon.plans import training
 from sparkmon.plans.datasets import valid_respondents
+from sparkmon.plans.evaluation import score_extracts
 from sparkmon.plans.retraining import retrain_on_drift
+from sparkmon.plans.serving import ModelChoice, batch_score
 from sparkmon.sources.registry import ModelRegistry, load_bundle
 from sparkmon.sources.tables import read_contract
 from tests.made_up import CORE, TABLES, rows_of, write
@@ -52,7 +54,8 @@ def test_boosted_trees_rank_held_out_rows_and_take_features_by_name(spark, mediu
 
     (bundle,) = (folder / "bundles").iterdir()
     rows = valid_respondents(spark, medium_dir, read_contract(spark, medium_dir)).where("role = 'test'")
-    model, shuffled = load_bundle(str(bundle)), rows.select("record_id", *reversed(LAYOUT.names))
+    model = load_bundle(str(bundle), LAYOUT.features)
+    shuffled = rows.select("record_id", *reversed(LAYOUT.names))
     rescored = model.score(shuffled).select("record_id", "probability")
     assert sorted(rescored.collect()) == sorted(scored.drop("label").collect())
     assert 0 < model.score(shuffled.replace("Male", "unseen")).where("sex = 'unseen'").first().probability < 1
@@ -136,6 +139,17 @@ def test_a_better_candidate_is_promoted_and_an_equal_one_is_not(spark, runs):
     assert outcome.reasons and json.loads(outcome.drift_report)["schema_failures"]
 
 
+def test_jobs_can_score_with_the_promoted_model(spark, odd_dir, runs):
+    folder, cycle, _ = runs["drifted"].result()
+    production = ModelChoice(version="production", registry_dir=f"{folder}/registry")
+    holdout = valid_respondents(spark, odd_dir, read_contract(spark, odd_dir)).where("role = 'test'")
+    scored = batch_score(spark, odd_dir, model=production).join(holdout, "record_id")
+    (quality,) = evaluate(scored, ["model_version"], label=LAYOUT.target.label()).collect()
+    assert (quality.model_version, quality.roc_auc) == ("11", cycle.first().candidate_auc)
+    unscorable = score_extracts(spark, odd_dir, model=production).where("NOT scorable")
+    assert {row.extract_id for row in unscorable.collect()} == {1, 7}
+
+
 def test_without_registration_a_cycle_only_reports(spark, runs):
     folder, cycle = runs["dry"].result()
     assert cycle.select("decision", "production_version").first() == ("promote", "1")
