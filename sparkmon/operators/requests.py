@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -173,11 +174,16 @@ def structure_findings(calls: DataFrame, contract: Contract) -> DataFrame:
 
 @dataclass(frozen=True)
 class RequestHandler:
-    """Decides each call's outcome and scores the accepted ones, for batches and streams alike."""
+    """Decides each call's outcome and scores the accepted ones, for batches and streams alike.
+
+    Linear versions score a call within its own row. Records for any other kind of model are given
+    their probability by ``fill_scores``, once they are rows of their own.
+    """
 
     contract: Contract
     models: ModelCatalog
     max_batch_size: int = MAX_BATCH_SIZE
+    fill_scores: Callable[[DataFrame], DataFrame] | None = None
 
     def schema(self) -> str:
         """The columns of :meth:`handle`."""
@@ -223,7 +229,7 @@ class RequestHandler:
             *("call_id", "record_index", "request_id", "received_at AS ts", *VERSION_KEY),
             *("n_records AS batch_size", "record.probability", "record.values.*"),
         )
-        return with_decision(rows, self.contract)
+        return with_decision(self.fill_scores(rows) if self.fill_scores else rows, self.contract)
 
     @staticmethod
     def accepted(handled: DataFrame) -> DataFrame:

@@ -57,9 +57,13 @@ def _lookup_terms(versions: Sequence[Row], features: Sequence[Feature], which: s
     return places, logistic(" + ".join(terms))
 
 
+def is_version(model_name: str, model_version: str) -> str:
+    return f"model_name = {literal(model_name)} AND model_version = {literal(model_version)}"
+
+
 def version_row(versions: DataFrame, model_name: str, model_version: str) -> Row:
     """The registry's row for one version."""
-    row = versions.where(f"model_name = {literal(model_name)} AND model_version = {literal(model_version)}").first()
+    row = versions.where(is_version(model_name, model_version)).first()
     if row is None:
         raise ModelNotFoundError(f"model {model_name!r} has no version {model_version!r}")
     return row
@@ -96,15 +100,15 @@ class ModelCatalog:
             fields[feature.name] = slope if feature.is_numeric else per_level
         model = struct({"intercept": "intercept", "weights": struct(fields)})
         models = versions.selectExpr(*VERSION_KEY, f"{model} AS model")
-        (n_terms,) = versions.selectExpr("coalesce(sum(size(terms) + 1), 0)").first()
+        (n_terms,) = versions.selectExpr("count(1) + coalesce(sum(array_size(terms)), 0)").first()
         self._models = broadcast_if_small(models, n_terms)
 
     def with_model(self, frame: DataFrame) -> DataFrame:
         """Add ``model``, which is null where the row's version is not registered."""
         return frame.join(self._models, VERSION_KEY, "left")
 
-    def probability(self, value: Callable[[Feature], str] = Feature.value) -> str:
-        """The score of a row's ``model``; ``value`` says where the row keeps each feature."""
+    def probability(self, value: Callable[[Feature], str]) -> str:
+        """The score of a row's ``model``, null unless that is linear. ``value`` locates each feature."""
         terms = ["model.intercept"]
         for feature in self.features:
             weights, x = f"model.weights.{ident(feature.name)}", value(feature)

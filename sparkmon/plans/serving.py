@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,22 +53,33 @@ class ModelChoice:
         return model, {"model_name": literal(self.name), "model_version": literal(version)}
 
 
-def request_handler(spark: SparkSession, data_dir: str, max_batch_size: int = MAX_BATCH_SIZE) -> RequestHandler:
-    """A handler with the service's contract and every registered version."""
+def request_handler(
+    spark: SparkSession, data_dir: str, registry_dir: str | None = None, max_batch_size: int = MAX_BATCH_SIZE
+) -> RequestHandler:
+    """A handler for every version of the model_versions table or, if one is named, of a registry."""
     contract = read_contract(spark, data_dir)
-    models = ModelCatalog(read_table(spark, data_dir, "model_versions"), contract.features)
-    return RequestHandler(contract, models, max_batch_size)
+    if not registry_dir:
+        versions, fill_scores = read_table(spark, data_dir, "model_versions"), None
+    else:
+        registry = ModelRegistry(spark, registry_dir)
+        versions, fill_scores = registry.versions.read(), partial(registry.fill_scores, features=contract.features)
+    return RequestHandler(contract, ModelCatalog(versions, contract.features), max_batch_size, fill_scores)
 
 
 def score_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_batch_size: int = MAX_BATCH_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    registry_dir: str | None = None,
+    max_batch_size: int = MAX_BATCH_SIZE,
 ) -> DataFrame:
     """Work off a backlog of scoring calls: validate each, and score and log the accepted ones.
 
     Appends to ``predictions``, and for rejected calls to ``quarantine`` and ``events``. A call that
     an earlier run has handled is skipped. Returns the prediction log.
     """
-    handler = request_handler(spark, data_dir, max_batch_size)
+    handler = request_handler(spark, data_dir, registry_dir, max_batch_size)
     log = ServingLog(spark, output_folder(spark, out_dir), handler, ["predictions", "quarantine", "events"])
     log.log(_calls(spark, data_dir))
     identity = ["call_id", "record_index", "request_id", *VERSION_KEY]

@@ -12,9 +12,9 @@ from sparkmon.contract import Feature
 from sparkmon.functions.sql import literal
 from sparkmon.operators.aliases import replay
 from sparkmon.operators.estimators import FittedModel
-from sparkmon.operators.grouping import extend, summarize
+from sparkmon.operators.grouping import extend, stacked, summarize
 from sparkmon.operators.ordered import numbered
-from sparkmon.operators.scoring import VERSION_KEY, LinearModel, version_row
+from sparkmon.operators.scoring import VERSION_KEY, LinearModel, is_version, version_row
 from sparkmon.session import materialize, materialize_counted
 from sparkmon.sources.increments import AppendTable, KeyedTable
 from sparkmon.sources.sinks import records
@@ -82,6 +82,15 @@ class ModelRegistry:
         bundle = version_row(versions, model_name, version).bundle
         return load_bundle(bundle, features) if bundle else LinearModel.load(versions, model_name, version, features)
 
+    def fill_scores(self, rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
+        """Give each row that has no ``probability`` yet the score of the version that it names."""
+        waiting = rows.where("probability IS NULL").drop("probability")
+        scored = [
+            self.load(name, version, features).score(waiting.where(is_version(name, version)))
+            for name, version in waiting.select(*VERSION_KEY).distinct().collect()
+        ]
+        return stacked(rows.where("probability IS NOT NULL"), *scored)
+
     def resolve(self, model_name: str, alias: str = "production") -> str | None:
         """The version that an alias points at, if any."""
         self._update_aliases()

@@ -150,9 +150,9 @@ class ServingLog:
             "events": handler.events,
         }
         self._views = {name: views[name] for name in outputs}
-        ledger = self.calls.read()
+        empty = self.calls.read(before=0)
         self.tables = {
-            name: AppendTable(spark, f"{folder}/{name}", schema_of(view(ledger))) for name, view in self._views.items()
+            name: AppendTable(spark, f"{folder}/{name}", schema_of(view(empty))) for name, view in self._views.items()
         }
 
     def log(self, calls: DataFrame) -> None:

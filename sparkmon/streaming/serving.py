@@ -33,21 +33,34 @@ def score_and_log(calls: DataFrame, handler: RequestHandler, folder: str, pace:
 
 
 def stream_request_quarantine(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    registry_dir: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Validate calls as they arrive and route each, once, to ``accepted`` or to ``quarantine``.
 
     A rejected call keeps its body and violations, and adds one row to ``events``.
     """
-    calls, handler = pace.read(spark, data_dir, "predict_calls"), request_handler(spark, data_dir)
+    calls, handler = pace.read(spark, data_dir, "predict_calls"), request_handler(spark, data_dir, registry_dir)
     log = _serve(calls, handler, output_folder(spark, out_dir), ["accepted", "quarantine", "events"], pace)
     routed = stacked(log.tables["accepted"].read(), log.tables["quarantine"].read())
     return routed.select("call_id", "status_code", "outcome", "n_records")
 
 
 def stream_score_and_log(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    registry_dir: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
-    """Score calls continuously and append every accepted record to ``predictions`` exactly once."""
-    calls = pace.read(spark, data_dir, "predict_calls")
-    return score_and_log(calls, request_handler(spark, data_dir), output_folder(spark, out_dir), pace)
+    """Score calls continuously and append every accepted record to ``predictions`` exactly once.
+
+    The versions are read at each start, so a newly registered one is served after a restart.
+    """
+    calls, handler = pace.read(spark, data_dir, "predict_calls"), request_handler(spark, data_dir, registry_dir)
+    return score_and_log(calls, handler, output_folder(spark, out_dir), pace)

@@ -15,10 +15,10 @@ from sparkmon.plans import training
 from sparkmon.plans.datasets import valid_respondents
 from sparkmon.plans.evaluation import score_extracts
 from sparkmon.plans.retraining import retrain_on_drift
-from sparkmon.plans.serving import ModelChoice, batch_score
+from sparkmon.plans.serving import ModelChoice, batch_score, score_requests
 from sparkmon.sources.registry import ModelRegistry, load_bundle
 from sparkmon.sources.tables import read_contract
-from tests.made_up import CORE, TABLES, rows_of, write
+from tests.made_up import CORE, GOOD, TABLES, body, call, frame, rows_of, write
 
 # Each tree costs several Spark jobs, so the tests grow few.
 FEW_TREES = BoostedTrees(max_iter=3, max_depth=3)
@@ -150,6 +150,16 @@ def test_jobs_can_score_with_the_promoted_model(spark, odd_dir, runs):
     assert {row.extract_id for row in unscorable.collect()} == {1, 7}
 
 
+def test_requests_are_served_by_fitted_and_linear_versions_alike(spark, runs, tmp_path):
+    registry_dir = f"{runs['drifted'].result()[0]}/registry"
+    calls = [call(i, body(GOOD), version) for i, version in enumerate(["11", "3", "99"])]
+    data_dir = write(tmp_path, feature_specs=TABLES["feature_specs"], predict_calls=calls)
+    served = score_requests(spark, data_dir, registry_dir=registry_dir).select("model_version", "probability")
+    registry, record = ModelRegistry(spark, registry_dir), frame(spark, "respondents", [GOOD])
+    expected = {v: registry.load(CORE, v, LAYOUT.features).score(record).first().probability for v in ("11", "3")}
+    assert dict(served.collect()) == expected
+
+
 def test_without_registration_a_cycle_only_reports(spark, runs):
     folder, cycle = runs["dry"].result()
     assert cycle.select("decision", "production_version").first() == ("promote", "1")
