@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from numbers import Integral, Real
 
 
 def ident(name: str) -> str:
@@ -22,10 +23,10 @@ def literal(value: object) -> str:
         return "NULL"
     if isinstance(value, bool):
         return str(value).upper()
-    if isinstance(value, int):
+    if isinstance(value, Integral):
         return f"({value})"
-    if isinstance(value, float):
-        return f"({value!r}D)" if math.isfinite(value) else f"double('{value}')"
+    if isinstance(value, Real):
+        return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
     if isinstance(value, str):
         # The dollar sign is escaped because Spark expands ${...} before it parses.
         escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")

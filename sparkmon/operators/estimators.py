@@ -74,13 +74,15 @@ class LogisticBaseline:
     max_iter: int = 1000
 
     def stages(self, train: DataFrame, features: Sequence[Feature], n_rows: int, seed: int) -> list:
-        scaled = Scaler.fit(train, [f for f in features if f.is_numeric]).columns()
-        slots = self._slot_columns(Vocabulary.one_hot(train, [f for f in features if not f.is_numeric]))
+        numeric, categorical = [f for f in features if f.is_numeric], [f for f in features if not f.is_numeric]
+        scaled = Scaler.fit(train, numeric).columns() if numeric else {}
+        slots = self._slot_columns(Vocabulary.one_hot(train, categorical)) if categorical else {}
         indicators = [f"{name}s" for name in slots]
+        # An unseen level falls into the extra last category, which is dropped: it sets nothing.
+        one_hot = OneHotEncoder(inputCols=list(slots), outputCols=indicators, handleInvalid="keep", dropLast=True)
         return [
             _adding(named(scaled | slots)),
-            # An unseen level falls into the extra last category, which is dropped: it sets nothing.
-            OneHotEncoder(inputCols=list(slots), outputCols=indicators, handleInvalid="keep", dropLast=True),
+            *([one_hot] if slots else []),
             VectorAssembler(inputCols=[*scaled, *indicators], outputCol="_inputs"),
             LogisticRegression(regParam=1 / (self.C * n_rows), standardization=False, maxIter=self.max_iter),
         ]

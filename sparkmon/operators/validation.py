@@ -118,8 +118,8 @@ def unknown_levels(frame: DataFrame, features: Sequence[Feature], by: Sequence[s
     """Per group and categorical feature: how many levels are not allowed, and the first twenty."""
     categorical = [feature for feature in features if not feature.is_numeric]
     keys = [*by, "feature"]
-    suspects = frame.where(" OR ".join(f"NOT {f.obeyed()}" for f in categorical))
-    unknown = cells(suspects, categorical, by).where(_is_unknown(categorical))
+    suspects = frame.where(" OR ".join(f"NOT {f.obeyed()}" for f in categorical) or "FALSE")
+    unknown = cells(suspects, categorical or features, by).where(_is_unknown(categorical))
     counts = materialize(summarize(unknown, [*keys, "level"], n="count(1)"))
     rank = f"row_number() OVER (PARTITION BY {', '.join(idents(keys))} ORDER BY level)"
     listed = extend(counts, rank=rank).where(f"rank <= {LEVELS_LISTED}")

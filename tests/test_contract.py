@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 import pytest
 
 from sparkmon import Contract, Feature, Target
@@ -49,6 +50,8 @@ def test_bounds_are_inclusive_and_nan_breaks_them(spark):
     assert obeyed == [False, True, True, False, False]
 
 
-@pytest.mark.parametrize("value", ["it's", "a\\b", "${spark.app.name}", "two\nlines", "\U0001f30d", -1e-7, [1, -2]])
+@pytest.mark.parametrize(
+    "value", ["it's", "a\\b", "${spark.app.name}", "two\nlines", "\U0001f30d", np.float64(-1e-7), [np.int64(1), -2]]
+)
 def test_constants_reach_spark_unchanged(spark, value):
     assert spark.sql(f"SELECT {literal(value)}").first()[0] == value

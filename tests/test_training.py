@@ -6,8 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from sparkmon import Contract, Feature, Target
 from sparkmon.income import DERIVED, LAYOUT
-from sparkmon.operators.estimators import BoostedTrees
+from sparkmon.operators.estimators import BoostedTrees, LogisticBaseline, fit
 from sparkmon.operators.evaluation import evaluate
 from sparkmon.operators.gate import AcceptanceCriteria
 from sparkmon.operators.validation import DataValidationError
@@ -61,6 +62,22 @@ def test_boosted_trees_rank_held_out_rows_and_take_features_by_name(spark, mediu
     assert 0 < model.score(shuffled.replace("Male", "unseen")).where("sex = 'unseen'").first().probability < 1
 
 
+@pytest.mark.parametrize(
+    ("estimator", "kinds"),
+    [
+        (FEW_TREES, {"size": "numeric"}),
+        (LogisticBaseline(), {"size": "numeric"}),
+        (LogisticBaseline(), {"shade": "categorical", "shop": "categorical"}),
+    ],
+)
+def test_any_contract_can_be_fitted(spark, estimator, kinds):
+    contract = Contract([Feature(*kind) for kind in kinds.items()], Target("sold", "false", "true"))
+    columns = ["id AS size", "IF(id < 50, 'dark', 'light') AS shade", "'only' AS shop", "string(id < 50) AS sold"]
+    rows = spark.range(100).selectExpr("id", *columns)
+    scored = fit(estimator, rows, contract, ["id"]).score(rows)
+    assert evaluate(scored, label=contract.target.label()).first().accuracy == 1
+
+
 def _exact_logistic(train: pd.DataFrame, test: pd.DataFrame) -> np.ndarray:
     """The optimum of the penalised log loss, by Newton's method."""
     columns = [lambda rows: np.ones(len(rows))]

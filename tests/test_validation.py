@@ -1,8 +1,9 @@
 import pytest
 
 from sparkmon import Contract, Feature, Target
+from sparkmon.operators import drift
 from sparkmon.operators.grouping import extend
-from sparkmon.operators.validation import DataValidationError, Validator
+from sparkmon.operators.validation import DataValidationError, Validator, unknown_levels
 from sparkmon.plans.features import encode_labels
 from sparkmon.plans.validation import validate_extracts
 from tests.made_up import frame, write
@@ -30,6 +31,14 @@ def test_clean_data_of_any_contract_passes(clean):
     assert tuple(report.verdicts().first()) == (60, pytest.approx(1 / 3), True, 0, 0, [])
 
 
+@pytest.mark.parametrize("feature", CONTRACT.features, ids=CONTRACT.names)
+def test_a_contract_may_have_features_of_one_kind_only(clean, feature):
+    rows = clean.select(feature.name, "sold")
+    assert Validator(Contract([feature], CONTRACT.target)).validate(rows).findings().isEmpty()
+    assert unknown_levels(rows, [feature]).isEmpty()
+    assert drift.feature_report(drift.compare(rows, rows, [feature])).select("psi", "p_value").collect() == [(0, 1)]
+
+
 def test_an_empty_frame_gets_one_finding(clean):
     assert _findings(clean.drop("size").where("FALSE")) == {("data.empty", "*"): None}
 
