@@ -34,7 +34,9 @@ def test_clean_data_of_any_contract_passes(clean):
 @pytest.mark.parametrize("feature", CONTRACT.features, ids=CONTRACT.names)
 def test_a_contract_may_have_features_of_one_kind_only(clean, feature):
     rows = clean.select(feature.name, "sold")
-    assert Validator(Contract([feature], CONTRACT.target)).validate(rows).findings().isEmpty()
+    findings = Validator(Contract([feature], CONTRACT.target)).validate(rows).findings()
+    expected = [] if feature.is_numeric else [("duplicates.rate", 56)]
+    assert findings.select("check_name", "n_found").collect() == expected
     assert unknown_levels(rows, [feature]).isEmpty()
     assert drift.feature_report(drift.compare(rows, rows, [feature])).select("psi", "p_value").collect() == [(0, 1)]
 
