@@ -27,8 +27,8 @@ _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-def _slice_count(spark: SparkSession, n_rows: int) -> int:
-    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+def _slice_count(spark: SparkSession, n_rows: int, slice_rows: int | None = None) -> int:
+    slice_rows = slice_rows or int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     if n_rows <= slice_rows:
         return 1
     # Slices reach their tasks by hash, so it takes several per core to keep the cores even.
@@ -48,13 +48,16 @@ class Ordering:
     steps: tuple[str, ...] = ()
 
     @classmethod
-    def of(cls, frame: DataFrame, by: Sequence[str], *keys: str, n_rows: int | None = None) -> Ordering:
+    def of(
+        cls, frame: DataFrame, by: Sequence[str], *keys: str, n_rows: int | None = None, slice_rows: int | None = None
+    ) -> Ordering:
         """Find the groups larger than a slice, and even cuts through their keys, in a bounded sample.
 
         The ordering also serves any finer grouping than ``by``. ``n_rows`` may be an upper bound.
+        ``slice_rows`` replaces the session's setting, for rows that are unusually wide.
         """
         n_rows = frame.count() if n_rows is None else n_rows
-        slices = _slice_count(frame.sparkSession, n_rows)
+        slices = _slice_count(frame.sparkSession, n_rows, slice_rows)
         if slices == 1:
             return cls(keys)
         group = f"xxhash64({', '.join(['0', *idents(by)])})"

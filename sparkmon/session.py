@@ -11,7 +11,8 @@ from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -69,10 +70,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_observed(frame: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, with SQL aggregates of the rows, taken as they are written."""
+    observation = Observation()
+    stored = materialize(frame.observe(observation, *(F.expr(sql).alias(name) for name, sql in aggregates.items())))
+    return stored, observation.get
+
+
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, with the number of rows, which Parquet knows without reading them."""
-    stored = materialize(frame)
-    return stored, stored.count()
+    """Like :func:`materialize`, with the number of rows."""
+    stored, observed = materialize_observed(frame, n_rows="count(*)")
+    return stored, observed["n_rows"]
 
 
 @contextmanager

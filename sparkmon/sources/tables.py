@@ -75,4 +75,4 @@ def spread(scan: DataFrame) -> DataFrame:
     A scan with more splits than cores is left alone, so large inputs are never shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
