@@ -72,7 +72,8 @@ def read_contract(spark: SparkSession, data_dir: str) -> Contract:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a part of a small scan whose rows are costly to parse.
 
-    A scan with more splits than cores is left alone, so large inputs are never shuffled for this.
+    A scan of more than 64 MB, or with more splits than cores, is never shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    is_small = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= 64 << 20
+    return scan.repartition(cores) if is_small and scan.rdd.getNumPartitions() <= cores else scan
