@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import batched
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -14,53 +15,63 @@ from tokenizers import Tokenizer
 from sparkmon.llm.tasks import once_per_worker
 
 ID_BYTES = 4
-_WORDS_REMEMBERED = 1_000_000
-_LONGEST_REMEMBERED = 32
+_MEMO_BYTES, _BYTES_PER_ENTRY = 192 << 20, 130
+_WORDS_AT_ONCE = 512
 _ALL_WHITE_SPACE = " a  b\tc\n\nd\x0be\x0cf.\r\ng "
+_SEPARATOR = b" ^ "
 
 
-def as_bytes(ids: list[int]) -> bytes:
+def as_bytes(ids: Sequence[int]) -> bytes:
     """Ids in the form that tables hold them in: unsigned, 32 bits each, little-endian."""
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class _WordMemo(dict):
-    """The ids of short words seen so far. It starts afresh when it is full."""
-
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        super().__init__()
-        self._encode = encode
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
-        if len(self) >= _WORDS_REMEMBERED:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
-
-
 class Encoder:
     """Encodes UTF-8 text without adding special tokens. Invalid bytes count as U+FFFD.
 
     A tokenizer that splits at white space and drops it gives a word the same ids wherever it stands, so
-    with such a one each word is encoded once and then remembered.
+    with such a one each word is encoded once and remembered, in a memo that starts afresh when it is full.
     """
 
     def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         splitter = self._tokenizer.pre_tokenizer
         spans = [span for _, span in splitter.pre_tokenize_str(_ALL_WHITE_SPACE)] if splitter else []
-        by_word = "".join(_ALL_WHITE_SPACE[start:end] for start, end in spans) == "".join(_ALL_WHITE_SPACE.split())
-        self._word_ids = _WordMemo(self._encode_whole).__getitem__ if by_word else None
-
-    def _encode_whole(self, text: bytes) -> bytes:
-        return as_bytes(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+        self._by_word = "".join(_ALL_WHITE_SPACE[a:b] for a, b in spans) == "".join(_ALL_WHITE_SPACE.split())
+        self._separator_ids = self._ids(_SEPARATOR)
+        self._memo: dict[bytes, bytes] = {}
+        self._memo_bytes = 0
+
+    def _ids(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids
+
+    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
+        """Encode many words in one call and cut the ids at a separator, unless a word has that id too."""
+        ids = self._ids(_SEPARATOR.join([*words, b""]))
+        if len(self._separator_ids) != 1 or ids.count(*self._separator_ids) != len(words):
+            return [as_bytes(self._ids(word)) for word in words]
+        data, encoded, start = as_bytes(ids), [], 0
+        for _ in words:
+            end = ids.index(self._separator_ids[0], start)
+            encoded.append(data[start * ID_BYTES : end * ID_BYTES])
+            start = end + 1
+        return encoded
 
     def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self._word_ids, text.split())) if self._word_ids else self._encode_whole(text)
+        if not self._by_word:
+            return as_bytes(self._ids(text))
+        if self._memo_bytes > _MEMO_BYTES:
+            self._memo, self._memo_bytes = {}, 0
+        words = text.split()
+        for new in batched(set(words).difference(self._memo), _WORDS_AT_ONCE):
+            encoded = self._encode_words(new)
+            self._memo.update(zip(new, encoded))
+            self._memo_bytes += len(new) * _BYTES_PER_ENTRY + sum(map(len, new)) + sum(map(len, encoded))
+        return b"".join(map(self._memo.__getitem__, words))
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str | None = None) -> Callable[[], Encoder]:

@@ -22,7 +22,7 @@ def vocabulary(name="word_bpe_49k.json"):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(name):
     encoder, tokenizer, random = Encoder(vocabulary(name)), Tokenizer.from_str(vocabulary(name)), Random(0)
-    bits = [*"aAΣİ1.'s \t\n\x0b\x1c\x85\xa0\u0301\u3000😀", "<|endoftext|>", "'ll", "word"]
+    bits = [*"aAΣİ1.^'s \t\n\x0b\x1c\x85\xa0\u0301\u3000😀", "<|endoftext|>", "'ll", "word"]
     for text in ("".join(random.choices(bits, k=30)) for _ in range(500)):
         assert encoder.encode(text.encode()) == as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
 
