@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 
 from sparkmon.functions.sql import ident, let
 from sparkmon.llm.cuckoo import CuckooFilter
-from sparkmon.llm.rows import column, digest, look_up, packed, unpacked, utf8
+from sparkmon.llm.rows import column, digest, look_up, packed, packed_join, unpacked, utf8
 from sparkmon.llm.tasks import once_per_worker, slices
 from sparkmon.operators.grouping import broadcast_if_small, extend, summarize
-from sparkmon.session import materialize, materialize_counted, materialize_observed
+from sparkmon.session import materialize, materialize_counted
 
 # The two halves of a key's digest: the first picks its shard, the second its place in the filter.
 _KEY = ["high", "low"]
@@ -186,14 +186,13 @@ class LineIndex:
         empty table stays empty.
         """
         doc_id, text = column(self.settings.id_column), self.settings.text
-        rows = packed(docs, id=doc_id, text=text, doc=digest(doc_id.isNull(), doc_id, column(text)))
-        texts = rows.select("doc", "id", utf8("text").alias("text"))
+        doc = digest(doc_id.isNull(), doc_id, column(text))
+        texts = docs.select(doc, doc_id, utf8(text)).toDF("doc", "id", "text")
         suspects = _long_lines(texts, self.settings.min_chars, self._screen())
         judged = look_up(suspects, self.repeated, _KEY, "n_docs", self.n_repeated)
         doomed = judged.where("n_docs IS NOT NULL AND NOT id <=> owner")
         per_doc = summarize(doomed, ["doc"], doomed="sort_array(collect_set(line))")
-        per_doc, seen = materialize_observed(per_doc, n_lines="coalesce(sum(size(doomed)), 0)")
-        rows = rows.join(broadcast_if_small(per_doc, seen["n_lines"]), "doc", "left")
+        rows = packed_join(docs, per_doc, doc=doc).withColumn("text", F.col("row")[text])
 
         kept = "transform(array_except(sequence(0, size(lines) - 1), doomed), i -> lines[i])"
         outcome = rf"""struct(
