@@ -17,8 +17,6 @@ CATEGORICAL = "categorical"
 # The level that stands for "no answer". It is a value; null always breaks the contract.
 MISSING_LEVEL = "__missing__"
 
-MAX_FEATURES = 10_000
-
 
 @dataclass(frozen=True)
 class Feature:
@@ -115,8 +113,8 @@ class Contract:
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "features", tuple(self.features))
-        if not 0 < len(self.features) <= MAX_FEATURES:
-            raise ValueError(f"a contract has 1 to {MAX_FEATURES} features")
+        if not self.features:
+            raise ValueError("a contract has one or more features")
         if len(set(self.columns)) < len(self.columns):
             raise ValueError("a contract names every column once")
 
@@ -170,5 +168,5 @@ class Contract:
     def from_table(cls, specs: DataFrame, target: Target) -> Contract:
         """Read a contract from a table with one row per feature, ordered by ``ordinal``."""
         fields = ["feature", "kind", "minimum", "maximum", "allowed", "allows_missing", "bucket_edges"]
-        rows = specs.select("ordinal", *fields).take(MAX_FEATURES + 1)
+        rows = specs.select("ordinal", *fields).collect()
         return cls(tuple(Feature(*row[1:]) for row in sorted(rows, key=lambda r: r.ordinal)), target)

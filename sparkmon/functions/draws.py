@@ -12,8 +12,8 @@ from itertools import accumulate
 
 from sparkmon.functions.sql import literal
 
-# From this mean on, a rounded normal draw stands in for the Poisson distribution.
-_NORMAL_FROM_MEAN = 500
+# Beyond this mean the chance of a count of zero, from which a draw starts, would soon underflow.
+_LARGEST_PART = 500
 _COUNTS_UNROLLED = 7
 
 
@@ -37,27 +37,23 @@ class Draws:
         """A uniform double in [0, 1)."""
         return f"(shiftrightunsigned({self.bits()}, 11) / {2**53}D)"
 
-    def normal(self) -> str:
-        """A standard normal draw, by the Box-Muller transform."""
-        radius, angle = self.fork("radius").uniform(), self.fork("angle").uniform()
-        return f"(sqrt(-2 * log1p(-{radius})) * cos(2 * pi() * {angle}))"
-
     def poisson(self, mean: str) -> str:
-        """A Poisson count, found by walking up the distribution function."""
+        """A Poisson count: the sum of independent parts, each found by walking up its distribution function."""
+        n_parts = f"ceil({mean} / {_LARGEST_PART})"
         u, zero = self.uniform(), f"exp(-{mean})"
+        own_u = f"IF(part = 1, {u}, {replace(self, key=f'{self.key}, part').uniform()})"
+        share = f"({mean} / {n_parts})"
         walk = f"""aggregate(
-            sequence(1, int({mean} + 8 * sqrt({mean})) + 10),
-            named_struct('mass', {zero}, 'reached', {zero}, 'count', 0),
-            (step, k) -> IF({u} < step.reached, step, named_struct(
-                'mass', step.mass * {mean} / k,
-                'reached', step.reached + step.mass * {mean} / k,
+            sequence(1, int({share} + 8 * sqrt({share})) + 10),
+            named_struct('mass', exp(-{share}), 'left', {own_u} - exp(-{share}), 'count', 0),
+            (step, k) -> IF(step.left < 0, step, named_struct(
+                'mass', step.mass * {share} / k,
+                'left', step.left - step.mass * {share} / k,
                 'count', k)),
             step -> step.count)"""
         # The walk is interpreted, so the common small counts are settled by plain arithmetic first.
         masses = (" * ".join([literal(1 / math.factorial(k)), *[mean] * k]) for k in range(_COUNTS_UNROLLED))
         reached = accumulate(masses, lambda so_far, mass: f"{so_far} + {mass}")
         small_counts = [f"WHEN {u} < {zero} * ({share}) THEN {k}" for k, share in enumerate(reached)]
-        return f"""CASE
-            WHEN {mean} >= {_NORMAL_FROM_MEAN} THEN int(rint({mean} + sqrt({mean}) * {self.normal()}))
-            {' '.join(small_counts)}
-            ELSE {walk} END"""
+        return f"""CASE {' '.join(small_counts)}
+            ELSE aggregate(sequence(1, {n_parts}), 0, (total, part) -> total + {walk}) END"""
