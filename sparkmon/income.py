@@ -47,3 +47,6 @@ REFERENCE_SAMPLE_ROWS = 10_000
 
 # Traffic before this moment is the calm baseline that later traffic is compared with.
 BASELINE_END = datetime(2025, 3, 10, tzinfo=UTC)
+
+# The end of the logged traffic. A report on it is made as of this moment, unless it is given another.
+TRAFFIC_END = datetime(2025, 3, 17, tzinfo=UTC)

@@ -53,24 +53,27 @@ def as_of(rows: DataFrame, states: DataFrame, keys: Sequence[str]) -> DataFrame:
     return carried.where("_new IS NULL").selectExpr(*idents(rows.columns), "_state.*")
 
 
-def near(points: DataFrame, ranges: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """The points that share a bucket with a range of their key; no other can lie in one.
+def _bucket_width(length: str) -> str:
+    """The finest of the bucket widths at which an interval of so many microseconds covers few buckets."""
+    finer = " ".join(f"WHEN abs({length}) <= {width * _MOST_BUCKETS} THEN {width}L" for width in _BUCKET_WIDTHS[:-1])
+    return f"CASE {finer} ELSE {_BUCKET_WIDTHS[-1]}L END"
 
-    The bucket is part of the join key, so a key that is used all the time is spread over many tasks.
-    Buckets are made wider than ``width`` if a range would otherwise cover very many.
-    """
-    (longest,) = ranges.selectExpr("coalesce(max(high - low), 0)").first()
-    width = max(width, longest // _MOST_BUCKETS)
-    touched = ranges.selectExpr(*idents(keys), f"explode(sequence(low DIV {width}, high DIV {width})) AS _bucket")
-    bucketed = points.selectExpr("*", f"at DIV {width} AS _bucket")
-    return bucketed.join(touched.distinct(), [*keys, "_bucket"], "left_semi").drop("_bucket")
 
+def near(points: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of the distinct points that share a bucket with a range of their key; no other can lie in one.
 
-def _bucket_width(start: str, end: str) -> str:
-    """The finest of the bucket widths at which an interval covers a bounded number of buckets."""
-    length = f"abs({micros_between(start, end)})"
-    finer = " ".join(f"WHEN {length} <= {width * _MOST_BUCKETS} THEN {width}L" for width in _BUCKET_WIDTHS[:-1])
-    return f"CASE {finer} ELSE {_BUCKET_WIDTHS[-1]}L END"
+    The bucket is part of the join key, so a key that is used all the time is spread over many tasks.
+    Each range has buckets of its own width, so a stray one of years widens no other, and the points of a
+    wide bucket are dealt by a salt.
+    """
+    grid, n_salts = [*keys, "_width", "_bucket", "_salt"], f"IF(_width = {_BUCKET_WIDTHS[0]}, 1, {_MOST_BUCKETS})"
+    ranges = extend(ranges, _width=_bucket_width("high - low"))
+    (widths_in_use,) = ranges.selectExpr("collect_set(_width)").first()
+    touched = extend(ranges, _bucket="explode(sequence(low DIV _width, high DIV _width))").select(*idents(grid[:-1]))
+    touched = extend(touched.distinct(), _salt=f"explode(sequence(0L, {n_salts} - 1))")
+    offered = extend(points, _width=f"explode(CAST({literal(widths_in_use)} AS array<bigint>))")
+    offered = extend(offered, _bucket="at DIV _width", _salt=f"pmod(xxhash64(at), {n_salts})")
+    return offered.join(touched, grid, "left_semi").select(*idents(points.columns)).distinct()
 
 
 def overlapping(rows: DataFrame, windows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -88,8 +91,8 @@ def overlapping(rows: DataFrame, windows: DataFrame, keys: Sequence[str]) -> Dat
         offered = frame.selectExpr("*", f"explode(CAST({literal(widths)} AS array<bigint>)) AS {other}")
         return offered.selectExpr("*", f"explode(sequence({bucket(start)}, {bucket(end)})) AS _bucket")
 
-    rows = extend(rows, _row_width=_bucket_width("started_at", "ended_at"))
-    windows = extend(windows, _window_width=_bucket_width("opens", "closes"))
+    rows = extend(rows, _row_width=_bucket_width(micros_between("started_at", "ended_at")))
+    windows = extend(windows, _window_width=_bucket_width(micros_between("opens", "closes")))
     (widths_in_use,) = windows.selectExpr("collect_set(_window_width)").first()
     grid = ["_row_width", "_window_width", "_bucket"]
     pairs = bucketed(rows, "started_at", "ended_at", "_window_width", widths_in_use).join(

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkmon.functions.clock import HOUR, MICROS, MINUTE, micros_between, period_number, period_start, utc_day
+from sparkmon.functions.clock import HOUR, MICROS, MINUTE, instant, micros_between, period_number, period_start, utc_day
 from sparkmon.functions.sql import literal, named, severity
+from sparkmon.income import TRAFFIC_END
 from sparkmon.operators.grouping import extend, stacked, summarize, with_shares
 from sparkmon.operators.histograms import LATENCY_EDGES, histogram
 from sparkmon.operators.intervals import near, overlapping, range_sums
@@ -26,6 +28,7 @@ __all__ = [
     "load_test_report",
     "slow_request_trace",
     "traffic_gaps",
+    "silent_models",
     "switch_continuity_report",
 ]
 
@@ -160,8 +163,7 @@ def slow_request_trace(spark: SparkSession, data_dir: str, *, slower_than_ms: fl
         logged("predictions", n_predictions="count(1)", scores="CAST(sum(probability) AS decimal(38, 24))"),
         logged("service_events", n_events="count(1)"),
     )
-    candidates = near(points, slow, keys, MINUTE * MICROS)
-    traced = range_sums(slow, candidates, keys, "log_id", ["n_predictions", "n_events", "scores"])
+    traced = range_sums(slow, near(points, slow, keys), keys, "log_id", ["n_predictions", "n_events", "scores"])
     return traced.selectExpr(
         *("log_id", *keys, "status_code", "micros / 1000 AS latency_ms", "n_predictions", "n_events"),
         "try_divide(double(scores), n_predictions) AS mean_probability",
@@ -187,6 +189,17 @@ def traffic_gaps(spark: SparkSession, data_dir: str, *, min_seconds: int = 5 * M
     return gaps.selectExpr("model_name", "gap_start", "gap_end", f"{length} / 1e6 AS gap_seconds")
 
 
+def silent_models(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = TRAFFIC_END, min_seconds: int = 5 * MINUTE
+) -> DataFrame:
+    """Alert on silence that is still going on: models whose last scoring call is too long ago, or that had none."""
+    calls = read_table(spark, data_dir, "request_log").where(f"{_SCORING} AND started_at <= {instant(as_of)}")
+    registered = read_table(spark, data_dir, "model_versions").select("model_name")
+    models = summarize(stacked(calls, registered), ["model_name"], last_call_at="max(started_at)")
+    silence = micros_between("last_call_at", instant(as_of))
+    return extend(models, silent_seconds=f"{silence} / 1e6", silent=f"({silence} < {min_seconds * MICROS}) IS NOT TRUE")
+
+
 def _continuity(calls: DataFrame, by: Sequence[str]) -> DataFrame:
     """How the calls of each group went. A row without a status only keeps its group in the result."""
     answered = extend(calls, version=f"IF({_OK} AND model_version != '', model_version, NULL)")

@@ -68,3 +68,13 @@ FROM registry_actions AS switch LEFT JOIN (FROM {CALLS} WHERE endpoint = '/predi
     ON scoring.model_name = switch.model_name AND scoring.ended_at >= switch.started_at
         AND scoring.started_at <= switch.ended_at
 GROUP BY action_id, switch.model_name"""
+
+SILENT_MODELS = """
+SELECT model_name, max(started_at) AS last_call_at,
+    (epoch_us(TIMESTAMPTZ '2025-03-17 00:00:00+00') - epoch_us(last_call_at)) / 1e6 AS silent_seconds,
+    coalesce(silent_seconds >= 300, true) AS silent
+FROM (
+    SELECT model_name, started_at FROM request_log
+    WHERE endpoint = '/predict' AND started_at <= TIMESTAMPTZ '2025-03-17 00:00:00+00'
+    UNION ALL SELECT model_name, NULL FROM model_versions)
+GROUP BY model_name"""
