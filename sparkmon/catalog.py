@@ -22,6 +22,7 @@ JOB_MODULES = (
     "plans.monitoring",
     "plans.traffic",
     "plans.studies",
+    "plans.lifecycle",
     "streaming.serving",
     "streaming.summaries",
     "streaming.quality",

@@ -13,7 +13,7 @@ import json
 import sys
 import typing
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 from types import UnionType
 
@@ -26,6 +26,9 @@ from sparkmon.session import build_session, scratch_scope
 from sparkmon.sources.census import RawDataError
 from sparkmon.sources.registry import ModelRegistry, RegistryError
 
+# The commands that act on a registry, and how many versions each takes.
+_REGISTRY_COMMANDS = {"promote": None, "roll_back": "?"}
+
 
 def _reader(annotation: type) -> Callable[[str], object]:
     """How to turn an option's text into a value of the parameter's type."""
@@ -53,8 +56,13 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         is_switch = annotations[name] is bool
         how = {"action": argparse.BooleanOptionalAction} if is_switch else {"type": _reader(annotations[name])}
-        option = f"--{name.replace('_', '-')}"
-        command.add_argument(option, default=parameter.default, help="default: %(default)s", **how)
+        if name == "out_dir":
+            how |= {"required": True, "help": "the folder in which the job keeps its output and resumes"}
+        elif name == "as_of":
+            how |= {"default": datetime.now(UTC), "help": "default: now"}
+        else:
+            how |= {"default": parameter.default, "help": "default: %(default)s"}
+        command.add_argument(f"--{name.replace('_', '-')}", **how)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -67,7 +75,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, job in jobs().items():
         _add_options(add(name, job), job)
-    for name, versions in (("promote", None), ("roll_back", "?")):
+    for name, versions in _REGISTRY_COMMANDS.items():
         command = add(name, getattr(ModelRegistry, name))
         command.add_argument("registry_dir")
         command.add_argument("model_name")
@@ -76,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(spark: SparkSession, command: str, options: dict) -> None:
-    if "registry_dir" in options:
+    if command in _REGISTRY_COMMANDS:
         registry = ModelRegistry(spark, options.pop("registry_dir"))
         print(f"version {getattr(registry, command)(**options)} is in production")
         return

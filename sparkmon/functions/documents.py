@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from sparkmon.functions.sql import ident, literal
 
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 _NEXT_NUMBER = rf'\G((?:{_STRING_TOKEN}|[^"0-9-]++)*+)([0-9.eE+-]++)'
 
@@ -13,9 +14,11 @@ _NEXT_NUMBER = rf'\G((?:{_STRING_TOKEN}|[^"0-9-]++)*+)([0-9.eE+-]++)'
 def with_json_object(frame: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``: the members of ``text`` as a map, null unless it is one complete JSON object.
 
-    Of repeated keys the last counts; this turns on ``spark.sql.variant.allowDuplicateKeys``.
+    Of repeated keys the last counts. Spark allows that only for a whole session, so a session that was not
+    made by :func:`~sparkmon.session.build_session` and has made no choice of its own gets the setting here.
     """
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if frame.sparkSession.conf.get(_REPEATED_KEYS, None) is None:
+        frame.sparkSession.conf.set(_REPEATED_KEYS, "true")
     # Spark stops reading after the first JSON value. To notice anything behind it, the text is parsed
     # as the start of a list whose second element must be the text's own hash, which it cannot contain.
     seal = f"xxhash64({text})"

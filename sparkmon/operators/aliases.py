@@ -23,12 +23,15 @@ _MOVES = f"({_REFUSAL} IS NULL AND {_TARGET} IS DISTINCT FROM state.production_v
 # What one action leaves behind, given the aliases before it.
 _ENTRY = f"""named_struct(
     'action_id', step.action_id,
+    'started_at', step.started_at,
+    'ended_at', step.ended_at,
     'outcome', CASE WHEN {_MOVES} THEN 'applied' WHEN {_REFUSAL} IS NULL THEN 'unchanged' ELSE 'refused' END,
     'reason', {_REFUSAL},
     'production_version', IF({_MOVES}, {_TARGET}, state.production_version),
     'previous_version', IF({_MOVES}, state.production_version, state.previous_version))"""
 
-_START = """named_struct('action_id', bigint(NULL), 'outcome', string(NULL), 'reason', string(NULL),
+_START = """named_struct('action_id', bigint(NULL), 'started_at', timestamp(NULL), 'ended_at', timestamp(NULL),
+    'outcome', string(NULL), 'reason', string(NULL),
     'production_version', production_version, 'previous_version', previous_version)"""
 
 
@@ -44,7 +47,7 @@ def replay(actions: DataFrame, versions: DataFrame, aliases: DataFrame) -> DataF
         actions.join(registered, ["model_name", "target_version"], "left"),
         unregistered="target_version IS NOT NULL AND registered IS NULL",
     )
-    steps = "sort_array(collect_list(struct(started_at, action_id, action, target_version, unregistered)))"
+    steps = "sort_array(collect_list(struct(started_at, action_id, ended_at, action, target_version, unregistered)))"
     models = summarize(checked, ["model_name"], steps=steps).join(aliases, "model_name", "left")
     next_entry = f"transform(slice(journal, -1, 1), state -> {_ENTRY})"
     # Spark copies a list to extend it, so the journal grows by short stretches rather than by single entries.

@@ -13,7 +13,7 @@ from sparkmon.operators.cells import absent, value_counts
 from sparkmon.operators.grouping import extend, stacked, summarize
 from sparkmon.operators.ordered import Ordering, group_sum
 from sparkmon.operators.quantiles import Quantile, cumulative
-from sparkmon.session import materialize, materialize_counted
+from sparkmon.session import materialize, materialize_observed
 
 QUANTILE_BINS = 10
 
@@ -96,6 +96,7 @@ class Baseline:
     per: tuple[str, ...]
     counts: DataFrame
     n_counts: int
+    n_rows: int
     profile: DataFrame | None
 
     @classmethod
@@ -113,23 +114,25 @@ class Baseline:
         # Up to this many bins, tied quantiles imply a value that is frequent enough for its own bin.
         if n_bins is not None and not 2 <= n_bins <= _OWN_BIN_FROM_ONE_IN:
             raise ValueError(f"n_bins must be from 2 to {_OWN_BIN_FROM_ONE_IN}")
-        counts, n_counts = materialize_counted(value_counts(reference, features, per))
+        counts, sizes = materialize_observed(value_counts(reference, features, per), **cls.sizes(features))
+        n_counts, n_rows = sizes.values()
         if n_bins is None:
-            return cls(tuple(features), tuple(per), counts, n_counts, None)
+            return cls(tuple(features), tuple(per), counts, n_counts, n_rows, None)
         keys = [*per, "feature"]
         numeric = counts.where(one_of("feature", [f.name for f in features if f.is_numeric]))
         categorical = counts.where(one_of("feature", [f.name for f in features if not f.is_numeric]))
         profile = stacked(_numeric_profile(numeric, n_counts, keys, n_bins), _categorical_profile(categorical, keys))
-        return cls(tuple(features), tuple(per), counts, n_counts, materialize(profile))
+        return cls(tuple(features), tuple(per), counts, n_counts, n_rows, materialize(profile))
 
     @property
     def keys(self) -> list[str]:
         return [*self.per, "feature"]
 
-    def n_rows(self) -> int:
-        """The number of reference rows, with or without values."""
-        one_feature = self.counts.where(one_of("feature", [self.features[0].name]))
-        return one_feature.selectExpr("coalesce(sum(n), 0)").first()[0]
+    @staticmethod
+    def sizes(features: Sequence[Feature]) -> dict[str, str]:
+        """Aggregates of the counts: their own number, and that of the reference rows, with or without values."""
+        of_one_feature = one_of("feature", [features[0].name])
+        return {"n_counts": "count(1)", "n_rows": f"coalesce(sum(IF({of_one_feature}, n, 0)), 0)"}
 
     def bins(self) -> DataFrame:
         """One row per bin of each numeric feature: ``low`` is included, ``high`` is not unless equal."""

@@ -154,12 +154,13 @@ def _failure(feature: str, n_rows: str, n_null: str, missing: Sequence[str]) ->
     )
 
 
-def report_json(missing: Sequence[str]) -> str:
+def report_json(features: Sequence[Feature], missing: Sequence[str] = ()) -> str:
     """An aggregate for :func:`window_verdicts`: the window's statistics and schema failures as JSON."""
-    failure = _failure("feature", "n_rows", "n_null", missing)
+    failures = f"collect_list({_failure('feature', 'n_rows', 'n_null', missing)}) FILTER (WHERE n_null > 0)"
+    of_no_rows = f"transform({literal([f.name for f in features])}, name -> {_failure('name', '0L', '0L', missing)})"
     parts = {
         "features": f"collect_list(struct({', '.join(REPORT_COLUMNS)}, test, n_pooled)) FILTER (WHERE current_n > 0)",
-        "schema_failures": f"collect_list({failure}) FILTER (WHERE n_null > 0)",
+        "schema_failures": f"IF(count(1) = 0, {of_no_rows}, {failures})",
     }
     return f"to_json({struct({name: f'sort_array({listed})' for name, listed in parts.items()})})"
 

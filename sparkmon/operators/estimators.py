@@ -8,31 +8,49 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.util import HasTrainingSummary
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from sparkmon.contract import Contract, Feature
-from sparkmon.functions.sql import idents, literal, named
-from sparkmon.operators.cells import conformed, is_complete
+from sparkmon.functions.sql import ident, idents, literal, named
+from sparkmon.operators.cells import conformed, is_complete, value_counts
 from sparkmon.operators.derived import Derived
-from sparkmon.operators.encoding import Scaler, Vocabulary
-from sparkmon.session import materialize_counted
+from sparkmon.operators.encoding import MIN_LEVEL_ROWS, Scaler
+from sparkmon.operators.grouping import summarize
+from sparkmon.session import checkpointed, concurrently
 
 PROBE_ROWS = 256
-MAX_LEVELS = 10_000
 
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 1_000_000
+_TASKS_BEFORE_GROWING = 32
 
 
 def _adding(columns: Sequence[str]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT {', '.join(['*', *columns])} FROM __THIS__")
 
 
+def _level_counts(train: DataFrame, features: Sequence[Feature]) -> dict[str, Row]:
+    """For each feature, ``n_levels`` and how many of these are frequent enough to stand alone, ``n_frequent``."""
+    if not features:
+        return {}
+    figures = {"n_levels": "count(1)", "n_frequent": f"count_if(n >= {MIN_LEVEL_ROWS})"}
+    counted = {row.feature: row for row in summarize(value_counts(train, features), ["feature"], **figures).collect()}
+    return {feature.name: counted[feature.name] for feature in features}
+
+
+def _indexers(train: DataFrame, features: Sequence[Feature], order: str) -> list[StringIndexerModel]:
+    """The stage, if any is needed, that adds ``<feature>_index``. An unseen level gets the index after the last."""
+    names, indices = [f.name for f in features], [f"{f.name}_index" for f in features]
+    indexer = StringIndexer(inputCols=names, outputCols=indices, stringOrderType=order, handleInvalid="keep")
+    return [indexer.fit(train)] if features else []
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
     """Gradient-boosted trees with logistic loss over binned numbers and unordered levels."""
@@ -46,13 +64,14 @@ class BoostedTrees:
     max_bins: int = 255
 
     def stages(self, train: DataFrame, features: Sequence[Feature], n_rows: int, seed: int) -> list:
-        categories = [f.name for f in features if not f.is_numeric]
-        indices = [f"{name}_index" for name in categories]
+        categorical = [f for f in features if not f.is_numeric]
+        for name, counted in _level_counts(train, categorical).items():
+            if counted.n_levels >= self.max_bins:
+                raise ValueError(f"{name} has {counted.n_levels} levels, too many for {self.max_bins} bins")
+        inputs = [f.name for f in features if f.is_numeric] + [f"{f.name}_index" for f in categorical]
         return [
-            StringIndexer(
-                inputCols=categories, outputCols=indices, stringOrderType="alphabetAsc", handleInvalid="keep"
-            ),
-            VectorAssembler(inputCols=[f.name for f in features if f.is_numeric] + indices, outputCol="_inputs"),
+            *_indexers(train, categorical, "alphabetAsc"),
+            VectorAssembler(inputCols=inputs, outputCol="_inputs"),
             GBTClassifier(
                 maxIter=self.max_iter,
                 stepSize=self.learning_rate,
@@ -75,32 +94,28 @@ class LogisticBaseline:
 
     def stages(self, train: DataFrame, features: Sequence[Feature], n_rows: int, seed: int) -> list:
         numeric, categorical = [f for f in features if f.is_numeric], [f for f in features if not f.is_numeric]
-        scaled = Scaler.fit(train, numeric).columns() if numeric else {}
-        slots = self._slot_columns(Vocabulary.one_hot(train, categorical)) if categorical else {}
-        indicators = [f"{name}s" for name in slots]
-        # An unseen level falls into the extra last category, which is dropped: it sets nothing.
+        scaled, levels, indexers = concurrently(
+            train.sparkSession,
+            lambda: Scaler.fit(train, numeric).columns() if numeric else {},
+            lambda: _level_counts(train, categorical),
+            lambda: _indexers(train, categorical, "frequencyDesc"),
+        )
+        # Rare levels share a last slot. An unseen one lies beyond that, where it sets nothing.
+        slots, last_slots = {}, {}
+        for name, counted in levels.items():
+            index, slot = ident(f"{name}_index"), f"{name}_slot"
+            slots[slot] = f"IF({index} < {counted.n_levels}, least({index}, {counted.n_frequent}), {index})"
+            last_slots[slot] = literal(min(counted.n_frequent, counted.n_levels - 1))
+        indicators = [f"{slot}s" for slot in slots]
         one_hot = OneHotEncoder(inputCols=list(slots), outputCols=indicators, handleInvalid="keep", dropLast=True)
         return [
+            *indexers,
             _adding(named(scaled | slots)),
-            *([one_hot] if slots else []),
+            *([one_hot.fit(train.sparkSession.sql(f"SELECT {', '.join(named(last_slots))}"))] if slots else []),
             VectorAssembler(inputCols=[*scaled, *indicators], outputCol="_inputs"),
             LogisticRegression(regParam=1 / (self.C * n_rows), standardization=False, maxIter=self.max_iter),
         ]
 
-    @staticmethod
-    def _slot_columns(vocabulary: Vocabulary) -> dict[str, str]:
-        """Each feature's slot, counted from its own first one, as an expression the model can store."""
-        if vocabulary.n_levels > MAX_LEVELS:
-            raise ValueError(f"{vocabulary.n_levels} levels are more than the {MAX_LEVELS} a model may hold")
-        entries = sorted(vocabulary.table.select("feature", "level", "code").collect())
-        columns = {}
-        for feature in vocabulary.features:
-            codes = {row.level: row.code for row in entries if row.feature == feature.name}
-            first = min(codes.values())
-            slot_of = f"map_from_arrays({literal(list(codes))}, {literal([code - first for code in codes.values()])})"
-            columns[f"{feature.name}_slot"] = f"coalesce({slot_of}[{feature.value()}], {MAX_LEVELS})"
-        return columns
-
 
 Estimator = BoostedTrees | LogisticBaseline
 
@@ -137,16 +152,10 @@ class FittedModel:
         return cls(PipelineModel.load(path), tuple(features))
 
 
-def _pinned(encoded: DataFrame, n_rows: int, key: Sequence[str]) -> DataFrame:
-    """Lay the rows out by their key alone, since binning and summation follow the layout.
-
-    The checkpoint also keeps the encoding out of the many small jobs of a fit, and lets a lost
-    executor's rows be read back instead of being derived again.
-    """
-    cores = encoded.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), cores), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-    laid_out = encoded.repartition(tasks, *idents(key)).sortWithinPartitions(*idents(key))
-    return laid_out.select("_inputs", "_label").checkpoint()
+def train_partitions(n_rows: int) -> int:
+    """How many partitions a fit uses. Binning follows the layout, so that must not depend on the cluster."""
+    small_tasks = min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), _TASKS_BEFORE_GROWING)
+    return max(small_tasks, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
 
 
 def fit(
@@ -157,9 +166,13 @@ def fit(
     derived: Sequence[Derived] = (),
     seed: int = 0,
 ) -> FittedModel:
-    """Fit on rows that obey the contract. The same rows and seed give the same model."""
-    labelled = train.selectExpr(*idents([*key, *contract.names]), f"double({contract.target.label()}) AS _label")
-    rows, n_rows = materialize_counted(labelled)
+    """Fit on rows that obey the contract. The same rows and seed give the same model on any cluster.
+
+    The rows are scanned a few times, so they should be a table or a plain filter of one.
+    """
+    label = f"double({contract.target.label()}) AS _label"
+    rows = train.selectExpr(*idents([*key, *contract.names]), label)
+    n_rows = rows.count()
     if n_rows == 0:
         raise ValueError("there are no rows to train on")
     engineering = _adding([column.column() for column in derived])
@@ -167,6 +180,12 @@ def fit(
     *preprocessing, classifier = estimator.stages(engineering.transform(rows), features, n_rows, seed)
     classifier.setParams(featuresCol="_inputs", labelCol="_label", predictionCol="")
     classifier.setProbabilityCol("_probabilities").setRawPredictionCol("")
-    encoder = Pipeline(stages=[engineering, *preprocessing]).fit(rows)
-    fitted = classifier.fit(_pinned(encoder.transform(rows), n_rows, key))
-    return FittedModel(PipelineModel([*encoder.stages, fitted]), contract.features)
+    encoded = PipelineModel([engineering, *preprocessing]).transform(rows)
+    laid_out = encoded.repartition(train_partitions(n_rows), *idents(key)).sortWithinPartitions(*idents(key))
+    # The checkpoint keeps the encoding out of the many small jobs of a fit, and outlives any executor.
+    with checkpointed(laid_out.select("_inputs", "_label")) as pinned:
+        fitted = classifier.fit(pinned)
+    if isinstance(fitted, HasTrainingSummary):
+        # The summary refers to the removed checkpoint and to the session, and would travel with every scoring task.
+        fitted._java_obj.setSummary(train.sparkSession._jvm.scala.Option.empty())
+    return FittedModel(PipelineModel([engineering, *preprocessing, fitted]), contract.features)

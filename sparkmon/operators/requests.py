@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame
 from sparkmon.contract import Contract, Feature
 from sparkmon.functions import documents, text
 from sparkmon.functions.sql import array, ident, idents, let, literal, present, struct
-from sparkmon.operators.grouping import extend
-from sparkmon.operators.scoring import VERSION_KEY, ModelCatalog, with_decision
+from sparkmon.operators.estimators import FittedModel
+from sparkmon.operators.grouping import extend, stacked, summarize
+from sparkmon.operators.scoring import VERSION_KEY, ModelCatalog, is_version, with_decision
+from sparkmon.session import materialize
 
 MAX_BATCH_SIZE = 512
 VIOLATIONS_LISTED = 20
@@ -172,25 +174,43 @@ def structure_findings(calls: DataFrame, contract: Contract) -> DataFrame:
     return frames.selectExpr("call_id", f"inline({findings})").distinct()
 
 
+@dataclass(frozen=True)
+class Lineup:
+    """Calls, each naming the version that is to answer it, and the ``models`` that can; some are ``fitted``."""
+
+    calls: DataFrame
+    models: ModelCatalog
+    fitted: Mapping[tuple[str, str], FittedModel]
+
+
+def _with_fitted_scores(handled: DataFrame, fitted: Mapping[tuple[str, str], FittedModel]) -> DataFrame:
+    """Fill in the probabilities of the records for fitted models, which take them as rows of their own."""
+    handled = materialize(handled)
+    rows = handled.selectExpr("call_id", *VERSION_KEY, "posexplode(scored) AS (record_index, record)")
+    rows = rows.select("call_id", *VERSION_KEY, "record_index", "record.values.*")
+    scored = stacked(*(model.score(rows.where(is_version(*version))) for version, model in fitted.items()))
+    per_call = summarize(scored, ["call_id"], scores="sort_array(collect_list(struct(record_index, probability)))")
+    filled = "zip_with(scored, scores, (record, score) -> struct(record.values, score.probability))"
+    return extend(handled.join(per_call, "call_id", "left"), scored=f"coalesce({filled}, scored)").drop("scores")
+
+
 @dataclass(frozen=True)
 class RequestHandler:
     """Decides each call's outcome and scores the accepted ones, for batches and streams alike.
 
-    Linear versions score a call within its own row. Records for any other kind of model are given
-    their probability by ``fill_scores``, once they are rows of their own.
+    ``line_up`` finds the models for a delivery of calls. Linear versions score a call within its own row.
     """
 
     contract: Contract
-    models: ModelCatalog
+    line_up: Callable[[DataFrame], Lineup]
     max_batch_size: int = MAX_BATCH_SIZE
-    fill_scores: Callable[[DataFrame], DataFrame] | None = None
 
     def schema(self) -> str:
         """The columns of :meth:`handle`."""
         return f"""call_id bigint, request_id string, received_at timestamp, model_name string,
             model_version string, status_code int, outcome string, n_records int,
             scored array<struct<values: {_values_type(self.contract)}, probability: double>>,
-            body string, n_violations bigint,
+            failed_version string, body string, n_violations bigint,
             violations array<struct<record_index: int, field: string, violation: string>>"""
 
     def handle(self, calls: DataFrame) -> DataFrame:
@@ -198,8 +218,9 @@ class RequestHandler:
 
         Accepted calls carry their ``scored`` records, rejected ones their body and violations.
         """
+        lineup = self.line_up(extend(calls, failed_version="string(NULL)"))
         decided = extend(
-            self.models.with_model(_checked(calls, self.contract)),
+            lineup.models.with_model(_checked(lineup.calls, self.contract)),
             outcome=f"""CASE
                 WHEN size(violations) > 0 THEN 'validation_error'
                 WHEN size(records) > {self.max_batch_size} THEN 'payload_too_large'
@@ -207,7 +228,7 @@ class RequestHandler:
                 ELSE 'accepted' END""",
         )
         status = " ".join(f"WHEN '{outcome}' THEN {code}" for outcome, code in STATUS_CODES.items())
-        probability = self.models.probability(lambda feature: f"record.{ident(feature.name)}")
+        probability = lineup.models.probability(lambda feature: f"record.{ident(feature.name)}")
         scored = f"transform(records, record -> {struct({'values': 'record', 'probability': probability})})"
         handled = decided.selectExpr(
             *_CALL,
@@ -215,12 +236,14 @@ class RequestHandler:
             "outcome",
             "IF(outcome = 'validation_error', NULL, size(records)) AS n_records",
             f"IF(outcome = 'accepted', {scored}, NULL) AS scored",
+            "failed_version",
             "IF(outcome = 'accepted', NULL, body) AS body",
             "bigint(size(violations)) AS n_violations",
             f"slice(violations, 1, {VIOLATIONS_LISTED}) AS violations",
         )
         delivery = "row_number() OVER (PARTITION BY call_id ORDER BY received_at)"
-        return extend(handled, delivery=delivery).where("delivery = 1").drop("delivery")
+        handled = extend(handled, delivery=delivery).where("delivery = 1").drop("delivery")
+        return _with_fitted_scores(handled, lineup.fitted) if lineup.fitted else handled
 
     def predictions(self, handled: DataFrame) -> DataFrame:
         """One row per accepted record, with its features, time and model identity."""
@@ -229,7 +252,7 @@ class RequestHandler:
             *("call_id", "record_index", "request_id", "received_at AS ts", *VERSION_KEY),
             *("n_records AS batch_size", "record.probability", "record.values.*"),
         )
-        return with_decision(self.fill_scores(rows) if self.fill_scores else rows, self.contract)
+        return with_decision(rows, self.contract)
 
     @staticmethod
     def accepted(handled: DataFrame) -> DataFrame:
@@ -240,15 +263,23 @@ class RequestHandler:
         return handled.where("outcome != 'accepted'").drop("scored")
 
     def events(self, handled: DataFrame) -> DataFrame:
-        """One service event per rejected call."""
+        """One service event per rejected call, and one per version that should have taken over but did not load."""
         detail = f"""CASE outcome
             WHEN 'validation_error'
                 THEN format_string('%d violations, the first: %s', n_violations, to_json(get(violations, 0)))
             WHEN 'payload_too_large' THEN format_string('%d records, at most {self.max_batch_size} allowed', n_records)
-            ELSE format_string('version %s is not registered', model_version) END"""
-        return self.rejected(handled).selectExpr(
+            ELSE format_string('version %s is not registered or cannot be loaded', model_version) END"""
+        rejections = self.rejected(handled).selectExpr(
             *idents(["call_id", "request_id", "model_name", "status_code"]),
             "received_at AS ts",
             "outcome AS kind",
             f"{detail} AS detail",
         )
+        failed_reloads = summarize(
+            handled.where("failed_version IS NOT NULL"),
+            ["model_name", "failed_version"],
+            ts="min(received_at)",
+            kind="'model_reload_failed'",
+            detail="format_string('version %s cannot be loaded', failed_version)",
+        )
+        return stacked(rejections, failed_reloads.drop("failed_version"))

@@ -9,17 +9,18 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row
 
 from sparkmon.contract import Contract, Feature
 from sparkmon.functions.sql import ident, literal, struct
 from sparkmon.operators.cells import conformed, is_complete
-from sparkmon.operators.evaluation import DECISION_THRESHOLD
-from sparkmon.operators.grouping import broadcast_if_small, extend
+from sparkmon.operators.evaluation import DECISION_THRESHOLD, evaluate
+from sparkmon.operators.grouping import broadcast_if_small, extend, stacked
 
 VERSION_KEY = ["model_name", "model_version"]
-MAX_VERSIONS_COMPARED = 1_000
+VERSIONS_PER_SCAN = 500
 
 
 class ModelNotFoundError(LookupError):
@@ -116,17 +117,23 @@ class ModelCatalog:
         return logistic(" + ".join(terms))
 
 
-def score_with_every_version(
-    frame: DataFrame, versions: DataFrame, model_name: str, features: Sequence[Feature]
-) -> DataFrame:
-    """Each row once per ``model_version`` of a model, with that version's ``probability``, in one scan."""
-    rows = versions.where(f"model_name = {literal(model_name)}").take(MAX_VERSIONS_COMPARED + 1)
-    if len(rows) > MAX_VERSIONS_COMPARED:
-        raise ValueError(f"pass at most {MAX_VERSIONS_COMPARED} versions of {model_name!r} at a time")
-    places, probability = _lookup_terms(rows, features, "_version")
-    names = f"CAST({literal([row.model_version for row in rows])} AS array<string>)"
-    offered = extend(frame, **places).selectExpr("*", f"posexplode({names}) AS (_version, model_version)")
-    return extend(offered, probability=probability).drop("_version", *places)
+def _scored_by_each(frame: DataFrame, versions: Sequence[Row], features: Sequence[Feature]) -> DataFrame:
+    """Each row once per version, with that version's ``probability``, in one scan."""
+    places, probability = _lookup_terms(versions, features, "_version")
+    names = json.dumps([{name: version[name] for name in VERSION_KEY} for version in versions])
+    listed = f"from_json({literal(names)}, 'array<struct<model_name: string, model_version: string>>')"
+    offered = extend(frame, **places).selectExpr("*", f"posexplode({listed}) AS (_version, _name)")
+    return extend(offered, probability=probability).select("*", "_name.*").drop("_version", "_name", *places)
+
+
+def evaluate_versions(frame: DataFrame, versions: DataFrame, contract: Contract) -> DataFrame:
+    """All metrics of each linear version on the same valid rows. Any number of versions is taken in portions."""
+
+    def metrics(portion: Sequence[Row]) -> DataFrame:
+        return evaluate(_scored_by_each(frame, portion, contract.features), VERSION_KEY, label=contract.target.label())
+
+    portions = batched(versions.select(*VERSION_KEY, "intercept", "terms").toLocalIterator(), VERSIONS_PER_SCAN)
+    return stacked(*([metrics(portion) for portion in portions] or [metrics([])]))
 
 
 def with_decision(scored: DataFrame, contract: Contract, threshold: float = DECISION_THRESHOLD) -> DataFrame:

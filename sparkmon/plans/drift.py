@@ -1,4 +1,8 @@
-"""Drift of served traffic: its features against the development data, its scores against calm days."""
+"""Drift of served traffic: its features against the development data, its scores against calm days.
+
+With ``store_dir`` a job reads its traffic from the monitoring store there. ``baseline_dir`` names a baseline
+saved by :func:`drift_baseline_bins`, which spares the scan of the development data.
+"""
 
 from __future__ import annotations
 
@@ -23,7 +27,7 @@ from sparkmon.operators.ordered import latest_rows, numbered
 from sparkmon.operators.scoring import VERSION_KEY
 from sparkmon.session import materialize, output_folder
 from sparkmon.sources.fitted import load_baseline, save_baseline
-from sparkmon.sources.stores import MonitoringStore
+from sparkmon.sources.stores import MonitoringStore, read_log
 from sparkmon.sources.tables import read_as_delivered, read_table
 
 __all__ = [
@@ -45,19 +49,49 @@ __all__ = [
 _DEFAULTS = DriftThresholds()
 
 
-def _reference(spark: SparkSession, data_dir: str) -> DataFrame:
+def reference_for(
+    spark: SparkSession, data_dir: str, features: Sequence[Feature], baseline_dir: str | None = None
+) -> DataFrame | Baseline:
+    """The saved baseline, if one is named, or else the development data."""
+    if baseline_dir:
+        return load_baseline(spark, baseline_dir, features)
     return read_table(spark, data_dir, "respondents").where(DEVELOPMENT)
 
 
+def delivered_traffic(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
+    """The scored records with the columns that they really have."""
+    if store_dir:
+        return read_log(spark, data_dir, "predictions", store_dir)
+    return read_as_delivered(spark, data_dir, "predictions")
+
+
+def drift_records(
+    report: DataFrame, comparison: Comparison, thresholds: DriftThresholds, missing: Sequence[str] = ()
+) -> DataFrame:
+    """One record per window for the store: the verdict, the thresholds and the full ``report`` as JSON."""
+    details = drift.report_json(comparison.baseline.features, missing)
+    return extend(
+        drift.window_verdicts(report, comparison, thresholds, report=details),
+        reference_rows=literal(comparison.baseline.n_rows),
+        thresholds=literal(json.dumps(asdict(thresholds))),
+    )
+
+
 def _by_day(traffic: DataFrame) -> DataFrame:
     return extend(traffic, day=utc_day("ts"))
 
 
 def _daily(
-    spark: SparkSession, data_dir: str, features: Sequence[Feature], n_bins: int | None = QUANTILE_BINS
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None,
+    baseline_dir: str | None,
+    features: Sequence[Feature],
+    n_bins: int | None = QUANTILE_BINS,
 ) -> Comparison:
-    traffic = _by_day(read_table(spark, data_dir, "predictions"))
-    return drift.compare(_reference(spark, data_dir), traffic, features, ["day"], n_bins=n_bins)
+    reference = reference_for(spark, data_dir, features, baseline_dir)
+    traffic = _by_day(read_log(spark, data_dir, "predictions", store_dir))
+    return drift.compare(reference, traffic, features, ["day"], n_bins=n_bins)
 
 
 def daily_drift_report(
@@ -68,37 +102,38 @@ def daily_drift_report(
     contract: Contract = LAYOUT,
     thresholds: DriftThresholds = _DEFAULTS,
     baseline_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Compare each day of traffic with the development data, feature by feature.
 
-    Appends one record per new day to ``drift_reports``: the verdict, the thresholds, and as JSON the
-    statistics and, apart from them, the schema failures. ``baseline_dir`` names a baseline saved by
-    :func:`drift_baseline_bins`, which spares the scan of the development data.
+    Keeps one record per day in ``drift_reports``: the verdict, the thresholds, and as JSON the statistics
+    and, apart from them, the schema failures. When late rows change a day, its record is superseded.
     """
     if baseline_dir:
         reference = load_baseline(spark, baseline_dir, contract.features)
     else:
         reference = read_as_delivered(spark, data_dir, "respondents").where(DEVELOPMENT)
-    traffic = _by_day(read_as_delivered(spark, data_dir, "predictions"))
+    traffic = _by_day(delivered_traffic(spark, data_dir, store_dir))
     comparison = drift.compare(reference, traffic, contract.features, ["day"], n_bins=thresholds.n_bins)
     report = materialize(drift.feature_report(comparison, thresholds))
-
-    details = drift.report_json(absent(traffic, contract.features))
-    verdicts = extend(
-        drift.window_verdicts(report, comparison, thresholds, report=details),
-        reference_rows=literal(comparison.baseline.n_rows()),
-        thresholds=literal(json.dumps(asdict(thresholds))),
-    )
+    verdicts = drift_records(report, comparison, thresholds, absent(traffic, contract.features))
     MonitoringStore(spark, output_folder(spark, out_dir)).log_drift_reports(verdicts)
     return report.where("current_n > 0").select("day", *drift.REPORT_COLUMNS)
 
 
-def daily_drift_verdict(spark: SparkSession, data_dir: str, *, thresholds: DriftThresholds = _DEFAULTS) -> DataFrame:
+def daily_drift_verdict(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    thresholds: DriftThresholds = _DEFAULTS,
+    baseline_dir: str | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
     """Give one drift verdict per day: the signal that triggers retraining."""
-    comparison = _daily(spark, data_dir, LAYOUT.features, thresholds.n_bins)
+    comparison = _daily(spark, data_dir, store_dir, baseline_dir, LAYOUT.features, thresholds.n_bins)
     report = drift.feature_report(comparison, thresholds, verdict_only=True)
     verdicts = drift.window_verdicts(report, comparison, thresholds)
-    return verdicts.selectExpr("day", f"bigint({comparison.baseline.n_rows()}) AS reference_rows", "* EXCEPT (day)")
+    return verdicts.selectExpr("day", f"bigint({comparison.baseline.n_rows}) AS reference_rows", "* EXCEPT (day)")
 
 
 def drift_baseline_bins(
@@ -108,46 +143,74 @@ def drift_baseline_bins(
 
     Saves the whole ``baseline``, categorical features too, for later drift checks.
     """
-    baseline = Baseline.fit(_reference(spark, data_dir), LAYOUT.features, n_bins=n_bins)
+    baseline = Baseline.fit(reference_for(spark, data_dir, LAYOUT.features), LAYOUT.features, n_bins=n_bins)
     save_baseline(baseline, f"{output_folder(spark, out_dir)}/baseline")
     return baseline.bins()
 
 
-def numeric_psi(spark: SparkSession, data_dir: str, *, thresholds: DriftThresholds = _DEFAULTS) -> DataFrame:
+def numeric_psi(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    thresholds: DriftThresholds = _DEFAULTS,
+    baseline_dir: str | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
     """Measure by the population stability index how far each numeric feature has moved, per day."""
-    stability = drift.stability(_daily(spark, data_dir, LAYOUT.numeric, thresholds.n_bins), thresholds)
+    comparison = _daily(spark, data_dir, store_dir, baseline_dir, LAYOUT.numeric, thresholds.n_bins)
+    stability = drift.stability(comparison, thresholds)
     return stability.where("psi IS NOT NULL").select("day", "feature", "binning", "psi", "severity")
 
 
-def categorical_psi(spark: SparkSession, data_dir: str, *, thresholds: DriftThresholds = _DEFAULTS) -> DataFrame:
+def categorical_psi(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    thresholds: DriftThresholds = _DEFAULTS,
+    baseline_dir: str | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
     """Measure by the population stability index how far each categorical mix has moved, per day."""
-    stability = drift.stability(_daily(spark, data_dir, LAYOUT.categorical), thresholds)
+    stability = drift.stability(_daily(spark, data_dir, store_dir, baseline_dir, LAYOUT.categorical), thresholds)
     return stability.where("psi IS NOT NULL").select("day", "feature", "n_levels", "psi", "severity")
 
 
-def ks_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
+def ks_wasserstein(
+    spark: SparkSession, data_dir: str, *, baseline_dir: str | None = None, store_dir: str | None = None
+) -> DataFrame:
     """Give, per day and numeric feature, the largest gap between distributions and the distance moved."""
-    measured = _daily(spark, data_dir, LAYOUT.numeric, n_bins=None).distances()
+    measured = _daily(spark, data_dir, store_dir, baseline_dir, LAYOUT.numeric, n_bins=None).distances()
     return measured.select(
         "day", "feature", "reference_n", "current_n", "ks_statistic", "wasserstein", "reference_mean", "current_mean"
     )
 
 
-def ks_test(spark: SparkSession, data_dir: str, *, thresholds: DriftThresholds = _DEFAULTS) -> DataFrame:
+def ks_test(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    thresholds: DriftThresholds = _DEFAULTS,
+    baseline_dir: str | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
     """Test per day whether each numeric feature still follows its training distribution."""
-    tests = drift.ks_tests(_daily(spark, data_dir, LAYOUT.numeric, n_bins=None), thresholds)
+    tests = drift.ks_tests(_daily(spark, data_dir, store_dir, baseline_dir, LAYOUT.numeric, n_bins=None), thresholds)
     return tests.select("day", "feature", "ks_statistic", "effective_n", "p_value", "significant")
 
 
-def chi_square_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def chi_square_test(
+    spark: SparkSession, data_dir: str, *, baseline_dir: str | None = None, store_dir: str | None = None
+) -> DataFrame:
     """Test per day whether each categorical feature still has its training mix, pooling rare levels."""
-    tests = drift.chi_square_tests(_daily(spark, data_dir, LAYOUT.categorical))
+    tests = drift.chi_square_tests(_daily(spark, data_dir, store_dir, baseline_dir, LAYOUT.categorical))
     return tests.select("day", "feature", "n_cells", "n_pooled", "statistic", "p_value")
 
 
-def schema_failures(spark: SparkSession, data_dir: str, *, contract: Contract = LAYOUT) -> DataFrame:
+def schema_failures(
+    spark: SparkSession, data_dir: str, *, contract: Contract = LAYOUT, store_dir: str | None = None
+) -> DataFrame:
     """Report features that vanish or turn null in a day's traffic, apart from statistical drift."""
-    return drift.schema_failures(_by_day(read_as_delivered(spark, data_dir, "predictions")), contract.features, ["day"])
+    return drift.schema_failures(_by_day(delivered_traffic(spark, data_dir, store_dir)), contract.features, ["day"])
 
 
 def score_drift(
@@ -156,41 +219,58 @@ def score_drift(
     *,
     baseline_end: datetime = BASELINE_END,
     thresholds: DriftThresholds = _DEFAULTS,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Detect drift in the shape or level of each model's daily scores, against its own calm days."""
-    traffic, calm = _by_day(read_table(spark, data_dir, "predictions")), f"ts < {instant(baseline_end)}"
+    traffic, calm = _by_day(read_log(spark, data_dir, "predictions", store_dir)), f"ts < {instant(baseline_end)}"
     return drift.score_drift(traffic.where(calm), traffic.where(f"NOT ({calm})"), ["day"], ["model_name"], thresholds)
 
 
 def recent_window_drift(
-    spark: SparkSession, data_dir: str, *, window_rows: int = WINDOW_ROWS, thresholds: DriftThresholds = _DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    window_rows: int = WINDOW_ROWS,
+    thresholds: DriftThresholds = _DEFAULTS,
+    baseline_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Check each model's most recently scored records against the development data."""
-    windows = latest_rows(read_table(spark, data_dir, "predictions"), ["model_name"], "id", window_rows)
-    reference = _reference(spark, data_dir)
+    windows = latest_rows(read_log(spark, data_dir, "predictions", store_dir), ["model_name"], "id", window_rows)
+    reference = reference_for(spark, data_dir, LAYOUT.features, baseline_dir)
     comparison = drift.compare(reference, windows, LAYOUT.features, ["model_name"], n_bins=thresholds.n_bins)
     return drift.stability(comparison, thresholds).selectExpr(
         "model_name", "feature", "n_rows AS window_rows", "n_null / n_rows AS null_rate", "psi", "severity"
     )
 
 
-def psi_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def psi_matrix(
+    spark: SparkSession, data_dir: str, *, baseline_dir: str | None = None, store_dir: str | None = None
+) -> DataFrame:
     """Lay out PSI as a heat map: one row per served model version, one column per feature."""
-    traffic = read_table(spark, data_dir, "predictions")
-    stability = drift.stability(drift.compare(_reference(spark, data_dir), traffic, LAYOUT.features, VERSION_KEY))
+    traffic = read_log(spark, data_dir, "predictions", store_dir)
+    reference = reference_for(spark, data_dir, LAYOUT.features, baseline_dir)
+    stability = drift.stability(drift.compare(reference, traffic, LAYOUT.features, VERSION_KEY))
     columns = {name: f"max(IF(feature = {literal(name)}, psi, NULL))" for name in LAYOUT.names}
     return summarize(stability, VERSION_KEY, n_rows="max(n_rows)", **columns)
 
 
 def windows_to_first_alert(
-    spark: SparkSession, data_dir: str, *, window_rows: int = WINDOW_ROWS, thresholds: DriftThresholds = _DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    window_rows: int = WINDOW_ROWS,
+    thresholds: DriftThresholds = _DEFAULTS,
+    baseline_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Replay each model's traffic in consecutive windows and see how many pass before the first alert."""
-    traffic, keys = read_table(spark, data_dir, "predictions"), ["model_name", "window_no"]
+    traffic, keys = read_log(spark, data_dir, "predictions", store_dir), ["model_name", "window_no"]
     placed = numbered(traffic, ["model_name"], "id")
     windows = extend(placed, window_no=f"place DIV {int(window_rows)} + 1")
+    reference = reference_for(spark, data_dir, LAYOUT.features, baseline_dir)
     comparison = drift.compare(
-        _reference(spark, data_dir), windows, LAYOUT.features, keys, n_bins=thresholds.n_bins, last_id=("max", "id")
+        reference, windows, LAYOUT.features, keys, n_bins=thresholds.n_bins, last_id=("max", "id")
     )
     report = drift.feature_report(comparison, thresholds, verdict_only=True)
     verdicts = merged(

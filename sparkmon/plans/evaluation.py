@@ -1,4 +1,7 @@
-"""Model quality: on labelled extracts, and on live traffic once its true outcomes have arrived."""
+"""Model quality: on labelled extracts, and on live traffic once its true outcomes have arrived.
+
+With ``store_dir`` a job reads its traffic from the monitoring store there.
+"""
 
 from __future__ import annotations
 
@@ -15,12 +18,12 @@ from sparkmon.operators.evaluation import CONFUSION, DECISION_THRESHOLD, binned_
 from sparkmon.operators.gate import AcceptanceCriteria
 from sparkmon.operators.grouping import attach, extend, summarize
 from sparkmon.operators.labels import with_labels
-from sparkmon.operators.scoring import VERSION_KEY, score_with_every_version
+from sparkmon.operators.scoring import VERSION_KEY, evaluate_versions
 from sparkmon.plans.datasets import valid_respondents
 from sparkmon.plans.serving import ModelChoice
 from sparkmon.session import materialize, output_folder
 from sparkmon.sources.sinks import write_json
-from sparkmon.sources.stores import LabelledPredictions
+from sparkmon.sources.stores import LabelledPredictions, read_log
 from sparkmon.sources.tables import read_contract, read_table
 
 __all__ = [
@@ -37,8 +40,9 @@ __all__ = [
 SEGMENTS = ("sex", "race", "workclass")
 
 
-def _labelled_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_labels(read_table(spark, data_dir, "predictions"), read_table(spark, data_dir, "outcomes"), INCOME)
+def _labelled_traffic(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
+    predictions = read_log(spark, data_dir, "predictions", store_dir)
+    return with_labels(predictions, read_table(spark, data_dir, "outcomes"), INCOME)
 
 
 def evaluate_stored_model(
@@ -72,9 +76,8 @@ def holdout_comparison(
     """Score every version of a model afresh on the same holdout, and compare each with the incumbent."""
     contract = read_contract(spark, data_dir)
     holdout = valid_respondents(spark, data_dir, contract).where(HELD_OUT)
-    versions = read_table(spark, data_dir, "model_versions")
-    scored = score_with_every_version(holdout, versions, model_name, contract.features)
-    metrics = evaluate(scored, ["model_version"], label=INCOME.label())
+    versions = read_table(spark, data_dir, "model_versions").where(f"model_name = {literal(model_name)}")
+    metrics = evaluate_versions(holdout, versions, contract)
     metrics = materialize(metrics.select("model_version", "n_rows", "roc_auc", "accuracy", "brier"))
     to_beat = metrics.where(f"model_version = {literal(incumbent)}").selectExpr("roc_auc AS to_beat")
     compared = extend(attach(metrics, to_beat, []), auc_delta="roc_auc - to_beat").drop("to_beat")
@@ -98,44 +101,57 @@ def merge_outcomes(predictions: DataFrame, increments: Iterable[DataFrame], fold
     return table.labels.read()
 
 
-def merge_late_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_late_labels(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, store_dir: str | None = None
+) -> DataFrame:
     """Keep a table of labelled predictions current as outcomes and corrections arrive weeks later.
 
-    Upserts ``labelled_predictions``; outcomes that cannot be used go to ``outcome_quarantine``.
+    Upserts ``labelled_predictions``; outcomes that cannot be used go to ``outcome_quarantine``, which
+    those that only lack their prediction leave once it has been logged.
     """
-    predictions, outcomes = read_table(spark, data_dir, "predictions"), read_table(spark, data_dir, "outcomes")
-    return merge_outcomes(predictions, [outcomes], output_folder(spark, out_dir))
+    predictions = read_log(spark, data_dir, "predictions", store_dir)
+    return merge_outcomes(predictions, [read_table(spark, data_dir, "outcomes")], output_folder(spark, out_dir))
 
 
-def live_version_metrics(spark: SparkSession, data_dir: str, *, threshold: float = DECISION_THRESHOLD) -> DataFrame:
+def live_version_metrics(
+    spark: SparkSession, data_dir: str, *, threshold: float = DECISION_THRESHOLD, store_dir: str | None = None
+) -> DataFrame:
     """Evaluate every served version on its own traffic, as far as labels have arrived."""
-    return evaluate(_labelled_traffic(spark, data_dir), VERSION_KEY, threshold=threshold)
+    return evaluate(_labelled_traffic(spark, data_dir, store_dir), VERSION_KEY, threshold=threshold)
 
 
-def daily_performance(spark: SparkSession, data_dir: str, *, baseline_end: datetime = BASELINE_END) -> DataFrame:
+def daily_performance(
+    spark: SparkSession, data_dir: str, *, baseline_end: datetime = BASELINE_END, store_dir: str | None = None
+) -> DataFrame:
     """Track labelled quality per day against the calm baseline, to reveal concept drift."""
     # Baseline rows count a second time, under a null day, so that one pass ranks days and baseline.
     day = utc_day("ts")
     groups = f"explode(IF(ts < {instant(baseline_end)}, array({day}, NULL), array({day}))) AS day"
-    metrics = evaluate(_labelled_traffic(spark, data_dir).selectExpr("probability", "label", groups), ["day"])
+    labelled = _labelled_traffic(spark, data_dir, store_dir)
+    metrics = evaluate(labelled.selectExpr("probability", "label", groups), ["day"])
     metrics = materialize(metrics.select("day", "n_rows", "positive_rate", "accuracy", "roc_auc"))
     compared = attach(metrics, metrics.where("day IS NULL").selectExpr("roc_auc AS baseline_auc"), [])
-    days = summarize(extend(read_table(spark, data_dir, "predictions"), day=day), ["day"], n_predictions="count(1)")
+    traffic = read_log(spark, data_dir, "predictions", store_dir)
+    days = summarize(extend(traffic, day=day), ["day"], n_predictions="count(1)")
     return days.join(compared, "day", "left").selectExpr(
         *("day", "n_predictions", "coalesce(n_rows, 0) AS n_labelled", "positive_rate", "accuracy", "roc_auc"),
         "roc_auc - baseline_auc AS auc_delta",
     )
 
 
-def segment_metrics(spark: SparkSession, data_dir: str, *, threshold: float = DECISION_THRESHOLD) -> DataFrame:
+def segment_metrics(
+    spark: SparkSession, data_dir: str, *, threshold: float = DECISION_THRESHOLD, store_dir: str | None = None
+) -> DataFrame:
     """Break each model's live quality down by sex, race and work class, to see whom it serves worse."""
     keys = ["model_name", "feature", "level"]
-    labelled = _labelled_traffic(spark, data_dir)
+    labelled = _labelled_traffic(spark, data_dir, store_dir)
     segments = cells(labelled, LAYOUT.select(*SEGMENTS), ["model_name", "probability", "label"])
     metrics = evaluate(segments.where("level IS NOT NULL"), keys, threshold=threshold)
     return metrics.select(*keys, "n_rows", *CONFUSION, "accuracy", "precision", "recall", "f1", "roc_auc")
 
 
-def approx_roc_auc(spark: SparkSession, data_dir: str, *, tolerance: float = 0.001) -> DataFrame:
+def approx_roc_auc(
+    spark: SparkSession, data_dir: str, *, tolerance: float = 0.001, store_dir: str | None = None
+) -> DataFrame:
     """Estimate each model's live ROC-AUC within a guaranteed tolerance, without sorting its scores."""
-    return binned_roc_auc(_labelled_traffic(spark, data_dir), ["model_name"], tolerance)
+    return binned_roc_auc(_labelled_traffic(spark, data_dir, store_dir), ["model_name"], tolerance)

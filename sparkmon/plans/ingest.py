@@ -18,28 +18,21 @@ def raw_files(spark: SparkSession, data_dir: str, raw_dir: str | None = None) ->
     return census.read_folder(spark, raw_dir, table.drop("content")) if raw_dir else table
 
 
-def _record_version(files: DataFrame, folder: str) -> DataFrame:
-    inspected = write_table(census.inspect(files), folder, "dataset_files")
-    record = materialize(census.version_record(inspected))
-    write_json(record, folder, "dataset_version")
-    write_json(inspected.where("status != 'ok'"), folder, "refused_files")
+def _record_version(inspected: DataFrame, folder: str) -> DataFrame:
+    record = census.version_record(inspected)
+    concurrently(
+        inspected.sparkSession,
+        lambda: write_json(record, folder, "dataset_version"),
+        lambda: write_json(inspected.where("status != 'ok'"), folder, "refused_files"),
+    )
     return record
 
 
 def ingest(files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Store the cleaned rows, the quarantine and the version; return the rows and the version record."""
-
-    def store(role: str) -> DataFrame:
-        return write_table(census.clean_rows(spread(files.where(f"role = '{role}'"))), folder, role)
-
-    development, test, version, _ = concurrently(
-        files.sparkSession,
-        lambda: store("development"),
-        lambda: store("test"),
-        lambda: _record_version(files, folder),
-        lambda: write_table(census.malformed_lines(files), folder, "malformed_lines"),
-    )
-    return development.unionByName(test), version
+    parsed = write_table(census.parse(spread(files)), folder, "census", partition_by=["destination"])
+    tables = {name: parsed.where(f"destination = '{name}'").select(*own) for name, own in census.COLUMNS.items()}
+    return tables["development"].unionByName(tables["test"]), _record_version(tables["files"], folder)
 
 
 def verify_raw_files(
@@ -63,7 +56,8 @@ def ingest_census_files(
 ) -> DataFrame:
     """Turn the raw files that match their pins into typed development and test tables.
 
-    Writes ``development``, ``test``, ``malformed_lines``, ``refused_files`` and the dataset version.
+    Every file is read once. Writes ``census/destination=...`` for ``development``, ``test``,
+    ``malformed_lines`` and the digests of all ``files``, then ``refused_files`` and the dataset version.
     """
     rows, _ = ingest(raw_files(spark, data_dir, raw_dir), output_folder(spark, out_dir))
     return rows.drop("line_no")
@@ -76,5 +70,6 @@ def dataset_version(
 
     Writes the record as ``dataset_version`` and every file's digest as ``dataset_files``.
     """
-    record = _record_version(raw_files(spark, data_dir, raw_dir), output_folder(spark, out_dir))
-    return record.drop("logic_version")
+    folder = output_folder(spark, out_dir)
+    inspected = write_table(census.inspect(raw_files(spark, data_dir, raw_dir)), folder, "dataset_files")
+    return _record_version(inspected, folder).drop("logic_version")

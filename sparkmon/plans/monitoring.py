@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkmon.contract import CATEGORICAL, Feature
 from sparkmon.functions.clock import DAY, HOUR, MICROS, MINUTE, instant, utc_day
 from sparkmon.functions.sql import array, literal, present, severity, struct
-from sparkmon.income import LAYOUT, WINDOW_ROWS
+from sparkmon.income import LAYOUT, TRAFFIC_END, WINDOW_ROWS
 from sparkmon.operators.cells import value_counts
 from sparkmon.operators.gate import AcceptanceCriteria, latency_ratio
 from sparkmon.operators.grouping import extend, stacked, summarize, with_shares
@@ -22,7 +22,7 @@ from sparkmon.operators.quantiles import approximate_quantiles, percentiles
 from sparkmon.operators.scoring import VERSION_KEY
 from sparkmon.plans.datasets import thinned
 from sparkmon.session import concurrently, output_folder
-from sparkmon.sources.stores import MonitoringStore
+from sparkmon.sources.stores import MonitoringStore, read_log
 from sparkmon.sources.tables import read_contract, read_table
 
 __all__ = [
@@ -38,7 +38,6 @@ __all__ = [
     "version_latency_ratio",
 ]
 
-SNAPSHOT_TIME = datetime(2025, 3, 17, tzinfo=UTC)
 PERIODS = {"hour": HOUR, "day": DAY, "all": None}
 
 # The categorical features with few enough levels to export a counter for each.
@@ -52,13 +51,14 @@ def monitoring_summary(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime = TRAFFIC_END,
     periods: dict[str, float | None] | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Give each registered model's operational snapshot: scores, latency, versions and failures.
 
     ``periods`` maps a name to its length in seconds before ``as_of``, or to None for all time. All
-    periods come from one scan of each log.
+    periods come from one scan of each log, which with ``store_dir`` is that of the monitoring store there.
     """
     periods = periods or PERIODS
     starts = {name: None if length is None else as_of - timedelta(seconds=length) for name, length in periods.items()}
@@ -66,7 +66,7 @@ def monitoring_summary(
     names = present(f"IF({flag}, {literal(name)}, NULL)" for flag, name in zip(within, periods, strict=True))
 
     def per_period(table: str, label: str, **figures: tuple[str, str]) -> DataFrame:
-        rows = extend(read_table(spark, data_dir, table).where(" OR ".join(within.values())), **within)
+        rows = extend(read_log(spark, data_dir, table, store_dir).where(" OR ".join(within.values())), **within)
         figures = {"n": ("sum", "1")} | figures
         parts = summarize(rows, ["model_name", label, *within], **{n: f"{f}({x})" for n, (f, x) in figures.items()})
         parts = parts.selectExpr("*", f"explode({names}) AS period")
@@ -119,16 +119,18 @@ def append_monitoring_store(spark: SparkSession, data_dir: str, out_dir: str | N
     return load_store(spark, output_folder(spark, out_dir), [predictions], [events])
 
 
-def recent_predictions(spark: SparkSession, data_dir: str, *, window_rows: int = WINDOW_ROWS) -> DataFrame:
+def recent_predictions(
+    spark: SparkSession, data_dir: str, *, window_rows: int = WINDOW_ROWS, store_dir: str | None = None
+) -> DataFrame:
     """Fetch each model version's most recently logged records, numbered from the oldest of them."""
-    recent = latest_rows(read_table(spark, data_dir, "predictions"), VERSION_KEY, "id", window_rows)
+    recent = latest_rows(read_log(spark, data_dir, "predictions", store_dir), VERSION_KEY, "id", window_rows)
     return recent.select("id", *VERSION_KEY, "row_no", "ts", "probability", "prediction", *LAYOUT.names)
 
 
-def prediction_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_counters(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Count records and predicted classes per model version and day, with running totals."""
     days = summarize(
-        extend(read_table(spark, data_dir, "predictions"), day=utc_day("ts")),
+        extend(read_log(spark, data_dir, "predictions", store_dir), day=utc_day("ts")),
         [*VERSION_KEY, "day"],
         n_predictions="count(1)",
         n_positive="count_if(prediction = 1)",

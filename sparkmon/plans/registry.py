@@ -4,23 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkmon.contract import Contract
 from sparkmon.functions import documents, text
 from sparkmon.functions.sql import array, literal, struct
+from sparkmon.income import HELD_OUT, LAYOUT
 from sparkmon.operators import gate
+from sparkmon.operators.evaluation import METRICS, evaluate
 from sparkmon.operators.gate import AcceptanceCriteria
-from sparkmon.operators.grouping import stacked, summarize
+from sparkmon.operators.grouping import extend, stacked, summarize
 from sparkmon.operators.intervals import as_of
 from sparkmon.operators.ordered import numbered
-from sparkmon.operators.scoring import VERSION_KEY
-from sparkmon.session import materialize, output_folder
-from sparkmon.sources.registry import ModelRegistry
+from sparkmon.operators.scoring import VERSION_KEY, evaluate_versions
+from sparkmon.operators.splitting import SPLITS
+from sparkmon.plans.datasets import valid_respondents
+from sparkmon.session import materialize, materialize_counted, output_folder
+from sparkmon.sources.increments import KeyedTable
+from sparkmon.sources.registry import ALIASES, ModelRegistry, load_bundle
 from sparkmon.sources.sinks import write_table
-from sparkmon.sources.tables import read_table
+from sparkmon.sources.tables import read_contract, read_table
 
 __all__ = [
     "promote_and_roll_back",
     "registered_versions",
     "served_version_audit",
+    "production_provenance",
+    "review_candidates",
     "promotion_gate",
     "best_run",
     "run_listing",
@@ -30,7 +38,24 @@ __all__ = [
 # A tag holds a metric if its key ends in one of these.
 METRIC_SUFFIXES = ("roc_auc", "pr_auc", "accuracy", "f1")
 
+_LOSSES = ("brier", "log_loss")
 _NEWEST_FIRST = ("-unix_micros(start_time)", "run_id")
+_PROVENANCE_TAGS = ("dataset_version", "code_version", "git_commit", "training_fingerprint")
+_REVIEW = """model_name string, model_version string, decision string, candidate_auc double, incumbent_auc double,
+    incumbent_version string, holdout_rows bigint, min_roc_auc double, min_improvement double"""
+
+
+def tag_value(key: str) -> str:
+    """The value of a version's tag; null if it has none of that key."""
+    return f"get(filter(tags, tag -> tag.key = {literal(key)}), 0).value"
+
+
+def _tag_metrics() -> str:
+    """A version's tags that name a metric and hold a number, as a sorted list of ``metric`` and ``value``."""
+    is_metric = " OR ".join(f"endswith(tag.key, {literal(suffix)})" for suffix in METRIC_SUFFIXES)
+    parsed = struct({"metric": "tag.key", "value": text.as_double(text.strip("tag.value"))})
+    metrics = f"transform(filter(tags, tag -> {is_metric}), tag -> {parsed})"
+    return f"sort_array(filter({metrics}, found -> found.value IS NOT NULL))"
 
 
 def _updated_registry(spark: SparkSession, data_dir: str, out_dir: str | None) -> ModelRegistry:
@@ -46,7 +71,7 @@ def promote_and_roll_back(spark: SparkSession, data_dir: str, out_dir: str | Non
     Upserts ``registry/aliases`` and appends to ``registry/journal``, which also says why an action
     was refused. An action that an earlier run has applied is skipped.
     """
-    journal = _updated_registry(spark, data_dir, out_dir).journal.read()
+    journal = _updated_registry(spark, data_dir, out_dir).journal.read().where("action_id IS NOT NULL")
     return journal.select("action_id", "model_name", "outcome", "production_version", "previous_version")
 
 
@@ -54,7 +79,7 @@ def registered_versions(spark: SparkSession, data_dir: str, out_dir: str | None
     """List every version with the alias that now points at it and how much traffic it has served."""
     registry = _updated_registry(spark, data_dir, out_dir)
     served = summarize(read_table(spark, data_dir, "predictions"), VERSION_KEY, n="count(1)", last_served="max(ts)")
-    versions = registry.versions.read().join(registry.aliases.read(), VERSION_KEY, "left")
+    versions = registry.versions.read().join(registry.aliases.read().where("alias != 'candidate'"), VERSION_KEY, "left")
     return versions.join(served, VERSION_KEY, "left").selectExpr(
         *VERSION_KEY, "created_at", "alias", "coalesce(n, 0) AS n_predictions", "last_served"
     )
@@ -81,6 +106,103 @@ def served_version_audit(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
+def production_provenance(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    alias: str = "production",
+    registry_dir: str | None = None,
+) -> DataFrame:
+    """Say which version of each model is in production, since when, what it was trained on and how good it was.
+
+    Another ``alias`` describes that version instead. The registry is the one in ``registry_dir``, such as
+    the training jobs keep, or else the one that the logged actions lead to.
+    """
+    if alias not in ALIASES:
+        raise ValueError(f"the alias must be one of {ALIASES}")
+    registry = ModelRegistry(spark, registry_dir) if registry_dir else _updated_registry(spark, data_dir, out_dir)
+    chosen = extend(registry.aliases_by_model(), model_version=f"{alias}_version")
+    applied = extend(registry.journal.read().where("outcome = 'applied'"), model_version="production_version")
+    since = summarize(applied, VERSION_KEY, in_production_since="max(struct(started_at, action_id, ended_at)).ended_at")
+    versions = extend(registry.tagged_versions(), run_id=f"IF(bundle IS NULL, NULL, {tag_value('run_id')})")
+    runs = registry.runs.read().select("run_id", "input_columns")
+    described = chosen.join(versions, VERSION_KEY).join(since, VERSION_KEY, "left").join(runs, "run_id", "left")
+    described = described.selectExpr(
+        *(*VERSION_KEY, "previous_version", "in_production_since", "created_at"),
+        *(f"{tag_value(key)} AS {key}" for key in _PROVENANCE_TAGS),
+        f"array_intersect({literal(LAYOUT.names)}, coalesce(input_columns, terms.feature, array())) AS features",
+        f"{_tag_metrics()} AS metrics",
+    )
+    return registry.versions.read().select("model_name").distinct().join(described, "model_name", "left")
+
+
+def _holdout_metrics(versions: DataFrame, holdout: DataFrame, contract: Contract) -> DataFrame:
+    """Each version's metrics, scored afresh. The linear ones share their scans."""
+    metrics = [evaluate_versions(holdout, versions.where("bundle IS NULL"), contract)]
+    for name, version, bundle in versions.where("bundle IS NOT NULL").select(*VERSION_KEY, "bundle").toLocalIterator():
+        own = evaluate(load_bundle(bundle, contract.features).score(holdout), label=contract.target.label())
+        metrics.append(extend(own, model_name=literal(name), model_version=literal(version)))
+    return stacked(*metrics)
+
+
+def _judged(registry: ModelRegistry, holdout: DataFrame, contract: Contract, criteria: AcceptanceCriteria) -> DataFrame:
+    """The decision, with its evidence, on every version that has the alias 'candidate'."""
+    aliases = registry.aliases.read().where("alias != 'previous'")
+    rivals = materialize(aliases.join(aliases.where("alias = 'candidate'").select("model_name"), "model_name"))
+    metrics = _holdout_metrics(registry.versions.read().join(rivals, VERSION_KEY, "left_semi"), holdout, contract)
+    evidence = summarize(
+        rivals.join(metrics, VERSION_KEY, "left").withColumnRenamed("model_version", "version"),
+        ["model_name"],
+        model_version="max(IF(alias = 'candidate', version, NULL))",
+        candidate_auc="max(IF(alias = 'candidate', roc_auc, NULL))",
+        incumbent_version="max(IF(alias = 'production', version, NULL))",
+        incumbent_auc="max(IF(alias = 'production', roc_auc, NULL))",
+        holdout_rows="coalesce(max(n_rows), 0)",
+        min_roc_auc=literal(criteria.min_candidate_roc_auc),
+        min_improvement=literal(criteria.min_absolute_improvement),
+    )
+    passes = "candidate_auc >= min_roc_auc AND (candidate_auc - incumbent_auc < min_improvement) IS NOT TRUE"
+    return extend(evidence, decision=f"IF(candidate_auc IS NULL, 'pending', IF({passes}, 'promote', 'reject'))")
+
+
+def review_candidates(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    criteria: AcceptanceCriteria = AcceptanceCriteria(),
+    registry_dir: str | None = None,
+) -> DataFrame:
+    """Stage each model's newest version as its candidate, judge it against production, and act on the verdict.
+
+    A promoted or rejected version loses the alias, is tagged with its ``decision``, and is not judged again.
+    If the holdout lacks a class, the candidate stays pending. The evidence is kept in ``reviews``.
+    """
+    folder, contract = output_folder(spark, out_dir), read_contract(spark, data_dir)
+    registry = ModelRegistry(spark, registry_dir) if registry_dir else _updated_registry(spark, data_dir, folder)
+    reviews = KeyedTable(spark, f"{folder}/reviews", _REVIEW, VERSION_KEY)
+    latest = "max(struct(created_at, model_version)).model_version"
+    newest = summarize(registry.versions.read(), ["model_name"], model_version=latest)
+    newest = newest.join(reviews.read().where("decision != 'pending'"), VERSION_KEY, "left_anti")
+    is_new = "NOT (model_version <=> production_version OR model_version <=> candidate_version)"
+    registry.stage(newest.join(registry.aliases_by_model(), "model_name", "left").where(is_new))
+
+    holdout = valid_respondents(spark, data_dir, contract).where(HELD_OUT)
+    judged, n_judged = materialize_counted(_judged(registry, holdout, contract, criteria))
+    if n_judged:
+        reviews.upsert(judged)
+        settled = judged.where("decision != 'pending'")
+        unpromoted = extend(settled.where("decision = 'reject'"), key="'promoted'", value="'false'")
+        registry.set_tags(stacked(extend(settled, key="'decision'", value="decision"), unpromoted))
+        registry.conclude(settled.selectExpr(*VERSION_KEY, "decision = 'promote' AS passed"))
+
+    aliases = summarize(registry.aliases.read(), VERSION_KEY, aliases="sort_array(collect_list(alias))")
+    versions = registry.tagged_versions().join(aliases, VERSION_KEY, "left").join(reviews.read(), VERSION_KEY, "left")
+    verdict = "decision", "candidate_auc", "incumbent_auc"
+    return versions.selectExpr(*VERSION_KEY, *verdict, "coalesce(aliases, array()) AS aliases", "tags")
+
+
 def promotion_gate(
     spark: SparkSession,
     data_dir: str,
@@ -98,19 +220,37 @@ def promotion_gate(
     return stored.select("run_id", "decision", "failed_criteria", "delta", "latency_ratio")
 
 
-def best_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick each experiment's finished run of highest validation ROC-AUC; the newest wins a tie."""
-    runs = read_table(spark, data_dir, "training_runs")
-    eligible = runs.where("status = 'FINISHED' AND validation_roc_auc IS NOT NULL")
-    run = "struct(run_id, run_name, estimator, start_time, validation_roc_auc)"
-    rank = f"struct(-validation_roc_auc, {', '.join(_NEWEST_FIRST)})"
+def _runs(spark: SparkSession, data_dir: str, registry_dir: str | None) -> DataFrame:
+    """The training_runs table or, with ``registry_dir``, the runs that the training jobs have recorded there."""
+    if registry_dir:
+        return ModelRegistry(spark, registry_dir).runs.read()
+    return read_table(spark, data_dir, "training_runs")
+
+
+def best_runs(runs: DataFrame, metric: str) -> DataFrame:
+    """Each experiment's finished run that is best by ``<split>_<metric>``: lowest in a loss, else highest."""
+    split, _, name = metric.partition("_")
+    if split not in SPLITS or name not in METRICS or not {metric, "evaluations"} & set(runs.columns):
+        raise ValueError(f"these runs have no metric {metric!r}")
+    if metric not in runs.columns:
+        runs = extend(runs, **{metric: f"evaluations['{split}']['{name}']"})
+    eligible = runs.where(f"status = 'FINISHED' AND {metric} IS NOT NULL")
+    run = f"struct(run_id, run_name, estimator, start_time, {metric})"
+    rank = f"struct({metric if name in _LOSSES else '-' + metric}, {', '.join(_NEWEST_FIRST)})"
     experiments = summarize(eligible, ["experiment"], best=f"min_by({run}, {rank})", n_eligible="count(1)")
     return experiments.select("experiment", "best.*", "n_eligible")
 
 
-def run_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_run(
+    spark: SparkSession, data_dir: str, *, metric: str = "validation_roc_auc", registry_dir: str | None = None
+) -> DataFrame:
+    """Pick each experiment's best finished run, by default by validation ROC-AUC; the newest wins a tie."""
+    return best_runs(_runs(spark, data_dir, registry_dir), metric)
+
+
+def run_listing(spark: SparkSession, data_dir: str, *, registry_dir: str | None = None) -> DataFrame:
     """List each experiment's runs newest first, with one row per setting, for comparison."""
-    runs = read_table(spark, data_dir, "training_runs")
+    runs = _runs(spark, data_dir, registry_dir)
     placed = numbered(runs, ["experiment"], *_NEWEST_FIRST)
     parsed = documents.with_json_object(placed, "params", "members")
     parsed = documents.with_json_object(parsed, documents.quote_numbers("params"), "spelled")
@@ -133,7 +273,4 @@ def run_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def version_tag_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the offline metrics in the text tags of model versions as numbers, skipping what is none."""
-    tags = read_table(spark, data_dir, "model_versions").selectExpr(*VERSION_KEY, "inline(tags)")
-    metrics = tags.where(" OR ".join(f"endswith(key, {literal(suffix)})" for suffix in METRIC_SUFFIXES))
-    numbers = metrics.selectExpr(*VERSION_KEY, "key AS metric", f"{text.as_double(text.strip('value'))} AS value")
-    return numbers.where("value IS NOT NULL")
+    return read_table(spark, data_dir, "model_versions").selectExpr(*VERSION_KEY, f"inline({_tag_metrics()})")

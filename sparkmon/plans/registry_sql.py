@@ -1,6 +1,6 @@
 """The registry jobs, restated in DuckDB SQL."""
 
-from sparkmon.plans.common_sql import ASCII_SPACE, DECIMAL
+from sparkmon.plans.common_sql import ASCII_SPACE, DECIMAL, POSITIVE, VALID, metrics, scores
 
 PROMOTE_AND_ROLL_BACK = """
 WITH RECURSIVE steps AS (
@@ -88,3 +88,62 @@ SELECT model_name, model_version, tag.key AS metric, trim(tag.value, {ASCII_SPAC
 FROM (SELECT *, unnest(tags) AS tag FROM model_versions)
 WHERE regexp_matches(tag.key, '(roc_auc|pr_auc|accuracy|f1)$') AND trim(tag.value, {ASCII_SPACE}) SIMILAR TO '{DECIMAL}'
     AND isfinite(try_cast(tag.value AS DOUBLE))"""
+
+LAST_SWITCHES = f"""(
+    FROM ({PROMOTE_AND_ROLL_BACK}) NATURAL JOIN registry_actions WHERE outcome = 'applied'
+    QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY started_at DESC, action_id DESC) = 1)"""
+
+_PROVENANCE = ", ".join(
+    f"[tag.value FOR tag IN tags IF tag.key = '{key}'][1] AS {key}"
+    for key in ("dataset_version", "code_version", "git_commit", "training_fingerprint")
+)
+
+PRODUCTION_PROVENANCE = f"""
+WITH serving AS (
+    SELECT model_name, production_version AS model_version, previous_version, ended_at AS in_production_since
+    FROM {LAST_SWITCHES}),
+used AS (
+    SELECT model_name, model_version, list(feature ORDER BY ordinal) AS used
+    FROM (SELECT DISTINCT model_name, model_version, unnest([term.feature FOR term IN terms]) AS feature
+        FROM model_versions) JOIN feature_specs USING (feature)
+    GROUP BY ALL),
+recorded AS (
+    SELECT model_name, model_version, list({{'metric': metric, 'value': value}} ORDER BY metric) AS recorded
+    FROM ({VERSION_TAG_METRICS}) GROUP BY ALL),
+described AS (
+    SELECT serving.*, created_at, {_PROVENANCE}, coalesce(used, []) AS features, coalesce(recorded, []) AS metrics
+    FROM serving NATURAL JOIN model_versions NATURAL LEFT JOIN used NATURAL LEFT JOIN recorded)
+FROM (SELECT DISTINCT model_name FROM model_versions) NATURAL LEFT JOIN described"""
+
+REVIEW_CANDIDATES = f"""
+WITH models AS MATERIALIZED (
+    SELECT model_name, nullif(model_version, production_version) AS candidate, production_version, previous_version
+    FROM model_versions LEFT JOIN {LAST_SWITCHES} USING (model_name)
+    QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY created_at DESC, model_version DESC) = 1),
+rivals AS (SELECT list({{'model_name': model_name, 'model_version': model_version}}) AS rivals
+    FROM model_versions JOIN models USING (model_name) WHERE model_version IN (candidate, production_version)),
+offered AS (SELECT *, {POSITIVE} AS label, unnest((FROM rivals), recursive := true) FROM {VALID} WHERE role = 'test'),
+scored AS (FROM offered NATURAL JOIN {scores('offered', 'record_id')}),
+quality AS MATERIALIZED {metrics('scored', 'model_name, model_version')},
+reviews AS (
+    SELECT models.*, own.roc_auc AS own_auc, rival.roc_auc AS rival_auc, CASE
+        WHEN candidate IS NULL THEN NULL WHEN own_auc IS NULL THEN 'pending'
+        WHEN own_auc < 0.85 OR own_auc - rival_auc < 0.002 THEN 'reject' ELSE 'promote' END AS verdict
+    FROM models
+    LEFT JOIN quality AS own ON own.model_name = models.model_name AND own.model_version = candidate
+    LEFT JOIN quality AS rival ON rival.model_name = models.model_name AND rival.model_version = production_version),
+judged AS (
+    SELECT *, IF(model_version = candidate, verdict, NULL) AS decision,
+        [{{'key': 'decision', 'value': decision}}, {{'key': 'promoted', 'value': 'false'}}]
+            [:CASE decision WHEN 'promote' THEN 1 WHEN 'reject' THEN 2 ELSE 0 END] AS new_tags
+    FROM model_versions JOIN reviews USING (model_name))
+SELECT model_name, model_version, decision, IF(decision IS NULL, NULL, own_auc) AS candidate_auc,
+    IF(decision IS NULL, NULL, rival_auc) AS incumbent_auc,
+    [name FOR name IN [
+        IF(decision = 'pending', 'candidate', NULL),
+        IF(model_version = IF(verdict = 'promote', production_version, previous_version), 'previous', NULL),
+        IF(model_version = IF(verdict = 'promote', candidate, production_version), 'production', NULL)]
+            IF name IS NOT NULL] AS aliases,
+    list_sort(list_concat(
+        [tag FOR tag IN tags IF NOT list_contains([later.key FOR later IN new_tags], tag.key)], new_tags)) AS tags
+FROM judged"""

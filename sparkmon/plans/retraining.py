@@ -12,19 +12,20 @@ from sparkmon.contract import Contract
 from sparkmon.functions.sql import literal
 from sparkmon.income import DEVELOPMENT, MODEL_NAME, SEED, WINDOW_ROWS
 from sparkmon.operators import drift, gate
+from sparkmon.operators.baseline import Baseline
 from sparkmon.operators.cells import absent
 from sparkmon.operators.drift import DriftThresholds
 from sparkmon.operators.estimators import BoostedTrees
 from sparkmon.operators.evaluation import evaluate
 from sparkmon.operators.gate import AcceptanceCriteria
 from sparkmon.operators.grouping import extend
-from sparkmon.operators.ordered import latest_rows
 from sparkmon.operators.splitting import TEST, TRAIN
+from sparkmon.plans.drift import delivered_traffic, reference_for
 from sparkmon.plans.training import Run, TrainingData
 from sparkmon.session import output_folder
 from sparkmon.sources.registry import ModelRegistry, save_bundle
 from sparkmon.sources.sinks import records, write_json
-from sparkmon.sources.tables import read_as_delivered, read_contract, read_table
+from sparkmon.sources.tables import read_contract, read_table
 
 __all__ = ["retrain_on_drift"]
 
@@ -34,17 +35,17 @@ _CYCLE = f"model_name string, incumbent_version string, drift_report string, hol
 
 
 def _recent_drift(
-    spark: SparkSession, data_dir: str, contract: Contract, model_name: str, thresholds: DriftThresholds
+    traffic: DataFrame, reference: DataFrame | Baseline, contract: Contract, thresholds: DriftThresholds
 ) -> dict:
-    """The verdict on a model's most recent window of traffic, with the full report as JSON."""
-    traffic = read_as_delivered(spark, data_dir, "predictions").where(f"model_name = {literal(model_name)}")
-    window = latest_rows(traffic, ["model_name"], "id", WINDOW_ROWS)
-    reference = read_table(spark, data_dir, "respondents").where(DEVELOPMENT)
+    """The verdict on the most recent window of traffic, with the full report as JSON. No traffic is no drift."""
+    window = traffic.orderBy(traffic.id.desc()).limit(WINDOW_ROWS)
     comparison = drift.compare(reference, window, contract.features, n_bins=thresholds.n_bins)
-    details = drift.report_json(absent(traffic, contract.features))
+    details = drift.report_json(contract.features, absent(traffic, contract.features))
     report = drift.feature_report(comparison, thresholds)
-    verdict = drift.window_verdicts(report, comparison, thresholds, drift_report=details)
-    return verdict.select("n_drifted", "n_schema_failures", "drift_report").first().asDict()
+    verdict = drift.window_verdicts(report, comparison, thresholds, drift_report=details).first()
+    if not verdict.current_rows:
+        return {"n_drifted": 0, "n_schema_failures": 0}
+    return {name: verdict[name] for name in ("n_drifted", "n_schema_failures", "drift_report")}
 
 
 def _measure(
@@ -54,13 +55,13 @@ def _measure(
     evidence = {
         "train_rows": data.size(TRAIN),
         "holdout_rows": data.size(TEST),
-        "validation_errors": data.validate().errors().count(),
+        "validation_errors": data.validation.errors().count(),
     }
     if incumbent is not None:
         scored = registry.load(model_name, incumbent, data.contract.features).score(data.rows(TEST))
         evidence["incumbent_auc"] = evaluate(scored, label=data.contract.target.label()).first().roc_auc
     try:
-        candidate = data.train(trees, seed, model_name, "retraining")
+        (candidate,) = data.train_all([trees], seed, model_name, "retraining")
     except (ValueError, PySparkException, Py4JJavaError) as error:
         _LOG.exception("the candidate for %s could not be fitted", model_name)
         return None, evidence | {"fit_error": f"{type(error).__name__}: {error}"}
@@ -80,16 +81,20 @@ def retrain_on_drift(
     trees: BoostedTrees = BoostedTrees(),
     thresholds: DriftThresholds = DriftThresholds(),
     criteria: AcceptanceCriteria = AcceptanceCriteria(),
+    baseline_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Retrain a model if its recent traffic has drifted, and promote the candidate if it passes the gate.
 
     The incumbent is the registry's production version, or ``first_incumbent`` while it has none. A
     rejected candidate is registered too, with its decision; a failed fit is a rejection. Writes the
-    drift report, evidence and reasons as ``retraining_outcome``.
+    drift report, evidence and reasons as ``retraining_outcome``. ``baseline_dir`` and ``store_dir`` name a
+    saved baseline and a monitoring store to check for drift, in place of the given tables.
     """
     folder, contract = output_folder(spark, out_dir), read_contract(spark, data_dir)
-    cycle = {"model_name": model_name, "forced": force}
-    cycle |= _recent_drift(spark, data_dir, contract, model_name, thresholds)
+    traffic = delivered_traffic(spark, data_dir, store_dir).where(f"model_name = {literal(model_name)}")
+    reference = reference_for(spark, data_dir, contract.features, baseline_dir)
+    cycle = {"model_name": model_name, "forced": force} | _recent_drift(traffic, reference, contract, thresholds)
     triggered = force or cycle["n_drifted"] > 0 or cycle["n_schema_failures"] > 0
 
     registry = ModelRegistry(spark, f"{folder}/registry")

@@ -13,11 +13,12 @@ from sparkmon.operators import requests
 from sparkmon.operators.estimators import FittedModel
 from sparkmon.operators.evaluation import DECISION_THRESHOLD
 from sparkmon.operators.grouping import extend, stacked
-from sparkmon.operators.requests import MAX_BATCH_SIZE, RequestHandler
+from sparkmon.operators.requests import MAX_BATCH_SIZE, Lineup, RequestHandler
 from sparkmon.operators.scoring import VERSION_KEY, LinearModel, ModelCatalog, with_decision
 from sparkmon.operators.validation import broken_rows
 from sparkmon.session import concurrently, output_folder
 from sparkmon.sources.registry import ALIASES, ModelRegistry
+from sparkmon.sources.served import ServedVersions
 from sparkmon.sources.sinks import write_table
 from sparkmon.sources.stores import ServingLog
 from sparkmon.sources.tables import read_contract, read_table, spread
@@ -34,7 +35,7 @@ class ModelChoice:
     """Which model a job scores with.
 
     By default it is a version from the model_versions table. With ``registry_dir`` it comes from the
-    registry that the training jobs keep there, and ``version`` may also be 'production' or 'previous'.
+    registry that the training jobs keep there, and ``version`` may also be an alias, such as 'production'.
     """
 
     name: str = MODEL_NAME
@@ -58,12 +59,11 @@ def request_handler(
 ) -> RequestHandler:
     """A handler for every version of the model_versions table or, if one is named, of a registry."""
     contract = read_contract(spark, data_dir)
-    if not registry_dir:
-        versions, fill_scores = read_table(spark, data_dir, "model_versions"), None
-    else:
-        registry = ModelRegistry(spark, registry_dir)
-        versions, fill_scores = registry.versions.read(), partial(registry.fill_scores, features=contract.features)
-    return RequestHandler(contract, ModelCatalog(versions, contract.features), max_batch_size, fill_scores)
+    if registry_dir:
+        served = ServedVersions(ModelRegistry(spark, registry_dir), contract.features)
+        return RequestHandler(contract, served.as_named, max_batch_size)
+    linear = ModelCatalog(read_table(spark, data_dir, "model_versions"), contract.features)
+    return RequestHandler(contract, partial(Lineup, models=linear, fitted={}), max_batch_size)
 
 
 def score_requests(

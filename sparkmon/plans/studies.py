@@ -83,8 +83,12 @@ def collect_evaluation_results(
 
     Writes ``evaluation_results`` and the list of ``unreadable_files`` as CSV.
     """
-    folder = output_folder(spark, out_dir)
-    summaries = results.json_files(_files(spark, data_dir, results_dir), "training")
+    return evaluation_results(_files(spark, data_dir, results_dir), output_folder(spark, out_dir))
+
+
+def evaluation_results(files: DataFrame, folder: str) -> DataFrame:
+    """Do the work of :func:`collect_evaluation_results` on the given result files."""
+    summaries = results.json_files(files, "training")
     runs = extend(
         _runs(summaries),
         **{name: as_text(member("run", name)) for name in ("run_name", "estimator", "dataset_version")},
@@ -98,7 +102,7 @@ def collect_evaluation_results(
         "coalesce(run_name = selected_run, FALSE) AS selected",
     )
     stored, _ = concurrently(
-        spark,
+        files.sparkSession,
         lambda: _published(rows, folder, "evaluation_results"),
         lambda: write_csv(results.unreadable(summaries), folder, "unreadable_files"),
     )
@@ -157,7 +161,11 @@ def collect_results_summary(
 
     A figure whose source is absent or malformed is null, never a placeholder. Writes ``study_summaries``.
     """
-    files = _files(spark, data_dir, results_dir)
+    return study_summaries(_files(spark, data_dir, results_dir), output_folder(spark, out_dir))
+
+
+def study_summaries(files: DataFrame, folder: str) -> DataFrame:
+    """Do the work of :func:`collect_results_summary` on the given result files."""
     selected = as_text("members['selected_run']")
     failed = as_whole_number(member("members['overall_traffic']", "failed"))
     readable = results.json_files(files, *JSON_SOURCES).where("members IS NOT NULL")
@@ -187,7 +195,7 @@ def collect_results_summary(
         best_rps=f"max(IF({comparable}, throughput_rps, NULL))",
     )
     stored = materialize(summaries)
-    write_json(stored, output_folder(spark, out_dir), "study_summaries")
+    write_json(stored, folder, "study_summaries")
     return stored
 
 

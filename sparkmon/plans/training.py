@@ -8,20 +8,29 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from sparkmon import __version__
 from sparkmon.contract import Contract
 from sparkmon.income import DERIVED, DEVELOPMENT, HELD_OUT, MODEL_NAME, SEED
 from sparkmon.operators import splitting
-from sparkmon.operators.estimators import PROBE_ROWS, BoostedTrees, Estimator, FittedModel, LogisticBaseline, fit
+from sparkmon.operators.estimators import (
+    PROBE_ROWS,
+    BoostedTrees,
+    Estimator,
+    FittedModel,
+    LogisticBaseline,
+    fit,
+    train_partitions,
+)
 from sparkmon.operators.evaluation import DECISION_THRESHOLD, evaluate
 from sparkmon.operators.splitting import TEST, TRAIN, VALIDATION
 from sparkmon.operators.validation import ValidationReport, Validator
 from sparkmon.plans.datasets import RECORD_KEY, split_respondents, valid_respondents
 from sparkmon.plans.ingest import ingest, raw_files
-from sparkmon.session import concurrently, materialize, output_folder
+from sparkmon.session import concurrently, materialize, materialize_observed, output_folder
 from sparkmon.sources.registry import RUN_RECORD, ModelRegistry, load_bundle, save_bundle
 from sparkmon.sources.sinks import records, write_json, write_table
 from sparkmon.sources.tables import read_contract
@@ -44,14 +53,15 @@ class Run:
 
     def tags(self) -> dict[str, object]:
         """What a registered version says about itself."""
-        provenance = {name: self.record[name] for name in ("run_id", "dataset_version", "split_id", "fingerprint")}
+        provenance = {name: self.record[name] for name in ("run_id", "estimator", "dataset_version", "split_id")}
+        provenance |= {"training_fingerprint": self.record["fingerprint"], "code_version": __version__}
         return provenance | {f"{split}_roc_auc": self.metric(split, "roc_auc") for split in (VALIDATION, TEST)}
 
 
 class TrainingData:
     """Valid rows, already stored with their ``split``, that ``key`` identifies."""
 
-    def __init__(self, splits: DataFrame, contract: Contract, key: Sequence[str], version: str | None = None):
+    def __init__(self, splits: DataFrame, contract: Contract, key: Sequence[str], version: str):
         self.splits = splits
         self.contract = contract
         self.key = key
@@ -60,7 +70,10 @@ class TrainingData:
 
     @classmethod
     def of_respondents(cls, spark: SparkSession, data_dir: str, contract: Contract, seed: int) -> TrainingData:
-        return cls(materialize(split_respondents(spark, data_dir, contract, seed)), contract, RECORD_KEY)
+        """The valid respondents, whose version is a digest of their content."""
+        digest = splitting.content_digest(["role", *contract.columns])
+        splits, seen = materialize_observed(split_respondents(spark, data_dir, contract, seed), digest=digest)
+        return cls(splits, contract, RECORD_KEY, f"respondents-{seen['digest'][:12]}")
 
     def rows(self, split: str) -> DataFrame:
         return self.splits.where(f"split = '{split}'")
@@ -68,18 +81,44 @@ class TrainingData:
     def size(self, split: str) -> int:
         return self.manifest.sizes[split]
 
-    def validate(self) -> ValidationReport:
+    @cached_property
+    def validation(self) -> ValidationReport:
         """Every contract check of the train split, leakage included."""
-        return Validator(self.contract).validate(self.rows(TRAIN).select(*self.contract.columns))
+        report = Validator(self.contract).validate(self.rows(TRAIN).select(*self.contract.columns))
+        return replace(report, table=materialize(report.table))
+
+    def describe(self) -> dict:
+        """What a run's record says about its data: columns, statistics, and what the splits share."""
+        features = [*self.contract.features, *(column.feature for column in DERIVED)]
+        shared = splitting.overlap(self.splits, self.contract, "split", TRAIN, [VALIDATION, TEST])
+        return {
+            "input_columns": self.contract.names,
+            "model_features": [f.name for f in sorted(features, key=lambda feature: not feature.is_numeric)],
+            "validation_statistics": self.validation.table.selectExpr("to_json(struct(*))").first()[0],
+            "shared_records": splitting.record_overlap(self.splits, self.key).first().record_overlap,
+            "overlap": {row.pop("other"): row for row in map(Row.asDict, shared.collect())},
+        }
+
+    def train_all(
+        self, estimators: Sequence[Estimator], seed: int, experiment: str, run_name: str | None = None
+    ) -> list[Run]:
+        """Fit the estimators side by side. The data is described meanwhile, since a fit leaves cores idle."""
+        fits = (partial(self.train, estimator, seed, experiment, run_name) for estimator in estimators)
+        description, *runs = concurrently(self.splits.sparkSession, self.describe, *fits)
+        return [replace(run, record=run.record | description) for run in runs]
 
     def train(self, estimator: Estimator, seed: int, experiment: str, run_name: str | None = None) -> Run:
         """Fit on the train split alone, then evaluate on all three."""
         started, clock = datetime.now(UTC), time.monotonic()
         model = fit(estimator, self.rows(TRAIN), self.contract, self.key, DERIVED, seed)
-        seconds = time.monotonic() - clock
-        metrics = evaluate(model.score(self.splits), ["split"], label=self.contract.target.label())
-        per_split = [row.asDict() for row in metrics.take(len(splitting.SPLITS))]
-        evaluations = {row.pop("split"): row | {"threshold": DECISION_THRESHOLD} for row in per_split}
+        seconds = round(time.monotonic() - clock, 6)
+        scored = model.score(self.splits)
+        metrics, fingerprint = concurrently(
+            self.splits.sparkSession,
+            lambda: evaluate(scored, ["split"], label=self.contract.target.label()).collect(),
+            lambda: model.fingerprint(self.rows(VALIDATION), self.key),
+        )
+        evaluations = {row.pop("split"): row | {"threshold": DECISION_THRESHOLD} for row in map(Row.asDict, metrics)}
         record = {
             "run_id": uuid.uuid4().hex,
             "experiment": experiment,
@@ -91,11 +130,12 @@ class TrainingData:
             "params": json.dumps(asdict(estimator)),
             "dataset_version": self.version,
             "split_id": self.manifest.split_id,
-            "train_rows": self.size(TRAIN),
+            **{f"{split}_rows": self.size(split) for split in splitting.SPLITS},
+            "train_partitions": train_partitions(self.size(TRAIN)),
             "training_seconds": seconds,
             "validation_roc_auc": evaluations.get(VALIDATION, {}).get("roc_auc"),
             "evaluations": evaluations,
-            "fingerprint": model.fingerprint(self.rows(VALIDATION), self.key),
+            "fingerprint": fingerprint,
         }
         return Run(model, record)
 
@@ -147,29 +187,21 @@ def _census_training_data(files: DataFrame, contract: Contract, folder: str, see
     return TrainingData(splits, contract, key, version.first().dataset_id)
 
 
-def train_and_register(
+def train_on_census(
     spark: SparkSession,
     data_dir: str,
-    out_dir: str | None = None,
-    *,
+    folder: str,
     seed: int = SEED,
-    baseline: bool = True,
-    register: bool = True,
     model_name: str = MODEL_NAME,
+    register: bool = True,
     raw_dir: str | None = None,
     trees: BoostedTrees = BoostedTrees(),
-    linear: LogisticBaseline = LogisticBaseline(),
-) -> DataFrame:
-    """From raw files to a registered model: ingest, split, validate, fit, evaluate and select.
-
-    The estimator with the higher validation ROC-AUC is saved and registered; boosting wins a tie. It
-    goes into production only if nothing is there yet. Writes a ``training_summary``.
-    """
-    folder = output_folder(spark, out_dir)
+    linear: LogisticBaseline | None = LogisticBaseline(),
+) -> tuple[Run, list[Run]]:
+    """Do the work of :func:`train_and_register`, and return the selected run and all runs."""
     data = _census_training_data(raw_files(spark, data_dir, raw_dir), read_contract(spark, data_dir), folder, seed)
-    data.validate().raise_on_errors()
-    estimators = [trees, linear] if baseline else [trees]
-    runs = concurrently(spark, *(partial(data.train, estimator, seed, model_name) for estimator in estimators))
+    data.validation.raise_on_errors()
+    runs = data.train_all([trees, linear] if linear else [trees], seed, model_name)
     best = max(runs, key=lambda run: run.metric(VALIDATION, "roc_auc") or 0)
 
     registry = ModelRegistry(spark, f"{folder}/registry")
@@ -189,6 +221,29 @@ def train_and_register(
         "runs": [run.record for run in runs],
     }
     write_json(records(spark, [summary], _SUMMARY), folder, "training_summary")
+    return best, runs
+
+
+def train_and_register(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    seed: int = SEED,
+    baseline: bool = True,
+    register: bool = True,
+    model_name: str = MODEL_NAME,
+    raw_dir: str | None = None,
+    trees: BoostedTrees = BoostedTrees(),
+    linear: LogisticBaseline = LogisticBaseline(),
+) -> DataFrame:
+    """From raw files to a registered model: ingest, split, validate, fit, evaluate and select.
+
+    The estimator with the higher validation ROC-AUC is saved and registered; boosting wins a tie. It
+    goes into production only if nothing is there yet. Writes a ``training_summary``.
+    """
+    folder, rival = output_folder(spark, out_dir), linear if baseline else None
+    best, runs = train_on_census(spark, data_dir, folder, seed, model_name, register, raw_dir, trees, rival)
     rows = [
         {"estimator": run.record["estimator"], "split": split, "selected": run is best} | metrics
         for run in runs

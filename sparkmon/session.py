@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -23,6 +24,7 @@ _DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -103,6 +105,44 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
+class Folder:
+    """Marker files and listings below one folder, in any storage that Spark can reach."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._file_system, root = hadoop_path(spark, path)
+        self._below = partial(spark._jvm.org.apache.hadoop.fs.Path, root)
+        self._matching = spark._jvm.org.apache.hadoop.fs.GlobFilter
+
+    def has(self, name: str) -> bool:
+        return self._file_system.exists(self._below(name))
+
+    def touch(self, name: str) -> None:
+        if not self.has(name):
+            self._file_system.create(self._below(name), False).close()
+
+    def names(self, folder: str, pattern: str) -> list[str]:
+        """The matching entries of a subfolder; none if it does not exist."""
+        listed = self._file_system.listStatus(self._below(folder), self._matching(pattern)) if self.has(folder) else []
+        return [entry.getPath().getName() for entry in listed]
+
+    def remove(self, name: str) -> None:
+        """Remove an entry that the caller has made itself."""
+        self._file_system.delete(self._below(name), True)
+
+
+@contextmanager
+def checkpointed(frame: DataFrame) -> Iterator[DataFrame]:
+    """A reliable checkpoint, which unlike a table keeps the frame's partitions. It is removed on leaving."""
+    shared_folder(frame.sparkSession)
+    pinned = frame.checkpoint()
+    try:
+        yield pinned
+    finally:
+        own_folder = pinned._jdf.logicalPlan().rdd().getCheckpointFile().get()
+        file_system, path = hadoop_path(frame.sparkSession, own_folder)
+        file_system.delete(path, True)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

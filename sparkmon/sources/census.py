@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkmon.contract import MISSING_LEVEL
 from sparkmon.functions import text
-from sparkmon.functions.sql import literal, named
+from sparkmon.functions.sql import literal, struct
 from sparkmon.income import INCOME, LAYOUT
 from sparkmon.operators.grouping import extend, summarize
+from sparkmon.operators.ordered import numbered
+from sparkmon.sources.tables import listed_files, name_in
 
 # The name of the parsing rules below. Change it with them, so that the dataset id changes too.
 LOGIC_VERSION = "ingest-2"
@@ -42,11 +44,16 @@ DROPPED_FIELDS = tuple(name for name in RAW_FIELDS if name not in LAYOUT.columns
 # The fields in which '?' means that the question was not answered.
 OPTIONAL_ANSWERS = ("workclass", "occupation", "native_country")
 
+# The columns of each destination of a parsed row.
+COLUMNS = {
+    **dict.fromkeys(("development", "test"), ("file_name", "role", "line_no", *LAYOUT.columns)),
+    "malformed_lines": ("file_name", "line_no", "n_fields", "line"),
+    "files": ("file_name", "role", "pinned_sha256", "observed_sha256", "n_bytes", "n_lines", "status"),
+}
+
 _FILES_NAMED = 20
-_INTACT = "sha2(content, 256) = pinned_sha256"
 # A test file opens with a banner line.
 _FIRST_DATA_LINE = "IF(role = 'test', 1, 0)"
-_LINES = r"split(string(content), '\n')"
 _HAS_FIRST_FIELD = "line RLIKE " + literal(r"\A\s*+[^,]")
 # The usual separator is replaced first, which leaves the slower pattern next to nothing to strip.
 _PADDING = literal(r"\s(?:(?<![^,]\s)\s*+|(?<!\s\s)\s*+(?![^,]))")
@@ -63,30 +70,29 @@ def read_folder(spark: SparkSession, folder: str, pins: DataFrame) -> DataFrame:
     Content is null for a file that is absent, and files that are not pinned are ignored.
     """
     scan = spark.read.format("binaryFile").load(folder)
-
-    def name_in(uri: str) -> str:
-        return f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B')) AS file_name"
-
-    found = scan.selectExpr(name_in("_metadata.file_path"), "content")
-    # Spark lists files of zero bytes, but its scan gives no row for them.
-    listed = spark.createDataFrame(scan.inputFiles(), "string").selectExpr(name_in("value"), "X'' AS content")
+    found = scan.selectExpr(f"{name_in('_metadata.file_path')} AS file_name", "content")
+    listed = listed_files(scan).selectExpr(f"{name_in('uri')} AS file_name", "X'' AS content")
     unread = pins.join(found, "file_name", "left_anti").join(listed, "file_name", "left")
     return found.join(pins, "file_name").unionByName(unread)
 
 
-def inspect(files: DataFrame) -> DataFrame:
-    """Per file: its ``status`` (ok, missing or mismatch), digest, size and number of data lines."""
-    data_lines = f"filter({_LINES}, (line, i) -> i >= {_FIRST_DATA_LINE} AND {_HAS_FIRST_FIELD})"
+def _with_lines(files: DataFrame) -> DataFrame:
+    """What :func:`inspect` gives, and each file's ``lines``. A file is hashed and split once."""
     hashed = files.selectExpr(
-        "file_name",
-        "role",
-        "pinned_sha256",
-        "sha2(content, 256) AS observed_sha256",
+        *("file_name", "role", "pinned_sha256", "sha2(content, 256) AS observed_sha256"),
         "bigint(octet_length(content)) AS n_bytes",
-        f"bigint(array_size({data_lines})) AS n_lines",
+        r"split(string(content), '\n') AS lines",
+    )
+    return extend(
+        hashed,
+        n_lines=f"bigint(array_size(filter(lines, (line, i) -> i >= {_FIRST_DATA_LINE} AND {_HAS_FIRST_FIELD})))",
+        status="IF(n_bytes IS NULL, 'missing', IF(observed_sha256 = pinned_sha256, 'ok', 'mismatch'))",
     )
-    status = "IF(n_bytes IS NULL, 'missing', IF(observed_sha256 = pinned_sha256, 'ok', 'mismatch'))"
-    return extend(hashed, status=status)
+
+
+def inspect(files: DataFrame) -> DataFrame:
+    """Per file: its ``status`` (ok, missing or mismatch), digest, size and number of data lines."""
+    return _with_lines(files).drop("lines")
 
 
 def require_intact(inspected: DataFrame) -> None:
@@ -96,12 +102,6 @@ def require_intact(inspected: DataFrame) -> None:
         raise RawDataError("refused raw files: " + ", ".join(f"{name} ({status})" for name, status in refused))
 
 
-def _data_lines(files: DataFrame) -> DataFrame:
-    lines = files.where(_INTACT).selectExpr("file_name", "role", f"posexplode({_LINES}) AS (i, line)")
-    lines = lines.where(f"i >= {_FIRST_DATA_LINE} AND {_HAS_FIRST_FIELD}")
-    return lines.selectExpr("file_name", "role", "i + 1 AS line_no", "line", f"explode(array({_FIELDS})) AS fields")
-
-
 def _cleaned(name: str) -> str:
     cell = f"get(fields, {RAW_FIELDS.index(name)})"
     if name == INCOME.name:
@@ -111,30 +111,43 @@ def _cleaned(name: str) -> str:
     return text.as_integer(cell) if LAYOUT.select(name)[0].is_numeric else cell
 
 
-def clean_rows(files: DataFrame) -> DataFrame:
-    """The typed rows of all intact files, with ``line_no``. Bad values stay, for validation to find."""
-    whole = _data_lines(files).where(f"size(fields) = {len(RAW_FIELDS)}")
-    return whole.selectExpr("file_name", "role", "line_no", *named({name: _cleaned(name) for name in LAYOUT.columns}))
+def parse(files: DataFrame) -> DataFrame:
+    """Everything that an ingest stores, from one pass. ``destination`` says which of :data:`COLUMNS` a row has.
 
-
-def malformed_lines(files: DataFrame) -> DataFrame:
-    """The lines of intact files that have too few or too many fields."""
-    broken = _data_lines(files).where(f"size(fields) != {len(RAW_FIELDS)}")
-    return broken.selectExpr("file_name", "line_no", "size(fields) AS n_fields", "line")
+    Each file gives one row about itself. Each line of an intact file gives a typed row under the file's
+    role, in which bad values stay for validation to find, or is malformed for its number of fields.
+    """
+    about = struct({name: name for name in COLUMNS["files"][2:]})
+    lines = "posexplode(concat(array(NULL), IF(status = 'ok', lines, array()))) AS (line_no, line)"
+    rows = _with_lines(files).selectExpr("file_name", "role", f"{about} AS about", lines)
+    rows = rows.where(f"line_no = 0 OR (line_no > {_FIRST_DATA_LINE} AND {_HAS_FIRST_FIELD})")
+    is_whole = f"size(fields) = {len(RAW_FIELDS)}"
+    rows = extend(
+        rows.selectExpr("*", f"explode(array({_FIELDS})) AS fields"),
+        destination=f"CASE WHEN line_no = 0 THEN 'files' WHEN {is_whole} THEN role ELSE 'malformed_lines' END",
+        about="IF(line_no = 0, about, NULL)",
+        line=f"IF({is_whole}, NULL, line)",
+        n_fields="size(fields)",
+        **{name: _cleaned(name) for name in LAYOUT.columns},
+    )
+    return rows.select("*", "about.*").drop("about", "fields")
 
 
-def dataset_id(inspected: DataFrame) -> str:
+def dataset_id(inspected: DataFrame, files_per_chunk: int = 50_000) -> str:
     """An id that changes with any byte of any file, or with the parsing rules.
 
-    It hashes a JSON listing of the files' digests. SHA-256 is sequential, so the listing, about a
-    hundred bytes per file, is sorted by Spark and then streamed into the hash a partition at a time.
+    It hashes a JSON listing of the files' digests. SHA-256 is sequential, so the executors write the
+    listing in chunks of a few megabytes, which are then streamed into the hash in order.
     """
     rules = {"dropped": DROPPED_FIELDS, "files": {}, "logic": LOGIC_VERSION, "missing_category": MISSING_LEVEL}
     opening, closing = json.dumps(rules).split("{}")
+    entry = """concat(btrim(to_json(array(file_name)), '[]'), ': "', observed_sha256, '"') AS entry"""
+    listing = numbered(inspected.where("status != 'missing'").selectExpr("file_name", entry), [], "file_name")
+    joined = "array_join(sort_array(collect_list(struct(place, entry))).entry, ', ')"
+    chunks = summarize(extend(listing, chunk=f"place DIV {files_per_chunk}"), ["chunk"], entries=joined)
     digest = hashlib.sha256(f"{opening}{{".encode())
-    listing = inspected.where("status != 'missing'").select("file_name", "observed_sha256").orderBy("file_name")
-    for place, (name, file_digest) in enumerate(listing.toLocalIterator()):
-        digest.update(f'{", " if place else ""}{json.dumps(name, ensure_ascii=False)}: "{file_digest}"'.encode())
+    for chunk, entries in chunks.orderBy("chunk").toLocalIterator():
+        digest.update(f"{', ' if chunk else ''}{entries}".encode())
     digest.update(f"}}{closing}".encode())
     return f"{LOGIC_VERSION}-{digest.hexdigest()[:12]}"
 

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from sparkmon.contract import Feature
 from sparkmon.operators.baseline import Baseline
 from sparkmon.operators.encoding import Scaler, Vocabulary
+from sparkmon.operators.grouping import summarize
 from sparkmon.session import concurrently, hadoop_path
 from sparkmon.sources.sinks import write_table
 
@@ -40,7 +41,8 @@ def load_baseline(spark: SparkSession, folder: str, features: Sequence[Feature])
     """A saved baseline, for the features it was fitted on or some of them."""
     counts = spark.read.parquet(f"{folder}/counts")
     per = counts.columns[: counts.columns.index("feature")]
-    return Baseline(tuple(features), tuple(per), counts, counts.count(), spark.read.parquet(f"{folder}/profile"))
+    sizes = summarize(counts, [], **Baseline.sizes(features)).first()
+    return Baseline(tuple(features), tuple(per), counts, *sizes, spark.read.parquet(f"{folder}/profile"))
 
 
 def fixed_baseline(

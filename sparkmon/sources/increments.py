@@ -3,18 +3,26 @@
 An increment is written to ``<table>/increment=N`` and becomes visible when its marker file is
 created in ``<table>/_commits``. A writer that stops in between leaves nothing that readers see, and
 writes the same number again after a restart. A table has one writer at a time.
+
+A table may also be cut into parts, such as ranges of ids or weeks. ``<table>/_parts/P`` then names the
+increments with rows of part P, so that a batch lists and reads only the parts that it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sparkmon.functions.clock import DAY, period_number
 from sparkmon.functions.sql import ident, idents
 from sparkmon.operators.grouping import group_key, summarize
-from sparkmon.session import hadoop_path
+from sparkmon.session import Folder
+from sparkmon.sources.sinks import records
+
+_TELLING_ROWS, _CAUTIOUS_BITS = 10_000, 36
 
 
 def schema_of(frame: DataFrame) -> str:
@@ -22,64 +30,134 @@ def schema_of(frame: DataFrame) -> str:
     return ", ".join(f"{ident(name)} {sql_type}" for name, sql_type in frame.dtypes)
 
 
+@dataclass(frozen=True)
+class IdRanges:
+    """Parts that are ranges of an id. Ids may be sparse, so a table's first rows decide how wide they are."""
+
+    column: str
+    rows: int = 4_000_000
+
+    def bits(self, first: DataFrame) -> int:
+        """How many low bits of an id a range spans. Very few rows may only make that more than a cautious default."""
+        middle = f"approx_percentile({ident(self.column)}, array(0.05, 0.95), 100)"
+        n_rows, (low, high) = first.selectExpr("count(1)", f"coalesce({middle}, array(0, 0))").first()
+        bits = (max((high - low) // max(n_rows, 1), 1) * self.rows).bit_length()
+        return min(bits if n_rows >= _TELLING_ROWS else max(bits, _CAUTIOUS_BITS), 63)
+
+
+def week_part(ts: str) -> str:
+    """Parts of seven days."""
+    return period_number(ts, 7 * DAY)
+
+
 class AppendTable:
-    """An append-only table: committed rows never change."""
+    """An append-only table: committed rows never change. ``part`` is id ranges, or SQL for a part's number."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        part: str | IdRanges | None = None,
+        partition_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.partition_by = list(partition_by)
-        self._fields = StructType.fromDDL(schema).fields
-        self.columns = [field.name for field in self._fields]
-        file_system, commits = hadoop_path(spark, f"{path}/_commits")
-        file_system.mkdirs(commits)
-
-    def _newest(self, pattern: str) -> int:
-        """The highest number among the matching markers, which Hadoop lists in order of name."""
-        file_system, matching = hadoop_path(self.spark, f"{self.path}/_commits/{pattern}")
-        markers = file_system.globStatus(matching)
-        return int(markers[len(markers) - 1].getPath().getName().split(".")[0]) if markers else -1
+        self.part = part
+        self.partition_by = ["part", *partition_by] if part else list(partition_by)
+        self._types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+        self.columns = list(self._types)
+        self._folder = Folder(spark, path)
+        self._n_committed = 0
 
     def next_number(self) -> int:
-        """The lowest increment number that may still be written."""
-        return self._newest("[0-9]*") + 1
-
-    def _commit(self, rows: DataFrame, number: int, kind: str) -> None:
-        typed = rows.selectExpr(
-            *(f"CAST({ident(f.name)} AS {f.dataType.simpleString()}) AS {ident(f.name)}" for f in self._fields)
-        )
+        """The lowest increment number that may still be written. Markers have no gaps, so none is listed."""
+        known, stride = self._n_committed, 1
+        while stride:
+            if self._folder.has(f"_commits/{known + stride - 1:012d}"):
+                known, stride = known + stride, 2 * stride
+            else:
+                stride //= 2
+        self._n_committed = known
+        return known
+
+    def _part_number(self, rows: DataFrame) -> str:
+        number = self.part
+        if isinstance(self.part, IdRanges):
+            if not self._folder.names("_id_bits", "[0-9]*"):
+                self._folder.touch(f"_id_bits/{self.part.bits(rows)}")
+            (bits,) = self._folder.names("_id_bits", "[0-9]*")
+            number = f"shiftright({ident(self.part.column)}, {bits})"
+        return f"coalesce(bigint({number}), 0)"
+
+    def _write(self, rows: DataFrame, name: str, *more: str) -> None:
+        casts = (f"CAST({ident(column)} AS {kind}) AS {ident(column)}" for column, kind in self._types.items())
+        typed = rows.selectExpr(*casts, *more)
+        if self.part:
+            typed = typed.selectExpr("*", f"{self._part_number(rows)} AS part").hint("rebalance", *self.partition_by)
         writer = typed.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/increment={number}")
-        file_system, marker = hadoop_path(self.spark, f"{self.path}/_commits/{number:012d}.{kind}")
-        file_system.create(marker, False).close()
+        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/{name}")
+
+    def _written_parts(self, number: int) -> list[int]:
+        return [int(name.removeprefix("part=")) for name in self._folder.names(f"increment={number}", "part=*")]
+
+    def _commit(self, number: int) -> None:
+        for part in self._written_parts(number):
+            self._folder.touch(f"_parts/{part}/{number}")
+        for committed in range(self.next_number(), number + 1):
+            self._folder.touch(f"increment={committed}/_SUCCESS")
+            self._folder.touch(f"_commits/{committed:012d}")
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Store rows as the given increment, or the next. A committed number is left as it is."""
-        following = self.next_number()
-        if number is None or number >= following:
-            self._commit(rows, following if number is None else number, "rows")
+        number = self.next_number() if number is None else number
+        if number >= self.next_number():
+            self._write(rows, f"increment={number}")
+            self._commit(number)
+
+    def _end(self, before: int | None) -> int:
+        return self.next_number() if before is None else min(before, self.next_number())
 
-    def _increments(self, start: int, before: int | None) -> DataFrame:
-        end = self.next_number() if before is None else min(before, self.next_number())
-        stored = self.spark.read.schema(f"{self.schema}, increment bigint").parquet(self.path)
-        return stored.where(f"increment >= {start} AND increment < {end}" if start < end else "FALSE")
+    def _parts_of(self, rows: DataFrame) -> list[int]:
+        number = self._part_number(rows)
+        return rows.selectExpr(f"collect_set({number})").first()[0] if self.next_number() else []
+
+    def _increments_of(self, part: int, end: int) -> Iterable[int]:
+        """The increments below ``end`` with rows of a part, newest first. A failed attempt may have named more."""
+        named = sorted(map(int, self._folder.names(f"_parts/{part}", "[0-9]*")), reverse=True)
+        return (number for number in named if number < end and self._folder.has(f"increment={number}/part={part}"))
+
+    def _scan(self, names: Iterable[str], schema: str, **options: str) -> DataFrame:
+        paths = [f"{self.path}/{name}" for name in names]
+        if not paths:
+            return records(self.spark, [], schema).where("FALSE")
+        return self.spark.read.schema(schema).options(**options).parquet(*paths)
+
+    def _rows(self, names: Iterable[str]) -> DataFrame:
+        return self._scan(names, self.schema, basePath=self.path).select(*idents(self.columns))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The committed rows; with ``before``, only those of lower increments."""
-        return self._increments(0, before).selectExpr(*idents(self.columns))
+        return self._rows(f"increment={number}" for number in range(self._end(before)))
+
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The committed rows of just those parts that the given rows would fall into."""
+        end = self.next_number()
+        return self._rows(f"increment={n}/part={p}" for p in self._parts_of(rows) for n in self._increments_of(p, end))
 
     def increment(self, number: int) -> DataFrame:
         """The rows of one committed increment."""
-        return self._increments(number, number + 1).selectExpr(*idents(self.columns))
+        return self._rows([f"increment={number}"] if number < self.next_number() else [])
 
 
 class KeyedTable(AppendTable):
-    """A table with one current row per key, for upserts.
+    """A table with one current row per key, for upserts. A row's ``part`` must follow from its keys.
 
-    An upsert writes only the changed rows, and readers take each key's row of highest
-    ``precedence``. Every ``snapshot_every`` increments the whole table is written instead, so a read
-    never goes further back than that.
+    An upsert writes only the changed rows, and readers take each key's newest, unless it fails the
+    condition ``present`` and so marks a removal. A part that has been changed ``snapshot_every`` times is
+    also written whole, so a read never goes further back than that. What lies before the last but one
+    snapshot is removed, if this writer made it.
     """
 
     def __init__(
@@ -88,44 +166,72 @@ class KeyedTable(AppendTable):
         path: str,
         schema: str,
         keys: Sequence[str],
-        precedence: Sequence[str] = ("increment",),
-        snapshot_every: int = 64,
+        part: str | IdRanges = "0",
+        present: str = "TRUE",
+        snapshot_every: int = 16,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, part)
         self.keys = list(keys)
-        self.precedence = list(precedence)
+        self.present = present
         self.snapshot_every = snapshot_every
+        self._made: dict[int, set[int]] = {}
+
+    def _live(self, part: int, end: int) -> dict[int, str]:
+        """The folders, by increment, that make up a part: its last snapshot and all changes since."""
+        folders = {}
+        for number in self._increments_of(part, end):
+            if self._folder.has(snapshot := f"increment={number}/_snapshot/part={part}"):
+                return folders | {number: snapshot}
+            folders[number] = f"increment={number}/part={part}"
+        return folders
 
-    def _versions(self, before: int | None) -> DataFrame:
-        snapshot = self._newest("*.snapshot")
-        return self._increments(max(snapshot, 0) if before is None or snapshot < before else 0, before)
+    def _versions(self, parts: Iterable[int], end: int, *more: str) -> DataFrame:
+        names = [name for part in parts for name in self._live(part, end).values()]
+        return self._scan([*names, *more], f"{self.schema}, _version bigint")
 
     def _current(self, versions: DataFrame) -> DataFrame:
-        newest_first = ", ".join(f"{name} DESC" for name in idents(self.precedence))
-        rank = f"row_number() OVER (PARTITION BY {', '.join(idents(self.keys))} ORDER BY {newest_first})"
-        return versions.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").selectExpr(*idents(self.columns))
+        rank = f"row_number() OVER (PARTITION BY {', '.join(idents(self.keys))} ORDER BY _version DESC) AS _rank"
+        return versions.selectExpr("*", rank).where(f"_rank = 1 AND {self.present}").select(*idents(self.columns))
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current row of every key; with ``before``, as it was before that increment."""
-        return self._current(self._versions(before))
+        """The current row of every key; with ``before``, as it was before that recent increment."""
+        return self._current(self._versions(map(int, self._folder.names("_parts", "*")), self._end(before)))
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The current rows of the keys that occur in ``wanted``."""
         key = f"{group_key(self.keys)} AS _key"
-        versions = self._versions(before).selectExpr("*", key)
+        versions = self._versions(self._parts_of(wanted), self._end(before)).selectExpr("*", key)
         return self._current(versions.join(wanted.selectExpr(key).distinct(), "_key", "left_semi"))
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Insert or replace rows, at most one per key. A committed number is left as it is."""
-        following = self.next_number()
-        number = following if number is None else number
-        if number < following:
+        number = self.next_number() if number is None else number
+        if number < self.next_number():
             return
-        if number - max(self._newest("*.snapshot"), 0) < self.snapshot_every:
-            self._commit(rows, number, "rows")
-        else:
-            fresh = rows.selectExpr(*idents(self.columns), f"bigint({number}) AS increment")
-            self._commit(self._current(self._versions(number).unionByName(fresh)), number, "snapshot")
+        name, version = f"increment={number}", f"bigint({number}) AS _version"
+        self._write(rows, name, version)
+        live = {part: self._live(part, number) for part in self._written_parts(number)}
+        due = [part for part in live if len(live[part]) >= self.snapshot_every]
+        if due:
+            versions = self._versions(due, number, *(f"{name}/part={part}" for part in due))
+            self._write(self._current(versions), f"{name}/_snapshot", version)
+        self._commit(number)
+        for part in live:
+            self._made.setdefault(part, set()).add(number)
+        for part in due:
+            self._expire(part, before=min(live[part]))
+
+    def _expire(self, part: int, before: int) -> None:
+        for number in [number for number in self._made[part] if number < before]:
+            self._made[part].remove(number)
+            self._folder.remove(f"_parts/{part}/{number}")
+            self._folder.remove(f"increment={number}/part={part}")
+            self._folder.remove(f"increment={number}/_snapshot/part={part}")
+
+    def upsert_changed(self, rows: DataFrame) -> None:
+        """Upsert only those of the rows that the table does not hold as they are. They are read several times."""
+        offered = rows.select(*idents(self.columns))
+        self.upsert(offered.subtract(self.lookup(offered)) if self.next_number() else offered)
 
     def added_to(self, changes: DataFrame, number: int) -> DataFrame:
         """For each key of ``changes``, its counts plus those stored before increment ``number``."""

@@ -1,4 +1,4 @@
-"""A model registry kept in tables: runs, versions, saved models, aliases and the journal of moves."""
+"""A model registry kept in tables: runs, versions, tags, saved models, aliases and the journal of moves."""
 
 from __future__ import annotations
 
@@ -20,15 +20,18 @@ from sparkmon.sources.increments import AppendTable, KeyedTable
 from sparkmon.sources.sinks import records
 from sparkmon.sources.tables import SCHEMAS
 
-ALIASES = ("production", "previous")
+ALIASES = ("production", "previous", "candidate")
 ACTIONS_PER_PASS = 5_000
 
-_JOURNAL = """action_id bigint, model_name string, outcome string, reason string, production_version string,
-    previous_version string, is_last boolean"""
+# An entry without an action only sets or removes the candidate.
+_JOURNAL = """action_id bigint, model_name string, started_at timestamp, ended_at timestamp, outcome string,
+    reason string, production_version string, previous_version string, is_last boolean, candidate_version string"""
 
 RUN_RECORD = """run_id string, experiment string, run_name string, estimator string, status string,
     start_time timestamp, random_state int, params string, dataset_version string, split_id string,
-    train_rows bigint, training_seconds double, validation_roc_auc double,
+    train_rows bigint, validation_rows bigint, test_rows bigint, train_partitions int, training_seconds double,
+    input_columns array<string>, model_features array<string>, validation_statistics string,
+    shared_records bigint, overlap map<string, map<string, double>>, validation_roc_auc double,
     evaluations map<string, map<string, double>>, fingerprint string"""
 
 
@@ -49,7 +52,7 @@ def load_bundle(bundle: str, features: Sequence[Feature]) -> FittedModel:
 
 
 class ModelRegistry:
-    """Versions are only ever added; which one serves is a matter of two aliases per model."""
+    """Versions are only ever added; which one serves, served before or is under review is a matter of aliases."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -57,15 +60,23 @@ class ModelRegistry:
         self.versions = AppendTable(spark, f"{folder}/versions", f"{SCHEMAS['model_versions']}, bundle string")
         self.journal = AppendTable(spark, f"{folder}/journal", _JOURNAL)
         self.aliases = KeyedTable(
-            spark, f"{folder}/aliases", "model_name string, alias string, model_version string", ["model_name", "alias"]
+            spark,
+            f"{folder}/aliases",
+            "model_name string, alias string, model_version string",
+            ["model_name", "alias"],
+            present="model_version IS NOT NULL",
         )
+        tag = "model_name string, model_version string, key string, value string"
+        self._later_tags = KeyedTable(spark, f"{folder}/tags", tag, [*VERSION_KEY, "key"])
 
     def record_runs(self, runs: Sequence[dict]) -> None:
         self.runs.append(records(self.spark, runs, RUN_RECORD))
 
     def adopt(self, versions: DataFrame) -> None:
         """Add linear model versions that were registered elsewhere, unless they are here already."""
-        self.versions.append(extend(versions, bundle="NULL").join(self.versions.read(), VERSION_KEY, "left_anti"))
+        new = extend(versions, bundle="NULL").join(self.versions.read(), VERSION_KEY, "left_anti")
+        if self.versions.next_number() == 0 or not new.isEmpty():
+            self.versions.append(new)
 
     def register(self, model_name: str, bundle: str, tags: dict[str, object]) -> str:
         """Add a saved bundle as the model's next version, and return that version."""
@@ -82,14 +93,17 @@ class ModelRegistry:
         bundle = version_row(versions, model_name, version).bundle
         return load_bundle(bundle, features) if bundle else LinearModel.load(versions, model_name, version, features)
 
-    def fill_scores(self, rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
-        """Give each row that has no ``probability`` yet the score of the version that it names."""
-        waiting = rows.where("probability IS NULL").drop("probability")
-        scored = [
-            self.load(name, version, features).score(waiting.where(is_version(name, version)))
-            for name, version in waiting.select(*VERSION_KEY).distinct().collect()
-        ]
-        return stacked(rows.where("probability IS NOT NULL"), *scored)
+    def set_tags(self, tags: DataFrame) -> None:
+        """Give versions a ``value`` for a ``key``, in place of any they had. Their models stay as they are."""
+        self._later_tags.upsert(tags)
+
+    def tagged_versions(self) -> DataFrame:
+        """All versions with their current tags, in order of key."""
+        later = summarize(self._later_tags.read(), VERSION_KEY, later="collect_list(struct(key, value))")
+        versions = self.versions.read().join(later, VERSION_KEY, "left")
+        versions = extend(versions, tags="coalesce(tags, array())", later="coalesce(later, array())")
+        untouched = "filter(tags, tag -> array_contains(later.key, tag.key) IS NOT TRUE)"
+        return extend(versions, tags=f"sort_array(concat({untouched}, later))").drop("later")
 
     def resolve(self, model_name: str, alias: str = "production") -> str | None:
         """The version that an alias points at, if any."""
@@ -97,6 +111,26 @@ class ModelRegistry:
         row = self.aliases.read().where(f"model_name = {literal(model_name)} AND alias = {literal(alias)}").first()
         return row.model_version if row else None
 
+    def aliases_by_model(self) -> DataFrame:
+        """One row per model with any alias, and a column ``<alias>_version`` for each."""
+        self._update_aliases()
+        targets = {f"{name}_version": f"max(IF(alias = '{name}', model_version, NULL))" for name in ALIASES}
+        return summarize(self.aliases.read(), ["model_name"], **targets)
+
+    def stage(self, candidates: DataFrame) -> None:
+        """Point each model's 'candidate' at its ``model_version``, if that is registered. Production stays."""
+        known = candidates.join(self.versions.read(), VERSION_KEY, "left_semi")
+        self._enter(known.selectExpr("model_name", "'staged' AS outcome", "model_version AS candidate_version"))
+
+    def conclude(self, reviews: DataFrame) -> None:
+        """Remove each model's 'candidate', if it has one, and put its ``model_version`` into production if ``passed``.
+
+        Both happen in one commit.
+        """
+        promotions = self._now(extend(reviews.where("passed"), action="'promote'", target_version="model_version"))
+        moves = replay(promotions, self.versions.read(), self.aliases_by_model())
+        self._enter(stacked(moves, reviews.selectExpr("model_name", "'unstaged' AS outcome")))
+
     def promote(self, model_name: str, version: str) -> str:
         """Put a version into production, and remember the one it replaces as 'previous'."""
         return self._act(model_name, "promote", version)
@@ -105,12 +139,17 @@ class ModelRegistry:
         """Go back to a version, by default the previous one. A rollback can itself be rolled back."""
         return self._act(model_name, "rollback", version)
 
+    @staticmethod
+    def _now(actions: DataFrame) -> DataFrame:
+        """Date and number one action per model. Logged actions have positive ids, so these get negative ones."""
+        action_id = f"-1 - pmod(xxhash64('{uuid.uuid4()}', model_name), {2**62})"
+        return extend(actions, action_id=action_id, started_at="current_timestamp()", ended_at="current_timestamp()")
+
     def _act(self, model_name: str, action: str, version: str | None) -> str:
-        # Logged actions have positive ids, so a negative one cannot be mistaken for them.
-        action_id = -1 - uuid.uuid4().int % 2**62
-        row = {"action_id": action_id, "model_name": model_name, "action": action, "target_version": version}
-        self.apply(extend(records(self.spark, [row], SCHEMAS["registry_actions"]), started_at="current_timestamp()"))
-        entry = self.journal.read().where(f"action_id = {action_id}").first()
+        row = {"model_name": model_name, "action": action, "target_version": version}
+        actions = self._now(records(self.spark, [row], SCHEMAS["registry_actions"]))
+        self._enter(replay(actions, self.versions.read(), self.aliases_by_model()))
+        entry = self.journal.increment(self.journal.next_number() - 1).first()
         if entry.outcome == "refused":
             raise RegistryError(f"cannot {action} {model_name!r}: {entry.reason}")
         return entry.production_version
@@ -126,18 +165,20 @@ class ModelRegistry:
             placed = materialize(numbered(pending, ["model_name"], "started_at", "action_id", n_rows=n_pending))
             (last,) = placed.selectExpr(f"max(place) DIV {actions_per_pass}").first()
             portions = [placed.where(f"place DIV {actions_per_pass} = {i}") for i in range(last + 1)]
-        for portion in portions:
-            self._update_aliases()
-            self.journal.append(replay(portion, self.versions.read(), self._alias_pairs()))
         self._update_aliases()
+        for portion in portions:
+            self._enter(replay(portion, self.versions.read(), self.aliases_by_model()))
 
-    def _alias_pairs(self) -> DataFrame:
-        pair = {f"{name}_version": f"max(IF(alias = '{name}', model_version, NULL))" for name in ALIASES}
-        return summarize(self.aliases.read(), ["model_name"], **pair)
+    def _enter(self, entries: DataFrame) -> None:
+        self.journal.append(stacked(self.journal.read(before=0), entries))
+        self._update_aliases()
 
     def _update_aliases(self) -> None:
-        """Bring the alias table level with the journal. A model's two aliases share one commit."""
+        """Bring the alias table level with the journal. All aliases of a model share one commit."""
         for number in range(self.aliases.next_number(), self.journal.next_number()):
+            entries = self.journal.increment(number)
             both = "stack(2, 'production', production_version, 'previous', previous_version) AS (alias, model_version)"
-            final = self.journal.increment(number).where("is_last").selectExpr("model_name", both)
-            self.aliases.upsert(final.where("model_version IS NOT NULL"), number)
+            candidate = "'candidate' AS alias", "candidate_version AS model_version"
+            moved = entries.where("is_last").selectExpr("model_name", both)
+            staged = entries.where("action_id IS NULL").selectExpr("model_name", *candidate)
+            self.aliases.upsert(moved.unionByName(staged), number)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkmon.functions import text
 from sparkmon.functions.documents import with_json_object
 from sparkmon.functions.sql import literal, named, one_of
+from sparkmon.sources.tables import listed_files, name_in
 
 # The kind of a file, by the pattern that its name matches.
 _KINDS = {
@@ -25,17 +26,29 @@ _KINDS = {
 }
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The result files of a folder that has one subfolder per study."""
-    files = spark.read.format("binaryFile").load(f"{folder}/*/*")
-    name = "element_at(split(path, '/'), -1)"
+def read_study(spark: SparkSession, folder: str) -> DataFrame:
+    """The result files of the study in a folder, or of all those whose folders match a pattern.
+
+    A dataset that Spark has written, ``name/part-*.json``, counts like a file ``name.json``.
+    """
+    scan = spark.read.format("binaryFile").load(f"{folder}/{{*.json,*.csv,*.md,*/part-*.json,*/part-*.csv}}")
+    found = scan.selectExpr("_metadata.file_path AS path", "string(content) AS content")
+    is_part = f"startswith({name_in('path')}, 'part-')"
+    # The listing spells the scheme of a local file with more slashes than the scan does.
+    listed = listed_files(scan).selectExpr("regexp_replace(uri, '^file:/+', 'file:/') AS path", "'' AS content")
+    files = found.unionByName(listed.where(f"NOT {is_part}").join(found.select("path"), "path", "left_anti"))
+    name = f"IF({is_part}, concat({name_in('path', -2)}, '.', substring_index(path, '.', -1)), {name_in('path')})"
     kind = " ".join(f"WHEN {text.matches(name, pattern)} THEN {literal(kind)}" for kind, pattern in _KINDS.items())
-    known = files.selectExpr(
-        "path", "element_at(split(path, '/'), -2) AS study", f"CASE {kind} END AS kind", "string(content) AS content"
-    )
+    study = name_in("path", f"IF({is_part}, -3, -2)")
+    known = files.selectExpr("path", f"{study} AS study", f"CASE {kind} END AS kind", "content")
     return known.where("kind IS NOT NULL")
 
 
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The result files of a folder that has one subfolder per study."""
+    return read_study(spark, f"{folder}/*")
+
+
 def json_files(files: DataFrame, *kinds: str) -> DataFrame:
     """The files of those kinds with their ``members``, which is null for an unreadable file."""
     return with_json_object(files.where(one_of("kind", kinds)), "content", "members").drop("content")

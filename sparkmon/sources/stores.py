@@ -9,48 +9,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkmon.contract import Target
 from sparkmon.functions.clock import utc_day
-from sparkmon.operators.grouping import broadcast_if_small, extend, summarize
+from sparkmon.operators.grouping import broadcast_if_small, extend, stacked, summarize
 from sparkmon.operators.labels import latest_labels
+from sparkmon.operators.ordered import Ordering, running, sum_before
 from sparkmon.operators.requests import RequestHandler
-from sparkmon.session import concurrently, materialize, materialize_counted
-from sparkmon.sources.increments import AppendTable, KeyedTable, schema_of
-from sparkmon.sources.tables import SCHEMAS
+from sparkmon.session import concurrently, materialize_counted, materialize_observed
+from sparkmon.sources.increments import AppendTable, IdRanges, KeyedTable, schema_of
+from sparkmon.sources.tables import SCHEMAS, read_table
 
-_DRIFT_REPORTS = """day date, reference_rows bigint, current_rows bigint, n_features bigint, n_drifted bigint,
-    n_schema_failures bigint, drift_detected boolean, thresholds string, report string"""
+_DRIFT_REPORT = """reference_rows bigint, current_rows bigint, n_features bigint, n_drifted bigint,
+    n_schema_failures bigint, drifted_features array<string>, max_psi double, mean_psi double, drift_detected boolean,
+    thresholds string, report string"""
 
+# The store's name for each log.
+_LOGS = {"predictions": "predictions", "service_events": "events"}
 
-def id_range(offered: DataFrame, key: str) -> tuple[str, int]:
-    """A condition that covers the offered ids, by which a scan can skip files, and the number of rows."""
-    low, high, n_rows = offered.selectExpr(f"min({key})", f"max({key})", "count(1)").first()
-    return f"{key} BETWEEN {low} AND {high}" if n_rows else "FALSE", n_rows
+# A scored record's id is the number of its delivery, followed by this many bits for its place there.
+_PLACE_BITS = 40
 
 
 def unseen(offered: DataFrame, table: AppendTable, key: str) -> DataFrame:
-    """The offered rows whose integer ``key`` the table, which has each key once, does not hold yet.
+    """The offered rows whose ``key`` the table, which has each key once and is parted by it, does not hold yet.
 
     Repeats are found on the ids alone. Unless there are very many, the rows themselves do not move.
     """
+    stored = table.around(offered).select(key)
     if table.next_number() == 0:
         return offered
-    in_range, n_offered = id_range(offered, key)
-    stored = table.read().select(key).where(in_range)
-    if stored.isEmpty():
-        return offered
     repeats, n_repeats = materialize_counted(stored.join(offered.select(key).distinct(), key, "left_semi"))
-    if n_repeats == n_offered:
-        return offered.where("FALSE")
-    return offered.join(broadcast_if_small(repeats, n_repeats), key, "left_anti")
+    return offered.join(broadcast_if_small(repeats, n_repeats), key, "left_anti") if n_repeats else offered
 
 
 class MonitoringStore:
-    """Append-only tables of scored records, service events and drift reports."""
+    """Append-only tables of scored records and service events, and the current drift reports."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._tables = {
-            "predictions": AppendTable(spark, f"{folder}/predictions", f"{SCHEMAS['predictions']}, day date", ["day"]),
-            "events": AppendTable(spark, f"{folder}/events", f"{SCHEMAS['service_events']}, day date", ["day"]),
-            "drift_reports": AppendTable(spark, f"{folder}/drift_reports", _DRIFT_REPORTS),
+            name: AppendTable(spark, f"{folder}/{name}", f"{SCHEMAS[log]}, day date", IdRanges("id"), ["day"])
+            for log, name in _LOGS.items()
+        } | {
+            name: KeyedTable(spark, f"{folder}/{name}", f"{key} {kind}, {_DRIFT_REPORT}", [key])
+            for name, key, kind in (("drift_reports", "day", "date"), ("model_drift_reports", "model_name", "string"))
         }
 
     def _table(self, name: str) -> AppendTable:
@@ -70,10 +69,9 @@ class MonitoringStore:
         """Add the service events whose ``id`` is new."""
         self._log("events", events)
 
-    def log_drift_reports(self, reports: DataFrame) -> None:
-        """Add the reports of days that have none yet."""
-        table = self._table("drift_reports")
-        table.append(reports.join(table.read().select("day"), "day", "left_anti"))
+    def log_drift_reports(self, reports: DataFrame, name: str = "drift_reports") -> None:
+        """Keep one current report per day or model. One whose content has changed supersedes the stored one."""
+        self._table(name).upsert_changed(reports)
 
     def read(self, name: str) -> DataFrame:
         return self._table(name).read()
@@ -83,12 +81,8 @@ class MonitoringStore:
 
     def inventory(self) -> DataFrame:
         """Per log table and day: its rows, its distinct requests and the range of its ids."""
-        predictions, events = (
-            self.read(name).selectExpr(f"'{name}' AS store_table", "day", "id", "request_id")
-            for name in ("predictions", "events")
-        )
         return summarize(
-            predictions.unionByName(events),
+            stacked(*(extend(self.read(name), store_table=f"'{name}'") for name in _LOGS.values())),
             ["store_table", "day"],
             n_rows="count(1)",
             n_requests="count(DISTINCT request_id)",
@@ -97,10 +91,17 @@ class MonitoringStore:
         )
 
 
+def read_log(spark: SparkSession, data_dir: str, name: str, store_dir: str | None = None) -> DataFrame:
+    """The table 'predictions' or 'service_events' or, with ``store_dir``, that log of the store there."""
+    if store_dir:
+        return MonitoringStore(spark, store_dir).read(_LOGS[name]).drop("day")
+    return read_table(spark, data_dir, name)
+
+
 class LabelledPredictions:
-    """One row per prediction with its latest true label, and a quarantine for unusable outcomes.
+    """One row per prediction with its latest true label, and a quarantine for the outcomes that cannot be used.
 
-    The latest report wins whenever it was merged, so a merge never has to read the stored rows.
+    An outcome that comes before its prediction waits in the quarantine, and every merge tries it again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, target: Target):
@@ -110,39 +111,54 @@ class LabelledPredictions:
             f"{folder}/labelled_predictions",
             """prediction_id bigint, model_name string, model_version string, probability double, label int,
             outcome_id bigint, observed_at timestamp""",
-            keys=["prediction_id"],
-            precedence=["observed_at", "outcome_id"],
+            ["prediction_id"],
+            IdRanges("prediction_id"),
         )
         self.quarantine = KeyedTable(
-            spark, f"{folder}/outcome_quarantine", f"{SCHEMAS['outcomes']}, reason string", keys=["outcome_id"]
+            spark,
+            f"{folder}/outcome_quarantine",
+            f"{SCHEMAS['outcomes']}, reason string",
+            ["outcome_id"],
+            IdRanges("outcome_id"),
+            present="reason IS NOT NULL",
         )
 
     def merge(self, outcomes: DataFrame, predictions: DataFrame) -> None:
-        """Merge one increment of outcomes."""
-        winners = materialize(latest_labels(outcomes, self.target))
-        in_range, n_winners = id_range(winners, "prediction_id")
-        scored = predictions.withColumnRenamed("id", "prediction_id").where(in_range)
-        number = self.labels.next_number()
-        self.labels.upsert(scored.join(broadcast_if_small(winners, n_winners), "prediction_id"), number)
-
-        usable = self.target.is_known()
-        unmatched = winners.select("prediction_id").join(self.labels.increment(number), "prediction_id", "left_anti")
-        orphans = outcomes.where(usable).join(broadcast_if_small(unmatched, n_winners), "prediction_id", "left_semi")
-        refused = outcomes.where(f"NOT {usable}").unionByName(orphans).distinct()
-        self.quarantine.upsert(extend(refused, reason=f"IF({usable}, 'no_prediction', 'unusable_label')"))
+        """Merge one increment of outcomes. Only what changes is written."""
+        waiting = self.quarantine.read().where("reason = 'no_prediction'")
+        winners, seen = materialize_observed(
+            latest_labels(stacked(outcomes, waiting), self.target),
+            n="count(*)",
+            low="coalesce(min(prediction_id), 0)",
+            high="coalesce(max(prediction_id), 0)",
+        )
+        scored = extend(predictions.where(f"id BETWEEN {seen['low']} AND {seen['high']}"), prediction_id="id")
+        matched = scored.join(broadcast_if_small(winners, seen["n"]), "prediction_id")
+        matched, n_matched = materialize_counted(matched.select(*self.labels.columns))
+        report = "struct(observed_at, outcome_id)"
+        held = self.labels.lookup(matched).selectExpr("prediction_id", f"{report} AS held")
+        self.labels.upsert(matched.join(held, "prediction_id", "left").where(f"held IS NULL OR {report} > held"))
+
+        usable, found = self.target.is_known(), broadcast_if_small(matched.select("prediction_id"), n_matched)
+        states = stacked(
+            extend(outcomes.where(f"NOT {usable}"), reason="'unusable_label'"),
+            extend(outcomes.where(usable).join(found, "prediction_id", "left_anti"), reason="'no_prediction'"),
+            waiting.join(found, "prediction_id", "left_semi").drop("reason"),
+        )
+        self.quarantine.upsert_changed(states.distinct())
 
 
 class ServingLog:
     """What became of scoring calls: a ledger of all ``calls`` and the chosen ``outputs``.
 
-    The outputs are any of 'predictions', 'accepted', 'quarantine' and 'events'. A delivery is first
-    committed to the ledger, once per call id, and every output is then copied from that increment.
-    So a call is never half logged: what a stop left undone is made up for on the next delivery.
+    The outputs are any of 'predictions', 'accepted', 'quarantine' and 'events'. A delivery is scored and
+    committed to the ledger, once per call id, and every output is then copied from that increment. So a
+    call is never half logged: what a stop left undone is made up for, without any model, on the next delivery.
     """
 
     def __init__(self, spark: SparkSession, folder: str, handler: RequestHandler, outputs: Sequence[str]):
         self.handler = handler
-        self.calls = AppendTable(spark, f"{folder}/calls", handler.schema())
+        self.calls = AppendTable(spark, f"{folder}/calls", handler.schema(), IdRanges("call_id"))
         views: dict[str, Callable[[DataFrame], DataFrame]] = {
             "predictions": handler.predictions,
             "accepted": handler.accepted,
@@ -161,6 +177,35 @@ class ServingLog:
         concurrently(self.calls.spark, *(partial(self._catch_up, name) for name in self.tables))
 
     def _catch_up(self, name: str) -> None:
-        table = self.tables[name]
-        for number in range(table.next_number(), self.calls.next_number()):
-            table.append(self._views[name](self.calls.increment(number)), number)
+        for number in range(self.tables[name].next_number(), self.calls.next_number()):
+            self._copy(self.calls.increment(number), name, number)
+
+    def _copy(self, handled: DataFrame, name: str, number: int) -> None:
+        self.tables[name].append(self._views[name](handled), number)
+
+
+class MonitoredServingLog(ServingLog):
+    """A serving log whose records and events go to the monitoring store in the same folder.
+
+    A record's id follows from the ledger, so it never changes, and ids rise with arrival. An event has
+    the id of its call. The quarantine is committed last, and so shows how far the store is complete.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, handler: RequestHandler):
+        super().__init__(spark, folder, handler, ["quarantine"])
+        self.store = MonitoringStore(spark, folder)
+
+    def _copy(self, handled: DataFrame, name: str, number: int) -> None:
+        sizes = self.handler.accepted(handled).select("call_id", "n_records")
+        starts = running(sizes, [], Ordering.of(sizes, [], "call_id"), start=sum_before("n_records"))
+        records = extend(
+            self.handler.predictions(handled).join(starts, "call_id"),
+            id=f"{number << _PLACE_BITS}L + start + record_index",
+            latency_ms="double(NULL)",
+        )
+        concurrently(
+            handled.sparkSession,
+            partial(self.store.log_predictions, records),
+            partial(self.store.log_events, self.handler.events(handled).withColumnRenamed("call_id", "id")),
+        )
+        super()._copy(handled, name, number)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkmon.contract import Contract
 from sparkmon.income import INCOME, LAYOUT
@@ -69,6 +70,18 @@ def read_contract(spark: SparkSession, data_dir: str) -> Contract:
     return Contract.from_table(read_table(spark, data_dir, "feature_specs"), INCOME)
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file of a scan. This includes those of zero bytes, for which the scan has no row."""
+    spark = scan.sparkSession
+    uris = Column(spark._jvm.org.apache.spark.sql.functions.lit(scan._jdf.inputFiles()))
+    return spark.range(1).select(F.explode(uris).alias("uri"))
+
+
+def name_in(uri: str, place: int | str = -1) -> str:
+    """The decoded part of a file's URI at that place, counted from its end."""
+    return f"url_decode(replace(element_at(split({uri}, '/'), {place}), '+', '%2B'))"
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a part of a small scan whose rows are costly to parse.
 

@@ -8,9 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmon.session import scratch_scope
-from sparkmon.sources.increments import KeyedTable, schema_of
+from sparkmon.sources.increments import KeyedTable, schema_of, week_part
 from sparkmon.sources.tables import read_stream
 
+WINDOW_PART = week_part("window_start")
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -59,7 +61,8 @@ class Pace:
         There is no watermark, so a row counts however late it comes. The state is one small row per
         group, which grows with the calendar and not with the traffic. ``then`` runs after each upsert.
         """
-        table = KeyedTable(aggregates.sparkSession, f"{folder}/{name}", schema_of(aggregates), keys)
+        part = WINDOW_PART if "window_start" in keys else "0"
+        table = KeyedTable(aggregates.sparkSession, f"{folder}/{name}", schema_of(aggregates), keys, part)
 
         def upsert(changed: DataFrame, number: int) -> None:
             if number < table.next_number():

@@ -6,8 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkmon.functions.clock import HOUR, period_number, utc_day
-from sparkmon.functions.sql import one_of
+from sparkmon.functions.clock import DAY, HOUR, period_number, utc_day
 from sparkmon.income import DEVELOPMENT, INCOME, LAYOUT
 from sparkmon.operators import drift
 from sparkmon.operators.baseline import Baseline
@@ -18,10 +17,9 @@ from sparkmon.operators.grouping import extend, stacked, summarize
 from sparkmon.operators.labels import report_of
 from sparkmon.session import concurrently, materialize, materialize_counted, output_folder
 from sparkmon.sources.fitted import fixed_baseline
-from sparkmon.sources.increments import AppendTable, KeyedTable
-from sparkmon.sources.stores import id_range
+from sparkmon.sources.increments import AppendTable, IdRanges, KeyedTable
 from sparkmon.sources.tables import read_table
-from sparkmon.streaming.job import Pace
+from sparkmon.streaming.job import WINDOW_PART, Pace
 
 __all__ = ["stream_drift_watch", "stream_label_confusion"]
 
@@ -49,14 +47,14 @@ def stream_drift_watch(
     fit = partial(Baseline.fit, reference, LAYOUT.features, n_bins=thresholds.n_bins)
     baseline = fixed_baseline(spark, f"{folder}/baseline", LAYOUT.features, fit)
     counted = "period bigint, feature string, value double, level string, n bigint"
-    cells = AppendTable(spark, f"{folder}/window_cells", counted)
+    cells = AppendTable(spark, f"{folder}/window_cells", counted, f"period * {window_seconds} DIV {DAY}")
     columns = "window_start timestamp, feature string, current_n bigint, n_null bigint, psi double, severity string"
-    reports = KeyedTable(spark, f"{folder}/window_drift", columns, ["window_start", "feature"])
+    reports = KeyedTable(spark, f"{folder}/window_drift", columns, ["window_start", "feature"], WINDOW_PART)
 
     def refresh(batch: DataFrame, number: int) -> None:
         cells.append(baseline.coarsen(value_counts(batch, LAYOUT.features, ["period"])), number)
-        (periods,) = cells.increment(number).selectExpr("collect_set(period)").first()
-        touched = cells.read().where(one_of("period", periods))
+        periods = cells.increment(number).select("period").distinct()
+        touched = cells.around(periods).join(periods, "period", "left_semi")
         counts = materialize_counted(summarize(touched, ["period", "feature", "value", "level"], n="sum(n)"))
         judged = drift.stability(Comparison(baseline, *counts, ["period"]), thresholds)
         reports.upsert(extend(judged, window_start=f"timestamp_seconds(period * {window_seconds})"), number)
@@ -95,6 +93,7 @@ def stream_label_confusion(
         """id bigint, scored struct<model_name: string, day: date, prediction: int>,
         report struct<observed_at: timestamp, outcome_id: bigint, label: int>""",
         ["id"],
+        IdRanges("id"),
     )
     confusion = KeyedTable(
         spark,
@@ -102,11 +101,11 @@ def stream_label_confusion(
         """model_name string, day date, n_predictions bigint, n_labelled bigint, tn bigint, fp bigint, fn bigint,
         tp bigint, accuracy double""",
         ["model_name", "day"],
+        "unix_date(day) DIV 7",
     )
 
     def count(batch: DataFrame, number: int) -> None:
-        stored = known.lookup(batch, before=number).where(id_range(batch, "id")[0] if number else "FALSE")
-        before = extend(stored, scored_before="scored", report_before="report")
+        before = extend(known.lookup(batch, before=number), scored_before="scored", report_before="report")
         newest = {name: f"max({name})" for name in before.columns if name != "id"}
         facts = materialize(summarize(stacked(batch, before), ["id"], **newest))
         totals = confusion.added_to(_confusion_changes(facts), number)

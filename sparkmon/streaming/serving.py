@@ -6,16 +6,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkmon.functions.sql import literal
+from sparkmon.operators.evaluation import DECISION_THRESHOLD
 from sparkmon.operators.grouping import stacked
 from sparkmon.operators.requests import RequestHandler
 from sparkmon.operators.scoring import VERSION_KEY
 from sparkmon.plans.serving import request_handler
 from sparkmon.session import output_folder
+from sparkmon.sources.registry import ModelRegistry
+from sparkmon.sources.served import ServedVersions
 from sparkmon.sources.stores import ServingLog
-from sparkmon.sources.tables import spread
+from sparkmon.sources.tables import read_contract, read_table, spread
 from sparkmon.streaming.job import Pace
 
-__all__ = ["stream_request_quarantine", "stream_score_and_log"]
+__all__ = ["stream_request_quarantine", "stream_score_and_log", "stream_score_by_alias"]
 
 
 def _serve(calls: DataFrame, handler: RequestHandler, folder: str, outputs: Sequence[str], pace: Pace) -> ServingLog:
@@ -60,7 +64,58 @@ def stream_score_and_log(
 ) -> DataFrame:
     """Score calls continuously and append every accepted record to ``predictions`` exactly once.
 
-    The versions are read at each start, so a newly registered one is served after a restart.
+    A registry is read for each batch, so a newly registered version is served without a restart.
     """
     calls, handler = pace.read(spark, data_dir, "predict_calls"), request_handler(spark, data_dir, registry_dir)
     return score_and_log(calls, handler, output_folder(spark, out_dir), pace)
+
+
+def _apply_due_actions(registry: ModelRegistry, data_dir: str, calls: DataFrame) -> None:
+    """Take over new versions, and the logged actions up to the last one that governs any of the calls."""
+    registry.adopt(read_table(registry.spark, data_dir, "model_versions"))
+    actions = read_table(registry.spark, data_dir, "registry_actions")
+    (latest_call,) = calls.selectExpr("unix_micros(max(received_at))").first()
+    governing = actions.where(f"unix_micros(ended_at) <= {literal(latest_call)}")
+    (last_start,) = governing.selectExpr("unix_micros(max(started_at))").first()
+    registry.apply(actions.where(f"unix_micros(started_at) <= {literal(last_start)}"))
+
+
+def score_by_alias(
+    calls: DataFrame, data_dir: str, folder: str, registry_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Serve a stream of calls as :func:`stream_score_by_alias` describes, and return one row per call."""
+    spark = calls.sparkSession
+    contract, registry = read_contract(spark, data_dir), ModelRegistry(spark, registry_dir or f"{folder}/registry")
+    handler = RequestHandler(contract, ServedVersions(registry, contract.features).in_production)
+    log = ServingLog(spark, folder, handler, ["predictions", "quarantine", "events"])
+
+    def serve(batch: DataFrame, number: int) -> None:
+        if not registry_dir:
+            _apply_due_actions(registry, data_dir, batch)
+        log.log(spread(batch))
+
+    pace.run(calls, folder, "by-alias", serve)
+    return log.calls.read().selectExpr(
+        *("call_id", *VERSION_KEY, "status_code", "array_size(scored) AS n_records"),
+        "aggregate(scored.probability, 0D, (total, p) -> total + p) / array_size(scored) AS mean_probability",
+        f"array_size(filter(scored.probability, p -> p >= {literal(DECISION_THRESHOLD)})) AS n_positive",
+    )
+
+
+def stream_score_by_alias(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    registry_dir: str | None = None,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Score calls with each model's production version, following promotions and rollbacks without a restart.
+
+    A call gets the version of the time at which it was received, however late it arrives. If that version
+    cannot be loaded, the one before it serves on and ``events`` records a failed reload. The job follows
+    the registry in ``registry_dir``, or else keeps one of its own in step with the logged actions.
+    Appends to ``predictions``, and for rejected calls to ``quarantine`` and ``events``.
+    """
+    calls = pace.read(spark, data_dir, "predict_calls")
+    return score_by_alias(calls, data_dir, output_folder(spark, out_dir), registry_dir, pace)

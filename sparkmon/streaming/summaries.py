@@ -16,9 +16,9 @@ from sparkmon.operators.ordered import Ordering, max_before, running
 from sparkmon.operators.scoring import VERSION_KEY
 from sparkmon.plans.traffic import IS_ERROR
 from sparkmon.session import output_folder
-from sparkmon.sources.increments import AppendTable, KeyedTable
+from sparkmon.sources.increments import AppendTable, IdRanges, KeyedTable
 from sparkmon.sources.stores import unseen
-from sparkmon.streaming.job import Pace
+from sparkmon.streaming.job import WINDOW_PART, Pace
 
 __all__ = [
     "stream_prediction_summary",
@@ -96,7 +96,7 @@ def stream_score_shift_alerts(
     folder, keys = output_folder(spark, out_dir), ["model_name", "window_start"]
     columns = """model_name string, window_start timestamp, n_predictions bigint, baseline_mean double,
         current_mean double, mean_shift double, severity string"""
-    alerts = KeyedTable(spark, f"{folder}/score_shift_alerts", columns, keys)
+    alerts = KeyedTable(spark, f"{folder}/score_shift_alerts", columns, keys, WINDOW_PART)
 
     def refresh(means: KeyedTable, number: int) -> None:
         changed, current, is_baseline = means.increment(number), means.read(), "window_start IS NULL"
@@ -130,9 +130,10 @@ def stream_error_rate(
     streaming state. Calls are summed per minute before they are spread over their windows.
     """
     folder = output_folder(spark, out_dir)
-    counted = AppendTable(spark, f"{folder}/counted_calls", "log_id bigint, minute bigint, is_error boolean")
+    call = "log_id bigint, minute bigint, is_error boolean"
+    counted = AppendTable(spark, f"{folder}/counted_calls", call, IdRanges("log_id"))
     columns = "window_start timestamp, n_requests bigint, n_errors bigint, error_rate double, severity string"
-    rates = KeyedTable(spark, f"{folder}/error_rates", columns, ["window_start"])
+    rates = KeyedTable(spark, f"{folder}/error_rates", columns, ["window_start"], WINDOW_PART)
 
     def count(batch: DataFrame, number: int) -> None:
         counted.append(unseen(batch.distinct(), counted, "log_id"), number)

@@ -13,6 +13,7 @@ from sparkmon.plans import drift as jobs
 from sparkmon.sources.stores import MonitoringStore
 from tests import distributions
 from tests.made_up import TABLES, frame, rows_of, write
+from tests.oracle import assert_same_rows
 
 FEATURES = [Feature("x", "numeric"), Feature("c", "categorical")]
 REFERENCE = [row for row in TABLES["respondents"] if row["role"] == "development"]
@@ -119,8 +120,10 @@ def test_without_reference_values_every_feature_alerts(spark):
 
 def test_an_empty_window_is_a_schema_failure(spark):
     comparison = _compare(spark, [(1.0, "a")], [])
-    verdict = drift.window_verdicts(drift.feature_report(comparison), comparison).first()
+    report = drift.feature_report(comparison)
+    verdict = drift.window_verdicts(report, comparison, details=drift.report_json(FEATURES)).first()
     assert (verdict.current_rows, verdict.n_schema_failures, verdict.drift_detected) == (0, 2, True)
+    assert len(json.loads(verdict.details)["schema_failures"]) == 2
 
 
 def test_a_reference_without_a_feature_is_refused(spark):
@@ -223,3 +226,19 @@ def test_score_drift_compares_each_model_with_its_own_past(either, odd_dir):
             "level_drift": shift >= 0.25,
         }
         _assert_statistics(row | {"statistic": row["ks_statistic"]}, expected)
+
+
+def test_late_rows_supersede_the_stored_report_of_their_day(spark, tmp_path):
+    calm, verdicts = TABLES["predictions"][:300], []
+    data_dir = write(tmp_path, respondents=REFERENCE[:400])
+    for arrivals in (calm, [row | {"id": -1 - row["id"], "age": 90} for row in calm]):
+        jobs.daily_drift_report(spark, write(data_dir, predictions=arrivals), tmp_path)
+        (stored,) = MonitoringStore(spark, tmp_path).read("drift_reports").collect()
+        verdicts.append((stored.current_rows, stored.drifted_features))
+    assert verdicts == [(300, []), (600, ["age"])]
+
+
+@pytest.mark.parametrize("job", [jobs.categorical_psi, jobs.ks_wasserstein])
+def test_a_saved_baseline_serves_jobs_on_some_of_its_features(spark, odd_dir, tmp_path, job):
+    jobs.drift_baseline_bins(spark, odd_dir, tmp_path)
+    assert_same_rows(job(spark, odd_dir, baseline_dir=f"{tmp_path}/baseline").toArrow(), job(spark, odd_dir).toArrow())

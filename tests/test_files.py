@@ -1,16 +1,20 @@
 """Jobs that read real files from a folder or leave reports in one, run through the command line."""
 
 import hashlib
+import inspect
 import json
+from functools import wraps
 
 import pytest
 
+from sparkmon import cli
 from sparkmon.cli import main
 from sparkmon.plans import ingest, studies, traffic
 from sparkmon.plans.evaluation import evaluate_stored_model
 from sparkmon.plans.serving import ModelChoice
+from sparkmon.sources import census
 from tests.made_up import TABLES, rows_of, write
-from tests.oracle import assert_same_rows
+from tests.oracle import JOBS, assert_same_rows
 
 
 @pytest.fixture
@@ -48,8 +52,8 @@ def test_strict_verification_names_the_bad_files(spark, odd_dir, raw_dir, capsys
 
 def test_a_second_ingest_replaces_the_first(spark, odd_dir, tmp_path):
     assert [ingest.ingest_census_files(spark, odd_dir, tmp_path).count() for _ in range(2)] == [469, 469]
-    sizes = [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("development", "test", "malformed_lines")]
-    assert sizes == [406, 63, 6]
+    sizes = {name: spark.read.parquet(f"{tmp_path}/census/destination={name}").count() for name in census.COLUMNS}
+    assert sizes == {"development": 406, "test": 63, "malformed_lines": 6, "files": 5}
     refused = spark.read.json(f"{tmp_path}/refused_files").collect()
     assert {row.file_name for row in refused} == {"altered.data", "gone.data"}
     assert spark.read.json(f"{tmp_path}/dataset_version").first().logic_version == "ingest-2"
@@ -107,3 +111,50 @@ def test_groups_of_settings_are_given_as_json(spark, odd_dir, tmp_path):
     assert main(["monitoring_summary", odd_dir, *options], spark) == 0
     assert {row.period for row in spark.read.parquet(f"{tmp_path}/result").collect()} == {"since"}
     assert main(["numeric_psi", odd_dir, "--thresholds", '{"n_bins": 1}'], spark) == 1
+
+
+def test_the_dataset_id_does_not_depend_on_its_chunks(either, odd_dir):
+    inspected = census.inspect(ingest.raw_files(either, odd_dir))
+    present = [file for file in TABLES["census_files"] if file["content"] is not None]
+    digests = {file["file_name"]: hashlib.sha256(file["content"].encode()).hexdigest() for file in present}
+    rules = {"dropped": ["fnlwgt", "education"], "logic": "ingest-2", "missing_category": "__missing__"}
+    listing = json.dumps(rules | {"files": digests}, sort_keys=True, ensure_ascii=False)
+    expected = f"ingest-2-{hashlib.sha256(listing.encode()).hexdigest()[:12]}"
+    assert [census.dataset_id(inspected, size) for size in (1, 3)] == [expected] * 2
+
+
+def test_an_empty_result_file_is_listed_and_keeps_its_study(spark, odd_dir, tmp_path):
+    for study, content in (("blank one", ""), ("good", '{"selected_run": "a"}')):
+        (tmp_path / "results" / study).mkdir(parents=True)
+        (tmp_path / "results" / study / "training_summary.json").write_text(content)
+    studies.collect_evaluation_results(spark, odd_dir, tmp_path, results_dir=f"{tmp_path}/results")
+    assert [row.study for row in spark.read.csv(f"{tmp_path}/unreadable_files", header=True).collect()] == ["blank one"]
+    summaries = studies.collect_results_summary(spark, odd_dir, results_dir=f"{tmp_path}/results")
+    assert dict(summaries.select("study", "selected_run").collect()) == {"blank one": None, "good": "a"}
+
+
+def test_every_job_starts_from_the_command_line(spark, monkeypatch):
+    started, nothing = [], spark.range(0)
+
+    def stand_in(job):
+        @wraps(job)
+        def record(*arguments, **options):
+            inspect.signature(job).bind(*arguments, **options)
+            started.append(job.__name__)
+            return nothing
+
+        return record
+
+    for name, job in JOBS.items():
+        monkeypatch.setattr(cli, "jobs", {name: stand_in(job)}.copy)
+        writes = "out_dir" in inspect.signature(job).parameters
+        assert main([name, "data", *["--out-dir", "out"] * writes], spark) == 0
+    assert started == list(JOBS)
+
+
+def test_a_job_that_writes_must_be_told_where(spark, odd_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["score_requests", odd_dir], spark)
+    assert "--out-dir" in capsys.readouterr().err
+    assert main(["score_requests", odd_dir, "--out-dir", str(tmp_path)], spark) == 0
+    assert spark.read.parquet(f"{tmp_path}/predictions").count() == 516

@@ -6,10 +6,10 @@ from sparkmon.income import INCOME
 from sparkmon.plans import evaluation_sql
 from sparkmon.plans.evaluation import merge_outcomes
 from sparkmon.session import materialize, scratch_scope
-from sparkmon.sources.increments import AppendTable, KeyedTable
+from sparkmon.sources.increments import AppendTable, IdRanges, KeyedTable
 from sparkmon.sources.stores import LabelledPredictions, MonitoringStore
 from sparkmon.sources.tables import read_table
-from tests.made_up import TABLES, frame, rows_of
+from tests.made_up import TABLES, at, frame, rows_of
 from tests.oracle import assert_same_rows, run_sql
 
 SCHEMA = "k string, v bigint"
@@ -67,3 +67,58 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
         inside = materialize(spark.range(1))
     exists = [os.path.exists(table.inputFiles()[0].removeprefix("file:")) for table in (outside, inside)]
     assert exists == [True, False]
+
+
+def test_a_batch_reads_and_rewrites_only_its_own_parts_and_old_files_go(spark, tmp_path):
+    def opened():
+        return KeyedTable(spark, str(tmp_path), "k bigint, v bigint", ["k"], "k DIV 100", snapshot_every=8)
+
+    def folders(part):
+        return sorted(int(path.parent.name.split("=")[1]) for path in tmp_path.glob(f"increment=*/part={part}"))
+
+    opened().upsert(spark.sql("VALUES (1, -1), (100, -1), (250, -1) AS first(k, v)"))
+    table = opened()
+    for number in range(1, 70):
+        table.upsert(spark.sql(f"SELECT {200 + number % 3} AS k, {number} AS v"))
+    assert dict(opened().read().collect()) == {1: -1, 100: -1, 250: -1, 200: 69, 201: 67, 202: 68}
+    assert folders(0) == folders(1) == [0] and not list(tmp_path.glob("*/_snapshot/part=[01]"))
+    # The first increment is another writer's, and so is not this one's to remove.
+    assert folders(2) == [0, *range(56, 70)]
+    recent, late = (table.lookup(spark.sql(f"SELECT {k}L AS k")) for k in (201, 1))
+    assert (recent.collect(), len(recent.inputFiles())) == ([(201, 67)], 6)
+    assert (late.collect(), len(late.inputFiles())) == ([(1, -1)], 1)
+
+
+def test_parts_of_a_failed_attempt_are_not_read(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA, "v")
+    table.append(frame(spark, SCHEMA, [("a", 1), ("b", 2)]))
+    table.append(frame(spark, SCHEMA, [("written by a run that died", 1)]))
+    (tmp_path / "_commits" / f"{1:012d}").unlink()
+    table = AppendTable(spark, str(tmp_path), SCHEMA, "v")
+    table.append(frame(spark, SCHEMA, [("c", 2)]))
+    assert table.around(frame(spark, SCHEMA, [("any", 1)])).collect() == [("a", 1)]
+    assert table.read().count() == 3
+
+
+def test_an_early_outcome_becomes_a_label_and_a_repeat_writes_nothing(spark, tmp_path):
+    predictions = frame(spark, "predictions", TABLES["predictions"][:2])
+    outcomes = frame(spark, "outcomes", [(1, 0, ">50K", at()), (2, 2, "<=50K", at()), (3, 2, "?", at())])
+    store = LabelledPredictions(spark, str(tmp_path), INCOME)
+
+    def quarantined():
+        return dict(store.quarantine.read().select("outcome_id", "reason").collect())
+
+    store.merge(outcomes, predictions.where("id = 0"))
+    assert quarantined() == {2: "no_prediction", 3: "unusable_label"}
+    store.merge(outcomes.where("FALSE"), predictions)
+    assert quarantined() == {3: "unusable_label"}
+    assert dict(store.labels.read().select("prediction_id", "label").collect()) == {0: 1, 2: 0}
+    store.merge(outcomes, predictions)
+    assert store.labels.increment(2).isEmpty() and store.quarantine.increment(2).isEmpty()
+
+
+@pytest.mark.parametrize("gap", [1, 10**9])
+def test_id_ranges_hold_similar_numbers_of_rows_however_sparse_the_ids(spark, tmp_path, gap):
+    table = AppendTable(spark, str(tmp_path), "id bigint", IdRanges("id", rows=4_000))
+    table.append(spark.range(0, 20_000 * gap, gap))
+    assert 3_000 < table.around(spark.range(1)).count() < 8_000

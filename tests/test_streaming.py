@@ -17,6 +17,7 @@ STREAMS = [name for name in STATEMENTS if name.startswith("stream_")]
 LAST_TABLE = {
     "stream_request_quarantine": "quarantine",
     "stream_score_and_log": "predictions",
+    "stream_score_by_alias": "predictions",
     "stream_score_shift_alerts": "score_shift_alerts",
     "stream_error_rate": "error_rates",
     "stream_drift_watch": "window_drift",

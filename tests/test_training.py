@@ -1,5 +1,5 @@
 import json
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
 import numpy as np
@@ -12,16 +12,18 @@ from sparkmon.operators.estimators import BoostedTrees, LogisticBaseline, fit
 from sparkmon.operators.evaluation import evaluate
 from sparkmon.operators.gate import AcceptanceCriteria
 from sparkmon.operators.validation import DataValidationError
-from sparkmon.plans import training
+from sparkmon.plans import lifecycle, training
 from sparkmon.plans.datasets import valid_respondents
 from sparkmon.plans.evaluation import score_extracts
+from sparkmon.plans.registry import best_run, production_provenance, run_listing
 from sparkmon.plans.retraining import retrain_on_drift
 from sparkmon.plans.serving import ModelChoice, batch_score, score_requests
+from sparkmon.session import shared_folder
 from sparkmon.sources.registry import ModelRegistry, load_bundle
 from sparkmon.sources.tables import read_contract
 from tests.made_up import CORE, GOOD, TABLES, body, call, frame, rows_of, write
 
-# Each tree costs several Spark jobs, so the tests grow few.
+# Each tree costs several Spark jobs, so all tests but one grow few.
 FEW_TREES = BoostedTrees(max_iter=3, max_depth=3)
 EASY = AcceptanceCriteria(min_training_rows=100, min_candidate_roc_auc=0.7)
 
@@ -32,11 +34,13 @@ def runs(spark, small_dir, medium_dir, odd_dir, tmp_path_factory):
     calm_dir = write(tmp_path_factory.mktemp("calm"), **TABLES | {"predictions": TABLES["predictions"][:300]})
     few, impossible = {"trees": FEW_TREES}, {"trees": BoostedTrees(max_bins=2)}
     cases = {
-        "boosted": (training.fit_boosted_trees, medium_dir, [{"trees": BoostedTrees(max_iter=8)}]),
+        "boosted": (training.fit_boosted_trees, medium_dir, [{}]),
         "linear": (training.fit_logistic_baseline, small_dir, [{}]),
         "repeated": (training.training_reproducibility, odd_dir, [few]),
         "registered": (training.train_and_register, odd_dir, [few, few | {"baseline": False, "seed": 1}]),
         "drifted": (retrain_on_drift, odd_dir, [few | {"criteria": EASY}] * 2),
+        "served": (lifecycle.train_and_serve, odd_dir, [few]),
+        "reported": (lifecycle.train_and_report, odd_dir, [few, {"train": False, "metric": "test_log_loss"}]),
         "dry": (retrain_on_drift, odd_dir, [few | {"criteria": EASY, "register": False}]),
         "calm": (retrain_on_drift, calm_dir, [{}, impossible | {"force": True}]),
     }
@@ -56,6 +60,9 @@ def test_boosted_trees_rank_held_out_rows_and_take_features_by_name(spark, mediu
     (bundle,) = (folder / "bundles").iterdir()
     rows = valid_respondents(spark, medium_dir, read_contract(spark, medium_dir)).where("role = 'test'")
     model = load_bundle(str(bundle), LAYOUT.features)
+    seen = valid_respondents(spark, medium_dir, read_contract(spark, medium_dir)).where("role = 'development'")
+    assert model.pipeline.stages[-1].getNumTrees == 200
+    assert evaluate(model.score(seen), label=LAYOUT.target.label()).first().roc_auc < quality.roc_auc + 0.10
     shuffled = rows.select("record_id", *reversed(LAYOUT.names))
     rescored = model.score(shuffled).select("record_id", "probability")
     assert sorted(rescored.collect()) == sorted(scored.drop("label").collect())
@@ -189,3 +196,70 @@ def test_calm_traffic_fits_nothing_and_a_failed_fit_promotes_nothing(runs):
     assert calm.first()[1:] == (0, 0, False, *[None] * 8)
     assert forced.first()[-3:] == ("reject", ["retraining_failed"], "1")
     assert not (folder / "bundles").exists()
+
+
+def test_a_model_without_traffic_is_not_retrained(spark, odd_dir):
+    assert retrain_on_drift(spark, odd_dir, model_name="idle").first()[1:5] == (0, 0, False, None)
+
+
+def test_a_retrained_production_model_says_what_it_was_trained_on(spark, odd_dir, runs):
+    folder, cycle, _ = runs["drifted"].result()
+    (model,) = production_provenance(spark, odd_dir, registry_dir=f"{folder}/registry").collect()
+    assert (model.model_version, model.previous_version, model.features) == ("11", "1", LAYOUT.names)
+    assert model.dataset_version.startswith("respondents-") and len(model.training_fingerprint) == 64
+    assert model.in_production_since and dict(model.metrics)["test_roc_auc"] == cycle.first().candidate_auc
+
+
+def test_the_saved_model_answers_calls_like_the_fitted_one(spark, odd_dir, runs):
+    folder, answered = runs["served"].result()
+    rows = rows_of(answered)
+    assert {row["call_id"] for row in rows} == {1, 2, 3, 4, 5, 6}
+    assert all(row["model_version"] == "1" and row["estimator"] for row in rows)
+    assert [row["probability"] for row in rows] == [row["offline_probability"] for row in rows]
+    assert lifecycle.train_and_serve(spark, odd_dir, folder, registry_dir=f"{folder}/registry").count() == len(rows)
+
+
+def test_without_any_model_calls_are_refused(spark, odd_dir, tmp_path):
+    assert lifecycle.train_and_serve(spark, odd_dir, tmp_path, registry_dir=f"{tmp_path}/empty").isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/quarantine").where("status_code = 503").count() == 6
+
+
+def test_reports_read_what_training_wrote(spark, odd_dir, runs):
+    folder, report, again = runs["reported"].result()
+    worse, better = rows_of(report, "validation_roc_auc")
+    assert [(row["best"], row["selected"], row["in_production"]) for row in (worse, better)] == [(0, 0, 0), (1, 1, 1)]
+    assert worse["split_id"] == better["split_id"] and worse["fingerprint"] != better["fingerprint"]
+    assert (better["seed"], better["test_rows"], better["shared_records"], better["n_evaluations"]) == (42, 61, 0, 3)
+    assert better["input_columns"] == LAYOUT.names and better["model_features"][5::10] == ["net_capital", "hours_band"]
+    assert better["missing_sources"] == ["drift", "rollback", "smoke", "retraining"]
+    assert again.count() == 2
+
+    registry_dir = f"{folder}/registry"
+    stored = ModelRegistry(spark, registry_dir).runs.read().collect()
+    assert all(json.loads(run.validation_statistics)["n_rows"] == run.overlap["test"]["base_rows"] for run in stored)
+    lowest = min(run.evaluations["test"]["brier"] for run in stored)
+    assert best_run(spark, odd_dir, metric="test_brier", registry_dir=registry_dir).first().test_brier == lowest
+    assert run_listing(spark, odd_dir, registry_dir=registry_dir).where("param = 'model.max_iter'").count() == 2
+
+
+def test_ten_thousand_levels_fit_a_linear_model_and_are_named_by_boosting(spark):
+    contract = Contract([Feature("shop", "categorical")], Target("sold", "false", "true"))
+    shop = "IF(id < 100010, string(id % 10001), concat('rare', id)) AS shop"
+    rows = spark.range(100_100).selectExpr("id", shop, "string(id >= 100010 OR id % 10001 % 2 = 0) AS sold")
+    model = fit(LogisticBaseline(), rows, contract, ["id"])
+    assert evaluate(model.score(rows), label=contract.target.label()).first().accuracy == 1
+    assert model.score(spark.sql("SELECT 'unseen' AS shop")).first().probability == pytest.approx(0.5, abs=0.01)
+    with pytest.raises(ValueError, match="shop has 10091 levels"):
+        fit(FEW_TREES, rows, contract, ["id"])
+
+
+def test_a_fit_does_not_depend_on_the_cluster_and_leaves_no_checkpoint(spark, runs, monkeypatch):
+    wait(runs.values())
+    contract, prints = Contract([Feature("size", "numeric")], Target("sold", "false", "true")), set()
+    columns = "id", "double(hash(id)) AS size", "string(hash(id) > hash(id, 1)) AS sold"
+    for cores in (2, 7):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rows = spark.range(0, 80_000, 1, cores).selectExpr(*columns)
+        prints.add(fit(FEW_TREES, rows, contract, ["id"]).fingerprint(rows, ["id"]))
+    assert len(prints) == 1
+    assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("**/rdd-*"))
