@@ -12,6 +12,9 @@ from sparkmon.operators.grouping import broadcast_limit
 from sparkmon.operators.ordered import numbered
 from sparkmon.session import materialize_counted
 
+# No key but the so many most frequent can hold more than one row in so many.
+_HOT_KEYS = 10_000
+
 
 def column(name: str | Column) -> Column:
     """The column of exactly that name, dots included, or the given expression."""
@@ -83,7 +86,7 @@ def look_up(
     """
     if n_rows is None:
         table, n_rows = materialize_counted(table)
-    keys, limit = list(keys), broadcast_limit(frame.sparkSession)
+    keys, limit = list(keys), min(broadcast_limit(frame.sparkSession), _HOT_KEYS)
     if n_rows <= limit:
         return frame.join(F.broadcast(table), keys, "left")
     values = F.struct(*(name for name in table.columns if name not in keys))
