@@ -12,7 +12,7 @@ what is removed. Words are separated by ASCII white space and compared with A to
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,15 +21,17 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from sparkmon.functions.sql import let
 from sparkmon.llm.components import local_roots, with_roots
 from sparkmon.llm.minhash import Banding, jaccard, shingle_hashes, sliding_minima
 from sparkmon.llm.rows import column, look_up, packed_join, unpacked, utf8
-from sparkmon.llm.tasks import map_groups, values
+from sparkmon.llm.tasks import map_groups, slices, values
 from sparkmon.llm.tiles import close_pairs, in_tiles
-from sparkmon.operators.grouping import broadcast_if_small, extend, stacked, summarize
-from sparkmon.session import materialize, materialize_counted, materialize_observed
+from sparkmon.operators.grouping import extend, stacked, summarize
+from sparkmon.session import materialize, materialize_observed
 
 # A document is known by its id and a hash of its text, and documents are ordered by these.
 _DOC = ["id", "doc"]
@@ -64,33 +66,51 @@ def _identity(id_column: str, text: str) -> dict[str, Column]:
     return {"id": F.coalesce(column(id_column).cast("long"), F.lit(_NULL_ID)), "doc": F.xxhash64(utf8(text))}
 
 
-def _paragraphs(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Each long paragraph's words ``start`` to ``end``, their hash ``node``, and its ``bands``."""
-    banding = Banding(settings.threshold, settings.recall, settings.max_hashes)
-    fields = {"start": pa.int32(), "end": pa.int32(), "node": pa.int64(), "bands": pa.list_(pa.int64())}
+def _paragraphs(texts: DataFrame, min_words: int, detail: str, describe: Callable[[list[bytes]], object]) -> DataFrame:
+    """Each long paragraph's words ``start`` to ``end``, their hash ``node``, and a ``detail`` made of them."""
+    kind = DataType.fromDDL(f"array<struct<start: int, end: int, node: long, {detail}>>")
+    arrow_kind = to_arrow_type(kind)
 
-    def describe(text: bytes) -> Iterator[tuple]:
+    def split(text: bytes) -> Iterator[tuple]:
         end = 0
         for words in map(bytes.split, text.lower().split(b"\n")):
             end += len(words)
-            if len(words) >= settings.min_words:
-                node = xxhash.xxh3_64_intdigest(b" ".join(words)) - 2**63
-                yield end - len(words), end, node, banding.keys(shingle_hashes(words, settings.shingle_words))
+            if len(words) >= min_words:
+                yield end - len(words), end, xxhash.xxh3_64_intdigest(b" ".join(words)) - 2**63, describe(words)
 
-    @F.arrow_udf("array<struct<start: int, end: int, node: long, bands: array<long>>>")
+    @F.arrow_udf(kind)
     def paragraphs(texts: pa.Array) -> pa.Array:
-        return pa.array([list(describe(text)) for text in values(texts)], pa.list_(pa.struct(fields)))
+        return pa.concat_arrays(
+            pa.array([list(split(text)) for text in part.to_pylist()], arrow_kind) for part in slices(texts)
+        )
 
     return texts.select(*_DOC, F.inline(paragraphs("text")))
 
 
-def _collisions(paragraphs: DataFrame, tile_rows: int) -> DataFrame:
-    """The distinct paragraphs of each ``bucket`` with several. Bands that hold the same ones are one bucket."""
-    load = f"ceil((end - start) / {_WORDS_PER_TILE_ROW}) AS load"
-    visits = paragraphs.selectExpr("node", load, "explode(bands) AS band")
-    mixed = summarize(visits, ["band"], n_visits="count(*)", is_mixed="min(node) < max(node)").where("is_mixed")
-    colliding = look_up(visits, mixed, ["band"], "n_visits").where("is_mixed")
-    members = materialize(summarize(colliding, ["band", "node", "load"], copies="count(*)"))
+def _distinct_paragraphs(texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    """One row per wording: its ``bands``, its number of ``copies``, and its ``first`` and ``last`` place."""
+    banding = Banding(settings.threshold, settings.recall, settings.max_hashes)
+
+    def bands(words: list[bytes]) -> np.ndarray:
+        return banding.keys(shingle_hashes(words, settings.shingle_words))
+
+    return summarize(
+        _paragraphs(texts, settings.min_words, "bands: array<long>", bands),
+        ["node"],
+        bands="any_value(bands)",
+        copies="count(*)",
+        first="min(struct(id, doc, start, end))",
+        last="max(struct(id, doc))",
+    )
+
+
+def _collisions(nodes: DataFrame, tile_rows: int) -> DataFrame:
+    """The wordings of each ``bucket`` that has several. Bands that hold the same ones are one bucket."""
+    visits = nodes.selectExpr("node", "explode(bands) AS band")
+    shared = summarize(visits, ["band"], n_members="count(*)").where("n_members > 1")
+    colliding = look_up(visits, shared, ["band"], "n_members").where("n_members IS NOT NULL")
+    load = f"ceil((first.end - first.start) / {_WORDS_PER_TILE_ROW}) AS load"
+    members = materialize(colliding.drop("n_members").join(nodes.selectExpr("node", "copies", load), "node"))
     buckets = summarize(
         members,
         ["band"],
@@ -99,26 +119,7 @@ def _collisions(paragraphs: DataFrame, tile_rows: int) -> DataFrame:
         n_parts=f"ceil(sum(load) / {tile_rows})",
         leader="max(struct(copies, node)).node",
     )
-    placed = look_up(members, buckets, ["band"], "n_members")
-    return placed.select("bucket", "node", "load", "n_parts", "leader").distinct()
-
-
-def _wordings(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """The normalised ``text`` of each ``node``, read from the place given for it."""
-    wanted = summarize(places, _DOC, wanted="collect_list(struct(node, start, end))")
-    wanted, seen = materialize_observed(wanted, n_places="coalesce(sum(size(wanted)), 0)")
-
-    def read(text: bytes, places: list[dict]) -> list[tuple]:
-        words = text.lower().split()
-        return [(place["node"], b" ".join(words[place["start"] : place["end"]])) for place in places]
-
-    @F.arrow_udf("array<struct<node: long, text: binary>>")
-    def excerpts(texts: pa.Array, places: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct({"node": pa.int64(), "text": pa.binary()}))
-        return pa.array(list(map(read, values(texts), values(places))), kind)
-
-    holders = texts.join(broadcast_if_small(wanted, seen["n_places"]), _DOC)
-    return holders.select(F.inline(excerpts("text", "wanted"))).dropDuplicates(["node"])
+    return look_up(members, buckets, ["band"], "n_members").drop("band", "n_members").distinct()
 
 
 def _are_similar(texts: list[bytes], settings: PassageSettings, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -156,29 +157,35 @@ def _crowd_tiles(crowds: DataFrame, wordings: DataFrame, settings: PassageSettin
     return judged.where("follows").selectExpr("node AS a", "leader AS b"), tiles
 
 
-def _verified_links(texts: DataFrame, paragraphs: DataFrame, nodes: DataFrame, settings: PassageSettings) -> DataFrame:
-    members, seen = materialize_observed(_collisions(paragraphs, settings.tile_rows), crowded="count_if(n_parts > 1)")
-    places = nodes.join(members, "node", "left_semi").select("node", "first.*")
-    wordings = materialize(_wordings(texts, places))
+def _verified_links(members: DataFrame, wordings: DataFrame, any_crowd: bool, settings: PassageSettings) -> DataFrame:
     links, tiles = [], in_tiles(members.where("n_parts = 1").join(wordings, "node"), "0L", "1")
-    if seen["crowded"]:
+    if any_crowd:
         followers, more_tiles = _crowd_tiles(members.where("n_parts > 1"), wordings, settings)
         links, tiles = [followers], stacked(tiles, more_tiles)
     tiles, link = tiles.select("bucket", "tile", "part", "other", "node", "text"), partial(_link_tiles, settings)
-    return stacked(*links, map_groups(tiles, ["bucket", "tile"], link, "a long, b long"))
+    return stacked(*links, map_groups(tiles, ["bucket", "tile"], link, "a long, b long", order=["node"]))
 
 
 def _repeated_paragraphs(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The paragraphs whose component spans several documents, with the ``first`` place of that component."""
-    paragraphs = materialize(_paragraphs(texts, settings))
-    ends = {"first": "min(struct(id, doc, start, end))", "last": "max(struct(id, doc))"}
-    nodes = materialize(summarize(paragraphs, ["node"], **ends, copies="count(*)"))
-    rooted = with_roots(nodes, _verified_links(texts, paragraphs, nodes, settings))
+    """The paragraphs whose component spans several documents, with the ``first`` place of that component.
+
+    A first scan finds the wordings that recur or collide. A second fetches their places, and the texts to verify.
+    """
+    nodes = materialize(_distinct_paragraphs(texts, settings))
+    members, seen = materialize_observed(_collisions(nodes, settings.tile_rows), any_crowd="bool_or(n_parts > 1)")
+    suspects = stacked(nodes.where("copies > 1").select("node", "copies"), members)
+    suspects = summarize(suspects, ["node"], copies="max(copies)", collides="count(bucket) > 0")
+    paragraphs = _paragraphs(texts, settings.min_words, "text: binary", b" ".join)
+    places = look_up(paragraphs, suspects, ["node"], "copies").where("copies IS NOT NULL")
+    places = materialize(extend(places, text="IF(collides, text, NULL)").drop("copies", "collides"))
+    wordings = places.where("text IS NOT NULL").select("node", "text").dropDuplicates(["node"])
+
+    rooted = with_roots(nodes.drop("bands"), _verified_links(members, wordings, seen["any_crowd"], settings))
     rooted = materialize(rooted.where("is_linked OR copies > 1"))
     components = summarize(rooted, ["root"], first="min(first)", last="max(last)", n_nodes="count(*)")
     shared = components.where("first.id != last.id OR first.doc != last.doc").drop("last")
     clustered = look_up(rooted.select("node", "copies", "root"), shared, ["root"], "n_nodes")
-    found = look_up(paragraphs.drop("bands"), clustered.select("node", "copies", "first"), ["node"], "copies")
+    found = look_up(places.drop("text"), clustered.select("node", "copies", "first"), ["node"], "copies")
     later = "id != first.id OR doc != first.doc AS later"
     return found.where("first IS NOT NULL").selectExpr(*_DOC, "start", "end", later, "first")
 
@@ -187,7 +194,8 @@ def _repeated_runs(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     """The long shingles that are the smallest of a run in several documents.
 
     A batch sends each shingle to the shuffle for its first holder only. Its other holders are ``later``
-    in any case and travel under a key of their own, so that a ubiquitous passage crowds no task.
+    in any case and travel under a key of their own, so that a ubiquitous passage crowds no task. The rows
+    are sorted first, so that a task that is run again forms the same batches.
     """
     width = settings.run_shingle_words
 
@@ -210,7 +218,7 @@ def _repeated_runs(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     schema = "key long, id long, doc long, start long, later boolean, shared boolean"
     holders = "OVER (PARTITION BY key ORDER BY id, doc ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     judged = extend(
-        texts.mapInArrow(smallest_shingles, schema),
+        texts.sortWithinPartitions(*_DOC).mapInArrow(smallest_shingles, schema),
         later=f"later OR id ^ doc != first(id ^ doc) {holders}",
         shared=f"shared OR id ^ doc != last(id ^ doc) {holders}",
     )
@@ -241,19 +249,16 @@ def find_repeated_passages(
     """
     identity = _identity(id_column, text)
     texts = docs.select(*identity.values(), utf8(text)).toDF(*_DOC, "text")
-    paragraph = f"struct(start, end, nullif(first.id, {_NULL_ID}) AS first_id, first.start AS first_start)"
-    spans = summarize(
-        stacked(_repeated_paragraphs(texts, settings), _repeated_runs(texts, settings)),
-        _DOC,
-        repeated="collect_set(struct(start, end))",
-        removed="collect_set(struct(start, end)) FILTER (WHERE later)",
-        paragraphs=f"sort_array(collect_set({paragraph}) FILTER (WHERE first IS NOT NULL))",
-    )
-    spans, seen = materialize_observed(
-        extend(spans, repeated=_merged("repeated"), removed=_merged("removed")),
-        n_spans="coalesce(sum(size(repeated) + size(removed) + size(paragraphs)), 0)",
+    spans = stacked(_repeated_paragraphs(texts, settings), _repeated_runs(texts, settings))
+    first = f"nullif(span.first.id, {_NULL_ID}) AS first_id, span.first.start AS first_start"
+    paragraph = f"struct(span.start AS start, span.end AS end, {first})"
+    per_doc = extend(
+        summarize(spans, _DOC, spans="collect_set(struct(start, end, later, first))"),
+        repeated=_merged("spans"),
+        removed=_merged("filter(spans, span -> span.later)"),
+        paragraphs=f"sort_array(transform(filter(spans, span -> span.first IS NOT NULL), span -> {paragraph}))",
     )
-    rows = packed_join(docs, broadcast_if_small(spans, seen["n_spans"]), **identity)
+    rows = packed_join(docs, per_doc.drop("spans"), **identity)
     results = {name: f"coalesce({name}, array())" for name in ("repeated", "removed", "paragraphs")}
     return unpacked(extend(rows, **results), *results)
 
