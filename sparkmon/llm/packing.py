@@ -46,7 +46,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch)):
-            encoded = (encoder().encode(text) + end for text in part["text"].to_pylist())
+            encoded = (ids + end for ids in encoder().encode_all(part["text"]))
             pieces = [
                 (row, start // step, ids[start : start + step])
                 for row, ids in enumerate(encoded)

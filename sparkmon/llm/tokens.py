@@ -8,7 +8,10 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import batched
 from pathlib import Path
+from string import ascii_letters
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -19,6 +22,7 @@ _MEMO_BYTES, _BYTES_PER_ENTRY = 192 << 20, 130
 _WORDS_AT_ONCE = 512
 _ALL_WHITE_SPACE = " a  b\tc\n\nd\x0be\x0cf.\r\ng "
 _SEPARATOR = b" ^ "
+_STOPS = ".,"
 
 
 def as_bytes(ids: Sequence[int]) -> bytes:
@@ -39,13 +43,21 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        splitter = self._tokenizer.pre_tokenizer
-        spans = [span for _, span in splitter.pre_tokenize_str(_ALL_WHITE_SPACE)] if splitter else []
-        self._by_word = "".join(_ALL_WHITE_SPACE[a:b] for a, b in spans) == "".join(_ALL_WHITE_SPACE.split())
+        self._by_word = "".join(self._split(_ALL_WHITE_SPACE)) == "".join(_ALL_WHITE_SPACE.split())
+        normalizer, added = self._tokenizer.normalizer, self._tokenizer.get_added_tokens_decoder().values()
+        self._folds = (
+            normalizer is not None
+            and self._split(normalizer.normalize_str("Ab., cD.")) == ["ab", ".,", "cd", "."]
+            and all(token.content.strip(ascii_letters + _STOPS) for token in added)
+        )
         self._separator_ids = self._ids(_SEPARATOR)
         self._memo: dict[bytes, bytes] = {}
         self._memo_bytes = 0
 
+    def _split(self, text: str) -> list[str]:
+        splitter = self._tokenizer.pre_tokenizer
+        return [text[start:end] for _, (start, end) in splitter.pre_tokenize_str(text)] if splitter else [text]
+
     def _ids(self, text: bytes) -> list[int]:
         return self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids
 
@@ -61,17 +73,41 @@ class Encoder:
             start = end + 1
         return encoded
 
-    def encode(self, text: bytes) -> bytes:
-        if not self._by_word:
-            return as_bytes(self._ids(text))
+    def _remembered(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, from the memo as far as it knows them."""
         if self._memo_bytes > _MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
-        words = text.split()
-        for new in batched(set(words).difference(self._memo), _WORDS_AT_ONCE):
+        found = list(map(self._memo.get, words))
+        for places in batched((place for place, ids in enumerate(found) if ids is None), _WORDS_AT_ONCE):
+            new = [words[place] for place in places]
             encoded = self._encode_words(new)
-            self._memo.update(zip(new, encoded))
+            for place, word, ids in zip(places, new, encoded):
+                found[place] = self._memo[word] = ids
             self._memo_bytes += len(new) * _BYTES_PER_ENTRY + sum(map(len, new)) + sum(map(len, encoded))
-        return b"".join(map(self._memo.__getitem__, words))
+        return found
+
+    def encode(self, text: bytes) -> bytes:
+        return b"".join(self._remembered(text.split())) if self._by_word else as_bytes(self._ids(text))
+
+    def _ids_of(self, words: pa.Array, fold: bool) -> pa.Array:
+        """The ids of each word. To ``fold`` is to look up "Word." as "word" and ".", if the tokenizer would."""
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary
+        if not fold:
+            return pa.array(self._remembered(distinct.view(pa.binary()).to_pylist()), pa.binary()).take(coded.indices)
+        stems = pc.ascii_rtrim(distinct, _STOPS)
+        is_plain = pc.ascii_is_alpha(stems)
+        heads = self._ids_of(pc.if_else(is_plain, pc.ascii_lower(stems), distinct), fold=False)
+        tails = self._ids_of(pc.if_else(is_plain, pc.ascii_ltrim(distinct, ascii_letters), ""), fold=False)
+        return pc.binary_join_element_wise(heads, tails, b"").take(coded.indices)
+
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """Like :meth:`encode` for each of some binary values, but each distinct word is looked up once."""
+        if not self._by_word:
+            return list(map(self.encode, texts.to_pylist()))
+        words = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        ids = pa.ListArray.from_arrays(words.offsets, self._ids_of(words.values, self._folds))
+        return pc.binary_join(ids, b"").to_pylist()
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str | None = None) -> Callable[[], Encoder]:

@@ -4,6 +4,7 @@ from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,9 +23,11 @@ def vocabulary(name="word_bpe_49k.json"):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(name):
     encoder, tokenizer, random = Encoder(vocabulary(name)), Tokenizer.from_str(vocabulary(name)), Random(0)
-    bits = [*"aAΣİ1.^'s \t\n\x0b\x1c\x85\xa0\u0301\u3000😀", "<|endoftext|>", "'ll", "word"]
-    for text in ("".join(random.choices(bits, k=30)) for _ in range(500)):
-        assert encoder.encode(text.encode()) == as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+    bits = [*"aAΣİ1.,^'s \t\n\x0b\x1c\x85\xa0\u0301\u3000😀", "<|endoftext|>", "'ll", " Word", ". ", "J\u030c"]
+    texts = ["".join(random.choices(bits, k=n % 40)).encode() for n in range(500)]
+    expected = [as_bytes(tokenizer.encode(text.decode(), add_special_tokens=False).ids) for text in texts]
+    assert list(map(encoder.encode, texts[:300])) == expected[:300]
+    assert encoder.encode_all(pa.array(texts).slice(100)) == expected[100:]
 
 
 @pytest.mark.parametrize(
