@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from sparkmon.llm.tasks import once_per_worker
 
 ID_BYTES = 4
-_MEMO_BYTES, _BYTES_PER_ENTRY = 192 << 20, 130
+_MEMO_BYTES, _BYTES_PER_ENTRY = 88 << 20, 130
 _WORDS_AT_ONCE = 512
 _ALL_WHITE_SPACE = " a  b\tc\n\nd\x0be\x0cf.\r\ng "
 _SEPARATOR = b" ^ "
@@ -34,7 +34,7 @@ class Encoder:
     """Encodes UTF-8 text without adding special tokens. Invalid bytes count as U+FFFD.
 
     A tokenizer that splits at white space and drops it gives a word the same ids wherever it stands, so
-    with such a one each word is encoded once and remembered, in a memo that starts afresh when it is full.
+    with such a one each word is encoded once and remembered, in a memo of bounded size.
     """
 
     def __init__(self, definition: str):
@@ -73,10 +73,16 @@ class Encoder:
             start = end + 1
         return encoded
 
+    def _forget_newest(self) -> None:
+        """Free a quarter of the memo. The words that turned up last tend to be the rarest."""
+        while self._memo_bytes > _MEMO_BYTES * 3 // 4:
+            word, ids = self._memo.popitem()
+            self._memo_bytes -= _BYTES_PER_ENTRY + len(word) + len(ids)
+
     def _remembered(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word, from the memo as far as it knows them."""
         if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
+            self._forget_newest()
         found = list(map(self._memo.get, words))
         for places in batched((place for place, ids in enumerate(found) if ids is None), _WORDS_AT_ONCE):
             new = [words[place] for place in places]

@@ -21,7 +21,8 @@ def vocabulary(name="word_bpe_49k.json"):
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_remembering_words_changes_no_id(name):
+def test_remembering_words_changes_no_id(name, monkeypatch):
+    monkeypatch.setattr("sparkmon.llm.tokens._MEMO_BYTES", 50_000)
     encoder, tokenizer, random = Encoder(vocabulary(name)), Tokenizer.from_str(vocabulary(name)), Random(0)
     bits = [*"aAΣİ1.,^'s \t\n\x0b\x1c\x85\xa0\u0301\u3000😀", "<|endoftext|>", "'ll", " Word", ". ", "J\u030c"]
     texts = ["".join(random.choices(bits, k=n % 40)).encode() for n in range(500)]
