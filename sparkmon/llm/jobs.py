@@ -108,7 +108,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     A document that loses all its lines stays, with an empty text. Nulls and other columns stay as they are.
     """
-    rows = packed(docs, doc_id="doc_id", text="text", n_chars="n_chars")
+    without_text = F.col("row").withField("text", F.lit(""))
+    rows = packed(docs, doc_id="doc_id", text="text", n_chars="n_chars").withColumn("row", without_text)
     cleaned = LineIndex.of(rows).deduplicate(rows)
     return unpacked(extend(cleaned, n_chars="IF(size(dropped_lines) > 0, length(text), n_chars)"), "text", "n_chars")
 
