@@ -117,7 +117,8 @@ def batch_score(
     folder, contract = output_folder(spark, out_dir), read_contract(spark, data_dir)
     scorer, identity = model.load(spark, data_dir)
     rows = extend(read_table(spark, data_dir, "respondents"), **identity)
-    good = with_decision(scorer.score(rows.where(contract.admits_features())), contract, threshold)
+    valid = rows.where(contract.admits_features())
+    good = with_decision(scorer.score(spread(valid) if isinstance(scorer, FittedModel) else valid), contract, threshold)
     scored, refused = concurrently(
         spark,
         lambda: write_table(good, folder, "scored"),
