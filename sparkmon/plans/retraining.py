@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkmon.contract import Contract
 from sparkmon.functions.sql import literal
-from sparkmon.income import DEVELOPMENT, MODEL_NAME, SEED, WINDOW_ROWS
+from sparkmon.income import MODEL_NAME, SEED, WINDOW_ROWS
 from sparkmon.operators import drift, gate
 from sparkmon.operators.baseline import Baseline
 from sparkmon.operators.cells import absent
