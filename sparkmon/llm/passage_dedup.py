@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from sparkmon.functions.sql import let
+from sparkmon.functions.sql import let, literal
 from sparkmon.llm.components import local_roots, with_roots
 from sparkmon.llm.minhash import Banding, jaccard, shingle_hashes, sliding_minima
 from sparkmon.llm.rows import column, look_up, packed_join, unpacked, utf8
@@ -37,6 +37,7 @@ from sparkmon.session import materialize, materialize_observed
 _DOC = ["id", "doc"]
 _NULL_ID = 2**63 - 1
 _WORDS_PER_TILE_ROW = 1024
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -122,9 +123,12 @@ def _collisions(nodes: DataFrame, tile_rows: int) -> DataFrame:
     return look_up(members, buckets, ["band"], "n_members").drop("band", "n_members").distinct()
 
 
+def _likeness(texts: list[bytes], settings: PassageSettings, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return jaccard([np.unique(shingle_hashes(text.split(), settings.shingle_words)) for text in texts], left, right)
+
+
 def _are_similar(texts: list[bytes], settings: PassageSettings, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    shingles = [np.unique(shingle_hashes(text.split(), settings.shingle_words)) for text in texts]
-    return jaccard(shingles, left, right) >= settings.threshold
+    return _likeness(texts, settings, left, right) >= settings.threshold
 
 
 def _link_tiles(settings: PassageSettings, rows: pa.RecordBatch, tiles: list[slice]) -> pa.RecordBatch:
@@ -139,21 +143,26 @@ def _link_tiles(settings: PassageSettings, rows: pa.RecordBatch, tiles: list[sli
 def _crowd_tiles(crowds: DataFrame, wordings: DataFrame, settings: PassageSettings) -> tuple[DataFrame, DataFrame]:
     """The links from the members of buckets larger than a tile to their leader, and the tiles still needed.
 
-    Those who match the leader, the most copied member, are connected through it and need not meet.
+    Those who match the leader, the most copied member, are connected through it and need not meet. The
+    others, the strays, meet each other and the followers. Jaccard distance obeys the triangle inequality,
+    so a stray more than two matches away from the leader can match no follower and is spared these.
     """
 
-    @F.arrow_udf("boolean")
-    def similar(texts: pa.Array, others: pa.Array) -> pa.Array:
+    @F.arrow_udf("double")
+    def likeness(texts: pa.Array, others: pa.Array) -> pa.Array:
         pairs = zip(values(texts), values(others), strict=True)
-        return pa.array([_are_similar(pair, settings, [0], [1]).item() for pair in pairs], pa.bool_())
+        return pa.array([_likeness(pair, settings, [0], [1]).item() for pair in pairs], pa.float64())
 
     crowds = extend(crowds, salt="pmod(node, n_parts)")
     leaders = crowds.select("bucket", "salt", "leader").distinct().join(wordings.toDF("leader", "model"), "leader")
     facing = crowds.drop("leader").join(wordings, "node").join(leaders, ["bucket", "salt"])
-    judged = materialize(facing.withColumn("follows", similar("text", "model")).drop("model", "text"))
+    measured = materialize(facing.withColumn("likeness", likeness("text", "model")).drop("model", "text"))
+    judged = extend(measured, follows=f"likeness >= {literal(settings.threshold)}")
     strays = summarize(judged, ["bucket"], stray_parts=f"ceil(sum(IF(follows, 0, load)) / {settings.tile_rows})")
     sized = look_up(judged, strays, ["bucket"], "stray_parts").join(wordings, "node")
-    tiles = in_tiles(sized, "IF(follows, stray_parts + salt, pmod(node, stray_parts))", "stray_parts")
+    within_reach = f"NOT follows AND likeness >= {literal(2 * settings.threshold - 1 - _ROUNDING)}"
+    n_partners = f"(stray_parts + IF({within_reach}, n_parts, 0))"
+    tiles = in_tiles(sized, "IF(follows, stray_parts + salt, pmod(node, stray_parts))", n_partners)
     return judged.where("follows").selectExpr("node AS a", "leader AS b"), tiles
 
 

@@ -57,6 +57,13 @@ def test_paragraph_components_match_brute_force(request, session, tile_rows):
             assert any(span.start <= start and end <= span.end for span in row.removed) == (first_id != row.doc_id)
 
 
+def test_a_paragraph_that_misses_the_leader_still_meets_its_followers(spark):
+    # The first 64 words are 0.8 alike to the first 79, but only 0.79 to all 80, the most copied wording.
+    rows = list(enumerate(prose(family, n_words) for family in range(8) for n_words in (80, 80, 79, 64)))
+    found = find_repeated_passages(documents(spark, rows), PassageSettings(tile_rows=2)).collect()
+    assert {(row.doc_id, *paragraph) for row in found for paragraph in row.paragraphs} == brute_force(rows)
+
+
 def test_pasted_runs_go_from_later_documents_and_odd_rows_are_left_alone(spark):
     passage, paragraph = prose("passage", 50), prose("paragraph", 70)
     broken = passage[:100] + passage[100:].replace(" ", "\n", 2)
