@@ -1,5 +1,6 @@
 """Boundary cases whose results are worked out by hand. All rows are made up for the tests."""
 
+import json
 import math
 from datetime import timedelta
 
@@ -7,15 +8,16 @@ import pytest
 
 from sparkmon.operators.evaluation import evaluate
 from sparkmon.operators.intervals import near
-from sparkmon.plans import evaluation, monitoring, registry, studies, traffic
-from tests.made_up import CORE, TABLES, at, frame, rows_of, write
+from sparkmon.plans import evaluation, monitoring, registry, serving, studies, traffic
+from sparkmon.streaming import summaries
+from tests.made_up import CORE, GOOD, TABLES, at, body, call, frame, rows_of, write
 
 
 def request(log_id: int, seconds: float, ms: float = 1, **more) -> dict:
     started = at(seconds=seconds)
-    call = {"log_id": log_id, "request_id": "r", "model_name": CORE, "endpoint": "/predict", "method": "POST"}
+    line = {"log_id": log_id, "request_id": "r", "model_name": CORE, "endpoint": "/predict", "method": "POST"}
     timing = {"started_at": started, "ended_at": started + timedelta(milliseconds=ms)}
-    return call | timing | {"status_code": 200, "batch_size": 1} | more
+    return line | timing | {"status_code": 200, "batch_size": 1} | more
 
 
 def record(record_id: int, probability: float, version: str = "1", **offset) -> dict:
@@ -129,3 +131,131 @@ def test_a_denial_excuses_a_claim_from_one_line_before_to_two_lines_after(spark,
 
     claims = studies.unqualified_claims(spark, write(tmp_path, result_files=list(map(notes, (-2, -1, 2, 3)))))
     assert values(claims, "path", "line_no", "phrase") == [("-2", 3, "battle-tested"), ("3", 3, "battle-tested")]
+
+
+def test_a_candidate_on_every_limit_passes_the_gate(spark, tmp_path):
+    limits = {"n_drifted": 1, "candidate_auc": 0.85, "incumbent_auc": 0.8, "candidate_p50_ms": 3, "incumbent_p50_ms": 2}
+    cycles = [
+        (5000, {}),
+        (4999, {"candidate_auc": 0.849, "candidate_p50_ms": 3.001}),
+        (5000, {"incumbent_auc": 0.85, "incumbent_p50_ms": 0, "candidate_p95_ms": 50.001}),
+        (5000, {"incumbent_auc": 0.851, "validation_errors": 1}),
+        (0, {"fit_error": ""}),
+        (0, {"n_drifted": 0}),
+    ]
+    runs = [{"run_id": str(n), "train_rows": rows, "evidence": limits | own} for n, (rows, own) in enumerate(cycles)]
+    decisions = registry.promotion_gate(spark, write(tmp_path, training_runs=runs))
+    assert values(decisions, "run_id", "decision", "failed_criteria") == [
+        ("0", "promote", []),
+        ("1", "reject", ["min_training_rows", "min_candidate_roc_auc", "max_latency_ratio"]),
+        ("2", "reject", ["max_p95_latency_ms", "min_absolute_improvement"]),
+        ("3", "reject", ["require_clean_validation", "max_allowed_degradation"]),
+        ("4", "reject", ["retraining_failed"]),
+        ("5", "not_triggered", []),
+    ]
+
+
+def test_only_finite_decimals_in_metric_tags_are_read(spark, tmp_path):
+    given = {"f1": " 8.1e-01\t", "a_pr_auc": "-.5", "accuracy": "91%", "roc_auc": "0,7", "b_f1": "1e999", "F1": "1"}
+    tags = [{"key": key, "value": value} for key, value in given.items()]
+    data_dir = write(tmp_path, model_versions=[{"model_name": CORE, "model_version": "1", "tags": tags}])
+    metrics = registry.version_tag_metrics(spark, data_dir)
+    assert values(metrics, "metric", "value") == [("a_pr_auc", -0.5), ("f1", 0.81)]
+
+
+def test_a_segment_with_one_class_has_no_roc_auc(spark, tmp_path):
+    scored = [("A", 0.5, 1), ("A", 0.6, 0), ("A", 0.2, 0), ("B", 0.1, 0), (None, 0.9, 1)]
+    logged = [record(n, probability) | {"race": race} for n, (race, probability, _) in enumerate(scored)]
+    outcomes = [outcome(n, label) for n, (_, _, label) in enumerate(scored)]
+    segments = evaluation.segment_metrics(spark, write(tmp_path, predictions=logged, outcomes=outcomes))
+    found = values(segments, "level", "n_rows", "precision", "recall", "roc_auc")
+    assert found == [("A", 3, 0.5, 1, 0.5), ("B", 1, 0, 0, None)]
+
+
+def test_the_recent_window_of_each_version_goes_by_arrival_not_by_time(spark, tmp_path):
+    logged = [record(0, 0.5, "2"), *(record(n, 0.5, seconds=-n) for n in range(1, 2002))]
+    recent = monitoring.recent_predictions(spark, write(tmp_path, predictions=logged))
+    assert values(recent, "id", "row_no") == [(0, 1), *((n, n - 1) for n in range(2, 2002))]
+
+
+def test_a_value_on_an_edge_falls_into_that_bucket(spark, tmp_path):
+    logged = [record(n, 0.5) | {"age": age} for n, age in enumerate([10, 10.5, 40, 41, None])]
+    calls = [request(1, 0, 1), request(1, 0, 1), request(2, 0, 1.001), request(3, 0, 2500), request(4, 0, 2500.001)]
+    data_dir = write(tmp_path, predictions=logged, request_log=calls, feature_specs=TABLES["feature_specs"])
+    ages = values(monitoring.feature_histograms(spark, data_dir), "bucket", "le", "cumulative_count", "total_sum")
+    assert ages == [(1, 1, 0, 101.5), (2, 10, 1, 101.5), (3, 40, 3, 101.5), (4, None, 4, 101.5)]
+    latencies = values(traffic.latency_histogram(spark, data_dir), "bucket", "cumulative_count")
+    assert latencies == list(enumerate([1, *[2] * 9, 3, 4], 1))
+
+
+def test_a_version_half_as_slow_again_is_not_too_slow_yet(spark, tmp_path):
+    versions = [{"model_name": CORE, "model_version": str(n), "created_at": at(days=n)} for n in range(1, 5)]
+    timings = [("1", 1, 1), ("1", 3, 1), ("1", 99, 2), ("2", 3, 1), ("3", 6, 1), ("4", None, 1)]
+    logged = [record(n, 0.5, own) | {"latency_ms": ms, "batch_size": size} for n, (own, ms, size) in enumerate(timings)]
+    ratios = monitoring.version_latency_ratio(spark, write(tmp_path, predictions=logged, model_versions=versions))
+    found = values(ratios, "model_version", "n_timings", "latency_ratio", "too_slow")
+    assert found == [("1", 2, None, False), ("2", 1, 1.5, False), ("3", 1, 2, True), ("4", 0, None, False)]
+
+
+def test_streamed_hours_exclude_their_end_and_score_buckets_include_their_edge(spark, tmp_path):
+    write(tmp_path, predictions=[record(1, 0.05) | {"latency_ms": 4}, record(2, 0.96, hours=1)])
+    data_dir = write(tmp_path, predictions=[record(3, 0.95, seconds=3599.999999)])
+    hours = summaries.stream_prediction_summary(spark, data_dir)
+    found = values(hours, "window_start", "n_predictions", "n_positive", "mean_probability", "mean_latency_ms")
+    assert found == [(at(), 2, 1, 0.5, 4), (at(hours=1), 1, 1, 0.96, None)]
+    buckets = values(summaries.stream_score_histogram(spark, data_dir), "bucket", "cumulative_count")
+    assert buckets == list(enumerate([*[1] * 10, 2, 3], 1))
+
+
+def test_requests_are_judged_by_field_and_by_structure_and_projected_as_they_are(spark, tmp_path):
+    sloppy = GOOD | {"age": "39", "education_num": 17, "capital_gain": "much", "race": 1, "Sex": "Male"}
+    ageless = {name: value for name, value in GOOD.items() if name != "age"}
+    calls = [call(1, body(GOOD | {"age": 39.0}, sloppy)), call(2, body()), call(3, body(ageless))]
+    data_dir = write(tmp_path, predict_calls=calls * 2, feature_specs=TABLES["feature_specs"])
+    violations = serving.request_violations(spark, data_dir)
+    assert sorted(values(violations, "call_id", "violation_no", "record_index", "field", "violation")) == [
+        (1, 1, 1, "education_num", "above_maximum"),
+        (1, 2, 1, "race", "unknown_level"),
+        (1, 3, 1, "capital_gain", "not_integer"),
+        (1, 4, 1, "Sex", "extra_field"),
+        (2, 1, None, None, "bad_body"),
+        (3, 1, 0, "age", "missing"),
+    ]
+    records = serving.request_records(spark, data_dir)
+    projected = sorted(values(records, "call_id", "record_index", "age", "capital_gain", "race"))
+    assert projected == [(1, 0, 39, 3, "A"), (1, 1, 39, None, None), (3, 0, None, 3, "A")]
+    findings = serving.batch_structure_findings(spark, data_dir)
+    assert sorted(values(findings, "call_id", "check_name", "column_name", "n_uncoercible")) == [
+        (1, "schema.unexpected_columns", "Sex", None),
+        (1, "types.numeric", "age", 0),
+        (1, "types.numeric", "capital_gain", 1),
+        (2, "data.empty", "*", None),
+        (3, "schema.missing_columns", "age", None),
+    ]
+
+
+def test_a_mistyped_metric_leaves_no_gap_and_an_empty_delay_was_never_detected(spark, tmp_path):
+    runs = [{"evaluations": {"train": {"roc_auc": 1}, "validation": {"roc_auc": auc}}} for auc in (0.75, "0.75")]
+    contents = {
+        "training": json.dumps({"runs": runs}),
+        "drift_trials": "scenario,max_psi\nlarge,1\nlarge,1\nsmall,0\n",
+        "drift_latency": "scenario,windows_to_detection\nlarge,1\nlarge,4\nlarge,\nuntried,2\n",
+    }
+    files = [{"path": kind, "study": "one", "kind": kind, "content": content} for kind, content in contents.items()]
+    data_dir = write(tmp_path, result_files=files)
+    wide = values(studies.run_metrics_wide(spark, data_dir), "run_index", "train_roc_auc", "auc_gap")
+    assert wide == [(0, 1, 0.25), (1, 1, None)]
+    delays = studies.detection_latency_summary(spark, data_dir)
+    found = values(delays, "scenario", "trials", "never_detected", "mean_windows", "max_windows")
+    assert found == [("large", 2, 1, 2.5, 4), ("small", 1, None, None, None)]
+
+
+def test_a_version_is_listed_with_its_alias_even_if_it_never_served(spark, tmp_path):
+    versions = [{"model_name": CORE, "model_version": version, "created_at": at(days=-1)} for version in "123"]
+    promotion = {"model_name": CORE, "action": "promote", "ended_at": at(seconds=9)}
+    actions = [promotion | {"action_id": n, "target_version": str(n), "started_at": at(seconds=n)} for n in (1, 2)]
+    logged = [record(1, 0.5, hours=1), record(2, 0.5)]
+    data_dir = write(tmp_path, model_versions=versions, registry_actions=actions, predictions=logged)
+    listed = registry.registered_versions(spark, data_dir)
+    found = values(listed, "model_version", "alias", "n_predictions", "last_served")
+    assert found == [("1", "previous", 2, at(hours=1)), ("2", "production", 0, None), ("3", None, 0, None)]
