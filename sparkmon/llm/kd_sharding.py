@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
 from sparkmon.functions.sql import array, literal
-from sparkmon.llm.rows import column, fetch_rows, keyed, look_up, row_digest, unpacked, utf8
+from sparkmon.llm.rows import column, fetch_copies, keyed, look_up, row_digest, unpacked, utf8
 from sparkmon.operators.grouping import extend, summarize
 from sparkmon.operators.ordered import Ordering, running, sum_before
 from sparkmon.session import materialize
@@ -165,5 +165,5 @@ def write_shards(
     described = {"digest": row_digest(docs), "size": F.length(utf8(text)) + 1, "group": F.xxhash64(utf8(text)), **axes}
     metadata = docs.select(*described.values()).toDF(*described)
     plan = assign_shards(metadata, list(axes), target_bytes=target_bytes, group="group")
-    rows = unpacked(fetch_rows(docs, plan), "shard", "slot")
+    rows = unpacked(fetch_copies(docs, materialize(plan)), "shard", "slot")
     rows.repartition("shard").sortWithinPartitions("shard", "slot").write.parquet(folder, partitionBy="shard")

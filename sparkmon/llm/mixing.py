@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sparkmon.functions.draws import Draws
 from sparkmon.functions.sql import literal
-from sparkmon.llm.rows import column, fetch_rows, keyed, look_up, row_digest, unpacked
+from sparkmon.llm.rows import column, fetch_copies, keyed, look_up, row_digest, unpacked
 from sparkmon.llm.tasks import map_groups
 from sparkmon.operators.grouping import extend, stacked, summarize
 from sparkmon.operators.ordered import Ordering, numbered, running, sum_before
@@ -144,4 +144,4 @@ def mix(
     """The mixed corpus: each row, unchanged, as often as :func:`plan_mix` takes it when sizes are words."""
     metadata = docs.select(row_digest(docs), column(source), word_count(text)).toDF("digest", "source", "size")
     plan = plan_mix(metadata, weights, total_share, max_copies, seed=seed).where("copies > 0")
-    return unpacked(fetch_rows(docs, plan).selectExpr("row", "explode(sequence(1, copies))"))
+    return unpacked(fetch_copies(docs, plan).selectExpr("row", "explode(sequence(1, copies))"))

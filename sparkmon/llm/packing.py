@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sparkmon.llm.rows import column, fetch_rows, keyed, row_digest, unpacked, utf8
+from sparkmon.llm.rows import column, fetch_copies, keyed, row_digest, unpacked, utf8
 from sparkmon.llm.swap_search import best_fit, improve
 from sparkmon.llm.tasks import map_groups, slices
 from sparkmon.llm.tokens import ID_BYTES, as_bytes, shared_encoder
@@ -99,6 +99,6 @@ def build_sequences(pieces: DataFrame, max_tokens: int) -> DataFrame:
     plan = place_pieces(pieces.select(row_digest(pieces).alias("digest"), "length"), max_tokens)
     piece = "struct(offset, row.length, row.doc_id, row.start) AS piece"
     members = f"sort_array(collect_list(struct({piece}, row.ids)))"
-    sequences = summarize(fetch_rows(pieces, plan), ["sequence_id"], members=members)
+    sequences = summarize(fetch_copies(pieces, materialize(plan)), ["sequence_id"], members=members)
     ids = "aggregate(members.ids, X'', (joined, ids) -> concat(joined, ids)) AS ids"
     return sequences.selectExpr("sequence_id", ids, "members.piece AS pieces")

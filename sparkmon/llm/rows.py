@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmon.functions.sql import ident
-from sparkmon.operators.grouping import broadcast_limit
+from sparkmon.operators.grouping import broadcast_limit, extend, summarize
 from sparkmon.operators.ordered import numbered
-from sparkmon.session import materialize_counted
+from sparkmon.session import materialize, materialize_counted, materialize_observed
 
 # No key but the so many most frequent can hold more than one row in so many.
 _HOT_KEYS = 10_000
@@ -76,6 +76,24 @@ def fetch_rows(frame: DataFrame, plan: DataFrame) -> DataFrame:
     return packed(frame, digest=row_digest(frame)).dropDuplicates(["digest"]).join(plan, "digest")
 
 
+def fetch_copies(frame: DataFrame, plan: DataFrame, task_rows: int = 10_000) -> DataFrame:
+    """Like :func:`fetch_rows`, for a plan that may name a row any number of times and is cheap to scan again.
+
+    A row that is wanted more than ``task_rows`` times is sent to several tasks, each of which emits about so many.
+    """
+    parts = summarize(plan, ["digest"], _n_parts=f"ceil(count(*) / {task_rows})").where("_n_parts > 1")
+    crowds, seen = materialize_observed(parts, n_crowds="count(*)", n_parts="sum(_n_parts)")
+    if not seen["n_crowds"]:
+        return fetch_rows(frame, plan)
+    arrivals = materialize(plan.withColumn("_arrival", F.monotonically_increasing_id()))
+    sized = look_up(arrivals, crowds, ["digest"], "_n_parts", seen["n_crowds"])
+    dealt = extend(sized, _part="pmod(xxhash64(_arrival), _n_parts)").drop("_arrival", "_n_parts")
+    sent = fetch_rows(frame, crowds).selectExpr("digest", "row", "explode(sequence(0L, _n_parts - 1)) AS _part")
+    tasks = dealt.where("_part IS NOT NULL").repartition(seen["n_parts"], "digest", "_part")
+    copies = sent.join(tasks, ["digest", "_part"])
+    return fetch_rows(frame, dealt.where("_part IS NULL")).unionByName(copies).drop("_part")
+
+
 def look_up(
     frame: DataFrame, table: DataFrame, keys: Sequence[str], demand: str, n_rows: int | None = None
 ) -> DataFrame:

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 
 from sparkmon.llm.components import connected_components, local_roots
-from sparkmon.llm.rows import fetch_rows, keyed, look_up, row_digest, unpacked
+from sparkmon.llm.rows import fetch_copies, fetch_rows, keyed, look_up, row_digest, unpacked
 from sparkmon.llm.tasks import map_groups, slices
 from tests.llm.made_up import bag, groups_of, with_clashes
 
@@ -30,6 +30,15 @@ def test_rows_that_differ_only_in_where_their_null_is_are_fetched_apart(spark):
     assert bag(unpacked(fetch_rows(rows, plan))) == bag(rows)
 
 
+def test_the_copies_of_a_much_repeated_row_are_emitted_by_many_tasks(either):
+    rows = with_clashes(either.range(6000).selectExpr("IF(id < 2000, NULL, id % 3000) AS doc_id"))
+    plan = rows.select(row_digest(rows).alias("digest"), "doc_id")
+    fetched = fetch_copies(rows, plan, task_rows=50).selectExpr("doc_id", "row.doc_id", "spark_partition_id()").collect()
+    assert Counter((wanted,) for wanted, found, _ in fetched if wanted == found) == bag(rows, "doc_id")
+    assert len(fetched) == 6000
+    assert max(Counter(task for wanted, _, task in fetched if wanted is None).values()) < 400
+
+
 def test_groups_that_span_batches_arrive_whole(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
