@@ -1,16 +1,20 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. Its result is
-written as Parquet to the shared folder and read again, so a lost executor never repeats an earlier stage.
+written as Parquet to shared storage and read again, so a lost executor never repeats an earlier stage.
 All stages but the last return the columns that they were given.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmon.llm import jobs
-from sparkmon.session import materialize
+from sparkmon.llm.stages import run_stages
+from sparkmon.session import build_session
 
 STAGES = [
     ("toxicity", jobs.drop_toxic_documents),
@@ -21,9 +25,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, and return where each piece of the mix is packed."""
-    docs = jobs.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, and return where each piece of the mix is packed.
+
+    A stopped run that is given the same ``out_dir`` again goes on after its last complete stage.
+    """
+    *_, packed = run_stages(STAGES, jobs.read_documents(spark, sf_dir), sf_dir, out_dir).values()
+    return spark.read.parquet(packed)
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage left and where they are."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("--out-dir", required=True, help="a folder that all executors share")
+    options = parser.parse_args(argv)
+    spark = spark or build_session()
+    docs = jobs.read_documents(spark, options.data_dir)
+    for name, path in run_stages(STAGES, docs, options.data_dir, options.out_dir).items():
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
