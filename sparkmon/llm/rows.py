@@ -32,11 +32,17 @@ def packed(frame: DataFrame, /, **columns: str | Column) -> DataFrame:
 
 
 def packed_join(frame: DataFrame, table: DataFrame, /, **keys: Column) -> DataFrame:
-    """Left-join ``table`` on computed keys, and only then pack ``row``, so that unused columns are never shuffled."""
+    """Left-join ``table`` on computed keys, and only then pack ``row``, so that unused columns are never shuffled.
+
+    The keys are joined as one struct. A table that was just aggregated by them thus gets a shuffle of its own,
+    without which adaptive execution could not split the partition of a much repeated row.
+    """
     own = {f"_{place}": name for place, name in enumerate(frame.columns)}
-    joined = frame.select("*", *keys.values()).toDF(*own, *keys).join(table, list(keys), "left")
+    found = [name for name in table.columns if name not in keys]
+    rows = frame.select("*", F.struct(*(key.alias(name) for name, key in keys.items()))).toDF(*own, "_key")
+    joined = rows.join(table.select(F.struct(*keys).alias("_key"), *found), "_key", "left")
     row = F.struct(*(F.col(place).alias(name) for place, name in own.items()))
-    return joined.select(row.alias("row"), *table.columns)
+    return joined.select(row.alias("row"), *found)
 
 
 def unpacked(frame: DataFrame, *results: str) -> DataFrame:
@@ -110,7 +116,8 @@ def look_up(
     values = F.struct(*(name for name in table.columns if name not in keys))
     hot = table.orderBy(F.desc(demand), *keys).limit(limit).select(*keys, values.alias("_hot"))
     settled = F.col("_hot").isNotNull() | F.col(keys[0]).isNull()
-    salt = F.when(settled, F.xxhash64(row_digest(frame)).bitwiseOR(1)).otherwise(0)
+    # Rows that are equal in every column differ at least in the partition that they come from.
+    salt = F.when(settled, F.xxhash64(row_digest(frame), F.spark_partition_id()).bitwiseOR(1)).otherwise(0)
     salted = frame.join(F.broadcast(hot), keys, "left").withColumn("_key", F.struct(*keys, salt.alias("_salt")))
     cold = table.select(F.struct(*keys, F.lit(0).cast("long").alias("_salt")).alias("_key"), values.alias("_cold"))
     found = salted.join(cold, "_key", "left").withColumn("_found", F.coalesce("_hot", "_cold"))

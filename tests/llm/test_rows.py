@@ -3,13 +3,48 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from sparkmon.llm.components import connected_components, local_roots
-from sparkmon.llm.rows import fetch_copies, fetch_rows, keyed, look_up, row_digest, unpacked
+from sparkmon.llm.rows import column, fetch_copies, fetch_rows, keyed, look_up, packed_join, row_digest, unpacked
 from sparkmon.llm.tasks import map_groups, slices
+from sparkmon.operators.grouping import BROADCAST_ROWS_SETTING
 from tests.llm.made_up import bag, groups_of, with_clashes
 
 
+@pytest.fixture
+def one_third_alike(spark):
+    """30,000 rows of which 10,000 are the same, in a session that deals even so few out over many tasks."""
+    session = spark.newSession()
+    settings = {
+        BROADCAST_ROWS_SETTING: "12",
+        "spark.sql.shuffle.partitions": "31",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session.range(30_000, numPartitions=20).selectExpr("IF(id % 3 = 0, 0, id) AS k")
+
+
+def most_rows_of_a_task(frame) -> int:
+    return max(Counter(row[0] for row in frame.selectExpr("spark_partition_id()", "*").collect()).values())
+
+
+def test_a_lookup_spreads_rows_that_are_equal_in_every_column(one_third_alike):
+    table = one_third_alike.groupBy("k").count()
+    assert most_rows_of_a_task(look_up(one_third_alike, table, ["k"], "count")) < 5000
+
+
+def test_a_join_to_an_aggregate_spreads_rows_that_are_equal_in_every_column(one_third_alike):
+    table = one_third_alike.groupBy("k").count()
+    rows = one_third_alike.selectExpr("k", "IF(k = 0, transform(sequence(k, 99), n -> xxhash64(n)), NULL) AS payload")
+    assert most_rows_of_a_task(packed_join(rows, table, k=column("k"))) < 5000
+
+
 def test_a_lookup_equals_a_left_join_with_hot_cold_missing_and_null_keys(either):
     rows = either.range(300).selectExpr("id", "CASE WHEN id < 100 THEN 7 WHEN id < 280 THEN id % 60 END AS k")
     table = either.range(50).selectExpr("id AS k", "IF(id = 7, 100, 3) AS demand", "nullif(id % 5, 2) AS value")
@@ -33,7 +68,8 @@ def test_rows_that_differ_only_in_where_their_null_is_are_fetched_apart(spark):
 def test_the_copies_of_a_much_repeated_row_are_emitted_by_many_tasks(either):
     rows = with_clashes(either.range(6000).selectExpr("IF(id < 2000, NULL, id % 3000) AS doc_id"))
     plan = rows.select(row_digest(rows).alias("digest"), "doc_id")
-    fetched = fetch_copies(rows, plan, task_rows=50).selectExpr("doc_id", "row.doc_id", "spark_partition_id()").collect()
+    copies = fetch_copies(rows, plan, task_rows=50)
+    fetched = copies.selectExpr("doc_id", "row.doc_id", "spark_partition_id()").collect()
     assert Counter((wanted,) for wanted, found, _ in fetched if wanted == found) == bag(rows, "doc_id")
     assert len(fetched) == 6000
     assert max(Counter(task for wanted, _, task in fetched if wanted is None).values()) < 400
