@@ -68,6 +68,16 @@ def test_every_stage_takes_effect_and_the_run_is_their_chain(spark, medium_dir):
     assert bag(corpus_pipeline.run(spark, medium_dir)) == packed
 
 
+def test_the_command_line_reports_each_stage_and_a_second_call_repeats_none(spark, small_dir, tmp_path, capsys):
+    reports = []
+    for _ in range(2):
+        corpus_pipeline.main([small_dir, "--out-dir", str(tmp_path)], spark)
+        reports.append([line.split("\t") for line in capsys.readouterr().out.splitlines()])
+    assert reports[0] == reports[1]
+    assert [name for name, _, _ in reports[0]] == list(dict(corpus_pipeline.STAGES))
+    assert int(reports[0][-1][1]) == corpus_pipeline.run(spark, small_dir, str(tmp_path)).count() > 0
+
+
 @pytest.mark.parametrize("name, n_rows", list(zip(dict(corpus_pipeline.STAGES), (11, 11, 8, None, 11))))
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, small_dir, name, n_rows):
     stage = dict(corpus_pipeline.STAGES)[name]
