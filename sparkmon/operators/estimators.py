@@ -13,11 +13,12 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.util import HasTrainingSummary
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmon.contract import Contract, Feature
 from sparkmon.functions.sql import ident, idents, literal, named
+from sparkmon.operators import boosting
 from sparkmon.operators.cells import conformed, is_complete, value_counts
 from sparkmon.operators.derived import Derived
 from sparkmon.operators.encoding import MIN_LEVEL_ROWS, Scaler
@@ -26,9 +27,14 @@ from sparkmon.session import checkpointed, concurrently
 
 PROBE_ROWS = 256
 
+# From so many rows on, trees are grown on packed rows. That costs much less per row, but more per Spark job.
+PACKED_ROWS_SETTING = "spark.sparkmon.packedBoostingRows"
+DEFAULT_PACKED_ROWS = 400_000
+
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 1_000_000
 _TASKS_BEFORE_GROWING = 32
+_MAX_PACKED_ROWS_PER_TASK = 4_000_000
 
 
 def _adding(columns: Sequence[str]) -> SQLTransformer:
@@ -152,8 +158,22 @@ class FittedModel:
         return cls(PipelineModel.load(path), tuple(features))
 
 
-def train_partitions(n_rows: int) -> int:
-    """How many partitions a fit uses. Binning follows the layout, so that must not depend on the cluster."""
+def _is_packed(spark: SparkSession, estimator: Estimator, n_rows: int) -> bool:
+    is_large = n_rows >= int(spark.conf.get(PACKED_ROWS_SETTING, str(DEFAULT_PACKED_ROWS)))
+    is_boosted = isinstance(estimator, BoostedTrees)
+    return is_large and is_boosted and boosting.supports(estimator.max_bins, estimator.max_depth)
+
+
+def train_partitions(spark: SparkSession, estimator: Estimator, n_rows: int) -> int:
+    """How many partitions a fit uses.
+
+    Spark ML's binning follows the layout, so that must not depend on the cluster. Packed rows give the same
+    trees in any layout, and fill whole waves of the cluster's cores.
+    """
+    if _is_packed(spark, estimator, n_rows):
+        cores = spark.sparkContext.defaultParallelism
+        waves = math.ceil(n_rows / (cores * _MAX_PACKED_ROWS_PER_TASK))
+        return min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), waves * cores)
     small_tasks = min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), _TASKS_BEFORE_GROWING)
     return max(small_tasks, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
 
@@ -181,7 +201,11 @@ def fit(
     classifier.setParams(featuresCol="_inputs", labelCol="_label", predictionCol="")
     classifier.setProbabilityCol("_probabilities").setRawPredictionCol("")
     encoded = PipelineModel([engineering, *preprocessing]).transform(rows)
-    laid_out = encoded.repartition(train_partitions(n_rows), *idents(key)).sortWithinPartitions(*idents(key))
+    n_tasks = train_partitions(train.sparkSession, estimator, n_rows)
+    if _is_packed(train.sparkSession, estimator, n_rows):
+        fitted = boosting.boost(classifier, encoded, preprocessing[-1].getInputCols(), key, n_rows, n_tasks)
+        return FittedModel(PipelineModel([engineering, *preprocessing, fitted]), contract.features)
+    laid_out = encoded.repartition(n_tasks, *idents(key)).sortWithinPartitions(*idents(key))
     # The checkpoint keeps the encoding out of the many small jobs of a fit, and outlives any executor.
     with checkpointed(laid_out.select("_inputs", "_label")) as pinned:
         fitted = classifier.fit(pinned)

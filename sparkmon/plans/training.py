@@ -131,7 +131,7 @@ class TrainingData:
             "dataset_version": self.version,
             "split_id": self.manifest.split_id,
             **{f"{split}_rows": self.size(split) for split in splitting.SPLITS},
-            "train_partitions": train_partitions(self.size(TRAIN)),
+            "train_partitions": train_partitions(self.splits.sparkSession, estimator, self.size(TRAIN)),
             "training_seconds": seconds,
             "validation_roc_auc": evaluations.get(VALIDATION, {}).get("roc_auc"),
             "evaluations": evaluations,
