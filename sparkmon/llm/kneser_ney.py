@@ -18,7 +18,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmon.operators.grouping import summarize
+from sparkmon.functions.sql import literal
+from sparkmon.llm.rows import look_up
+from sparkmon.operators.grouping import extend, summarize
+from sparkmon.session import materialize_counted, materialize_observed
 
 CLASSES = ("ordinary", "toxic")
 START = 0
@@ -46,6 +49,26 @@ class KneserNey:
         return np.log(self.probabilities(previous, tokens)).sum(axis=1) / max(len(tokens), 1)
 
 
+@dataclass(frozen=True)
+class KneserNeyTables:
+    """Both models as stored tables of any size, each with its keys and number of rows, and formulas over them."""
+
+    tables: tuple[tuple[DataFrame, list[str], int], ...]
+    formulas: dict[str, str]
+
+    def probabilities(self, bigrams: DataFrame) -> DataFrame:
+        """Add a column for each class with the probability of ``token`` after ``previous``."""
+        found = bigrams
+        for table, keys, n_rows in self.tables:
+            found = look_up(found, table, keys, "demand", n_rows).drop("demand")
+        return extend(found, **self.formulas).select(*bigrams.columns, *CLASSES)
+
+
+def _check(discount: float) -> None:
+    if not 0 < discount < 1:
+        raise ValueError("discount must lie between 0 and 1")
+
+
 def _per_token(counts: DataFrame, token: str, n_tokens: int, **aggregates: str) -> np.ndarray:
     table, dense = summarize(counts, [token], **aggregates).toArrow(), np.zeros((len(aggregates), n_tokens))
     dense[:, table[token].to_numpy()] = [table[name].to_numpy() for name in aggregates]
@@ -58,8 +81,7 @@ def estimate(counts: DataFrame, n_tokens: int, discount: float, max_bigrams: int
     Totals and continuation counts cover all bigrams. Only the ``max_bigrams`` most frequent keep a
     term of their own; the probability of the others goes to the backoff, so that it still sums to 1.
     """
-    if not 0 < discount < 1:
-        raise ValueError("discount must lie between 0 and 1")
+    _check(discount)
     totals = _per_token(counts, "previous", n_tokens, **{name: f"sum({name})" for name in CLASSES})
     in_class = {name: f"count_if({name} > 0)" for name in CLASSES}
     contexts = _per_token(counts, "token", n_tokens, **in_class, shared="count(*)")
@@ -75,3 +97,38 @@ def estimate(counts: DataFrame, n_tokens: int, discount: float, max_bigrams: int
     # A last bigram beyond all real ones gives every search a place to end.
     bigrams = np.append(previous * n_tokens + kept["token"].to_numpy(), n_tokens**2)
     return KneserNey(bigrams, np.pad(discounted, ((0, 0), (0, 1))), rest, continuation)
+
+
+def estimate_tables(counts: DataFrame, n_tokens: int, discount: float) -> KneserNeyTables:
+    """Like :func:`estimate`, but every bigram keeps its term and nothing but totals leaves the executors."""
+    _check(discount)
+
+    def discounted(count: str) -> str:
+        return f"greatest({count} - {literal(discount)}, 0D)"
+
+    demand = f"sum({' + '.join(CLASSES)})"
+    after = {f"{name}_total": f"sum({name})" for name in CLASSES}
+    after |= {f"{name}_followers": f"count_if({name} > 0)" for name in CLASSES}
+    histories, n_histories = materialize_counted(summarize(counts, ["previous"], **after, demand=demand))
+    before = {f"{name}_contexts": f"count_if({name} > 0)" for name in CLASSES} | {"contexts": "count(*)"}
+    contexts, sums = materialize_observed(
+        summarize(counts, ["token"], **before, demand=demand),
+        **{name: f"coalesce(sum({name}), 0)" for name in before},
+        **{f"{name}_tokens": f"count_if({name}_contexts > 0)" for name in CLASSES},
+        tokens="count(*)",
+    )
+
+    def formula(name: str) -> str:
+        n_bigrams = sums[f"{name}_contexts"]
+        left_over = discount * sums[f"{name}_tokens"] / n_bigrams if n_bigrams else 1.0
+        shared = f"(coalesce(contexts, 0) + 1) / {sums['contexts'] + n_tokens}"
+        continuation = f"{discounted(f'{name}_contexts')} / {max(n_bigrams, 1)} + {literal(left_over)} * {shared}"
+        rest = f"coalesce(try_divide({literal(discount)} * {name}_followers, {name}_total), 1)"
+        return f"{discounted(name)} / greatest({name}_total, 1) + {rest} * ({continuation})"
+
+    tables = (
+        (extend(counts, demand=" + ".join(CLASSES)), ["previous", "token"], sums["contexts"]),
+        (histories, ["previous"], n_histories),
+        (contexts, ["token"], sums["tokens"]),
+    )
+    return KneserNeyTables(tables, {name: formula(name) for name in CLASSES})

@@ -6,8 +6,9 @@ more. Therefore a word stands as itself or as one of its stems, whichever the cl
 clearly, and if they differ in none, as one token for all other words. Both models predict the spelling
 of a word from its token by the same shared counts, so that part cancels out of the margin.
 
-Fitting counts over all labelled documents on the executors. Only the model, whose size the settings
-bound, comes to the application and is broadcast; scoring is then a scan without a shuffle.
+Fitting counts over all labelled documents on the executors. A model that is small enough comes to the
+application and is broadcast; scoring is then a scan without a shuffle. A larger one stays whole in
+tables, which are joined to the texts' words and give the same scores.
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +28,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmon.functions.sql import literal
-from sparkmon.llm.kneser_ney import CLASSES, START, KneserNey, estimate
-from sparkmon.llm.rows import column, packed, unpacked, utf8
+from sparkmon.llm.kneser_ney import CLASSES, START, KneserNey, KneserNeyTables, estimate, estimate_tables
+from sparkmon.llm.rows import column, digest, look_up, packed, unpacked, utf8
 from sparkmon.llm.screening import sparse_join
 from sparkmon.llm.tasks import once_per_worker, slices, values
 from sparkmon.operators.grouping import extend, summarize
-from sparkmon.session import materialize, materialize_observed
+from sparkmon.operators.ordered import numbered
+from sparkmon.session import materialize, materialize_counted, materialize_observed
 
 _OTHER = START + 1
 _WORD = re.compile(r"\w+")
 _WORDS_REMEMBERED = 200_000
-_LONGEST_ENTRY = 64
+_BROADCAST_CHARACTERS_PER_ENTRY = 64
 _THRESHOLDS_TRIED = 200
 _ORDINARY_SCORE = 0.02
 _TOTALS = {name: f"sum({name})" for name in CLASSES}
@@ -44,10 +48,11 @@ _USAGE = _TOTALS | {f"{name}_contexts": f"bit_or({name}_contexts)" for name in C
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """What makes a word or stem a token, and how large the model may become.
+    """What makes a word or stem a token, and up to what size the model is broadcast.
 
     One class must use it ``min_ratio`` times as often as the other, with a likelihood-ratio statistic
     of ``min_evidence``. That counts each context once, so a much-copied document proves nothing more.
+    A model beyond ``max_vocabulary`` or ``max_bigrams`` is joined instead, which is slower but drops nothing.
     """
 
     min_evidence: float = 15.0
@@ -78,12 +83,68 @@ class _Vocabulary:
         return np.fromiter(map(self._token, _words(text)), np.int64)
 
 
+def _scanned_margins(docs: DataFrame, text: str, entries: Sequence[str], language_models: KneserNey) -> DataFrame:
+    """Each packed ``row`` with its ``margin``, which is null for a text without words."""
+    shipped = once_per_worker(docs.sparkSession, lambda: (_Vocabulary(entries), language_models))
+
+    @F.arrow_udf("double")
+    def margin(texts: pa.Array) -> pa.Array:
+        vocabulary, models = shipped()
+        margins = []
+        for tokens in map(vocabulary.tokens, values(texts)):
+            ordinary, toxic = models.mean_log_likelihoods(tokens)
+            margins.append(toxic - ordinary if len(tokens) else None)
+        return pa.array(margins, pa.float64())
+
+    return packed(docs, margin=margin(utf8(text)))
+
+
+def _spellings(word: str, stem_lengths: Sequence[int]) -> str:
+    """A generator of a word and those of its stems that it is long enough for."""
+    stems = (f"IF(length({word}) >= {n}, concat(left({word}, {n}), '*'), NULL)" for n in stem_lengths)
+    return f"explode(array({', '.join([word, *stems])}))"
+
+
+def _count_word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in (part for batch in batches for part in slices(batch)):
+        pairs = Counter((row["key"], *pair) for row in values(part) for pair in pairwise(["", *_words(row["text"])]))
+        if pairs:
+            yield pa.record_batch([*zip(*pairs), list(pairs.values())], names=["key", "before", "word", "n"])
+
+
+def _joined_bigrams(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """How often (``n``) each ``token`` follows a ``previous`` one in the texts of each ``key``."""
+    schema = f"key {dict(texts.dtypes)['key']}, before string, word string, n long"
+    pairs = materialize(texts.mapInArrow(_count_word_pairs, schema))
+    stems = vocabulary.where("endswith(entry, '*')").selectExpr("length(entry) - 1 AS length").distinct().collect()
+    words = summarize(pairs, ["word"], demand="sum(n)")
+    spelled = extend(words, entry=_spellings("word", [stem.length for stem in stems])).join(vocabulary, "entry")
+    tokens, n_words = materialize_counted(summarize(spelled, ["word"], found="min(token)", demand="max(demand)"))
+    found = f"coalesce(found, {_OTHER})"
+    pairs = look_up(pairs, tokens, ["word"], "demand", n_words)
+    pairs = pairs.selectExpr("key", "before AS word", f"{found} AS token", "n")
+    pairs = extend(look_up(pairs, tokens, ["word"], "demand", n_words), previous=f"IF(word = '', {START}, {found})")
+    return summarize(pairs, ["key", "previous", "token"], n="sum(n)")
+
+
+def _joined_margins(docs: DataFrame, text: str, vocabulary: DataFrame, language_models: KneserNeyTables) -> DataFrame:
+    """Like :func:`_scanned_margins`, for a model in tables. Equal texts are scored once."""
+    texts = docs.select(digest(utf8(text)).alias("key"), utf8(text).alias("text")).distinct()
+    margins = summarize(
+        language_models.probabilities(_joined_bigrams(texts, vocabulary)),
+        ["key"],
+        margin="sum(n * (ln(toxic) - ln(ordinary))) / sum(n)",
+    )
+    rows = packed(docs, key=digest(utf8(text)))
+    return look_up(rows, margins.join(summarize(rows, ["key"], copies="count(*)"), "key"), ["key"], "copies")
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The fitted models. The score is the logistic function of ``slope * margin + intercept``."""
 
-    vocabulary: tuple[str, ...]
-    language_models: KneserNey
+    vocabulary: tuple[str, ...] | DataFrame
+    language_models: KneserNey | KneserNeyTables
     slope: float = 0.0
     intercept: float = 0.0
 
@@ -94,20 +155,9 @@ class ToxicityModel:
         has no words has margin 0 and score 0. Columns of these three names are replaced and all others
         kept; an empty table stays empty.
         """
-        entries, language_models = self.vocabulary, self.language_models
-        shipped = once_per_worker(docs.sparkSession, lambda: (_Vocabulary(entries), language_models))
-
-        @F.arrow_udf("double")
-        def margin(texts: pa.Array) -> pa.Array:
-            vocabulary, models = shipped()
-            margins = []
-            for tokens in map(vocabulary.tokens, values(texts)):
-                ordinary, toxic = models.mean_log_likelihoods(tokens)
-                margins.append(toxic - ordinary if len(tokens) else None)
-            return pa.array(margins, pa.float64())
-
+        add_margins = _joined_margins if isinstance(self.vocabulary, DataFrame) else _scanned_margins
         score = f"coalesce(1 / (1 + exp(-{literal(self.slope)} * margin - {literal(self.intercept)})), 0)"
-        scored = extend(packed(docs, margin=margin(utf8(text))), score=score)
+        scored = extend(add_margins(docs, text, self.vocabulary, self.language_models), score=score)
         scored = extend(scored, margin="coalesce(margin, 0)", predicted="int(score >= 0.5)")
         return unpacked(scored, "margin", "score", "predicted")
 
@@ -133,15 +183,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(usage).select(["entry", *_USAGE]).slice(1)
 
 
-def _telling_entries(examples: DataFrame, settings: ToxicitySettings) -> tuple[str, ...]:
-    """The words and stems whose use differs most clearly between the classes."""
+def _telling_entries(examples: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    """Every word and stem whose use differs clearly between the classes, as ``entry`` with its ``evidence``."""
     counted = examples.mapInArrow(_count_words, ", ".join(["entry string", *(f"{name} long" for name in _USAGE)]))
     words, totals = materialize_observed(summarize(counted, ["entry"], **_USAGE), **_TOTALS)
     if not all(totals.values()):
-        return ()
-    stems = (f"IF(length(entry) >= {n}, concat(left(entry, {n}), '*'), NULL)" for n in settings.stem_lengths)
-    spellings = words.selectExpr(f"explode(array({', '.join(['entry', *stems])})) AS entry", *_USAGE)
-    entries = summarize(spellings.where(f"length(entry) <= {_LONGEST_ENTRY}"), ["entry"], **_USAGE)
+        return words.selectExpr("entry", "0D AS evidence").where("FALSE")
+    spellings = words.selectExpr(f"{_spellings('entry', settings.stem_lengths)} AS entry", *_USAGE)
+    entries = summarize(spellings.where("entry IS NOT NULL"), ["entry"], **_USAGE)
     entries = extend(
         entries,
         **{f"{name}_rate": f"{name} / {total}" for name, total in totals.items()},
@@ -154,11 +203,10 @@ def _telling_entries(examples: DataFrame, settings: ToxicitySettings) -> tuple[s
         f"""evidence >= {literal(settings.min_evidence)}
         AND greatest(toxic_rate, ordinary_rate) >= {literal(settings.min_ratio)} * least(toxic_rate, ordinary_rate)"""
     )
-    best = telling.select("entry", "evidence").orderBy(F.desc("evidence"), "entry").limit(settings.max_vocabulary)
-    return tuple(best.toArrow()["entry"].to_pylist())
+    return telling.select("entry", "evidence")
 
 
-def _language_models(examples: DataFrame, entries: Sequence[str], settings: ToxicitySettings) -> KneserNey:
+def _scanned_counts(examples: DataFrame, entries: Sequence[str]) -> DataFrame:
     n_tokens = _OTHER + 1 + len(entries)
     vocabulary = once_per_worker(examples.sparkSession, partial(_Vocabulary, entries))
 
@@ -172,8 +220,32 @@ def _language_models(examples: DataFrame, entries: Sequence[str], settings: Toxi
             yield pa.record_batch([*np.divmod(distinct, n_tokens), *counts], names=["previous", "token", *CLASSES])
 
     counted = examples.mapInArrow(count_bigrams, "previous long, token long, ordinary long, toxic long")
-    counts = materialize(summarize(counted, ["previous", "token"], **_TOTALS))
-    return estimate(counts, n_tokens, settings.discount, settings.max_bigrams)
+    return summarize(counted, ["previous", "token"], **_TOTALS)
+
+
+def _joined_counts(examples: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    bigrams = _joined_bigrams(examples.selectExpr("bigint(label) AS key", "text"), vocabulary)
+    in_class = {name: f"sum(IF(key = {label}, n, 0))" for label, name in enumerate(CLASSES)}
+    return summarize(bigrams, ["previous", "token"], **in_class)
+
+
+def _uncalibrated(examples: DataFrame, settings: ToxicitySettings) -> ToxicityModel:
+    """The models over all telling entries and all their bigrams, in memory if they fit there."""
+    telling, seen = materialize_observed(
+        _telling_entries(examples, settings), n="count(*)", characters="coalesce(sum(length(entry)), 0)"
+    )
+    n_tokens, counts = _OTHER + 1 + seen["n"], None
+    if max(seen["n"], seen["characters"] / _BROADCAST_CHARACTERS_PER_ENTRY) <= settings.max_vocabulary:
+        ranked = telling.toArrow().sort_by([("evidence", "descending"), ("entry", "ascending")])
+        entries = tuple(ranked["entry"].to_pylist())
+        counts, n_bigrams = materialize_counted(_scanned_counts(examples, entries))
+        if n_bigrams <= settings.max_bigrams or not entries:
+            return ToxicityModel(entries, estimate(counts, n_tokens, settings.discount, n_bigrams))
+    placed = numbered(telling, [], "-evidence", "entry", n_rows=seen["n"])
+    vocabulary = materialize(placed.selectExpr("entry", f"place + {_OTHER + 1} AS token"))
+    if counts is None:
+        counts = materialize(_joined_counts(examples, vocabulary))
+    return ToxicityModel(vocabulary, estimate_tables(counts, n_tokens, settings.discount))
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
@@ -216,5 +288,4 @@ def fit_toxicity(
     marks = summarize(marks.where("id IS NOT NULL AND label IN (0, 1)"), ["id"], label="int(max(label))")
     texts = docs.select(column(id_column), utf8(text)).toDF("id", "text")
     examples = materialize(sparse_join(texts, marks, "id").drop("id"))
-    entries = _telling_entries(examples, settings)
-    return _calibrated(ToxicityModel(entries, _language_models(examples, entries, settings)), examples)
+    return _calibrated(_uncalibrated(examples, settings), examples)

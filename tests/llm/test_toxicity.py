@@ -7,8 +7,8 @@ from random import Random
 import numpy as np
 import pytest
 
-from sparkmon.llm.kneser_ney import START, estimate
-from sparkmon.llm.toxicity import fit_toxicity
+from sparkmon.llm.kneser_ney import START, estimate, estimate_tables
+from sparkmon.llm.toxicity import ToxicitySettings, fit_toxicity
 from tests.llm.made_up import ODD_TEXTS, bag, documents, edited, prose, with_clashes
 
 LABELS = "doc_id long, toxic int"
@@ -54,6 +54,35 @@ def test_probabilities_follow_the_formula_and_sum_to_one_even_if_pruned(spark):
     assert pruned.reshape(2, 9, 9).sum(axis=2) == pytest.approx(1)
 
 
+def test_tables_follow_the_formula_too(either):
+    random = Random(0)
+    counts = [Counter(pairwise([START, *random.choices(range(1, top), k=60)])) for top in (18, 5)]
+    table = either.createDataFrame([(*b, counts[0][b], counts[1][b]) for b in counts[0] | counts[1]], COUNTS)
+    bigrams = either.range(400).selectExpr("id DIV 20 AS previous", "id % 20 AS token")
+    found = sorted(estimate_tables(table, 20, 0.75).probabilities(bigrams).collect())
+    expected = [[u, w, *(textbook(counts, label, u, w, 20) for label in (0, 1))] for u, w in np.ndindex(20, 20)]
+    assert np.array(found) == pytest.approx(np.array(expected))
+
+
+@pytest.mark.parametrize("small", [ToxicitySettings(max_vocabulary=1), ToxicitySettings(max_bigrams=2)])
+def test_a_model_too_large_to_broadcast_loses_nothing(spark, small):
+    docs = documents(spark, [(n, insulting(n) if n % 8 == 0 else prose(n, 80)) for n in range(320)])
+    labels = spark.createDataFrame([(n, int(n % 8 == 0)) for n in range(320)], LABELS)
+    texts = [*ODD_TEXTS, *INSULTS, "Snorkissimo zorg", prose(900, 80), insulting(901), insulting(901)]
+    unseen = with_clashes(documents(spark, list(enumerate(texts))))
+    models = fit_toxicity(docs, labels), fit_toxicity(docs, labels, small)
+    whole, joined = (model.score(unseen).orderBy("doc_id").toPandas() for model in models)
+    figures = ["margin", "score"]
+    assert joined[figures].to_numpy() == pytest.approx(whole[figures].to_numpy())
+    assert joined.drop(columns=figures).equals(whole.drop(columns=figures))
+
+
+def test_a_telling_word_may_have_any_length(spark):
+    rows = [(n, edited(prose(n, 40), 20, word="z" * 70 + "ab"[n % 2])) for n in range(200)]
+    model = fit_toxicity(documents(spark, rows), spark.createDataFrame([(n, n % 2) for n in range(160)], LABELS))
+    assert bag(model.score(documents(spark, rows)), "doc_id", "predicted") == Counter((n, n % 2) for n, _ in rows)
+
+
 def test_held_out_documents_are_told_apart(spark, model):
     rows = [(n, insulting(n) if n % 2 else prose(n, 80)) for n in range(5000, 5200)]
     assert bag(model.score(documents(spark, rows)), "doc_id", "predicted") == Counter((n, n % 2) for n, _ in rows)
