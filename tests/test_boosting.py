@@ -5,11 +5,13 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 
 from sparkmon import Contract, Feature, Target
+from sparkmon.income import LAYOUT
 from sparkmon.operators.binning import bin_inputs
 from sparkmon.operators.estimators import DEFAULT_PACKED_ROWS, PACKED_ROWS_SETTING, BoostedTrees, FittedModel, fit
 from sparkmon.operators.evaluation import evaluate
 from sparkmon.plans import training
 from sparkmon.session import shared_folder
+from sparkmon.sources.registry import load_bundle
 
 KINDS = {"size": "numeric", "age": "numeric", "shade": "categorical", "shop": "categorical"}
 SALES = Contract([Feature(*kind) for kind in KINDS.items()], Target("sold", "false", "true"))
@@ -96,3 +98,11 @@ def test_packed_fits_are_reproducible(packing, odd_dir, only_packed):
     report = training.training_reproducibility(packing, odd_dir, trees=FEW_TREES)
     matches = dict(report.select("variant", "matches_first").collect())
     assert matches == {"first": True, "repeat": True, "reloaded": True, "other_settings": False}
+
+
+def test_a_packed_fit_ranks_held_out_rows_and_is_saved(packing, medium_dir, only_packed, tmp_path):
+    scored = training.fit_boosted_trees(packing, medium_dir, tmp_path, trees=BoostedTrees(max_iter=10))
+    quality = evaluate(scored).first()
+    assert quality.roc_auc > 0.85 and quality.accuracy > 0.80
+    (bundle,) = (tmp_path / "bundles").iterdir()
+    assert load_bundle(str(bundle), LAYOUT.features).pipeline.stages[-1].getNumTrees == 10
