@@ -9,7 +9,9 @@ from sparkmon.income import LAYOUT
 from sparkmon.operators.binning import bin_inputs
 from sparkmon.operators.estimators import DEFAULT_PACKED_ROWS, PACKED_ROWS_SETTING, BoostedTrees, FittedModel, fit
 from sparkmon.operators.evaluation import evaluate
+from sparkmon.operators.gate import AcceptanceCriteria
 from sparkmon.plans import training
+from sparkmon.plans.retraining import retrain_on_drift
 from sparkmon.session import shared_folder
 from sparkmon.sources.registry import load_bundle
 
@@ -106,3 +108,10 @@ def test_a_packed_fit_ranks_held_out_rows_and_is_saved(packing, medium_dir, only
     assert quality.roc_auc > 0.85 and quality.accuracy > 0.80
     (bundle,) = (tmp_path / "bundles").iterdir()
     assert load_bundle(str(bundle), LAYOUT.features).pipeline.stages[-1].getNumTrees == 10
+
+
+def test_a_packed_candidate_is_promoted(packing, odd_dir, only_packed):
+    criteria = AcceptanceCriteria(min_training_rows=100, min_candidate_roc_auc=0.7)
+    cycle = retrain_on_drift(packing, odd_dir, trees=FEW_TREES, criteria=criteria).first()
+    assert (cycle.decision, cycle.production_version) == ("promote", "11")
+    assert cycle.candidate_auc > cycle.incumbent_auc
