@@ -10,7 +10,7 @@ from sparkmon.operators.binning import bin_inputs
 from sparkmon.operators.estimators import DEFAULT_PACKED_ROWS, PACKED_ROWS_SETTING, BoostedTrees, FittedModel, fit
 from sparkmon.operators.evaluation import evaluate
 from sparkmon.operators.gate import AcceptanceCriteria
-from sparkmon.plans import training
+from sparkmon.plans import lifecycle, training
 from sparkmon.plans.retraining import retrain_on_drift
 from sparkmon.session import shared_folder
 from sparkmon.sources.registry import load_bundle
@@ -115,3 +115,9 @@ def test_a_packed_candidate_is_promoted(packing, odd_dir, only_packed):
     cycle = retrain_on_drift(packing, odd_dir, trees=FEW_TREES, criteria=criteria).first()
     assert (cycle.decision, cycle.production_version) == ("promote", "11")
     assert cycle.candidate_auc > cycle.incumbent_auc
+
+
+def test_calls_are_served_after_a_packed_fit(packing, odd_dir, only_packed):
+    rows = lifecycle.train_and_serve(packing, odd_dir, trees=FEW_TREES).collect()
+    assert {row.call_id for row in rows} == {1, 2, 3, 4, 5, 6}
+    assert all(row.probability == row.offline_probability for row in rows)
