@@ -121,3 +121,9 @@ def test_calls_are_served_after_a_packed_fit(packing, odd_dir, only_packed):
     rows = lifecycle.train_and_serve(packing, odd_dir, trees=FEW_TREES).collect()
     assert {row.call_id for row in rows} == {1, 2, 3, 4, 5, 6}
     assert all(row.probability == row.offline_probability for row in rows)
+
+
+def test_a_packed_fit_competes_with_the_baseline(packing, odd_dir, only_packed):
+    report = training.train_and_register(packing, odd_dir, trees=FEW_TREES)
+    worse, better = report.where("split = 'validation'").orderBy("roc_auc").collect()
+    assert report.count() == 6 and better.selected and not worse.selected
