@@ -127,3 +127,9 @@ def test_a_packed_fit_competes_with_the_baseline(packing, odd_dir, only_packed):
     report = training.train_and_register(packing, odd_dir, trees=FEW_TREES)
     worse, better = report.where("split = 'validation'").orderBy("roc_auc").collect()
     assert report.count() == 6 and better.selected and not worse.selected
+
+
+def test_a_packed_fit_is_reported(packing, odd_dir, only_packed):
+    boosted, linear = lifecycle.train_and_report(packing, odd_dir, trees=FEW_TREES).orderBy("estimator").collect()
+    assert (boosted.estimator, boosted.n_evaluations) == (BoostedTrees.name, 3)
+    assert boosted.fingerprint != linear.fingerprint and boosted.in_production != linear.in_production
