@@ -6,19 +6,20 @@ import hashlib
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.util import HasTrainingSummary
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmon.contract import Contract, Feature
 from sparkmon.functions.sql import ident, idents, literal, named
-from sparkmon.operators import boosting
+from sparkmon.operators import boosting, inference
 from sparkmon.operators.cells import conformed, is_complete, value_counts
 from sparkmon.operators.derived import Derived
 from sparkmon.operators.encoding import MIN_LEVEL_ROWS, Scaler
@@ -133,6 +134,14 @@ class FittedModel:
     pipeline: PipelineModel
     features: tuple[Feature, ...]
 
+    @cached_property
+    def _scorer(self) -> tuple[PipelineModel, Column]:
+        """The stages that a row passes, and its probability from the columns that they add."""
+        *encoders, assembler, classifier = self.pipeline.stages
+        if isinstance(classifier, GBTClassificationModel) and classifier.getMaxDepth() <= inference.MAX_DEPTH:
+            return PipelineModel(encoders), inference.tree_probability(classifier, assembler.getInputCols())
+        return self.pipeline, vector_to_array("_probabilities")[1]
+
     def score(self, frame: DataFrame) -> DataFrame:
         """Add the ``probability`` of the positive class; it is null for a row that lacks a feature."""
         # Spark ML refuses nulls, so it sees stand-ins while the row itself travels along untouched.
@@ -140,8 +149,8 @@ class FittedModel:
         rows = conformed(frame, self.features).selectExpr(
             "struct(*) AS _row", f"{is_complete(self.features)} AS _complete", *named(filled)
         )
-        probability = F.when(F.col("_complete"), vector_to_array("_probabilities")[1])
-        return self.pipeline.transform(rows).select("_row.*", probability.alias("probability"))
+        stages, probability = self._scorer
+        return stages.transform(rows).select("_row.*", F.when(F.col("_complete"), probability).alias("probability"))
 
     def fingerprint(self, probe: DataFrame, key: Sequence[str]) -> str:
         """A SHA-256 of how the model behaves: its inputs and its scores on the probe's first rows."""
