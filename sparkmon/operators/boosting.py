@@ -10,6 +10,7 @@ Residuals are summed as integers, so the trees do not depend on the order or par
 
 from __future__ import annotations
 
+import gc
 import json
 import math
 import operator
@@ -35,16 +36,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _ROOT = 1
 _MAX_DEPTH = 7
 # With so few pieces and binary places, a block's sums of residuals are still exact in double precision.
-_PIECES_PER_BLOCK = 6
+_PIECES_PER_BLOCK = 3
 _RESIDUAL_PLACES = 34
 _TREES_PER_CHECKPOINT = 20
 _HISTOGRAMS_PER_SUM = 64
+# A column is sparse in a block if less than this share of the rows differ from its most frequent code.
+_SPARSE_SHARE = 0.25
 
 _SAVED_NODES = """treeID int, nodeData struct<id: int, prediction: double, impurity: double,
     impurityStats: array<double>, rawCount: bigint, gain: double, leftChild: int, rightChild: int,
     split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"""
 
-# The columns of packed bins, the labels as -1 or 1, and the margins of the trees so far.
+# The columns of packed bins, the labels as -1 or 1, and the margins of the trees so far. A column may end
+# early: its last code then stands for all further rows.
 type Block = tuple[list[bytes], np.ndarray, np.ndarray]
 # A node, the column that it tests, and for each code what to add to the node's number to reach the child.
 type Turn = tuple[int, int, bytes]
@@ -64,17 +68,31 @@ def supports(max_bins: int, max_depth: int) -> bool:
     return max_bins <= CODES and max_depth <= _MAX_DEPTH
 
 
+def _block(columns: np.ndarray, labels: np.ndarray) -> Block:
+    """Rows with a rare code in a sparse column come first, so that such columns end early. One always stays whole."""
+    is_rare = np.stack([codes != np.bincount(codes).argmax() for codes in columns])
+    shares = is_rare.mean(axis=1)
+    is_sparse = shares < min(_SPARSE_SHARE, shares.max())
+    order = np.argsort(~is_rare[is_sparse].any(axis=0), kind="stable")
+    stored = [codes[order].tobytes() for codes in columns]
+    for place in np.flatnonzero(is_sparse):
+        last = stored[place][-1:]
+        stored[place] = stored[place].rstrip(last) + last
+    return stored, 2 * labels[order].astype(np.int8) - 1, np.zeros(len(labels))
+
+
 def _blocks(pieces: Iterable[Row]) -> Iterator[Block]:
     for some in batched(pieces, _PIECES_PER_BLOCK):
-        *columns, labels = np.hstack([np.frombuffer(piece.codes, np.uint8).reshape(-1, piece.n) for piece in some])
-        yield [column.tobytes() for column in columns], 2 * labels.astype(np.int8) - 1, np.zeros(len(labels))
+        table = np.hstack([np.frombuffer(piece.codes, np.uint8).reshape(-1, piece.n) for piece in some])
+        yield _block(table[:-1], table[-1])
 
 
 def _reached(columns: Sequence[bytes], turns: Sequence[Turn]) -> np.ndarray:
     """The node at which each row ends. Parents must come before their children."""
-    nodes = np.full(len(columns[0]), _ROOT, np.uint8)
+    nodes = np.full(max(map(len, columns)), _ROOT, np.uint8)
     for node, column, steps in turns:
-        nodes += (nodes == node).view(np.uint8) * np.frombuffer(columns[column].translate(steps), np.uint8)
+        own = columns[column].translate(steps)
+        nodes += (nodes == node).view(np.uint8) * np.frombuffer(own.ljust(len(nodes), own[-1:]), np.uint8)
     return nodes
 
 
@@ -83,26 +101,39 @@ def _with_tree(turns: Sequence[Turn], values: np.ndarray, block: Block) -> Block
     return columns, signs, margins + values.take(_reached(columns, turns))
 
 
+def _count(turns: Sequence[Turn], nodes: Sequence[int], scale: float, block: Block) -> np.ndarray:
+    """One block's part of :func:`_histograms`, by column, node and code."""
+    columns, signs, margins = block
+    rows, first_cell = slice(None), np.zeros(len(signs), np.intp)
+    if turns:
+        slots = np.full(CODES, len(nodes), np.uint8)
+        slots[nodes] = range(len(nodes))
+        slot = np.frombuffer(_reached(columns, turns).tobytes().translate(slots.tobytes()), np.uint8)
+        rows = np.flatnonzero(slot < len(nodes))
+        first_cell = slot[rows].astype(np.intp) * CODES
+    # A row's count and residual are the parts of one complex number, so that a single pass adds up both.
+    sign, pairs = signs[rows].astype(float), np.ones(len(first_cell), complex)
+    pairs.imag = np.rint(4 * scale * sign / (1 + np.exp(2 * sign * margins[rows])))
+    sums = np.zeros((len(columns), len(nodes), CODES), complex)
+    for cells, column in zip(sums, columns, strict=True):
+        codes = np.frombuffer(column, np.uint8)[rows[: rows.searchsorted(len(column))] if turns else rows]
+        np.add.at(cells.reshape(-1), first_cell[: len(codes)] + codes, pairs[: len(codes)])
+    totals, whole = sums.sum(axis=2), np.argmax([len(column) for column in columns])
+    sums[np.arange(len(columns)), :, [column[-1] for column in columns]] += totals[whole] - totals
+    return sums.view(float).astype(np.int64).reshape(*sums.shape, 2)
+
+
 def _histograms(blocks: RDD, turns: Sequence[Turn], nodes: Sequence[int], scale: float) -> np.ndarray:
     """By node, column and code: the number of rows and the sum of their residuals times ``scale``."""
-    slots = bytes(nodes.index(node) if node in nodes else len(nodes) for node in range(CODES))
-    n_cells = len(nodes) * CODES
-
-    def count(block: Block) -> np.ndarray:
-        columns, signs, margins = block
-        slot = np.frombuffer(_reached(columns, turns).tobytes().translate(slots), np.uint8)
-        rows = np.flatnonzero(slot < len(nodes)) if turns else slice(None)
-        sign, first_cell = signs[rows].astype(float), slot[rows].astype(np.intp) * CODES
-        residuals = np.rint(4 * scale * sign / (1 + np.exp(2 * sign * margins[rows])))
-        sums = np.empty((2, len(columns), n_cells), np.int64)
-        for place, column in enumerate(columns):
-            cells = first_cell + np.frombuffer(column, np.uint8)[rows]
-            sums[0, place] = np.bincount(cells, minlength=n_cells)
-            sums[1, place] = np.bincount(cells, residuals, n_cells)
-        return sums
+
+    def count(own: Iterable[Block]) -> Iterator[np.ndarray]:
+        # A worker collects garbage after every task. Once per worker, spare that the objects of all loaded modules.
+        if gc.get_freeze_count() < len(gc.get_objects()):
+            gc.freeze()
+        return (_count(turns, nodes, scale, block) for block in own)
 
     depth = math.ceil(math.log(blocks.getNumPartitions() + 1, _HISTOGRAMS_PER_SUM))
-    return blocks.map(count).treeReduce(operator.add, depth).reshape(2, -1, len(nodes), CODES).transpose(2, 1, 3, 0)
+    return blocks.mapPartitions(count).treeReduce(operator.add, depth).swapaxes(0, 1)
 
 
 def _leaf(totals: np.ndarray, unit: float) -> _Node:

@@ -3,10 +3,12 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import Row
 
 from sparkmon import Contract, Feature, Target
 from sparkmon.income import LAYOUT
-from sparkmon.operators.binning import bin_inputs
+from sparkmon.operators import boosting
+from sparkmon.operators.binning import CODES, bin_inputs
 from sparkmon.operators.estimators import DEFAULT_PACKED_ROWS, PACKED_ROWS_SETTING, BoostedTrees, FittedModel, fit
 from sparkmon.operators.evaluation import evaluate
 from sparkmon.operators.gate import AcceptanceCriteria
@@ -133,3 +135,19 @@ def test_a_packed_fit_is_reported(packing, odd_dir, only_packed):
     boosted, linear = lifecycle.train_and_report(packing, odd_dir, trees=FEW_TREES).orderBy("estimator").collect()
     assert (boosted.estimator, boosted.n_evaluations) == (BoostedTrees.name, 3)
     assert boosted.fingerprint != linear.fingerprint and boosted.in_production != linear.in_production
+
+
+@pytest.mark.parametrize("tested", [0, 1])
+def test_sparse_columns_end_early_and_still_count_every_row(spark, tested):
+    random = np.random.default_rng(0)
+    table = random.integers(0, 200, (5, 4000)).astype(np.uint8)
+    table[[0, 2]] = np.where(random.random((2, 4000)) < 0.05, table[[0, 2]], 7)
+    table[3], table[4] = 9, table[4] % 2
+    (block,) = boosting._blocks([Row(n=4000, codes=table.tobytes())])
+    assert [len(column) < 500 for column in block[0]] == [True, False, True, True]
+
+    turn = 1, tested, bytes(1 + (code > 50) for code in range(CODES))
+    expected = np.zeros((2, 4, CODES, 2), np.int64)
+    for *codes, label in table.T.tolist():
+        expected[int(codes[tested] > 50), range(4), codes] += 1, 4 * label - 2
+    assert (boosting._histograms(spark.sparkContext.parallelize([block], 2), [turn], [2, 3], 1.0) == expected).all()
