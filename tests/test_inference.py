@@ -4,6 +4,7 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 
 from sparkmon.operators.estimators import BoostedTrees, fit
+from sparkmon.plans import lifecycle
 from sparkmon.plans.retraining import retrain_on_drift
 from tests.test_boosting import FEW_TREES, SALES, sales, scores
 
@@ -36,3 +37,11 @@ def test_trees_give_no_score_to_a_row_that_lacks_a_feature(spark, no_row_by_row)
 def test_a_candidate_is_judged_without_walking_its_trees(spark, odd_dir, no_row_by_row):
     cycle = retrain_on_drift(spark, odd_dir, trees=FEW_TREES, register=False).first()
     assert cycle.candidate_auc > cycle.incumbent_auc
+
+
+def test_calls_are_served_from_a_saved_bundle_without_walking_its_trees(spark, odd_dir, no_row_by_row, tmp_path):
+    fitted, _ = lifecycle.train_on_census(spark, odd_dir, str(tmp_path), trees=FEW_TREES, linear=None)
+    served = lifecycle.train_and_serve(spark, odd_dir, tmp_path, registry_dir=f"{tmp_path}/registry").collect()
+    assert {(row.call_id, row.estimator) for row in served} == {(call, BoostedTrees.name) for call in range(1, 7)}
+    logged = spark.read.parquet(f"{tmp_path}/predictions").withColumnRenamed("probability", "served")
+    assert fitted.model.score(logged).where("probability = served").count() == len(served)
