@@ -4,7 +4,7 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 
 from sparkmon.operators.estimators import BoostedTrees, fit
-from sparkmon.plans import lifecycle
+from sparkmon.plans import lifecycle, training
 from sparkmon.plans.retraining import retrain_on_drift
 from tests.test_boosting import FEW_TREES, SALES, sales, scores
 
@@ -45,3 +45,8 @@ def test_calls_are_served_from_a_saved_bundle_without_walking_its_trees(spark, o
     assert {(row.call_id, row.estimator) for row in served} == {(call, BoostedTrees.name) for call in range(1, 7)}
     logged = spark.read.parquet(f"{tmp_path}/predictions").withColumnRenamed("probability", "served")
     assert fitted.model.score(logged).where("probability = served").count() == len(served)
+
+
+def test_every_split_is_evaluated_without_walking_the_trees(spark, odd_dir, no_row_by_row):
+    report = training.train_and_register(spark, odd_dir, trees=FEW_TREES, baseline=False).collect()
+    assert {row.split for row in report if row.roc_auc > 0.5} == {"train", "validation", "test"}
