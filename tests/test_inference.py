@@ -50,3 +50,8 @@ def test_calls_are_served_from_a_saved_bundle_without_walking_its_trees(spark, o
 def test_every_split_is_evaluated_without_walking_the_trees(spark, odd_dir, no_row_by_row):
     report = training.train_and_register(spark, odd_dir, trees=FEW_TREES, baseline=False).collect()
     assert {row.split for row in report if row.roc_auc > 0.5} == {"train", "validation", "test"}
+
+
+def test_a_run_is_reported_without_walking_its_trees(spark, odd_dir, no_row_by_row):
+    boosted, linear = lifecycle.train_and_report(spark, odd_dir, trees=FEW_TREES).orderBy("estimator").collect()
+    assert boosted.n_evaluations == 3 and boosted.test_roc_auc > 0.5 and boosted.fingerprint != linear.fingerprint
