@@ -84,8 +84,8 @@ def bin_inputs(rows: DataFrame, names: Sequence[str], max_bins: int) -> list[Bin
     return [inputs[name] for name in names]
 
 
-def packed_pieces(rows: DataFrame, inputs: Sequence[Binned], label: str, key: Sequence[str], n_tasks: int) -> DataFrame:
-    """All rows, dealt out by key, in pieces of ``n``. Their ``codes`` are the columns of bytes and then the labels."""
+def packed_pieces(rows: DataFrame, inputs: Sequence[Binned], label: str) -> DataFrame:
+    """All rows, packed where they are read, in pieces of ``n``. Their ``codes`` are the columns and then the labels."""
     n_columns = 1 + max(binned.column for binned in inputs)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,5 +101,5 @@ def packed_pieces(rows: DataFrame, inputs: Sequence[Binned], label: str, key: Se
             yield pa.record_batch({"n": [len(piece)], "codes": [codes.tobytes()]})
 
     names = idents([*(binned.name for binned in inputs), label])
-    dealt = rows.repartition(n_tasks, *idents(key)).selectExpr(*(f"double({name}) AS {name}" for name in names))
-    return dealt.toDF(*(f"_{place}" for place in range(len(names)))).mapInArrow(pack, "n long, codes binary")
+    doubles = rows.selectExpr(*(f"double({name}) AS _{place}" for place, name in enumerate(names)))
+    return doubles.mapInArrow(pack, "n long, codes binary")

@@ -27,7 +27,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from sparkmon.operators.binning import CODES, Binned, bin_inputs, packed_pieces
-from sparkmon.session import Folder, hadoop_path, shared_folder
+from sparkmon.session import Folder, checkpointed, hadoop_path, shared_folder
 
 # Task code travels with the job, so that executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,10 +36,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _ROOT = 1
 _MAX_DEPTH = 7
 # With so few pieces and binary places, a block's sums of residuals are still exact in double precision.
-_PIECES_PER_BLOCK = 3
+_PIECES_PER_BLOCK = 6
 _RESIDUAL_PLACES = 34
 _TREES_PER_CHECKPOINT = 20
 _HISTOGRAMS_PER_SUM = 64
+_NODES_PER_SIEVE = 64
 # A column is sparse in a block if less than this share of the rows differ from its most frequent code.
 _SPARSE_SHARE = 0.25
 
@@ -47,11 +48,13 @@ _SAVED_NODES = """treeID int, nodeData struct<id: int, prediction: double, impur
     impurityStats: array<double>, rawCount: bigint, gain: double, leftChild: int, rightChild: int,
     split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"""
 
-# The columns of packed bins, the labels as -1 or 1, and the margins of the trees so far. A column may end
+# The columns of packed bins, the labels as packed bits, and the margins of the trees so far. A column may end
 # early: its last code then stands for all further rows.
 type Block = tuple[list[bytes], np.ndarray, np.ndarray]
 # A node, the column that it tests, and for each code what to add to the node's number to reach the child.
 type Turn = tuple[int, int, bytes]
+# By column and code, a bit for each of some nodes that a row with this code can still reach.
+type Sieve = dict[int, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -78,7 +81,7 @@ def _block(columns: np.ndarray, labels: np.ndarray) -> Block:
     for place in np.flatnonzero(is_sparse):
         last = stored[place][-1:]
         stored[place] = stored[place].rstrip(last) + last
-    return stored, 2 * labels[order].astype(np.int8) - 1, np.zeros(len(labels))
+    return stored, np.packbits(labels[order]), np.zeros(len(labels))
 
 
 def _blocks(pieces: Iterable[Row]) -> Iterator[Block]:
@@ -87,37 +90,67 @@ def _blocks(pieces: Iterable[Row]) -> Iterator[Block]:
         yield _block(table[:-1], table[-1])
 
 
-def _reached(columns: Sequence[bytes], turns: Sequence[Turn]) -> np.ndarray:
-    """The node at which each row ends. Parents must come before their children."""
-    nodes = np.full(max(map(len, columns)), _ROOT, np.uint8)
-    for node, column, steps in turns:
-        own = columns[column].translate(steps)
-        nodes += (nodes == node).view(np.uint8) * np.frombuffer(own.ljust(len(nodes), own[-1:]), np.uint8)
-    return nodes
+def _sieve(turns: Sequence[Turn], nodes: Sequence[int]) -> Sieve:
+    """The tests on the ways to the nodes, of which none may lie below another, merged into one lookup per column."""
+    tests = {node: (column, np.frombuffer(steps, np.uint8)) for node, column, steps in turns}
+    all_nodes = np.full(CODES, 2 ** len(nodes) - 1, np.min_scalar_type(2 ** len(nodes) - 1))
+    sieve = {}
+    for place, node in enumerate(nodes):
+        while node != _ROOT:
+            column, steps = tests[node // 2]
+            sieve.setdefault(column, all_nodes.copy())[steps != node - node // 2] &= ~all_nodes.dtype.type(2**place)
+            node //= 2
+    return sieve
+
+
+def _reached(columns: Sequence[bytes], sieve: Sieve) -> np.ndarray:
+    """For each row, the bit of the node that it reaches, or 0."""
+    kind = np.result_type(np.uint8, *sieve.values())
+    reached = np.full(max(map(len, columns)), np.iinfo(kind).max if sieve else 1, kind)
+    for column, bits in sieve.items():
+        if kind == np.uint8:
+            own = np.frombuffer(columns[column].translate(bits.tobytes()), kind)
+        else:
+            own = bits.take(np.frombuffer(columns[column], np.uint8))
+        reached[: len(own)] &= own
+        reached[len(own) :] &= own[-1]
+    return reached
+
 
+def _leaf_values(tree: dict[int, _Node], turns: Sequence[Turn], weight: float) -> list[tuple[Sieve, np.ndarray]]:
+    """Groups of leaves with their weighted values by bit. Rows that end in another group get the zeros after them."""
+    groups = batched((number for number, node in tree.items() if not node.left_bins), _NODES_PER_SIEVE)
+    return [
+        (_sieve(turns, leaves), np.pad([weight * tree[leaf].value for leaf in leaves], (0, _NODES_PER_SIEVE)))
+        for leaves in groups
+    ]
 
-def _with_tree(turns: Sequence[Turn], values: np.ndarray, block: Block) -> Block:
-    columns, signs, margins = block
-    return columns, signs, margins + values.take(_reached(columns, turns))
 
+def _with_tree(leaves: Sequence[tuple[Sieve, np.ndarray]], block: Block) -> Block:
+    columns, labels, margins = block
+    for sieve, values in leaves:
+        margins = margins + values.take(np.bitwise_count(_reached(columns, sieve) - 1))
+    return columns, labels, margins
 
-def _count(turns: Sequence[Turn], nodes: Sequence[int], scale: float, block: Block) -> np.ndarray:
+
+def _count(sieve: Sieve, n_nodes: int, scale: float, block: Block) -> np.ndarray:
     """One block's part of :func:`_histograms`, by column, node and code."""
-    columns, signs, margins = block
-    rows, first_cell = slice(None), np.zeros(len(signs), np.intp)
-    if turns:
-        slots = np.full(CODES, len(nodes), np.uint8)
-        slots[nodes] = range(len(nodes))
-        slot = np.frombuffer(_reached(columns, turns).tobytes().translate(slots.tobytes()), np.uint8)
-        rows = np.flatnonzero(slot < len(nodes))
-        first_cell = slot[rows].astype(np.intp) * CODES
+    columns, labels, margins = block
+    signs = 2 * np.unpackbits(labels, count=len(margins)).view(np.int8) - 1
+    codes = [np.frombuffer(column, np.uint8) for column in columns]
+    if sieve:
+        reached = _reached(columns, sieve)
+        rows = np.flatnonzero(reached != 0)
+        first_cell = np.bitwise_count(reached.take(rows) - 1).astype(np.uint16) * CODES
+        signs, margins = signs.take(rows), margins.take(rows)
+        ends = rows.searchsorted([len(own) for own in codes])
+        codes = [first_cell[:end] + own.take(rows[:end]) for own, end in zip(codes, ends, strict=True)]
     # A row's count and residual are the parts of one complex number, so that a single pass adds up both.
-    sign, pairs = signs[rows].astype(float), np.ones(len(first_cell), complex)
-    pairs.imag = np.rint(4 * scale * sign / (1 + np.exp(2 * sign * margins[rows])))
-    sums = np.zeros((len(columns), len(nodes), CODES), complex)
-    for cells, column in zip(sums, columns, strict=True):
-        codes = np.frombuffer(column, np.uint8)[rows[: rows.searchsorted(len(column))] if turns else rows]
-        np.add.at(cells.reshape(-1), first_cell[: len(codes)] + codes, pairs[: len(codes)])
+    sign, pairs = signs.astype(float), np.ones(len(signs), complex)
+    np.rint(4 * scale * sign / (1 + np.exp(2 * sign * margins)), out=pairs.imag)
+    sums = np.zeros((len(columns), n_nodes, CODES), complex)
+    for cells, own in zip(sums, codes, strict=True):
+        np.add.at(cells.reshape(-1), own.astype(np.intp), pairs[: len(own)])
     totals, whole = sums.sum(axis=2), np.argmax([len(column) for column in columns])
     sums[np.arange(len(columns)), :, [column[-1] for column in columns]] += totals[whole] - totals
     return sums.view(float).astype(np.int64).reshape(*sums.shape, 2)
@@ -125,12 +158,13 @@ def _count(turns: Sequence[Turn], nodes: Sequence[int], scale: float, block: Blo
 
 def _histograms(blocks: RDD, turns: Sequence[Turn], nodes: Sequence[int], scale: float) -> np.ndarray:
     """By node, column and code: the number of rows and the sum of their residuals times ``scale``."""
+    sieve = _sieve(turns, nodes)
 
     def count(own: Iterable[Block]) -> Iterator[np.ndarray]:
         # A worker collects garbage after every task. Once per worker, spare that the objects of all loaded modules.
         if gc.get_freeze_count() < len(gc.get_objects()):
             gc.freeze()
-        return (_count(turns, nodes, scale, block) for block in own)
+        return (_count(sieve, len(nodes), scale, block) for block in own)
 
     depth = math.ceil(math.log(blocks.getNumPartitions() + 1, _HISTOGRAMS_PER_SUM))
     return blocks.mapPartitions(count).treeReduce(operator.add, depth).swapaxes(0, 1)
@@ -235,13 +269,9 @@ def _as_model(
         Folder(spark, folder).remove(name)
 
 
-def boost(
-    classifier: GBTClassifier, rows: DataFrame, columns: Sequence[str], key: Sequence[str], n_rows: int, n_tasks: int
-) -> GBTClassificationModel:
-    """Fit the classifier's trees to all rows. The input ``columns`` are finite numbers or indexed levels."""
-    spark, inputs = rows.sparkSession, bin_inputs(rows, columns, classifier.getMaxBins())
-    shared_folder(spark)
-    blocks = packed_pieces(rows, inputs, classifier.getLabelCol(), key, n_tasks).rdd.mapPartitions(_blocks)
+def _weighted_trees(
+    spark: SparkSession, blocks: RDD, inputs: Sequence[Binned], classifier: GBTClassifier, n_rows: int
+) -> list[tuple[dict[int, _Node], float]]:
     # A residual is at most 4, so the sum over all rows stays within 64 bits.
     scale = 2.0 ** min(_RESIDUAL_PLACES, 60 - n_rows.bit_length())
     trees, cached, saved = [], [], []
@@ -259,12 +289,22 @@ def boost(
                 cached.pop(0).unpersist()
             if len(saved) > 1:
                 _remove_checkpoint(spark, saved.pop(0))
-            values = np.zeros(CODES)
-            values[list(tree)] = [weight * node.value for node in tree.values()]
-            blocks = blocks.map(partial(_with_tree, turns, values))
+            blocks = blocks.map(partial(_with_tree, _leaf_values(tree, turns, weight)))
     finally:
         for held in cached:
             held.unpersist()
         for held in saved:
             _remove_checkpoint(spark, held)
+    return trees
+
+
+def boost(
+    classifier: GBTClassifier, rows: DataFrame, columns: Sequence[str], n_rows: int, n_tasks: int
+) -> GBTClassificationModel:
+    """Fit the classifier's trees to all rows. The input ``columns`` are finite numbers or indexed levels."""
+    spark, inputs = rows.sparkSession, bin_inputs(rows, columns, classifier.getMaxBins())
+    # A task that is run again might cut its rows into other pieces, so they are pinned before they are dealt out.
+    with checkpointed(packed_pieces(rows, inputs, classifier.getLabelCol())) as pieces:
+        blocks = pieces.repartition(n_tasks).rdd.mapPartitions(_blocks)
+        trees = _weighted_trees(spark, blocks, inputs, classifier, n_rows)
     return _as_model(spark, classifier, inputs, trees)

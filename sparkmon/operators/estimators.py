@@ -212,7 +212,7 @@ def fit(
     encoded = PipelineModel([engineering, *preprocessing]).transform(rows)
     n_tasks = train_partitions(train.sparkSession, estimator, n_rows)
     if _is_packed(train.sparkSession, estimator, n_rows):
-        fitted = boosting.boost(classifier, encoded, preprocessing[-1].getInputCols(), key, n_rows, n_tasks)
+        fitted = boosting.boost(classifier, encoded, preprocessing[-1].getInputCols(), n_rows, n_tasks)
         return FittedModel(PipelineModel([engineering, *preprocessing, fitted]), contract.features)
     laid_out = encoded.repartition(n_tasks, *idents(key)).sortWithinPartitions(*idents(key))
     # The checkpoint keeps the encoding out of the many small jobs of a fit, and outlives any executor.

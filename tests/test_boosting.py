@@ -151,3 +151,33 @@ def test_sparse_columns_end_early_and_still_count_every_row(spark, tested):
     for *codes, label in table.T.tolist():
         expected[int(codes[tested] > 50), range(4), codes] += 1, 4 * label - 2
     assert (boosting._histograms(spark.sparkContext.parallelize([block], 2), [turn], [2, 3], 1.0) == expected).all()
+
+
+def test_rows_are_packed_before_they_are_dealt_out(packing, monkeypatch):
+    rows, dealt = sales(packing, 900), []
+    repartition = type(rows).repartition
+
+    def counted(frame, *layout):
+        dealt.append(frame.count())
+        return repartition(frame, *layout)
+
+    monkeypatch.setattr(type(rows), "repartition", counted)
+    fit(FEW_TREES, rows, SALES, ["id"])
+    assert dealt == [3]
+
+
+@pytest.mark.parametrize("depth", [0, 1, 3, 5, 6, 7])
+def test_one_lookup_per_column_finds_the_leaf_that_a_walk_finds(depth):
+    random = np.random.default_rng(depth)
+    table = random.integers(0, CODES, (3, 2000), np.uint8)
+    table[2, 99:] = 7
+    goes_right = random.integers(0, 2, (2**depth, CODES), np.uint8)
+    turns = [(node, node % 3, (node + goes_right[node]).tobytes()) for node in range(1, 2**depth)]
+    tree = {leaf: boosting._Node(1, leaf) for leaf in range(2**depth, 2 ** (depth + 1))}
+    walked = np.ones(2000, int)
+    for _ in range(depth):
+        walked = 2 * walked + goes_right[walked, table[walked % 3, range(2000)]]
+
+    block = [table[0].tobytes(), table[1].tobytes(), table[2, :100].tobytes()], None, np.ones(2000)
+    *_, margins = boosting._with_tree(boosting._leaf_values(tree, turns, 0.5), block)
+    assert (margins == 1 + walked / 2).all()
