@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkmon.operators.grouping import extend
 from sparkmon.session import concurrently, materialize, output_folder
 from sparkmon.sources import census
 from sparkmon.sources.sinks import write_json, write_table
@@ -28,11 +29,15 @@ def _record_version(inspected: DataFrame, folder: str) -> DataFrame:
     return record
 
 
-def ingest(files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Store the cleaned rows, the quarantine and the version; return the rows and the version record."""
-    parsed = write_table(census.parse(spread(files)), folder, "census", partition_by=["destination"])
-    tables = {name: parsed.where(f"destination = '{name}'").select(*own) for name, own in census.COLUMNS.items()}
-    return tables["development"].unionByName(tables["test"]), _record_version(tables["files"], folder)
+def ingest(files: DataFrame, folder: str, **added: str) -> tuple[DataFrame, DataFrame]:
+    """Store the cleaned rows, the quarantine and the version; return the rows and the version record.
+
+    ``added`` names SQL expressions that are computed once and stored with the cleaned rows.
+    """
+    parsed = write_table(extend(census.parse(spread(files)), **added), folder, "census", partition_by=["destination"])
+    tables = {name: parsed.where(f"destination = '{name}'") for name in census.COLUMNS}
+    development, test = (tables[role].select(*census.COLUMNS[role], *added) for role in ("development", "test"))
+    return development.unionByName(test), _record_version(tables["files"].select(*census.COLUMNS["files"]), folder)
 
 
 def verify_raw_files(

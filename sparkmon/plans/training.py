@@ -178,10 +178,10 @@ def fit_logistic_baseline(
 
 
 def _census_training_data(files: DataFrame, contract: Contract, folder: str, seed: int) -> TrainingData:
-    rows, version = ingest(files, folder)
-    write_table(rows.where(f"NOT {contract.admits_row()}"), folder, "invalid_rows")
+    rows, version = ingest(files, folder, is_valid=contract.admits_row())
+    write_table(rows.where("NOT is_valid").drop("is_valid"), folder, "invalid_rows")
     key = ["file_name", "line_no"]
-    valid = rows.where(contract.admits_row())
+    valid = rows.where("is_valid").drop("is_valid")
     assigned = splitting.assign_splits(valid, key, HELD_OUT, seed, stratify=[contract.target.name])
     splits = write_table(assigned, folder, "splits", partition_by=["split"])
     return TrainingData(splits, contract, key, version.first().dataset_id)

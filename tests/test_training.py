@@ -263,3 +263,22 @@ def test_a_fit_does_not_depend_on_the_cluster_and_leaves_no_checkpoint(spark, ru
         prints.add(fit(FEW_TREES, rows, contract, ["id"]).fingerprint(rows, ["id"]))
     assert len(prints) == 1
     assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("**/rdd-*"))
+
+
+def test_rows_are_checked_once_as_they_are_ingested(spark, small_dir, tmp_path, monkeypatch):
+    contract, read_for_draws = read_contract(spark, small_dir), []
+    assign_splits = training.splitting.assign_splits
+
+    def watched(valid, key, *settings, **options):
+        read_for_draws.append(valid.select(*key)._jdf.queryExecution().executedPlan().toString())
+        return assign_splits(valid, key, *settings, **options)
+
+    monkeypatch.setattr(training.splitting, "assign_splits", watched)
+    data = training._census_training_data(training.raw_files(spark, small_dir), contract, str(tmp_path), 42)
+    assert ["workclass" in plan for plan in read_for_draws] == [False]
+
+    cleaned = spark.read.parquet(f"{tmp_path}/census").where("destination = role")
+    invalid = spark.read.parquet(f"{tmp_path}/invalid_rows")
+    assert invalid.columns == data.splits.columns[:-1] == ["file_name", "role", "line_no", *LAYOUT.columns]
+    for stored, rule in ((data.splits, contract.admits_row()), (invalid, f"NOT {contract.admits_row()}")):
+        assert sorted(stored.select(data.key).collect()) == sorted(cleaned.where(rule).select(data.key).collect()) != []
