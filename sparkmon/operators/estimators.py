@@ -9,9 +9,16 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import ClassVar
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import (
+    OneHotEncoder,
+    OneHotEncoderModel,
+    SQLTransformer,
+    StringIndexer,
+    StringIndexerModel,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -127,6 +134,28 @@ class LogisticBaseline:
 Estimator = BoostedTrees | LogisticBaseline
 
 
+def _inputs(encoders: Sequence[Transformer], names: Sequence[str], ending: str) -> list[inference.Input]:
+    """The named columns, with every ``<feature>_<ending>`` traced back to the text that it encodes."""
+    texts = {
+        f"{feature}_{ending}": inference.Input(feature, levels)
+        for stage in encoders
+        if isinstance(stage, StringIndexerModel)
+        for feature, levels in zip(stage.getInputCols(), stage.labelsArray, strict=True)
+    }
+    return [texts.get(name, inference.Input(name)) for name in names]
+
+
+def _widths(encoders: Sequence[Transformer], names: Sequence[str]) -> list[int]:
+    """How many numbers each of the named columns holds."""
+    sizes = {
+        name: size
+        for stage in encoders
+        if isinstance(stage, OneHotEncoderModel)
+        for name, size in zip(stage.getOutputCols(), stage.categorySizes, strict=True)
+    }
+    return [sizes.get(name, 1) for name in names]
+
+
 @dataclass(frozen=True)
 class FittedModel:
     """Preprocessing and classifier as one unit."""
@@ -138,19 +167,24 @@ class FittedModel:
     def _scorer(self) -> tuple[PipelineModel, Column]:
         """The stages that a row passes, and its probability from the columns that they add."""
         *encoders, assembler, classifier = self.pipeline.stages
+        names, encoding = assembler.getInputCols(), PipelineModel(encoders)
         if isinstance(classifier, GBTClassificationModel) and classifier.getMaxDepth() <= inference.MAX_DEPTH:
-            return PipelineModel(encoders), inference.tree_probability(classifier, assembler.getInputCols())
+            return encoding, inference.tree_probability(classifier, _inputs(encoders, names, "index"))
+        if isinstance(classifier, LogisticRegressionModel) and classifier.numFeatures <= inference.MAX_WEIGHTS:
+            inputs = _inputs(encoders, names, "slots")
+            return encoding, inference.linear_probability(classifier, inputs, _widths(encoders, names))
         return self.pipeline, vector_to_array("_probabilities")[1]
 
     def score(self, frame: DataFrame) -> DataFrame:
         """Add the ``probability`` of the positive class; it is null for a row that lacks a feature."""
         # Spark ML refuses nulls, so it sees stand-ins while the row itself travels along untouched.
         filled = {f.name: f"coalesce({f.value()}, {literal(0.0 if f.is_numeric else '')})" for f in self.features}
-        rows = conformed(frame, self.features).selectExpr(
-            "struct(*) AS _row", f"{is_complete(self.features)} AS _complete", *named(filled)
-        )
+        given = conformed(frame, self.features)
+        kept = [f"_kept{place}" for place in range(len(given.columns))]
+        rows = given.selectExpr("*", is_complete(self.features), *filled.values()).toDF(*kept, "_complete", *filled)
         stages, probability = self._scorer
-        return stages.transform(rows).select("_row.*", F.when(F.col("_complete"), probability).alias("probability"))
+        scored = stages.transform(rows).select(*kept, F.when(F.col("_complete"), probability))
+        return scored.toDF(*given.columns, "probability")
 
     def fingerprint(self, probe: DataFrame, key: Sequence[str]) -> str:
         """A SHA-256 of how the model behaves: its inputs and its scores on the probe's first rows."""

@@ -1,8 +1,9 @@
-"""The probabilities of fitted boosted trees, by table lookups on batches of rows.
+"""The probabilities of fitted models, by table lookups on batches of rows.
 
 Spark ML walks every tree for every row, which takes tens of microseconds. Here a tree's leaves are the bits of
 a number, from left to right. Each input's value rules some out, in all trees at once, and a row ends in the first
-leaf that remains. The scores agree with Spark ML up to rounding.
+leaf that remains. Levels are looked up for a whole batch too, and a linear model adds their weights without
+building one-hot vectors. The scores agree with Spark ML up to rounding.
 """
 
 from __future__ import annotations
@@ -10,12 +11,14 @@ from __future__ import annotations
 import json
 import re
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The leaves of a deeper tree need not fit into 64 bits.
 MAX_DEPTH = 6
+# Every batch hashes the levels anew, which pays only while there are fewer of them than rows in a batch.
+MAX_WEIGHTS = 10_000
 
 # So many pairs of a row and a tree stay in the processor's cache.
 _PAIRS_AT_ONCE = 50_000
@@ -35,6 +40,29 @@ _NODE = re.compile(r"If \(feature (\d+) (?:<= (\S+)|in \{(.*)\})\)|Predict: (\S+
 type Split = tuple[int, int, float | list[float]]
 
 
+@dataclass(frozen=True)
+class Input:
+    """A column of numbers, or of texts that count as their place among ``levels``. Unseen ones follow the last."""
+
+    column: str
+    levels: Sequence[str] | None = None
+
+
+def _in_batches(function: Callable[[list[np.ndarray]], np.ndarray], inputs: Sequence[Input]) -> Column:
+    """A function of the inputs as numbers."""
+    known = [None if own.levels is None else pa.array(own.levels, pa.string()) for own in inputs]
+
+    def margin(*columns: pa.Array) -> pa.Array:
+        numbers = (
+            column if levels is None else pc.index_in(column, levels).fill_null(len(levels))
+            for column, levels in zip(columns, known, strict=True)
+        )
+        return pa.array(function([own.to_numpy(zero_copy_only=False) for own in numbers]))
+
+    typed = (F.col(ident(own.column)).cast("double" if own.levels is None else "string") for own in inputs)
+    return F.arrow_udf(margin, "double")(*typed)
+
+
 def _read_trees(model: GBTClassificationModel) -> tuple[dict[int, list[Split]], np.ndarray]:
     """The splits on each input, and the weighted values by tree and leaf.
 
@@ -71,7 +99,7 @@ def _open_leaves(splits: Sequence[Split], all_leaves: np.ndarray) -> tuple[np.nd
     return edges, leaves
 
 
-def tree_probability(model: GBTClassificationModel, inputs: Sequence[str]) -> Column:
+def tree_probability(model: GBTClassificationModel, inputs: Sequence[Input]) -> Column:
     """The chance of a positive under boosted trees of at most :data:`MAX_DEPTH`, from their input columns."""
     splits, values = _read_trees(model)
     n_trees, n_leaves = values.shape
@@ -79,18 +107,31 @@ def tree_probability(model: GBTClassificationModel, inputs: Sequence[str]) -> Co
     edges, tables = zip(*(_open_leaves(splits.get(i, []), all_leaves) for i in range(len(inputs))), strict=True)
     before_first, step = np.arange(n_trees) * n_leaves - 1, max(1, _PAIRS_AT_ONCE // n_trees)
 
-    def margin(*columns: pa.Array) -> pa.Array:
-        numbers = (column.to_numpy(zero_copy_only=False) for column in columns)
-        bins, margins = list(map(np.searchsorted, edges, numbers)), np.empty(len(columns[0]))
+    def margin(numbers: list[np.ndarray]) -> np.ndarray:
+        bins, margins = list(map(np.searchsorted, edges, numbers)), np.empty(len(numbers[0]))
         for rows in (slice(at, at + step) for at in range(0, len(margins), step)):
             leaves = tables[0].take(bins[0][rows], axis=0)
             for table, own in zip(tables[1:], bins[1:], strict=True):
                 leaves &= table.take(own[rows], axis=0)
             margins[rows] = values.take(before_first + _places_of_lowest_bits(leaves)).sum(axis=1)
-        return pa.array(margins)
+        return margins
+
+    return 1 / (1 + F.exp(-2 * _in_batches(margin, inputs)))
+
+
+def linear_probability(model: LogisticRegressionModel, inputs: Sequence[Input], widths: Sequence[int]) -> Column:
+    """The chance of a positive, with ``widths`` weights per input. Further levels share the last; unseen add none."""
+    weights, intercept = np.split(model.coefficients.toArray(), np.cumsum(widths)[:-1]), model.intercept
+    tables = [
+        None if own.levels is None else np.append(slots.take(range(len(own.levels)), mode="clip"), 0)
+        for own, slots in zip(inputs, weights, strict=True)
+    ]
+
+    def margin(numbers: list[np.ndarray]) -> np.ndarray:
+        terms = zip(numbers, weights, tables, strict=True)
+        return sum(own * slope if table is None else table.take(own) for own, slope, table in terms) + intercept
 
-    margins = F.arrow_udf(margin, "double")(*(F.col(ident(name)).cast("double") for name in inputs))
-    return 1 / (1 + F.exp(-2 * margins))
+    return 1 - 1 / (1 + F.exp(_in_batches(margin, inputs)))
 
 
 def _places_of_lowest_bits(numbers: np.ndarray) -> np.ndarray:

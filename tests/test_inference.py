@@ -3,7 +3,8 @@ import pytest
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 
-from sparkmon.operators.estimators import BoostedTrees, fit
+from sparkmon.operators import inference
+from sparkmon.operators.estimators import BoostedTrees, FittedModel, LogisticBaseline, fit
 from sparkmon.plans import lifecycle, training
 from sparkmon.plans.retraining import retrain_on_drift
 from tests.test_boosting import FEW_TREES, SALES, sales, scores
@@ -55,3 +56,22 @@ def test_every_split_is_evaluated_without_walking_the_trees(spark, odd_dir, no_r
 def test_a_run_is_reported_without_walking_its_trees(spark, odd_dir, no_row_by_row):
     boosted, linear = lifecycle.train_and_report(spark, odd_dir, trees=FEW_TREES).orderBy("estimator").collect()
     assert boosted.n_evaluations == 3 and boosted.test_roc_auc > 0.5 and boosted.fingerprint != linear.fingerprint
+
+
+@pytest.mark.parametrize("estimator", [FEW_TREES, LogisticBaseline(max_iter=5)])
+def test_a_saved_model_looks_up_frequent_rare_and_unseen_levels_in_batches(spark, estimator, tmp_path, capsys):
+    shade = "IF(id < 6, concat('rare ', id % 3), shade) AS shade"
+    rows = sales(spark, 600).selectExpr("id", "size", "age", shade, "shop", "sold")
+    fit(estimator, rows, SALES, ["id"]).save(f"{tmp_path}/model")
+    model = FittedModel.load(f"{tmp_path}/model", SALES.features)
+    assert gap_to_spark_ml(model, rows) < 1e-14
+
+    model.score(rows).explain()
+    plan = capsys.readouterr().out
+    assert "ArrowEvalPython" in plan and "UDF(" not in plan
+
+
+def test_a_linear_model_with_very_many_weights_is_scored_whole(spark, monkeypatch):
+    monkeypatch.setattr(inference, "MAX_WEIGHTS", 3)
+    rows = sales(spark, 600)
+    assert gap_to_spark_ml(fit(LogisticBaseline(max_iter=5), rows, SALES, ["id"]), rows) == 0
