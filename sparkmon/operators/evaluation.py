Score and rank model versions in bounded batches

Symptom: review_candidates held every score of a scan split, one per holdout row and version, in one task, and ranked them in a fixed number of tasks, so it spilled as the holdout grew.
Evidence: On 1 million respondents the largest task held 419 MB while counting scores and 353 MB while sorting them; 9.9 million rows left the map-side count, each with two name strings.
Fix: evaluate_versions deals the holdout into batches of about 500,000 scores and carries a version as a number; counting and ranking use as many tasks as the scores need, and ties still collapse before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1579 -> 1024 s, shuffle 2.43 -> 2.53 GB, spill 0.76 -> 0.00 GB, read 1.72 -> 1.84 GB, longest task 90 -> 6 s, peak JVM execution memory of a task 1007 -> 176 MB; at 6 GB of input CPU 5308 -> 2993 s, shuffle 8.61 -> 11.25 GB, spill 5.38 -> 0.00 GB, read 5.06 -> 5.61 GB, longest task 216 -> 13 s, peak JVM execution memory of a task 3154 -> 369 MB; with hot keys, at 1 GB of input CPU 1389 -> 847 s, shuffle 2.43 -> 2.53 GB, spill 0.76 -> 0.00 GB, read 1.72 -> 1.84 GB, longest task 70 -> 6 s, peak JVM execution memory of a task 1007 -> 176 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from sparkmon.functions.sql import idents, literal, named
 from sparkmon.operators.grouping import attach, extend, summarize
-from sparkmon.operators.ordered import Ordering, group_sum, running, sum_before
+from sparkmon.operators.ordered import Ordering, group_sum, running, sum_before, task_count
 from sparkmon.session import materialize, materialize_counted
 
 DECISION_THRESHOLD = 0.5
@@ -33,17 +33,24 @@ def score_counts(scored: DataFrame, by: Sequence[str], score: str = "probability
 
 
 def metrics_from_counts(
-    counts: DataFrame, by: Sequence[str], n_rows: int, threshold: float = DECISION_THRESHOLD, **more: str
+    counts: DataFrame,
+    by: Sequence[str],
+    n_rows: int,
+    threshold: float = DECISION_THRESHOLD,
+    n_tasks: int | None = None,
+    **more: str,
 ) -> DataFrame:
     """All metrics from at most ``n_rows`` score counts, and ``more`` aggregates over the same rows.
 
     ROC-AUC counts ties as half. PR-AUC is average precision, a step sum and not the trapezoid area
-    that Spark ML reports. With one class both are null, and so is the log loss.
+    that Spark ML reports. With one class both are null, and so is the log loss. The scores are
+    sorted in ``n_tasks`` tasks, or else in as many as the session has shuffle partitions.
     """
     ranked = running(
         counts,
         by,
         Ordering.of(counts, by, "score", n_rows=n_rows),
+        n_tasks,
         positives_below=sum_before("positives"),
         negatives_below=sum_before("negatives"),
         all_positives=group_sum("positives"),
@@ -86,10 +93,21 @@ def evaluate(
     score: str = "probability",
     label: str = "label",
     threshold: float = DECISION_THRESHOLD,
+    n_batches: int | None = None,
 ) -> DataFrame:
-    """Per group: ``n_rows``, ``positive_rate``, the eight metrics and the confusion matrix."""
-    counts, n_rows = materialize_counted(score_counts(scored, by, score, label))
-    return metrics_from_counts(counts, by, n_rows, threshold)
+    """Per group: ``n_rows``, ``positive_rate``, the eight metrics and the confusion matrix.
+
+    Rows that far outnumber the job's input should come in ``n_batches`` partitions, by a column ``_batch``.
+    Ties then collapse within each batch, and the number of tasks follows the rows instead of the session.
+    """
+    if n_batches is None:
+        counts, n_rows = materialize_counted(score_counts(scored, by, score, label))
+        return metrics_from_counts(counts, by, n_rows, threshold)
+    keys = [*by, "score"]
+    partial = score_counts(scored, ["_batch", *by], score, label).repartition(n_batches, *idents(keys))
+    counts = summarize(partial, keys, positives="sum(positives)", negatives="sum(negatives)")
+    counts, n_rows = materialize_counted(counts)
+    return metrics_from_counts(counts, by, n_rows, threshold, task_count(scored.sparkSession, n_rows))
 
 
 def window_quality(scored: DataFrame, by: Sequence[str], label: str = "label") -> DataFrame:

@@ -23,12 +23,23 @@ DEFAULT_SLICE_ROWS = 250_000
 MAX_SLICES = 16_384
 
 _SAMPLES_PER_SLICE = 20
+_SLICES_PER_TASK = 2
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
+def _slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
+def task_count(spark: SparkSession, n_rows: int) -> int | None:
+    """How many tasks it takes for each to hold a bounded share of ``n_rows``; None if one could hold them all."""
+    n_tasks = math.ceil(n_rows / (_SLICES_PER_TASK * _slice_rows(spark)))
+    return max(n_tasks, spark.sparkContext.defaultParallelism) if n_tasks > 1 else None
+
+
 def _slice_count(spark: SparkSession, n_rows: int, slice_rows: int | None = None) -> int:
-    slice_rows = slice_rows or int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    slice_rows = slice_rows or _slice_rows(spark)
     if n_rows <= slice_rows:
         return 1
     # Slices reach their tasks by hash, so it takes several per core to keep the cores even.
@@ -137,14 +148,22 @@ def _parts(
     return sliced.selectExpr(*idents(frame.columns), part), totals.selectExpr(part, *carried)
 
 
-def running(frame: DataFrame, by: Sequence[str], ordering: Ordering, /, **columns: Running) -> DataFrame:
+def running(
+    frame: DataFrame, by: Sequence[str], ordering: Ordering, n_tasks: int | None = None, /, **columns: Running
+) -> DataFrame:
     """Add running aggregates per group. Rows with equal keys come in no particular order.
 
     If there are large groups ``frame`` is read twice, so it should be a scan or a materialized table.
+    ``n_tasks`` replaces the session's number of shuffle partitions for the sort.
     """
     if ordering.large is None:
-        return extend(frame, **{name: column.over(by, ordering.keys) for name, column in columns.items()})
+        rows = frame.repartition(n_tasks, *idents(by)) if n_tasks and by else frame
+        return extend(rows, **{name: column.over(by, ordering.keys) for name, column in columns.items()})
     rows, carried = _parts(frame, by, ordering, columns)
+    if n_tasks:
+        # The group's columns are in ``_part`` too, and need to travel only once.
+        moved = rows.drop(*by).repartition(n_tasks, "_part")
+        rows = extend(moved, **{name: f"_part.{ident(name)}" for name in by}).select(*idents(rows.columns))
     continued = {name: column.continued(ident(name), ordering.keys) for name, column in columns.items()}
     return extend(rows.join(carried, "_part", "left"), **continued).drop("_part")
 

@@ -14,10 +14,12 @@ from itertools import batched
 from pyspark.sql import DataFrame, Row
 
 from sparkmon.contract import Contract, Feature
-from sparkmon.functions.sql import ident, literal, struct
+from sparkmon.functions.sql import ident, idents, literal, struct
 from sparkmon.operators.cells import conformed, is_complete
 from sparkmon.operators.evaluation import DECISION_THRESHOLD, evaluate
 from sparkmon.operators.grouping import broadcast_if_small, extend, stacked
+from sparkmon.operators.ordered import task_count
+from sparkmon.session import materialize_counted
 
 VERSION_KEY = ["model_name", "model_version"]
 VERSIONS_PER_SCAN = 500
@@ -117,20 +119,47 @@ class ModelCatalog:
         return logistic(" + ".join(terms))
 
 
-def _scored_by_each(frame: DataFrame, versions: Sequence[Row], features: Sequence[Feature]) -> DataFrame:
-    """Each row once per version, with that version's ``probability``, in one scan."""
-    places, probability = _lookup_terms(versions, features, "_version")
+def _in_batches(scan: DataFrame, n_batches: int) -> DataFrame:
+    """Deal rows evenly into one partition per ``_batch``. A scan keeps its order, so a retried task deals alike."""
+    dealt = extend(scan, _batch=f"int(monotonically_increasing_id() % {n_batches})")
+    return dealt.repartitionById(n_batches, "_batch")
+
+
+def _scored_by_each(
+    frame: DataFrame, versions: Sequence[Row], features: Sequence[Feature], n_batches: int | None
+) -> DataFrame:
+    """Each row once per version, with that version's ``probability``, in one scan.
+
+    ``_version`` stands for the version's key: it is the first place of that key in ``versions``.
+    """
+    places, probability = _lookup_terms(versions, features, "_weights")
+    placed = extend(frame, **places)
+    placed = _in_batches(placed, n_batches) if n_batches else placed
+    keys = [(version.model_name, version.model_version) for version in versions]
+    numbers = f"CAST({literal([keys.index(key) for key in keys])} AS array<int>)"
+    offered = placed.selectExpr("*", f"posexplode({numbers}) AS (_weights, _version)")
+    return extend(offered, probability=probability).drop("_weights", *places)
+
+
+def _with_names(frame: DataFrame, versions: Sequence[Row]) -> DataFrame:
+    """Replace ``_version`` by the key of the version of that number."""
     names = json.dumps([{name: version[name] for name in VERSION_KEY} for version in versions])
     listed = f"from_json({literal(names)}, 'array<struct<model_name: string, model_version: string>>')"
-    offered = extend(frame, **places).selectExpr("*", f"posexplode({listed}) AS (_version, _name)")
-    return extend(offered, probability=probability).select("*", "_name.*").drop("_version", "_name", *places)
+    return frame.selectExpr(*(f"{listed}[_version].{name} AS {name}" for name in VERSION_KEY), "* EXCEPT (_version)")
 
 
 def evaluate_versions(frame: DataFrame, versions: DataFrame, contract: Contract) -> DataFrame:
-    """All metrics of each linear version on the same valid rows. Any number of versions is taken in portions."""
+    """All metrics of each linear version on the same valid rows. Any number of versions is taken in portions.
+
+    Every row gives one score per version, and few scores tie. So the rows are first dealt into batches
+    whose scores fit in a task, and a version goes by its number until its metrics are known.
+    """
+    rows, n_rows = materialize_counted(frame.select(*idents([*contract.names, contract.target.name])))
 
     def metrics(portion: Sequence[Row]) -> DataFrame:
-        return evaluate(_scored_by_each(frame, portion, contract.features), VERSION_KEY, label=contract.target.label())
+        n_batches = task_count(frame.sparkSession, n_rows * len(portion))
+        scored = _scored_by_each(rows, portion, contract.features, n_batches)
+        return _with_names(evaluate(scored, ["_version"], label=contract.target.label(), n_batches=n_batches), portion)
 
     portions = batched(versions.select(*VERSION_KEY, "intercept", "terms").toLocalIterator(), VERSIONS_PER_SCAN)
     return stacked(*([metrics(portion) for portion in portions] or [metrics([])]))
