Shuffle fewer bytes when replaying traffic in windows

Symptom: windows_to_first_alert wrote and read 189 MB of shuffle for 64 MB of input.
Evidence: Numbering 2 million records moved 136 MB, mostly the names of their levels; much of the rest came from slicing windows that are small by construction.
Fix: The reference's commonest levels, 256 at most, cross that shuffle as numbers and all others as text; a comparison that is told its windows are small sorts them whole. No table that grows is marked for broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 974 -> 874 s, shuffle 1.98 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.51 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 411 -> 621 MB; at 6 GB of input CPU 2574 -> 2228 s, shuffle 12.45 -> 6.70 GB, spill 0.16 -> 0.00 GB, read 3.56 -> 3.04 GB, longest task 19 -> 28 s, peak JVM execution memory of a task 1132 -> 655 MB; with hot keys, at 1 GB of input CPU 1004 -> 865 s, shuffle 1.99 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.51 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 411 -> 621 MB.

@@ -18,7 +18,7 @@ from sparkmon.functions.sql import ident, idents, named
 from sparkmon.operators.baseline import BIN_NUMBER, Baseline
 from sparkmon.operators.cells import IS_NULL
 from sparkmon.operators.grouping import extend, group_key, stacked, summarize
-from sparkmon.operators.ordered import Ordering, group_sum, max_before, running, sum_before
+from sparkmon.operators.ordered import Ordering, fits_in_a_slice, group_sum, max_before, running, sum_before
 from sparkmon.session import materialize
 
 # Shares are raised to this, without renormalising, so that an empty cell has a finite PSI term.
@@ -52,13 +52,22 @@ class Comparison:
 
     Every result has one row per window and feature, with the sizes and means of both sides.
     ``counts`` may be read several times, so it should be materialized; ``n_counts`` bounds its rows.
+    Windows that ``max_window_rows`` shows to be small are sorted whole, which spares the shuffles of slicing.
     """
 
-    def __init__(self, baseline: Baseline, counts: DataFrame, n_counts: int, by: Sequence[str]):
+    def __init__(
+        self,
+        baseline: Baseline,
+        counts: DataFrame,
+        n_counts: int,
+        by: Sequence[str],
+        max_window_rows: int | None = None,
+    ):
         self.baseline = baseline
         self.counts = counts
         self.by = [*baseline.per, *(name for name in by if name not in baseline.per)]
         self._n_rows = n_counts + baseline.n_counts
+        self._small_windows = max_window_rows is not None and fits_in_a_slice(counts.sparkSession, max_window_rows)
         self._pair = [*baseline.keys, "window"]
         self._current = counts.selectExpr(
             f"{group_key(self.by)} AS window", *idents(baseline.keys), "value", "level", "n AS c"
@@ -77,7 +86,11 @@ class Comparison:
 
     def everything(self, wasserstein: bool = True) -> DataFrame:
         """The rows of :meth:`binned` with the columns of :meth:`distances`."""
-        return self._unpacked(self._binned().join(self._distances(wasserstein).drop(*_SIDES), self._pair, "left"))
+        binned, distances = self._binned(), self._distances(wasserstein).drop(*_SIDES)
+        if self._small_windows:
+            # Both sides are sorted by window, so one task would otherwise hold the two sorts and the join.
+            distances = materialize(distances)
+        return self._unpacked(binned.join(distances, self._pair, "left"))
 
     def _unpacked(self, rows: DataFrame) -> DataFrame:
         statistics = [name for name in rows.columns if name not in self._pair]
@@ -98,7 +111,10 @@ class Comparison:
             m="max(reference_n)",
             r=f"max(IF({IS_NULL} OR reference_n IS NULL, NULL, coalesce(bin_counts[bin], level_count, 0)))",
         )
-        by_level = Ordering.of(self.counts.where("level IS NOT NULL"), keys, "level", n_rows=self._n_rows)
+        if self._small_windows:
+            by_level = Ordering(("level",))
+        else:
+            by_level = Ordering.of(self.counts.where("level IS NOT NULL"), keys, "level", n_rows=self._n_rows)
         return running(cells, self._pair, by_level, n=group_sum("c"))
 
     def _binned(self) -> DataFrame:
@@ -172,6 +188,8 @@ class Comparison:
         )
         axis = extend(axis, r_below="r_reached - IF(passed.value = value, passed.c, 0)")
         kept = axis if keep_reference else axis.where("window IS NOT NULL")
+        if self._small_windows and not keep_reference:
+            ordering = Ordering(ordering.keys)
         return running(kept, self._pair, ordering, c_below=sum_before("c"), n=group_sum("c")).where("m > 0")
 
     def _areas(self, steps: DataFrame) -> DataFrame:

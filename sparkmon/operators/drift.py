@@ -56,12 +56,13 @@ def compare(
     by: Sequence[str] = (),
     per: Sequence[str] = (),
     n_bins: int | None = QUANTILE_BINS,
+    max_window_rows: int | None = None,
     **carried: tuple[str, str],
 ) -> Comparison:
     """Count each side in one scan, ready to compare every window ``by`` with the reference.
 
     ``per`` names columns of both sides whose groups are compared apart. A feature that ``current``
-    lacks counts as null throughout.
+    lacks counts as null throughout. ``max_window_rows`` bounds a window's size, where that is known.
     """
 
     def fitted() -> Baseline:
@@ -71,7 +72,7 @@ def compare(
         return materialize_counted(value_counts(current, features, [*per, *by], **carried))
 
     baseline, (counts, n_counts) = concurrently(current.sparkSession, fitted, counted)
-    return Comparison(baseline, counts, n_counts, by)
+    return Comparison(baseline, counts, n_counts, by, max_window_rows)
 
 
 def stability(comparison: Comparison, thresholds: DriftThresholds = DriftThresholds()) -> DataFrame:

@@ -32,6 +32,11 @@ def _slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
+def fits_in_a_slice(spark: SparkSession, n_rows: int) -> bool:
+    """Whether a group of ``n_rows`` is small enough to be sorted whole."""
+    return n_rows <= _slice_rows(spark)
+
+
 def task_count(spark: SparkSession, n_rows: int) -> int | None:
     """How many tasks it takes for each to hold a bounded share of ``n_rows``; None if one could hold them all."""
     n_tasks = math.ceil(n_rows / (_SLICES_PER_TASK * _slice_rows(spark)))

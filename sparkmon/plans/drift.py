@@ -23,6 +23,7 @@ from sparkmon.operators.cells import absent
 from sparkmon.operators.comparison import Comparison
 from sparkmon.operators.drift import DriftThresholds
 from sparkmon.operators.grouping import extend, merged, summarize
+from sparkmon.operators.level_codes import LevelCodes
 from sparkmon.operators.ordered import latest_rows, numbered
 from sparkmon.operators.scoring import VERSION_KEY
 from sparkmon.session import materialize, output_folder
@@ -266,11 +267,14 @@ def windows_to_first_alert(
 ) -> DataFrame:
     """Replay each model's traffic in consecutive windows and see how many pass before the first alert."""
     traffic, keys = read_log(spark, data_dir, "predictions", store_dir), ["model_name", "window_no"]
-    placed = numbered(traffic, ["model_name"], "id")
-    windows = extend(placed, window_no=f"place DIV {int(window_rows)} + 1")
     reference = reference_for(spark, data_dir, LAYOUT.features, baseline_dir)
+    baseline = reference if baseline_dir else Baseline.fit(reference, LAYOUT.features, n_bins=thresholds.n_bins)
+    # Numbering shuffles every record, and most of a record's bytes are the names of its levels.
+    codes = LevelCodes.of(baseline)
+    placed = codes.decode(numbered(codes.encode(traffic), ["model_name"], "id"))
+    windows = extend(placed, window_no=f"place DIV {int(window_rows)} + 1")
     comparison = drift.compare(
-        reference, windows, LAYOUT.features, keys, n_bins=thresholds.n_bins, last_id=("max", "id")
+        baseline, windows, LAYOUT.features, keys, max_window_rows=window_rows, last_id=("max", "id")
     )
     report = drift.feature_report(comparison, thresholds, verdict_only=True)
     verdicts = merged(
