@@ -13,7 +13,7 @@ from sparkmon.operators.grouping import broadcast_if_small, extend, stacked, sum
 from sparkmon.operators.labels import latest_labels
 from sparkmon.operators.ordered import Ordering, running, sum_before
 from sparkmon.operators.requests import RequestHandler
-from sparkmon.session import concurrently, materialize_counted, materialize_observed
+from sparkmon.session import concurrently, materialize, materialize_counted, materialize_observed
 from sparkmon.sources.increments import AppendTable, IdRanges, KeyedTable, schema_of
 from sparkmon.sources.tables import SCHEMAS, read_table
 
@@ -126,8 +126,10 @@ class LabelledPredictions:
     def merge(self, outcomes: DataFrame, predictions: DataFrame) -> None:
         """Merge one increment of outcomes. Only what changes is written."""
         waiting = self.quarantine.read().where("reason = 'no_prediction'")
+        waiting = materialize(waiting) if self.quarantine.next_number() else waiting
+        offered = stacked(extend(outcomes, waited="FALSE"), extend(waiting, waited="TRUE"))
         winners, seen = materialize_observed(
-            latest_labels(stacked(outcomes, waiting), self.target),
+            latest_labels(offered, self.target),
             n="count(*)",
             low="coalesce(min(prediction_id), 0)",
             high="coalesce(max(prediction_id), 0)",
@@ -138,14 +140,16 @@ class LabelledPredictions:
         report = "struct(observed_at, outcome_id)"
         held = self.labels.lookup(matched).selectExpr("prediction_id", f"{report} AS held")
         self.labels.upsert(matched.join(held, "prediction_id", "left").where(f"held IS NULL OR {report} > held"))
+        self._update_quarantine(offered, broadcast_if_small(matched.select("prediction_id"), n_matched))
 
-        usable, found = self.target.is_known(), broadcast_if_small(matched.select("prediction_id"), n_matched)
-        states = stacked(
-            extend(outcomes.where(f"NOT {usable}"), reason="'unusable_label'"),
-            extend(outcomes.where(usable).join(found, "prediction_id", "left_anti"), reason="'no_prediction'"),
-            waiting.join(found, "prediction_id", "left_semi").drop("reason"),
+    def _update_quarantine(self, offered: DataFrame, found: DataFrame) -> None:
+        """Add the new outcomes that cannot be used, and release those that ``waited`` for a prediction now found."""
+        checked = extend(
+            offered.join(extend(found, found="TRUE"), "prediction_id", "left"),
+            reason=f"IF({self.target.is_known()}, IF(found, NULL, 'no_prediction'), 'unusable_label')",
         )
-        self.quarantine.upsert_changed(states.distinct())
+        states = checked.where("IF(waited, found, reason IS NOT NULL)").select(*self.quarantine.columns)
+        self.quarantine.upsert_changed(materialize(states).distinct())
 
 
 class ServingLog:

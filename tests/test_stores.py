@@ -8,7 +8,7 @@ from sparkmon.plans.evaluation import merge_outcomes
 from sparkmon.session import materialize, scratch_scope
 from sparkmon.sources.increments import AppendTable, IdRanges, KeyedTable
 from sparkmon.sources.stores import LabelledPredictions, MonitoringStore
-from sparkmon.sources.tables import read_table
+from sparkmon.sources.tables import SCHEMAS, read_table
 from tests.made_up import TABLES, at, frame, rows_of
 from tests.oracle import assert_same_rows, run_sql
 
@@ -117,6 +117,41 @@ def test_an_early_outcome_becomes_a_label_and_a_repeat_writes_nothing(spark, tmp
     assert store.labels.increment(2).isEmpty() and store.quarantine.increment(2).isEmpty()
 
 
+def test_a_merge_reads_its_outcomes_once_for_the_labels_and_once_for_the_quarantine(spark, tmp_path):
+    predictions = frame(spark, "predictions", TABLES["predictions"][:2])
+    rows = [(1, 0, ">50K", at()), (2, -1, "<=50K", at()), (3, 2, "?", at())]
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        n_read.add(1)
+        return row
+
+    outcomes = spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).map(counted), SCHEMAS["outcomes"])
+    store = LabelledPredictions(spark, str(tmp_path), INCOME)
+    for n_merges in (1, 2):
+        store.merge(outcomes, predictions)
+        assert n_read.value == 2 * len(rows) * n_merges
+
+
+def test_null_keys_and_repeated_rows_are_labelled_or_quarantined_once(either, tmp_path):
+    predictions = frame(either, "predictions", TABLES["predictions"][:2] * 2)
+    # These broken outcomes are made up for the test.
+    reports = [(1, 0, ">50K"), (2, 0, None), (3, None, ">50K"), (None, 0, ""), (4, 2, ">50K"), (5, 2, "<=50K")]
+    outcomes = frame(either, "outcomes", [(*report, at()) for report in reports] * 2)
+    store = LabelledPredictions(either, str(tmp_path), INCOME)
+
+    def quarantined():
+        return store.quarantine.read().select("outcome_id", "reason").orderBy("outcome_id").collect()
+
+    hopeless = [(None, "unusable_label"), (2, "unusable_label"), (3, "no_prediction")]
+    store.merge(outcomes.where("FALSE"), predictions)
+    store.merge(outcomes, predictions.where("id = 0"))
+    assert quarantined() == [*hopeless, (4, "no_prediction"), (5, "no_prediction")]
+    store.merge(outcomes, predictions)
+    assert quarantined() == hopeless
+    assert sorted(store.labels.read().select("prediction_id", "outcome_id").collect()) == [(0, 1), (2, 5)]
+
+
 @pytest.mark.parametrize("gap", [1, 10**9])
 def test_id_ranges_hold_similar_numbers_of_rows_however_sparse_the_ids(spark, tmp_path, gap):
     table = AppendTable(spark, str(tmp_path), "id bigint", IdRanges("id", rows=4_000))
